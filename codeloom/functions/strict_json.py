@@ -1,0 +1,80 @@
+"""JSON decoding that accepts exactly one object whose fields have their declared types.
+
+On its own, `from_json` ignores whatever follows the first value and turns any value into text for
+a string field. So the text is parsed as the first of two array items, the second being a seal
+derived from the text, and string fields are read as variants, which remember their JSON type.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+
+from codeloom.schemas import STRING, struct
+
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unreadable",
+}
+
+
+def parse(text: Column, schema: StructType) -> Column:
+    """Parse `text`. Keep the result in a column of its own and pass that to `value` and `fault`."""
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    item = struct(_strings_as_variants(schema), _seal=STRING)
+    return F.from_json(sealed, struct(items=ArrayType(item), _unreadable=STRING), _OPTIONS)
+
+
+def value(parsed: Column, schema: StructType) -> Column:
+    """The decoded object. Fields that are absent or of another type are null."""
+    return _typed(F.get(parsed["items"], 0), schema)
+
+
+def fault(parsed: Column, text: Column, schema: StructType) -> Column:
+    """Why the text is unacceptable, `not_json_object` or `wrong_type`; null if it is acceptable."""
+    string_types = F.array(F.lit("STRING"), *_string_field_types(F.get(parsed["items"], 0), schema))
+    other_types = F.array_except(string_types, F.lit(["STRING", "VOID", None]))
+    return (
+        F.when(_is_one_object(parsed, text) & (F.size(other_types) == 0), F.lit(None))
+        .when(_is_one_object(parse(text, struct()), text), "wrong_type")
+        .otherwise("not_json_object")
+    )
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _is_one_object(parsed: Column, text: Column) -> Column:
+    items = parsed["items"]
+    return (
+        parsed["_unreadable"].isNull()
+        & F.get(items, 0).isNotNull()
+        & (F.get(items, 1)["_seal"] == _seal(text))
+        & F.is_valid_utf8(text)
+    )
+
+
+def _strings_as_variants(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return struct(**{field.name: _strings_as_variants(field.dataType) for field in data_type})
+    return VariantType() if data_type == STRING else data_type
+
+
+def _string_field_types(raw: Column, data_type: DataType) -> Iterator[Column]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _string_field_types(raw[field.name], field.dataType)
+    elif data_type == STRING:
+        yield F.schema_of_variant(raw)
+
+
+def _typed(raw: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = [_typed(raw[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(raw.isNotNull(), F.struct(*fields))
+    if data_type == STRING:
+        return F.when(F.schema_of_variant(raw) == "STRING", raw.cast("string"))
+    return raw

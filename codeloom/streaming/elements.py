@@ -1,0 +1,25 @@
+"""Carrying decoded node and edge events through one stream, so that one checkpoint covers both."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from codeloom.operators.relational import union_all
+
+
+def interleave(node_events: DataFrame, edge_events: DataFrame) -> DataFrame:
+    return union_all([node_events.select(F.struct("*").alias("node")), edge_events.select(F.struct("*").alias("edge"))])
+
+
+def narrow(stream: DataFrame, node: list[str], edge: list[str]) -> DataFrame:
+    """Keep only the named fields, so that the others are not read."""
+    return stream.select(
+        *(
+            F.when(F.col(side).isNotNull(), F.struct(*(f"{side}.{name}" for name in names))).alias(side)
+            for side, names in [("node", node), ("edge", edge)]
+        )
+    )
+
+
+def separate(batch: DataFrame) -> list[DataFrame]:
+    """The node events and the edge events of an interleaved batch."""
+    return [batch.filter(F.col(side).isNotNull()).select(f"{side}.*") for side in ["node", "edge"]]
