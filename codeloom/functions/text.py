@@ -3,9 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters at which `str.splitlines` ends a line, and the others that `str.strip` removes.
-_LINE_END = r"(?>\r\n|[\n\x0b\f\r\x1c-\x1e\x85\x{2028}\x{2029}])"
-_BLANKS = r"\t\x1f \xa0\x{1680}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}"
+# The characters other than LF at which `str.splitlines` ends a line.
+_OTHER_LINE_ENDS = r"\x0b\f\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}"
+# The rest of what `str.strip` removes: tab, unit separator and Unicode's space separators.
+_BLANK = r"[\t\x1f \xa0[\x{1680}-\x{3000}&&\p{Zs}]]"
+
+
+def _as_lf(text: Column, line_end: str) -> Column:
+    return F.replace(text, F.lit(line_end), F.lit("\n"))
 
 
 def lenient_utf8(content: Column) -> Column:
@@ -19,8 +24,7 @@ def has_bad_bytes(content: Column) -> Column:
 
 def decode_source(content: Column) -> Column:
     """A file's bytes as text: lenient UTF-8 with CRLF and CR read as LF. A byte-order mark stays."""
-    text = F.replace(lenient_utf8(content), F.lit("\r\n"), F.lit("\n"))
-    return F.replace(text, F.lit("\r"), F.lit("\n"))
+    return _as_lf(_as_lf(lenient_utf8(content), "\r\n"), "\r")
 
 
 def byte_length(value: Column) -> Column:
@@ -29,12 +33,12 @@ def byte_length(value: Column) -> Column:
 
 def line_count(text: Column) -> Column:
     """The number of lines: at least one, and a final line end adds none."""
-    return F.regexp_count(text, F.lit(rf"{_LINE_END}(?!\z)")).cast("long") + 1
+    return F.regexp_count(_as_lf(text, "\r\n"), F.lit(rf"[\n{_OTHER_LINE_ENDS}](?!\z)")).cast("long") + 1
 
 
 def normalize_text(text: Column) -> Column:
     """Strip the text, strip the end of every line, and join the lines with LF."""
-    lines = F.regexp_replace(text, _LINE_END, "\n")
+    lines = F.regexp_replace(_as_lf(text, "\r\n"), f"[{_OTHER_LINE_ENDS}]", "\n")
     # Matching only from the start of a run of blanks keeps the cost linear on very long runs.
-    trimmed = F.regexp_replace(lines, rf"(?<![{_BLANKS}])[{_BLANKS}]++(?=\n|\z)", "")
-    return F.regexp_replace(F.rtrim(trimmed, F.lit("\n")), rf"\A[\n{_BLANKS}]++", "")
+    trimmed = F.regexp_replace(lines, rf"{_BLANK}(?<!{_BLANK}.){_BLANK}*+(?=\n|\z)", "")
+    return F.regexp_replace(F.rtrim(trimmed, F.lit("\n")), rf"\A[\n{_BLANK}]++", "")

@@ -1,10 +1,11 @@
 """Flattening one syntax tree into rows. Edges, name resolution and counts are left to Spark."""
 
 import ast
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import cache
 from hashlib import sha1
-from operator import attrgetter
+from itertools import accumulate
+from operator import add, attrgetter
 
 from codeloom.kernels.trees import Failure, parse, subtree_dumps
 
@@ -32,6 +33,7 @@ _GRAPH_FIELDS = {
     ast.Call: ["args", "keywords"],
     ast.Attribute: ["value"],
     ast.Name: [],
+    ast.arg: [],
     ast.Constant: [],
 }
 _AUGMENTED_LAPS = {"target": FIRST_LAP, "value": ONLY_LAP, ASSIGNED: SECOND_LAP}
@@ -102,7 +104,7 @@ def _callee(expression: ast.expr) -> str:
     return ".".join(reversed(segments)) or NAMELESS_CALLEE
 
 
-def _structure(visits: list[tuple]) -> Iterator[tuple]:
+def _structure(visits: list[tuple], numbers: Sequence[int]) -> Iterator[tuple]:
     # A handler's name is bound after its type has been read, just before its first statement.
     late_moments = {
         parent: 2 * number - 1
@@ -110,12 +112,10 @@ def _structure(visits: list[tuple]) -> Iterator[tuple]:
         if slot == "body" and index == 0 and type(visits[parent][0]) is ast.ExceptHandler
     }
     seen = set()
-    heads = {None: (None, None, None)}
-    for number, (node, parent, slot, index, scope_path, scope, lap) in enumerate(visits):
+    for number in numbers:
+        node, parent, slot, index, scope_path, scope, lap = visits[number]
         kind = type(node)
-        line, col, end_line, end_col = _span(node) if kind._attributes else _NO_SPAN
-        heads[number] = kind.__name__, line, col
-        parent_kind, parent_line, parent_col = heads[parent]
+        above = None if parent is None else visits[parent][0]
         yield (
             None,
             number,
@@ -126,36 +126,33 @@ def _structure(visits: list[tuple]) -> Iterator[tuple]:
             _own_name(node),
             _callee(node) if kind is ast.Call else None,
             kind is ast.Name and type(node.ctx) is ast.Load,
-            line,
-            col,
-            end_line,
-            end_col,
+            *(_span(node) if kind._attributes else _NO_SPAN),
             scope,
             scope_path,
             parent,
-            parent_kind,
-            parent_line,
-            parent_col,
+            above and type(above).__name__,
+            getattr(above, "lineno", None),
+            getattr(above, "col_offset", None),
             slot,
             index,
         )
         seen.add(node)
 
 
-def _identity(visits: list[tuple], text: str, repo: str, path: str, module: str) -> Iterator[tuple]:
-    """Per visit: the node's ID, its parent's ID, its fingerprint and the text of its first line."""
+def _identity(visits: list[tuple], numbers: Sequence[int], text: str, place: Sequence[str]) -> Iterator[tuple]:
+    """Per chosen visit: the node's ID, its parent's ID, its fingerprint and the text of its first line."""
+    repo, path, module = place
     raw = text.encode()
-    line_starts = [0, 0]
-    for line in raw.split(b"\n"):
-        line_starts.append(line_starts[-1] + len(line) + 1)
+    line_starts = [0, *accumulate((len(line) + 1 for line in raw.split(b"\n")), initial=0)]
     line_texts = dict(enumerate(map(str.strip, text.splitlines()), start=1))
-    first_visits = {visit[0]: visit for visit in reversed(visits)}
+    needed = {*numbers, *(visits[number][1] or 0 for number in numbers)}
+    first_visits = {visits[number][0]: visits[number] for number in sorted(needed, reverse=True)}
 
     described = {}
     for node, dump in subtree_dumps(visits[0][0]):
         if node not in first_visits:
             continue
-        _, parent, _, _, _, scope, _ = first_visits[node]
+        _, parent, _, _, _, scope, _ = first_visits.pop(node)
         source, line_text = dump, ""
         if node._attributes:
             line, col, end_line, end_col = _span(node)
@@ -170,20 +167,22 @@ def _identity(visits: list[tuple], text: str, repo: str, path: str, module: str)
         hashed = "\0".join((repo, path, qualname, type(node).__name__, name, dump, source, ""))
         described[node] = sha1(hashed.encode()).hexdigest(), dump[:FINGERPRINT_LENGTH], line_text
 
-    for visit in visits:
-        element_id, fingerprint, line_text = described[visit[0]]
-        parent_id = None if visit[1] is None else described[visits[visit[1]][0]][0]
-        yield element_id, parent_id, fingerprint, line_text
+    for node, parent, *_ in map(visits.__getitem__, numbers):
+        element_id, fingerprint, line_text = described[node]
+        yield element_id, None if parent is None else described[visits[parent][0]][0], fingerprint, line_text
 
 
-def syntax_rows(text: str | None, *place: str, width: int, statements_only: bool) -> Iterator[tuple]:
-    """One row per visit, or a single row that holds the failure.
+def syntax_rows(text: str | None, *place: str, width: int, kinds: Collection[str] | None) -> Iterator[tuple]:
+    """One row per visit of one of the `kinds` (default: all), or a single row that holds the failure.
 
     With a `place` (repository, path and module name), the rows also carry their identity.
     """
     tree = parse(text)
     if isinstance(tree, Failure):
         return iter([(tuple(tree), *[None] * (width - 1))])
-    visits = visit_order(tree, BLOCK_MEMBERS if statements_only else ast.AST)
-    rows = _structure(visits)
-    return map(tuple.__add__, rows, _identity(visits, text, *place)) if place else rows
+    types = {getattr(ast, kind) for kind in kinds or ()}
+    only_statements = types and all(issubclass(kind, (ast.Module, ast.stmt)) for kind in types)
+    visits = visit_order(tree, BLOCK_MEMBERS if only_statements else ast.AST)
+    numbers = [number for number, visit in enumerate(visits) if not types or type(visit[0]) in types]
+    rows = _structure(visits, numbers)
+    return map(add, rows, _identity(visits, numbers, text, place)) if place else rows

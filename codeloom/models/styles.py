@@ -24,9 +24,13 @@ def style_clusters(metadata_events: DataFrame, clusters: int = 5, min_nodes: int
     if files.isEmpty():
         return files.select(*FILE, nodes, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster") for seed in range(restarts)]
-    models = concurrently(files.sparkSession, *(partial(start.fit, files) for start in starts))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(files)
+    # One seeding step per cluster finds enough centres even when outliers dominate, and only the row
+    # solver copes with fewer distinct vectors than clusters.
+    settings = {"k": clusters, "initSteps": clusters, "solver": "row", "maxIter": 100, "predictionCol": "cluster"}
+    starts = [partial(KMeans(seed=seed, tol=1e-5, **settings).fit, files) for seed in range(restarts)]
+    models = concurrently(files.sparkSession, *starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(files)
 
     means = assigned.groupBy("cluster").agg(F.array(*map(F.avg, shares)).alias("mean"))
     distance = F.sqrt(sum((share - F.col("mean")[index]) ** 2 for index, share in enumerate(shares)))

@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.kernels.visits import ASSIGNED, FIRST_LAP
+from codeloom.operators.relational import KEY_HASH, hash_first
 from codeloom.schemas import DECLARATION_KINDS
 
+BINDING_KINDS = [*DECLARATION_KINDS, "arg", "ExceptHandler", "Name"]
+
 
 def is_assigned_name() -> Column:
     """A name that an assignment statement assigns, directly or through tuples and lists."""
@@ -22,6 +25,10 @@ def is_call() -> Column:
     return F.col("kind") == "Call"
 
 
+def is_use() -> Column:
+    return F.col("is_read") | is_call()
+
+
 def binding_class() -> Column:
     """How a syntax row binds its `name`; null if it binds nothing."""
     kind = F.col("kind")
@@ -58,7 +65,6 @@ def with_binder(
     binding forward, so a name that is assigned and read often never forms pairs. One shuffle by text
     serves both steps, and a text is no larger than the single input row it came from.
     """
-    is_use = F.col("is_read") | is_call()
     offer = F.struct(binder.alias("binder"), (F.lit("") if qualified is None else qualified).alias("name"))
     candidates = syntax.select(
         "text_id",
@@ -67,23 +73,23 @@ def with_binder(
         F.col("moment").alias("_moment"),
         F.coalesce(F.substring_index("callee", ".", -1), "name").alias("_name"),
         F.when(F.col("callee").contains("."), F.col("callee")).alias("_dotted"),
-        F.when(is_use, F.col("scope_path")).otherwise(F.slice("scope_path", -1, 1)).alias("_scopes"),
+        F.when(is_use(), F.col("scope_path")).otherwise(F.slice("scope_path", -1, 1)).alias("_scopes"),
         F.when(binding_class().isNotNull(), offer).alias("_offer"),
     )
     so_far = (
-        Window.partitionBy("text_id", "_scope", "_name")
+        Window.partitionBy(*hash_first("text_id", "_scope", "_name"))
         .orderBy("_moment")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     seen = (
         candidates.repartition("text_id")
-        .withColumn("_scope", F.explode("_scopes"))
+        .withColumn("_scope", F.explode_outer("_scopes"))
         .withColumn("_seen", F.last("_offer", ignorenulls=True).over(so_far))
     )
     # Inner scopes have greater numbers, and an exact name outranks them all.
     rank = F.when(F.col("_seen.name") == F.col("_dotted"), 2**31 - 1).otherwise(F.col("_scope"))
     best = F.max_by("_seen.binder", F.when(F.col("_seen").isNotNull() & F.col("_offer").isNull(), rank))
-    return seen.groupBy("text_id", "visit", *keep).agg(best.alias("binder"))
+    return seen.groupBy(*hash_first("text_id", "visit"), *keep).agg(best.alias("binder")).drop(KEY_HASH)
 
 
 def resolve_uses(

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from codeloom.kernels.visits import ONLY_LAP, SECOND_LAP
 from codeloom.operators import elements, flow, names
-from codeloom.operators.syntax import Corpus, is_statement, qualname
+from codeloom.operators.syntax import STATEMENT_KINDS, Corpus, is_statement, qualname
 from codeloom.schemas import SNAPSHOT_FILE
 
 
 def statement_nodes(sources: DataFrame) -> DataFrame:
     """Every statement with its graph node: kind, scope, label, fingerprint and ID."""
     corpus = Corpus(sources, with_ids=True)
-    return corpus.per_file(corpus.syntax(statements_only=True).filter(is_statement())).select(
+    return corpus.per_file(corpus.syntax(STATEMENT_KINDS).filter(is_statement())).select(
         *SNAPSHOT_FILE,
         "line",
         "col",
@@ -46,7 +46,7 @@ def containment_edges(sources: DataFrame) -> DataFrame:
 def control_flow_edges(sources: DataFrame) -> DataFrame:
     """Every statement and the next one in its block."""
     corpus = Corpus(sources)
-    return corpus.per_file(flow.statement_pairs(corpus.syntax(statements_only=True), ["line", "col"])).select(
+    return corpus.per_file(flow.statement_pairs(corpus.syntax(STATEMENT_KINDS), ["line", "col"])).select(
         *SNAPSHOT_FILE,
         F.col("previous.line").alias("source_line"),
         F.col("previous.col").alias("source_col"),
@@ -59,7 +59,7 @@ def control_flow_edges(sources: DataFrame) -> DataFrame:
 def definition_edges(sources: DataFrame) -> DataFrame:
     """Every assigned name and the statement that assigns it."""
     corpus = Corpus(sources)
-    return corpus.per_file(corpus.syntax().filter(names.is_assigned_name())).select(
+    return corpus.per_file(corpus.syntax(["Name"]).filter(names.is_assigned_name())).select(
         *SNAPSHOT_FILE,
         "line",
         "col",
@@ -73,7 +73,7 @@ def definition_edges(sources: DataFrame) -> DataFrame:
 def scope_bindings(sources: DataFrame) -> DataFrame:
     """Every binding of a name, with what binds it and in which scope."""
     corpus = Corpus(sources)
-    bound = corpus.per_file(names.bindings(corpus.syntax()))
+    bound = corpus.per_file(names.bindings(corpus.syntax(names.BINDING_KINDS)))
     return bound.select(*SNAPSHOT_FILE, "line", "col", "name", "binder", qualname().alias("scope"))
 
 
@@ -82,7 +82,7 @@ def def_use_edges(sources: DataFrame) -> DataFrame:
     corpus = Corpus(sources)
     fields = ["kind", "line", "col"]
     binder = F.struct(*(names.bound_to(field, f"parent_{field}").alias(f"binder_{field}") for field in fields))
-    reads = names.resolve_uses(corpus.syntax(), F.col("is_read"), ["line", "col", "name"], binder)
+    reads = names.resolve_uses(corpus.syntax(names.BINDING_KINDS), F.col("is_read"), ["line", "col", "name"], binder)
     # Both laps over an augmented target usually see the same binding.
     edges = reads.filter(F.col("binder").isNotNull()).drop("visit").distinct()
     return corpus.per_file(edges).select(*SNAPSHOT_FILE, "line", "col", "binder.*", "name")
@@ -91,7 +91,7 @@ def def_use_edges(sources: DataFrame) -> DataFrame:
 def call_sites(sources: DataFrame) -> DataFrame:
     """Every call with its dotted callee name and the calling scope."""
     corpus = Corpus(sources)
-    calls = corpus.per_file(corpus.syntax().filter(names.is_call() & F.col("first_visit")))
+    calls = corpus.per_file(corpus.syntax(["Call"]).filter(names.is_call() & F.col("first_visit")))
     return calls.select(*SNAPSHOT_FILE, "line", "col", "callee", qualname().alias("scope"))
 
 
@@ -109,7 +109,8 @@ def resolved_calls(sources: DataFrame) -> DataFrame:
         qualified.alias("qualified"),
     )
     keep = ["line", "col", "callee", "scope", "element_id"]
-    calls = names.resolve_uses(corpus.syntax(), names.is_call() & F.col("first_visit"), keep, binder, qualified)
+    syntax = corpus.syntax([*names.BINDING_KINDS, "Call"])
+    calls = names.resolve_uses(syntax, names.is_call() & F.col("first_visit"), keep, binder, qualified)
     callee = F.col("callee")
     target_id = F.coalesce("binder.id", elements.external_id())
     edges = elements.as_edges(corpus.per_file(calls), F.col("element_id"), target_id, F.lit("CALLS"), callee=callee)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS = "spark.codeloom.maxGroupRows"
+KEY_HASH = "_key_hash"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -19,6 +20,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """Grouping keys led by their hash, as the column `KEY_HASH`.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows on a tie. Our keys
+    start with a repository or a file, on which most rows tie; a hash almost never does.
+    """
+    return [F.xxhash64(*keys).alias(KEY_HASH), *keys]
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Per key, the row with the greatest `order`. Rows are reduced before the shuffle."""
     return _pick(rows, keys, order, F.max_by)
@@ -31,11 +41,12 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], choose) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*hash_first(*keys))
     if len(order) == 1:
         # One aggregate per column lets Catalyst prune unused columns all the way to the scan.
-        return rows.groupBy(*keys).agg(*(choose(name, order[0]).alias(name) for name in values))
+        return groups.agg(*(choose(name, order[0]).alias(name) for name in values)).drop(KEY_HASH)
     picked = choose(F.struct(*values), F.struct(*order)).alias("picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "picked.*")
+    return groups.agg(picked).select(*keys, "picked.*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
@@ -56,8 +67,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     cheap sort prefix. Spark may still broadcast a side that it measures to be small.
     """
     digest = F.xxhash64(*on)
-    joined = left.withColumn("_key", digest).join(right.withColumn("_key", digest), ["_key", *on], how)
-    return joined.drop("_key")
+    joined = left.withColumn(KEY_HASH, digest).join(right.withColumn(KEY_HASH, digest), [KEY_HASH, *on], how)
+    return joined.drop(KEY_HASH)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

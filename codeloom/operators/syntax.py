@@ -5,7 +5,7 @@ facts are computed per `text_id` and joined back to the files at the very end.
 """
 
 import ast
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -97,13 +97,16 @@ class Corpus:
         """The rows that `produce` finds in each text, keyed by `text_id`."""
         return expand_rows(self.texts(), ["text_id"], ["text"], produce, schema)
 
-    def syntax(self, statements_only: bool = False) -> DataFrame:
-        """One row per visit of a syntax node, keyed by `text_id`."""
+    def syntax(self, kinds: Collection[str] | None = None) -> DataFrame:
+        """One row per visit of a syntax node, keyed by `text_id`.
+
+        Spark cannot push a filter into a Python stage, so name the `kinds` if only some are needed.
+        """
         keep, arguments, schema = ["text_id"], ["text"], STRUCTURE
         if self.with_ids:
             keep, schema = [*keep, *FILE], struct(STRUCTURE, IDENTITY)
             arguments = [*arguments, *FILE, module_name(F.col("file_path"))]
-        produce = partial(syntax_rows, width=len(schema), statements_only=statements_only)
+        produce = partial(syntax_rows, width=len(schema), kinds=kinds)
         return expand_rows(self.texts(), keep, arguments, produce, schema)
 
     def per_file(self, facts: DataFrame) -> DataFrame:

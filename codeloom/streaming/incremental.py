@@ -11,7 +11,7 @@ from codeloom.operators.corpus import python_files
 from codeloom.operators.events import TOPICS
 from codeloom.operators.extraction import Events, extract
 from codeloom.operators.relational import latest, skew_join
-from codeloom.operators.syntax import Corpus
+from codeloom.operators.syntax import STATEMENT_KINDS, Corpus
 from codeloom.schemas import BINARY, BOOLEAN, FILE, LONG, SNAPSHOT_FILE, STRING, TIME, struct
 from codeloom.sources.folders import Folder, replace_table
 from codeloom.sources.keyed_table import KeyedTable
@@ -107,7 +107,7 @@ def _states_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     versions = checkpoint(skew_join(versions, known, [*FILE, "text_id"], "left"))
     parsed = (
         corpus.restricted_to(versions.filter(F.col("parse").isNull()))
-        .syntax(statements_only=True)
+        .syntax(["Module", *STATEMENT_KINDS])
         .groupBy("text_id")
         .agg((F.count("failure") > 0).alias("failed"), *elements.declaration_counts())
         .select("text_id", F.struct("failed", *_COUNTS).alias("new_parse"))
