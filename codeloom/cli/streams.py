@@ -48,7 +48,7 @@ def _records(spark: SparkSession, arguments: Namespace, topics: Sequence[Topic],
         case "values" if len(topics) == 1:
             return event_log.stream_values(spark, arguments.source, topics[0].name)
         case "kafka":
-            return kafka.subscribe(spark, arguments.source, [topic.name for topic in topics], start)
+            return kafka.subscribe(spark, arguments.source, topics, start)
     raise SystemExit("bare JSON events can feed only a command that reads a single topic")
 
 
@@ -80,11 +80,12 @@ def metadata_stream(spark: SparkSession, arguments: Namespace) -> None:
     store = _document_store(spark, arguments)
     if arguments.seed and not store.table.exists():
         store.seed(spark.read.schema(TABLES["metadata_documents"]).parquet(arguments.seed))
-    records = _records(spark, arguments, [store.topic], "earliest" if arguments.offsets else "latest")
+    offsets, start = {}, "latest"
     if arguments.offsets:
-        offsets = spark.read.schema(TABLES["consumer_offsets"]).parquet(arguments.offsets)
-        records = from_offsets(records, saved_offsets(offsets, arguments.group, store.topic.name))
-    _run(store, records, arguments)
+        positions = spark.read.schema(TABLES["consumer_offsets"]).parquet(arguments.offsets)
+        offsets = saved_offsets(positions, arguments.group, store.topic.name)
+        start = kafka.starting_at(store.topic, offsets)
+    _run(store, from_offsets(_records(spark, arguments, [store.topic], start), offsets), arguments)
 
 
 def metadata_catch_up(spark: SparkSession, arguments: Namespace) -> None:

@@ -1,13 +1,16 @@
 """Deterministic identifiers. They depend on content, never on a position, a commit or a time."""
 
+from collections.abc import Mapping
+from urllib.parse import quote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from codeloom.functions.text import normalize_text
 from codeloom.schemas import EDGE_PROPERTIES
 
-# The characters for which JSON has a two-character escape.
-_SHORT_ESCAPES = {'"': r"\"", "\\": r"\\", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
+# The control characters for which JSON has a two-character escape.
+_SHORT_ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 
 
 def stable_hash(*parts: Column) -> Column:
@@ -25,29 +28,31 @@ def blob_id(content: Column) -> Column:
     return F.unhex(F.coalesce(F.sha2(content, 256), F.lit("")))
 
 
-def ascii_json_string(text: Column) -> Column:
-    """`text` as a quoted JSON string in which everything outside printable ASCII is escaped."""
-    escaped = F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), _escape), "")
-    return F.concat(F.lit('"'), F.when(text.rlike(r'[^ -~]|["\\]'), escaped).otherwise(text), F.lit('"'))
+def canonical_json(entries: Mapping[str, Column]) -> Column:
+    """The non-null strings as `json.dumps(entries, sort_keys=True)` writes them: spaced, and pure ASCII."""
+    members = [F.concat(F.lit(f'"{name}": '), _quoted(entries[name])) for name in sorted(entries)]
+    text = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+    return F.when(F.concat_ws("", *entries.values()).rlike("[^ -~]"), _as_printable_ascii(text)).otherwise(text)
+
+
+def _quoted(text: Column) -> Column:
+    for special in '\\"':
+        text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
+    return F.concat(F.lit('"'), text, F.lit('"'))
+
 
+def _as_printable_ascii(json_text: Column) -> Column:
+    """Give every UTF-16 unit its long escape, then restore the shorter forms by way of percent codes.
 
-def _escape(character: Column) -> Column:
-    code = F.ascii(character)
-    astral = code - 0x10000
-    short = F.create_map(*(F.lit(text) for pair in _SHORT_ESCAPES.items() for text in pair))
-    return F.coalesce(
-        F.try_element_at(short, character),
-        F.when(code.between(0x20, 0x7E), character),
-        F.when(astral < 0, F.format_string(r"\u%04x", code)),
-        F.format_string(r"\u%04x\u%04x", F.shiftright(astral, 10) + 0xD800, astral % 0x400 + 0xDC00),
-    )
+    That needs no per-character lambda, so it stays in generated code.
+    """
+    escaped = F.regexp_replace(F.lower(F.hex(F.encode(json_text, "UTF-16BE"))), "....", r"\\u$0")
+    for character, short in _SHORT_ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(f"\\u{ord(character):04x}"), F.lit(quote(short)))
+    return F.url_decode(F.regexp_replace(escaped, r"\\u00([2-6].|7[^f])", "%$1"))
 
 
 def edge_id() -> Column:
     """The ID that the columns of an edge event imply."""
-    entries = [
-        F.concat(F.lit(f'"{name}": '), ascii_json_string(F.col("properties")[name]))
-        for name in sorted(EDGE_PROPERTIES.names)
-    ]
-    properties = F.concat(F.lit("{"), F.concat_ws(", ", *entries), F.lit("}"))
+    properties = canonical_json({name: F.col("properties")[name] for name in EDGE_PROPERTIES.names})
     return stable_hash(*map(F.col, ["repo", "file_path", "edge_type", "source_id", "target_id"]), properties)

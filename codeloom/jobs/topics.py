@@ -38,7 +38,8 @@ def quarantine(records: DataFrame, output: str, topics: Topics = TOPICS) -> Data
 
     rejected = concurrently(records.sparkSession, *(partial(decode_topic, topic) for topic in topics))
     strays = records.filter(~F.col("topic").isin([topic.name for topic in topics])).distinct()
-    return replace_table(union_all([*rejected, strays.withColumn("reason", F.lit("unknown_topic"))]), f"{output}/rejected")
+    rejected.append(strays.withColumn("reason", F.lit("unknown_topic")))
+    return replace_table(union_all(rejected), f"{output}/rejected")
 
 
 class Republished(NamedTuple):
@@ -57,7 +58,8 @@ def republish(lines: DataFrame, output: str, topic: Topic = TOPICS.metadata) ->
     kept = judged.filter(F.col("reason").isNull()).select("log_name", "line_no", "value.*")
 
     def write_values() -> DataFrame:
-        written = spark.read.text(replace(spark, f"{output}/values", events.encode(kept, topic).select("value").write.text))
+        values = events.encode(kept, topic).select("value")
+        written = spark.read.text(replace(spark, f"{output}/values", values.write.text))
         report = written.agg(
             F.count("*").alias("events"),
             F.count_distinct(F.get_json_object("value", "$.file_path")).alias("file_paths"),

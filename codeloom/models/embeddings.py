@@ -8,16 +8,19 @@ and the principal components of the corpus become the embedding space.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from codeloom.operators.elements import EXTERNAL_ROLE
 from codeloom.operators.graph import Graph, full_name, is_function
 from codeloom.operators.relational import skew_join, union_all
-from codeloom.schemas import FILE
+from codeloom.operators.rowwise import expand_rows
+from codeloom.schemas import DOUBLE, FILE, struct
 from codeloom.workspace import checkpoint
 
 _FUNCTION = [*FILE, "function_name"]
@@ -29,7 +32,8 @@ def _token_counts(graph: Graph) -> DataFrame:
     look = F.when(F.col("role") == EXTERNAL_ROLE, F.xxhash64("role", "label")).otherwise(F.xxhash64("kind"))
     # A definition belongs to the function that it defines, any other node to the scope around it.
     owner = F.when(is_function(), full_name()).otherwise(F.col("qualname"))
-    nodes = checkpoint(graph.nodes.select(*FILE, "element_id", "kind", look.alias("look"), owner.alias("function_name")))
+    graph = graph.pinned(["kind", "qualname", "label", "role"])
+    nodes = graph.nodes.withColumns({"look": look, "function_name": owner})
 
     described = ["look", "function_name"]
     views = [
@@ -53,23 +57,32 @@ def _token_counts(graph: Graph) -> DataFrame:
     return skew_join(counts, nodes.filter(is_function()).select(*_FUNCTION).distinct(), _FUNCTION)
 
 
-def function_embeddings(graph: Graph, dimensions: int = 32) -> DataFrame:
-    """Per function name of each file, an `embedding` of unit length."""
-    counts = checkpoint(_token_counts(graph))
-    functions = counts.select(*_FUNCTION).distinct().count()
-    spread = counts.groupBy("token").agg(F.count("*").alias("functions"))
+def _dense_vector(cells: list[int], weights: list[float]) -> list[tuple]:
+    return [(np.bincount(cells, weights, HASHED_WIDTH),)]
+
+
+def _hashed_vectors(counts: DataFrame, functions: int) -> DataFrame:
+    """Per function, its TF-IDF weights as a `hashed` vector. Random signs let collisions cancel out."""
     token = F.col("token")
+    prevalence = counts.groupBy(token).agg(F.count("*").alias("functions"))
     weight = (1 + F.log("count")) * F.log1p(functions / F.col("functions")) * F.signum(token)
-    cells = F.map_from_entries(F.collect_list(F.struct("cell", "weight")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(HASHED_WIDTH - 1)), lambda cell: F.coalesce(F.col("cells")[cell], F.lit(0.0)))
-    hashed = checkpoint(
-        skew_join(counts, spread, ["token"])
-        .groupBy(*_FUNCTION, F.pmod(token, F.lit(HASHED_WIDTH)).cast("int").alias("cell"))
+    sparse = (
+        skew_join(counts, prevalence, ["token"])
+        .groupBy(*_FUNCTION, F.pmod(token, F.lit(HASHED_WIDTH)).alias("cell"))
         .agg(F.sum(weight).alias("weight"))
         .groupBy(*_FUNCTION)
-        .agg(cells.alias("cells"))
-        .select(*_FUNCTION, array_to_vector(dense).alias("hashed"))
+        .agg(F.collect_list(F.struct("cell", "weight")).alias("cells"))
     )
+    schema = struct(hashed=ArrayType(DOUBLE))
+    dense = expand_rows(sparse, _FUNCTION, ["cells.cell", "cells.weight"], _dense_vector, schema)
+    return dense.withColumn("hashed", array_to_vector(F.col("hashed")))
+
+
+def function_embeddings(graph: Graph, dimensions: int = 32) -> DataFrame:
+    """Per function name of each file, an `embedding` of unit length."""
+    counts = checkpoint(_token_counts(graph))
+    functions = counts.select(*_FUNCTION).distinct().count()
+    hashed = checkpoint(_hashed_vectors(counts, functions))
     if functions < 2:
         # Principal components need two functions; a lone one simply gets the first axis.
         return hashed.select(*_FUNCTION, F.lit([1.0] + [0.0] * (dimensions - 1)).alias("embedding"))

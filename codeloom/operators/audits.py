@@ -1,19 +1,15 @@
 """Checks on the node and edge logs, and the clean-up that an ever-growing graph store needs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.functions.identity import edge_id
 from codeloom.operators.extraction import edge_total
-from codeloom.operators.graph import as_elements, with_deleted
+from codeloom.operators.graph import as_elements, is_node, with_deleted
 from codeloom.operators.relational import latest, skew_join, union_all
 from codeloom.schemas import FILE, PARSE
 
 
-def _is_node() -> Column:
-    return F.col("element") == "node"
-
-
 def wrong_edge_ids(edge_events: DataFrame) -> DataFrame:
     """The edge events whose ID is not the one that their fields imply."""
     checked = edge_events.select("seq", *FILE, "edge_id", edge_id().alias("expected_id"))
@@ -25,7 +21,7 @@ def parse_deliveries(node_events: DataFrame, edge_events: DataFrame, metadata_ev
     received = (
         as_elements(node_events, edge_events)
         .groupBy(*PARSE)
-        .agg(F.count_if(_is_node()).alias("received_nodes"), F.count_if(~_is_node()).alias("received_edges"))
+        .agg(F.count_if(is_node()).alias("received_nodes"), F.count_if(~is_node()).alias("received_edges"))
     )
     claims = metadata_events.select(
         *PARSE, "seq", F.col("ast_node_count").alias("claimed_nodes"), edge_total().alias("claimed_edges")
@@ -45,7 +41,7 @@ def parse_deliveries(node_events: DataFrame, edge_events: DataFrame, metadata_ev
 def id_uniqueness(node_events: DataFrame, edge_events: DataFrame) -> DataFrame:
     """Per repository, how events collapse to IDs and how many IDs stand for more than one thing."""
     identity = ["repo", "element", "id"]
-    meaning = ["file_path", "kind", "qualname", "label", "source_id", "target_id", "edge_type"]
+    meaning = ["file_path", "kind", "qualname", "label", "source_id", "target_id"]
     return (
         as_elements(node_events, edge_events)
         .groupBy(*identity, *meaning)
@@ -69,7 +65,7 @@ def stale_elements(node_events: DataFrame, edge_events: DataFrame, head_files: D
     Parse time decides, not arrival, and a file that stops parsing keeps its last good graph.
     """
     events = as_elements(node_events, edge_events).select("element", "id", "seq", *PARSE)
-    files = events.groupBy(*FILE).agg(F.max(F.when(_is_node(), F.col("event_time"))).alias("newest"))
+    files = events.groupBy(*FILE).agg(F.max(F.when(is_node(), F.col("event_time"))).alias("newest"))
     stale = F.col("deleted") | (F.col("event_time") < F.col("newest")).eqNullSafe(True)
     return (
         skew_join(events, with_deleted(files, head_files), FILE)
@@ -100,10 +96,10 @@ def daily_growth(node_events: DataFrame, edge_events: DataFrame) -> DataFrame:
         union_all([events.withColumn("new", F.lit(False)), debuts.withColumn("new", F.lit(True))])
         .groupBy("repo", "day")
         .agg(
-            F.count_if(~new & _is_node()).alias("node_events"),
-            F.count_if(~new & ~_is_node()).alias("edge_events"),
-            F.count_if(new & _is_node()).alias("new_nodes"),
-            F.count_if(new & ~_is_node()).alias("new_edges"),
+            F.count_if(~new & is_node()).alias("node_events"),
+            F.count_if(~new & ~is_node()).alias("edge_events"),
+            F.count_if(new & is_node()).alias("new_nodes"),
+            F.count_if(new & ~is_node()).alias("new_edges"),
         )
     )
     # The window sees one row per calendar day, however large the repository.

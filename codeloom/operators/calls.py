@@ -35,6 +35,7 @@ def external_calls(graph: Graph) -> DataFrame:
 
 def function_metrics(graph: Graph) -> DataFrame:
     """Per function name: its nodes, cyclomatic complexity, lines, distinct callees and distinct callers."""
+    graph = graph.pinned(["kind", "qualname", "label", "lineno", "end_lineno"], ["callee"], has_type("CALLS"))
     function = [*FILE, "function_name"]
     named = F.col("qualname").alias("function_name")
     members = graph.nodes.select(*FILE, named, F.col("kind").isin(BRANCHING_KINDS).alias("branches"))
@@ -143,6 +144,7 @@ def function_ranks(graph: Graph) -> DataFrame:
 
 def change_impact(graph: Graph, node_events: DataFrame) -> DataFrame:
     """The functions that a file's latest edit touched, and all scopes that call them directly or not."""
+    graph = graph.pinned(["kind", "qualname", "label"], where=has_type("CALLS"))
     newest_two = top_per_group(node_events.select(*PARSE).distinct(), FILE, [F.desc("event_time")], 2)
     previous = newest_two.filter(F.col("place") == 2).select(*PARSE)
     earlier_ids = skew_join(node_events, previous, PARSE, "left_semi").select(*FILE, "element_id").distinct()

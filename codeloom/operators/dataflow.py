@@ -25,11 +25,15 @@ def _is_read() -> Column:
     return has_type("DFG") & F.col("role").isNull()
 
 
+def _may_carry_a_value() -> Column:
+    return _is_read() | has_type("AST_CHILD")
+
+
 def _value_flows(graph: Graph) -> DataFrame:
     """The steps that a value takes: from a binding to a read, and from a child up to a carrying parent."""
     upward = has_type("AST_CHILD")
     return (
-        graph.links(_is_read() | upward, source=["kind"])
+        graph.links(_may_carry_a_value(), source=["kind"])
         .filter(~upward | F.col("source_kind").isin(VALUE_CARRYING_KINDS))
         .select(
             *FILE,
@@ -43,7 +47,8 @@ def unused_definitions(graph: Graph) -> DataFrame:
     """Assigned names and parameters from which no data-flow edge leads to a read."""
     defines = F.col("role").eqNullSafe("definition")
     described = ["kind", "qualname", "lineno"]
-    flows = graph.links(F.col("name").isNotNull() & (_is_read() | (has_type("DFG") & defines)), source=described)
+    graph = graph.pinned([*described, "arg"], ["name", "role"], has_type("DFG") & F.col("name").isNotNull())
+    flows = graph.links(_is_read() | defines, source=described)
     from_edges = flows.select(
         *FILE,
         F.col("source_id").alias("element_id"),
@@ -70,6 +75,8 @@ def webs(graph: Graph) -> DataFrame:
 
 def taint_flows(graph: Graph, origins: Sequence[str] = TAINT_ORIGINS, sinks: Sequence[str] = TAINT_SINKS) -> DataFrame:
     """Each call of one of the `origins` whose value can reach a call of one of the `sinks`."""
+    relevant = _may_carry_a_value() | F.col("callee").isin(*origins, *sinks)
+    graph = graph.pinned(["kind", "qualname"], ["callee", "role"], relevant)
 
     def calls_of(callees: Sequence[str]) -> DataFrame:
         calls = graph.links(has_type("CALLS") & F.col("callee").isin(*callees), source=["qualname"])
@@ -83,6 +90,7 @@ def taint_flows(graph: Graph, origins: Sequence[str] = TAINT_ORIGINS, sinks: Seq
 
 def return_slices(graph: Graph) -> DataFrame:
     """Each return statement with the parameters and assignments that its value depends on."""
+    graph = graph.pinned(["kind", "qualname"], ["role"], _may_carry_a_value())
     node, kind = F.col("element_id"), F.col("kind")
     returns = graph.nodes.filter(kind == "Return").select(*FILE, node.alias("origin"), "qualname")
     bindings = graph.nodes.filter(kind.isin("arg", *ASSIGNMENT_KINDS)).select(*FILE, node.alias("vertex"), kind)

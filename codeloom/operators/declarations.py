@@ -67,6 +67,7 @@ def declaration_changes(comparison: Comparison) -> DataFrame:
 
     unparsable = found.filter(F.col("kind").isNull())
     old, new = (F.max(F.when(F.col("side") == side, F.struct("line", "col", "shape"))) for side in (0, 1))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("modified")
     return (
         found.join(unparsable, SNAPSHOT_FILE, "left_anti")
         .groupBy(*SNAPSHOT_FILE, dotted(F.col("scope"), F.col("name")).alias("name"))
@@ -75,7 +76,7 @@ def declaration_changes(comparison: Comparison) -> DataFrame:
         .select(
             *SNAPSHOT_FILE,
             "name",
-            F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("modified").alias("change"),
+            change.alias("change"),
             F.col("old.line").alias("old_line"),
             F.col("new.line").alias("new_line"),
         )

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from codeloom.functions import strict_json
+from codeloom.operators import strict_json
 from codeloom.operators.extraction import Events
-from codeloom.operators.relational import union_all, with_column_once
+from codeloom.operators.relational import union_all
 from codeloom.schemas import (
     BROKER_RECORD,
     EDGE_EVENT,
@@ -20,6 +20,7 @@ from codeloom.schemas import (
     FILE,
     METADATA_EVENT,
     NODE_EVENT,
+    RECORD,
     SPAN,
     STRING,
     on_the_wire,
@@ -40,6 +41,9 @@ class Topic:
     key: str
     required: Sequence[str]
 
+    def lacks_key(self, event: Column) -> Column:
+        return reduce(or_, (event[name].isNull() for name in self.required))
+
 
 class Topics(NamedTuple):
     """The four topics, in the order of `Events`."""
@@ -61,8 +65,11 @@ def properties_object(entries: Mapping[str, Column]) -> Column:
     """A value that is written as a JSON object of the non-null entries, which share one type."""
     if not entries:
         return F.struct()
-    present = [F.when(value.isNotNull(), F.struct(F.lit(name), value.alias("value"))) for name, value in entries.items()]
-    return F.map_from_entries(F.array_compact(F.array(*present)))
+    parts = [
+        F.when(value.isNull(), F.create_map()).otherwise(F.create_map(F.lit(name), value))
+        for name, value in entries.items()
+    ]
+    return F.map_concat(*parts)
 
 
 def encode(events: DataFrame, topic: Topic) -> DataFrame:
@@ -86,22 +93,17 @@ def route(events: Events, topics: Topics = TOPICS) -> DataFrame:
 
 
 def decode(records: DataFrame, topic: Topic) -> DataFrame:
-    """The broker records of one topic, each with its typed `event` or with the `reason` to reject it."""
-    schema = on_the_wire(topic.schema)
-    text = F.col("msg_value").cast("string")
-    parsed = with_column_once(records.filter(F.col("topic") == topic.name), "_parsed", strict_json.parse(text, schema))
-    event = strict_json.value(F.col("_parsed"), schema)
-    reason = F.coalesce(
-        F.when(text.isNull(), "no_value"),
-        strict_json.fault(F.col("_parsed"), text, schema),
-        F.when(reduce(or_, (event[name].isNull() for name in topic.required)), "missing_key"),
-    )
-    return parsed.select(*records.columns, event.alias("event"), reason.alias("reason"))
+    """The broker records of one topic, with their event's typed fields or with a `reason` and their raw bytes."""
+    text, event = F.col("msg_value").cast("string"), F.col("value")
+    decoded = strict_json.decode(records.filter(F.col("topic") == topic.name), text, on_the_wire(topic.schema))
+    reason = F.coalesce(F.when(text.isNull(), "no_value"), "fault", F.when(topic.lacks_key(event), "missing_key"))
+    raw = [F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ["msg_key", "msg_value"]]
+    return decoded.select(*RECORD, "appended_at", "value.*", reason.alias("reason"), *raw)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The valid records as their place in the topic and the fields of their event."""
-    return decoded.filter(F.col("reason").isNull()).select("partition_no", "offset_no", "appended_at", "event.*")
+    return decoded.filter(F.col("reason").isNull()).drop("topic", "reason", "msg_key", "msg_value")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ graph has, for each file, only the newest parse. In both, an edge counts only if
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.operators.relational import latest, skew_join, union_all
 from codeloom.schemas import FILE, FUNCTION_KINDS, PARSE
+from codeloom.workspace import checkpoint, concurrently
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,19 @@ class Graph:
     edges: DataFrame
     scope: Sequence[str] = ()
 
+    def pinned(self, nodes: Sequence[str] = (), edges: Sequence[str] = (), where: Column | None = None) -> "Graph":
+        """Compute the named columns, and only the edges that satisfy `where`, once for several uses.
+
+        Otherwise each use of `nodes` or `edges` scans and merges its log again.
+        """
+        kept_edges = self.edges if where is None else self.edges.filter(where)
+        tables = [
+            self.nodes.select(*self.scope, "element_id", *nodes),
+            kept_edges.select(*FILE, "source_id", "target_id", "edge_type", *edges),
+        ]
+        computed = concurrently(self.nodes.sparkSession, *(partial(checkpoint, table) for table in tables))
+        return Graph(*computed, self.scope)
+
     def links(self, where: Column | None = None, source: Sequence[str] = (), target: Sequence[str] = ()) -> DataFrame:
         """The edges that satisfy `where`, with the named columns of their ends as `source_*` and `target_*`."""
         links = self.edges if where is None else self.edges.filter(where)
@@ -71,15 +86,19 @@ def current_graph(node_events: DataFrame, edge_events: DataFrame) -> Graph:
 
 
 def as_elements(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes and edges in one table, told apart by `element` and identified by `id`."""
+    """Nodes and edges in one table or stream, with their `element`, their `id`, and an edge's type as `kind`."""
     return union_all(
         [
             nodes.withColumns({"element": F.lit("node"), "id": F.col("element_id")}),
-            edges.withColumns({"element": F.lit("edge"), "id": F.col("edge_id")}),
+            edges.withColumns({"element": F.lit("edge"), "id": F.col("edge_id"), "kind": F.col("edge_type")}),
         ]
     )
 
 
+def is_node() -> Column:
+    return F.col("element") == "node"
+
+
 def is_function(kind: str = "kind") -> Column:
     return F.col(kind).isin(FUNCTION_KINDS)
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from codeloom.operators.calls import function_links
 from codeloom.operators.events import properties_object
@@ -96,7 +97,7 @@ def histograms(node_events: DataFrame, edge_events: DataFrame) -> DataFrame:
     """Per node kind and per edge type, how many events there are and how many distinct IDs they carry."""
     return (
         as_elements(node_events, edge_events)
-        .groupBy("element", F.coalesce("kind", "edge_type").alias("kind"))
+        .groupBy("element", "kind")
         .agg(F.count("*").alias("events"), F.count_distinct("id").alias("distinct_ids"))
     )
 
@@ -104,15 +105,15 @@ def histograms(node_events: DataFrame, edge_events: DataFrame) -> DataFrame:
 def bulk_records(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """The nodes and the edges as narrow records for bulk loading into a graph database."""
 
-    def records(rows: DataFrame, element: str, fields: list[str], ends: list, properties: list[str]) -> DataFrame:
-        entries = properties_object({name: F.col(name) for name in properties}).alias("properties")
-        event = F.struct(*fields, "file_path", "repo", "commit_sha", entries).alias("event")
-        return rows.select(F.lit(element), fields[0], fields[-1], *ends, *SNAPSHOT_FILE, F.to_json(F.struct(event))).toDF(
-            "element", "id", "kind", "src", "dst", *SNAPSHOT_FILE, "record"
-        )
+    def record(fields: list[str], properties: StructType) -> Column:
+        entries = properties_object({name: F.col(name) for name in properties.names})
+        event = F.struct(*fields, "file_path", "repo", "commit_sha", entries.alias("properties"))
+        return F.to_json(F.struct(event.alias("event")))
 
     ends, no_ends = ["source_id", "target_id"], [F.lit(None).cast("string")] * 2
-    return (
-        records(graph.nodes, "node", ["element_id", "kind"], no_ends, NODE_PROPERTIES.names),
-        records(graph.links(), "edge", ["edge_id", *ends, "edge_type"], ends, EDGE_PROPERTIES.names),
-    )
+    node_record = record(["element_id", "kind"], NODE_PROPERTIES)
+    edge_record = record(["edge_id", *ends, "edge_type"], EDGE_PROPERTIES)
+    nodes = graph.nodes.select(F.lit("node"), "element_id", "kind", *no_ends, *SNAPSHOT_FILE, node_record)
+    edges = graph.links().select(F.lit("edge"), "edge_id", "edge_type", *ends, *SNAPSHOT_FILE, edge_record)
+    columns = ["element", "id", "kind", "src", "dst", *SNAPSHOT_FILE, "record"]
+    return nodes.toDF(*columns), edges.toDF(*columns)

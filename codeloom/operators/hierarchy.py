@@ -11,8 +11,9 @@ from codeloom.schemas import FILE
 
 def syntax_depths(graph: Graph) -> DataFrame:
     """Every node with its least distance from a module; null where lost events have cut it off."""
+    graph = graph.pinned(["kind"], where=has_type("AST_CHILD"))
     nodes = graph.nodes.select(*FILE, F.col("element_id").alias("vertex"), "kind")
-    children = graph.links(has_type("AST_CHILD")).withColumnsRenamed({"source_id": "src", "target_id": "dst"})
+    children = graph.links().withColumnsRenamed({"source_id": "src", "target_id": "dst"})
     depths = traversal.nearest_seed(children, nodes.filter(F.col("kind") == "Module"), FILE)
     return nodes.join(depths, [*FILE, "vertex"], "left").select(
         *FILE, F.col("vertex").alias("element_id"), "kind", F.col("hops").alias("depth")
@@ -26,8 +27,9 @@ def class_ancestors(graph: Graph) -> DataFrame:
     stay in the search as vertices; joining across them would pair every subclass with every base.
     """
     contains = has_type("AST_CHILD")
+    graph = graph.pinned(["kind", "label"], where=contains | has_type("DFG"))
     links = (
-        graph.links(contains | has_type("DFG"), source=["kind"], target=["kind"])
+        graph.links(source=["kind"], target=["kind"])
         .filter((F.col("source_kind") == "ClassDef") & (F.col("target_kind") == "Name"))
         .select(
             *FILE,

@@ -57,8 +57,8 @@ def hashed_parses(metadata_events: DataFrame) -> DataFrame:
 
 def content_versions(metadata_events: DataFrame) -> DataFrame:
     """Each file's content versions with their periods of validity. A revert starts a new version."""
-    split = has_large_group(metadata_events, FILE)
-    versions = runs(hashed_parses(metadata_events), FILE, "event_time", "content_hash", split=split, carry=["line_count"])
+    parses, split = hashed_parses(metadata_events), has_large_group(metadata_events, FILE)
+    versions = runs(parses, FILE, "event_time", "content_hash", split=split, carry=["line_count"])
     return versions.select(
         *FILE,
         F.col("run_no").cast("int").alias("version_no"),
@@ -119,12 +119,16 @@ def broken_episodes(metadata_events: DataFrame, error_events: DataFrame) -> Data
 
 
 def file_health(attempts: DataFrame) -> DataFrame:
-    """Each file's present status, `healthy`, `broken` or `never_parsed`, from its merged attempts."""
+    """Each file's present status, `healthy`, `broken` or `never_parsed`, from its merged attempts.
+
+    `evidence` grows whenever further events could change the row, so it orders two verdicts on a file.
+    """
     time, failed, last_good = F.col("event_time"), F.col("error").isNotNull(), F.col("last_good_at")
     files = attempts.groupBy(*FILE).agg(
         F.max(time).alias("last_attempt_at"),
         F.max(F.when(~failed, time)).alias("last_good_at"),
         F.max_by("error", time).alias("error"),
+        F.array(F.count("*"), F.count("error"), F.max_by("error.seq", time)).alias("evidence"),
     )
     streaks = (
         skew_join(attempts.filter(failed), files.select(*FILE, last_good), FILE)
@@ -139,6 +143,7 @@ def file_health(attempts: DataFrame) -> DataFrame:
         F.coalesce("streak", F.lit(0)).alias("failures_since_good"),
         "error.error_type",
         "error.message",
+        "evidence",
     )
 
 
@@ -152,7 +157,7 @@ def producer_runs(attempts: DataFrame, gap_minutes: int = 10) -> DataFrame:
     slots = slotted.groupBy("repo", "slot").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     by_time = Window.partitionBy("repo").orderBy("slot")
     opens_run = F.col("first") - F.lag("last").over(by_time) > F.make_dt_interval(mins=F.lit(gap_minutes))
-    numbered = slots.withColumn("opens", opens_run).select("repo", "slot", F.count_if("opens").over(by_time).alias("run"))
+    numbered = slots.withColumn("opens", opens_run).withColumn("run", F.count_if("opens").over(by_time))
     return (
         skew_join(slotted, numbered, ["repo", "slot"])
         .groupBy("repo", "run")

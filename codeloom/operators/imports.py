@@ -31,7 +31,8 @@ def dependencies(sources: DataFrame) -> DataFrame:
     )
     providers = sources.groupBy(*SNAPSHOT, importable_name(path)).agg(F.min(path))
     for candidate in ["module", "submodule"]:
-        imports = skew_join(imports, providers.toDF(*SNAPSHOT, candidate, f"{candidate}_path"), [*SNAPSHOT, candidate], "left")
+        key = [*SNAPSHOT, candidate]
+        imports = skew_join(imports, providers.toDF(*key, f"{candidate}_path"), key, "left")
     imported = F.when(F.col("submodule_path").isNotNull(), F.col("submodule")).otherwise(F.col("module"))
     target = F.coalesce("submodule_path", "module_path")
     return imports.groupBy(*SNAPSHOT_FILE, imported.alias("imported_module"), target.alias("target_path")).agg(

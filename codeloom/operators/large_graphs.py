@@ -5,14 +5,17 @@ once. An arc with a null `src` marks its `dst` as a seed. Every step ends in a r
 The results are described in `codeloom.operators.traversal`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.operators.relational import skew_join, union_all
-from codeloom.workspace import checkpoint
+from codeloom.workspace import checkpoint, concurrently
+
+Solver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # Finished levels of a search are folded into one checkpoint when this many have gathered.
 _LEVELS_PER_FOLD = 8
@@ -62,34 +65,26 @@ def nearest_seed(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
 
 def _describe(members: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Turn a `label` per vertex into the least vertex and the size of each labelled group."""
-    group = [*graph, "label"]
+    members, group = checkpoint(members), [*graph, "label"]
     summary = members.groupBy(*group).agg(F.min("vertex").alias("component"), F.count("*").alias("size"))
     return skew_join(members, summary, group).drop("label")
 
 
-def connected_components(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020): logarithmically many steps.
+def connected_components(arcs: DataFrame, graph: Sequence[str], solve_smaller: Solver) -> DataFrame:
+    """One step of randomised contraction (Boegeholz, Brand and Todor, 2020).
 
-    Each step maps every vertex to its neighbour, or itself, with the least hash, and goes on with the
-    arcs between different images. The maps are then composed from the last to the first.
+    Every vertex is merged into its neighbour, or itself, with the least hash. That removes a constant
+    share of the vertices whatever the diameter, and leaves a smaller graph to `solve_smaller`.
     """
-    maps = []
-    for step in count():
-        around = arcs.unionByName(_reversed(arcs, graph))
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("v")) for end in ["src", "dst"]))
-        image = checkpoint(around.groupBy(*graph, F.col("src").alias("vertex")).agg(F.min(lowest)["v"].alias("label")))
-        maps.append(image)
-        for end in ["src", "dst"]:
-            arcs = skew_join(arcs, _at(image, end), [*graph, end]).drop(end).withColumnRenamed("label", end)
-        arcs = checkpoint(arcs.filter(F.col("src") != F.col("dst")).distinct())
-        if arcs.isEmpty():
-            break
-    labels = maps.pop()
-    for image in reversed(maps):
-        later = labels.select(*graph, F.col("vertex").alias("label"), F.col("label").alias("final"))
-        composed = skew_join(image, later, [*graph, "label"], "left")
-        labels = checkpoint(composed.select(*graph, "vertex", F.coalesce("final", "label").alias("label")))
-    return _describe(labels, graph)
+    salt = F.lit(arcs.count())
+    lowest = F.least(*(F.struct(F.xxhash64(end, salt), F.col(end).alias("image")) for end in ["src", "dst"]))
+    around = arcs.unionByName(_reversed(arcs, graph)).groupBy(*graph, F.col("src").alias("vertex"))
+    images = checkpoint(around.agg(F.min(lowest)["image"].alias("image")))
+    for end in ["src", "dst"]:
+        arcs = skew_join(arcs, _at(images, end), [*graph, end]).drop(end).withColumnRenamed("image", end)
+    solved = solve_smaller(arcs.filter(F.col("src") != F.col("dst")), graph)
+    members = skew_join(images, _at(solved, "image"), [*graph, "image"], "left")
+    return _describe(members.select(*graph, "vertex", F.coalesce("component", "image").alias("label")), graph)
 
 
 def _least_upstream(vertices: DataFrame, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -103,26 +98,26 @@ def _least_upstream(vertices: DataFrame, arcs: DataFrame, graph: Sequence[str])
     return labels.drop("fresh")
 
 
-def strong_components(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Forward-backward labelling (Yan et al., 2014).
+def strong_components(arcs: DataFrame, graph: Sequence[str], solve_smaller: Solver) -> DataFrame:
+    """One step of forward-backward labelling (Yan et al., 2014).
 
-    A vertex whose least ancestor is also its least descendant lies in that vertex's component. Arcs
-    between vertices with different pairs of labels lie on no cycle, so each pass cuts the rest apart.
+    A vertex whose least ancestor is also its least descendant lies in that vertex's component. No cycle
+    joins vertices with different pairs of labels, so the rest falls into parts for `solve_smaller`.
     """
-    settled = []
     vertices = checkpoint(_vertices(arcs, graph))
-    while not settled or not vertices.isEmpty():
-        ancestors = _least_upstream(vertices, arcs, graph)
-        descendants = _least_upstream(vertices, _reversed(arcs, graph), graph).withColumnRenamed("label", "below")
-        labelled = checkpoint(ancestors.join(descendants, [*graph, "vertex"]))
-        closed = F.col("label") == F.col("below")
-        settled.append(labelled.filter(closed).drop("below"))
-        rest = labelled.filter(~closed)
-        vertices = rest.select(*graph, "vertex")
-        tails = skew_join(arcs, _at(rest, "src"), [*graph, "src"])
-        inside = skew_join(tails, _at(rest, "dst"), [*graph, "dst", "label", "below"], "left_semi")
-        arcs = checkpoint(inside.select(*graph, "src", "dst"))
-    return _describe(union_all(settled), graph)
+    sweeps = [partial(_least_upstream, vertices, way, graph) for way in (arcs, _reversed(arcs, graph))]
+    ancestors, descendants = concurrently(arcs.sparkSession, *sweeps)
+    labelled = checkpoint(ancestors.join(descendants.withColumnRenamed("label", "below"), [*graph, "vertex"]))
+    closed = F.col("label") == F.col("below")
+
+    rest = labelled.filter(~closed).select(*graph, "vertex", F.xxhash64("label", "below").alias("side"))
+    tails = skew_join(arcs, _at(rest, "src"), [*graph, "src"])
+    inside = skew_join(tails, _at(rest, "dst"), [*graph, "dst", "side"], "left_semi")
+    # An arc to itself keeps a vertex that has lost all its other arcs.
+    loops = _at(rest, "src").withColumn("dst", F.col("src"))
+    part = f"_part_{len(graph)}"
+    solved = solve_smaller(inside.unionByName(loops).withColumnRenamed("side", part), [*graph, part])
+    return _describe(labelled.filter(closed).drop("below"), graph).unionByName(solved.drop(part))
 
 
 def pagerank(arcs: DataFrame, graph: Sequence[str], iterations: int, reset: float) -> DataFrame:

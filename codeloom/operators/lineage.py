@@ -1,85 +1,67 @@
 """Following every file back through commits and renames to where it first appears."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codeloom.operators import traversal
-from codeloom.operators.relational import skew_join, union_all
-from codeloom.operators.snapshots import Comparison, digests, with_predecessors
-from codeloom.schemas import SNAPSHOT, SNAPSHOT_FILE
+from codeloom.operators import chains
+from codeloom.operators.corpus import scanned_snapshots
+from codeloom.operators.relational import skew_join
+from codeloom.operators.snapshots import Comparison, with_predecessors
+from codeloom.schemas import SNAPSHOT
 from codeloom.workspace import checkpoint
 
-_ORIGIN = ["repo", "origin_commit", "origin_path"]
-_TALLIES = ["generations", "renames", "edits"]
-_TRAIL = [*SNAPSHOT_FILE, "origin_commit", "origin_path", *_TALLIES]
-
 
-def file_lineage(sources: DataFrame, commits: DataFrame, renames: DataFrame) -> DataFrame:
+def file_lineage(comparison: Comparison) -> DataFrame:
     """Per version of a file: its origin, and the steps, renames and edits on the way there.
 
-    Every version holds a trail to an earlier one. Each pass extends it by that version's own trail,
-    so a history of n commits needs log n passes. Where parent links run in a circle, a trail ends
-    before it would visit a commit twice.
+    Where parent links run in a circle, a file's trail ends before it would visit a commit twice.
     """
-    comparison = Comparison.of_commits(sources, commits, renames)
-    trails = checkpoint(_first_steps(with_predecessors(digests(sources), comparison.before, renames)))
-    finished = []
-    if (limits := _step_limits(comparison.pairs)) is not None:
-        finished.append(_follow_within_limits(skew_join(trails, limits, SNAPSHOT)))
-        trails = checkpoint(skew_join(trails, limits, SNAPSHOT, "left_anti"))
-    for stride in (2**power for power in count()):
-        # A trail that is shorter than the stride has already reached its origin.
-        is_open = F.col("generations") == stride
-        if trails.filter(is_open).isEmpty():
-            return union_all([trails, *finished])
-        trails = _extend(trails, is_open, trails)
-
-
-def _first_steps(versions: DataFrame) -> DataFrame:
-    """A trail of one step for each version that has a predecessor, and an empty one for the others."""
-    differences = {
-        "generations": F.col("old_path").isNotNull(),
-        "renames": F.col("old_path") != F.col("file_path"),
-        "edits": F.col("old_blob") != F.col("blob"),
-    }
-    return versions.select(
-        *SNAPSHOT_FILE,
-        F.coalesce("old_commit", "commit_sha").alias("origin_commit"),
-        F.coalesce("old_path", "file_path").alias("origin_path"),
-        *(F.when(differs, 1).otherwise(0).alias(name) for name, differs in differences.items()),
+    steps = _version_steps(comparison)
+    limits = chains.limits_before_repeating(_commit_steps(comparison))
+    if limits is None:
+        trails = chains.follow(steps)
+    else:
+        in_commit = steps.withColumn("commit_sha", F.col("vertex.commit_sha"))
+        judged = checkpoint(skew_join(in_commit, limits.toDF(*SNAPSHOT, "limit"), SNAPSHOT, "left"))
+        free, limited = judged.filter(F.col("limit").isNull()), judged.filter(F.col("limit").isNotNull())
+        trails = chains.follow(free.select(*steps.columns)).unionByName(
+            chains.follow_within(limited.select(*steps.columns), limited.select("repo", "vertex", "limit"))
+        )
+    return trails.select(
+        "repo",
+        "vertex.*",
+        F.col("end.commit_sha").alias("origin_commit"),
+        F.col("end.file_path").alias("origin_path"),
+        F.col("steps").alias("generations"),
+        "renames",
+        "edits",
     )
 
 
-def _extend(trails: DataFrame, where: Column, onward: DataFrame) -> DataFrame:
-    """Extend the trails that satisfy `where` by the `onward` trail of the version that they have reached."""
-    rest = onward.select(*SNAPSHOT_FILE, F.struct(*_TRAIL[len(SNAPSHOT_FILE) :])).toDF(*_ORIGIN, "rest")
-    longer = skew_join(trails.filter(where), rest, _ORIGIN).withColumns(
-        {name: F.col("rest")[name] for name in _ORIGIN[1:]} | {name: F.col(name) + F.col("rest")[name] for name in _TALLIES}
-    )
-    return checkpoint(trails.filter(~where).unionByName(longer.drop("rest")).hint("rebalance"))
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
 
 
-def _step_limits(pairs: DataFrame) -> DataFrame | None:
-    """For commits whose ancestry runs in a circle, the `limit` of steps before one repeats; else None."""
-    to_children = pairs.select("repo", F.col("parent_sha").alias("src"), F.col("commit_sha").alias("dst"))
-    own_parents = to_children.filter(F.col("src") == F.col("dst")).select("repo", "src", F.lit(1).cast("long"))
-    longer_circles = traversal.strong_components(to_children, ["repo"]).filter(F.col("size") > 1)
-    circles = checkpoint(longer_circles.select("repo", "vertex", "size").union(own_parents))
-    if circles.isEmpty():
-        return None
-    descendants = traversal.nearest_seed(to_children, circles, ["repo"])
-    limits = skew_join(descendants, circles.withColumnRenamed("vertex", "origin"), ["repo", "origin"])
-    return checkpoint(limits.select("repo", "vertex", F.col("hops") + F.col("size") - 1).toDF(*SNAPSHOT, "limit"))
+def _commit_steps(comparison: Comparison) -> DataFrame:
+    commits = scanned_snapshots(comparison.files).join(comparison.pairs, SNAPSHOT, "left")
+    return commits.select(
+        "repo",
+        F.col("commit_sha").alias("vertex"),
+        F.coalesce("parent_sha", "commit_sha").alias("end"),
+        _one_if(F.col("parent_sha").isNotNull()).alias("steps"),
+    )
 
 
-def _follow_within_limits(steps: DataFrame) -> DataFrame:
-    """Take at most `limit` steps from each version, as one stride for each binary digit of the limit."""
-    strides = checkpoint(steps)
-    start = {"origin_commit": F.col("commit_sha"), "origin_path": F.col("file_path")}
-    trails = strides.withColumns(start | dict.fromkeys(_TALLIES, F.lit(0)))
-    for digit in range(strides.agg(F.max("limit")).first()[0].bit_length()):
-        trails = _extend(trails, F.bit_get("limit", F.lit(digit)) == 1, strides)
-        strides = _extend(strides, F.lit(True), strides)
-    return trails.select(*_TRAIL)
+def _version_steps(comparison: Comparison) -> DataFrame:
+    predecessor = F.struct(
+        F.coalesce("old_commit", "commit_sha").alias("commit_sha"),
+        F.coalesce("old_path", "file_path").alias("file_path"),
+    )
+    return with_predecessors(comparison.files, comparison.before, comparison.renames).select(
+        "repo",
+        F.struct("commit_sha", "file_path").alias("vertex"),
+        predecessor.alias("end"),
+        _one_if(F.col("old_path").isNotNull()).alias("steps"),
+        _one_if(F.col("old_path") != F.col("file_path")).alias("renames"),
+        _one_if(F.col("old_blob") != F.col("blob")).alias("edits"),
+    )

@@ -13,12 +13,13 @@ from codeloom.workspace import checkpoint
 
 def published_ids(logs: Events) -> DataFrame:
     """One row per logged event, with its parse and its `id`. Errors also keep their `error`."""
+    error = F.struct("seq", "error_type").alias("error")
     return union_all(
         [
             logs.nodes.select(*PARSE, F.col("element_id").alias("id")),
             logs.edges.select(*PARSE, F.col("edge_id").alias("id")),
             logs.metadata.select(*PARSE, id_sets.marker_id("metadata").alias("id")),
-            logs.errors.select(*PARSE, id_sets.marker_id("error").alias("id"), F.struct("seq", "error_type").alias("error")),
+            logs.errors.select(*PARSE, id_sets.marker_id("error").alias("id"), error),
         ]
     )
 
@@ -51,14 +52,15 @@ def reparse_summaries(logs: Events) -> DataFrame:
     ]
     roles = parses.select(*PARSE, F.inline(F.array(*sides))).filter(F.col("after_time").isNotNull())
     comparison = [*FILE, "after_time"]
-    counts = id_sets.classify(skew_join(ids, roles, PARSE), comparison).groupBy(*comparison).agg(*id_sets.summary_counts())
+    classified = id_sets.classify(skew_join(ids, roles, PARSE), comparison)
+    counts = classified.groupBy(*comparison).agg(F.struct(*id_sets.summary_counts()).alias("counts"))
     described = parses.select(
         *FILE,
         F.col("event_time").alias("after_time"),
         F.col("previous.event_time").alias("before_time"),
         id_sets.failure_notes(F.col("previous.error_type"), F.col("error_type")).alias("notes"),
     )
-    return described.join(counts, comparison).select(*comparison, "before_time", *counts.columns[len(comparison) :], "notes")
+    return described.join(counts, comparison).select(*comparison, "before_time", "counts.*", "notes")
 
 
 def node_lifetimes(node_events: DataFrame) -> DataFrame:

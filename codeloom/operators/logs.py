@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from codeloom.functions import strict_json
+from codeloom.operators import strict_json
 from codeloom.operators.events import TOPICS, Topic, Topics
-from codeloom.operators.relational import union_all, with_column_once
+from codeloom.operators.relational import union_all
 from codeloom.schemas import FILE, STRING, on_the_wire, struct
 from codeloom.workspace import checkpoint
 
@@ -18,25 +18,18 @@ def open_envelopes(lines: DataFrame, value_schema: StructType) -> DataFrame:
 
     Both are null unless the line is exactly one object with a string topic and an object value.
     """
-    schema = struct(topic=STRING, value=value_schema)
-    line, parsed = F.col("line"), F.col("_parsed")
-    opened = with_column_once(lines, "_parsed", strict_json.parse(line, schema)).select(
-        *lines.columns,
-        strict_json.value(parsed, schema).alias("_envelope"),
-        strict_json.fault(parsed, line, schema).alias("fault"),
-    )
-    topic, value = F.col("_envelope.topic"), F.col("_envelope.value")
+    opened = strict_json.decode(lines, F.col("line"), struct(topic=STRING, value=value_schema))
+    topic, value = F.col("value.topic"), F.col("value.value")
     is_event = ~F.col("fault").eqNullSafe("not_json_object") & topic.isNotNull() & value.isNotNull()
-    return opened.withColumns({"topic": F.when(is_event, topic), "value": F.when(is_event, value)}).drop("_envelope")
+    return opened.withColumns({"topic": F.when(is_event, topic), "value": F.when(is_event, value)})
 
 
 def topic_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     """The lines of one topic with their typed `value`, and the malformed lines with a `reason`."""
-    opened = open_envelopes(lines, on_the_wire(topic.schema))
-    incomplete = F.exists(F.array(*(F.col("value")[name] for name in topic.required)), lambda field: field.isNull())
-    reason = F.coalesce("fault", F.when(F.col("topic").isNull(), "not_an_event").when(incomplete, "missing_key"))
-    own = F.col("topic").isNull() | (F.col("topic") == topic.name)
-    return opened.filter(own).select(*lines.columns, "value", reason.alias("reason"))
+    is_stray = F.col("topic").isNull()
+    reason = F.coalesce("fault", F.when(is_stray, "not_an_event").when(topic.lacks_key(F.col("value")), "missing_key"))
+    opened = open_envelopes(lines, on_the_wire(topic.schema)).filter(is_stray | (F.col("topic") == topic.name))
+    return opened.select(*lines.columns, "value", reason.alias("reason"))
 
 
 def profile(lines: DataFrame, topics: Topics = TOPICS, top_kinds: int = 20) -> DataFrame:
@@ -54,8 +47,8 @@ def profile(lines: DataFrame, topics: Topics = TOPICS, top_kinds: int = 20) -> D
     )
 
     def section(name: str) -> DataFrame:
-        named = counts.filter(F.col(name).isNotNull())
-        return named.groupBy(F.lit(name).alias("section"), F.col(name).alias("name")).agg(F.sum("count").alias("amount"))
+        groups = counts.dropna(subset=name).groupBy(F.lit(name).alias("section"), F.col(name).alias("name"))
+        return groups.agg(F.sum("count").alias("amount"))
 
     totals = counts.agg(
         F.lit("total").alias("section"),

@@ -6,6 +6,7 @@ Lines count from 1 and columns, in UTF-8 bytes, from 0. A definition starts afte
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeloom.functions.identity import edge_id
 from codeloom.kernels.visits import ONLY_LAP, SECOND_LAP
 from codeloom.operators import elements, flow, names
 from codeloom.operators.syntax import STATEMENT_KINDS, Corpus, is_statement, qualname
@@ -112,8 +113,7 @@ def resolved_calls(sources: DataFrame) -> DataFrame:
     syntax = corpus.syntax([*names.BINDING_KINDS, "Call"])
     calls = names.resolve_uses(syntax, names.is_call() & F.col("first_visit"), keep, binder, qualified)
     callee = F.col("callee")
-    target_id = F.coalesce("binder.id", elements.external_id())
-    edges = elements.as_edges(corpus.per_file(calls), F.col("element_id"), target_id, F.lit("CALLS"), callee=callee)
+    edges = corpus.per_file(calls).withColumn("edge", elements.call_edge(F.col("binder.id"))).select("*", "edge.*")
     return edges.select(
         *SNAPSHOT_FILE,
         "line",
@@ -124,7 +124,7 @@ def resolved_calls(sources: DataFrame) -> DataFrame:
         .when(~callee.contains(".") | (callee == F.col("binder.qualified")), "name")
         .otherwise("last_segment")
         .alias("resolution"),
-        "edge_id",
+        edge_id().alias("edge_id"),
         "source_id",
         "target_id",
         F.coalesce("binder.kind", F.lit(elements.EXTERNAL_KIND)).alias("target_kind"),

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codeloom.session import is_single_machine
+
 MAX_GROUP_ROWS = "spark.codeloom.maxGroupRows"
 KEY_HASH = "_key_hash"
 
@@ -77,10 +79,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would pack such work into too few tasks.
     """
     spark = rows.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(width, *keys)
-
-
-def with_column_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
-    """Add a column that later filters read instead of each evaluating its expression again."""
-    return rows.withColumn(name, F.explode(F.array(expensive)))
+    cores = spark.sparkContext.defaultParallelism
+    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(cores if is_single_machine(spark) else max(cores, configured), *keys)

@@ -45,12 +45,14 @@ def nearest_seed(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> Da
 
 def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each linked `vertex`, with the least vertex and the `size` of its `component`, ignoring direction."""
-    return _solve(links, graph, small_graphs.connected_components, large_graphs.connected_components, _COMPONENTS)
+    with_joins = partial(large_graphs.connected_components, solve_smaller=connected_components)
+    return _solve(links, graph, small_graphs.connected_components, with_joins, _COMPONENTS)
 
 
 def strong_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Like `connected_components`, for maximal sets of vertices that all reach one another."""
-    return _solve(links, graph, small_graphs.strong_components, large_graphs.strong_components, _COMPONENTS)
+    with_joins = partial(large_graphs.strong_components, solve_smaller=strong_components)
+    return _solve(links, graph, small_graphs.strong_components, with_joins, _COMPONENTS)
 
 
 def pagerank(links: DataFrame, graph: Sequence[str], iterations: int = 20, reset: float = 0.15) -> DataFrame:
@@ -68,7 +70,7 @@ def _solve(
     arcs: DataFrame,
     graph: Sequence[str],
     in_task: Callable,
-    with_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
+    with_joins: large_graphs.Solver,
     schema: StructType,
     passes: Column | int = 1,
 ) -> DataFrame:

@@ -135,7 +135,8 @@ WHERE kind IN {_FUNCTION_KINDS} AND NOT (starts_with(label, '__') AND ends_with(
 EXTERNAL_SYMBOL_USAGE = f"""
 WITH {CURRENT_LINKS},
 usage AS (
-    SELECT t.label AS symbol, count(*) AS calls, count(DISTINCT (repo, file_path)) AS files, count(DISTINCT repo) AS repos
+    SELECT t.label AS symbol, count(*) AS calls,
+           count(DISTINCT (repo, file_path)) AS files, count(DISTINCT repo) AS repos
     FROM links WHERE edge_type = 'CALLS' AND t.properties.role = 'external_symbol' GROUP BY ALL)
 SELECT *, row_number() OVER (ORDER BY repos DESC, calls DESC, symbol) AS place FROM usage
 """

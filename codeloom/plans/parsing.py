@@ -1,7 +1,6 @@
 """From source files to the code property graph, its events and its stores."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from codeloom.jobs.end_to_end import Stores
 from codeloom.jobs.maintenance import replace_tables
@@ -54,7 +53,7 @@ def corpus_graph_tables(spark: SparkSession, data_dir: str, output: str | None =
     elements = as_elements(*replace_tables(output_folder(spark, output), nodes=graph.nodes, edges=graph.edges))
     return elements.select(
         *SNAPSHOT_FILE,
-        *("element", "id", F.coalesce("kind", "edge_type").alias("kind"), "source_id", "target_id"),
+        *("element", "id", "kind", "source_id", "target_id"),
         *("qualname", "label", *SPAN.names, "line_text", "fingerprint", "arg", "callee", "name", "role"),
         "occurrences",
     )

@@ -49,7 +49,8 @@ def stale_element_tombstones(spark: SparkSession, data_dir: str, output: str | N
 
 def document_store_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore one document per file, and list the documents that had to go."""
-    removed = maintenance.repair_documents(read_table(spark, data_dir, "metadata_documents"), output_folder(spark, output))
+    documents = read_table(spark, data_dir, "metadata_documents")
+    removed = maintenance.repair_documents(documents, output_folder(spark, output))
     return removed.select("doc_id", "repo", "file_path", "problem", "kept_doc_id")
 
 

@@ -52,7 +52,8 @@ FROM edges JOIN merged USING (edge_id)
 """
 
 GRAPH_REPLAY_IDEMPOTENCE = """
-WITH first_parses AS (SELECT repo, file_path, min(event_time) AS event_time, true AS is_first FROM node_events GROUP BY ALL),
+WITH first_parses AS (
+    SELECT repo, file_path, min(event_time) AS event_time, true AS is_first FROM node_events GROUP BY ALL),
 nodes AS (
     SELECT * FROM (
         SELECT *, unnest(IF(is_first, ['first', 'repeat', 'edited'], ['edited'])) AS stage
@@ -135,7 +136,8 @@ FROM ids GROUP BY ALL
 
 GRAPH_GROWTH_DAILY = f"""
 WITH {ELEMENTS},
-marked AS (SELECT *, row_number() OVER (PARTITION BY repo, element, id ORDER BY arrived_at) = 1 AS is_new FROM elements),
+marked AS (
+    SELECT *, row_number() OVER (PARTITION BY repo, element, id ORDER BY arrived_at) = 1 AS is_new FROM elements),
 days AS (
     SELECT repo, arrived_at::DATE AS day,
            count(*) FILTER (element = 'node') AS node_events, count(*) FILTER (element = 'edge') AS edge_events,

@@ -7,9 +7,10 @@ only the files that have been added to the tables since.
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.operators import broker, history
+from codeloom.operators.graph import as_elements
 from codeloom.plans.inputs import output_folder
 from codeloom.sources.tables import read_table, stream_table
-from codeloom.streaming import elements, monitors
+from codeloom.streaming import monitors
 from codeloom.streaming.current_graph import CurrentGraphStore
 from codeloom.streaming.documents import DocumentStore, from_offsets
 from codeloom.streaming.graph_store import GraphStore
@@ -18,11 +19,11 @@ from codeloom.streaming.pending_edges import EdgeBuffer
 
 
 def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elements.interleave(stream_table(spark, data_dir, "node_events"), stream_table(spark, data_dir, "edge_events"))
+    return as_elements(*(stream_table(spark, data_dir, name) for name in ["node_events", "edge_events"]))
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.outcomes(stream_table(spark, data_dir, "metadata_events"), stream_table(spark, data_dir, "error_events"))
+    return history.outcomes(*(stream_table(spark, data_dir, name) for name in ["metadata_events", "error_events"]))
 
 
 def metadata_stream_upsert(

@@ -15,13 +15,15 @@ def _well_typed(data_type: DataType, path: str = "$") -> str:
     elif data_type == STRING:
         fits = f"{found} = 'VARCHAR'"
     else:
-        fits = f"{found} IN ('BIGINT', 'UBIGINT') AND TRY_CAST(v ->> '{path}' AS {data_type.simpleString()}) IS NOT NULL"
+        in_range = f"TRY_CAST(v ->> '{path}' AS {data_type.simpleString()}) IS NOT NULL"
+        fits = f"{found} IN ('BIGINT', 'UBIGINT') AND {in_range}"
     return f"(coalesce({found}, 'NULL') = 'NULL' OR {fits})"
 
 
 def _field_fault(topic: Topic) -> str:
     missing = " OR ".join(f"(v ->> '$.{name}') IS NULL" for name in topic.required)
-    return f"CASE WHEN NOT {_well_typed(on_the_wire(topic.schema))} THEN 'wrong_type' WHEN {missing} THEN 'missing_key' END"
+    well_typed = _well_typed(on_the_wire(topic.schema))
+    return f"CASE WHEN NOT {well_typed} THEN 'wrong_type' WHEN {missing} THEN 'missing_key' END"
 
 
 def _one_object(text: str) -> str:

@@ -30,7 +30,7 @@ class _Roots(dict):
     """The file system and the path of each root, with one connection per host and task."""
 
     def __missing__(self, host: str) -> tuple[fs.FileSystem, str]:
-        self[host] = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", host) + "/") if host else (fs.LocalFileSystem(), "")
+        self[host] = fs.FileSystem.from_uri(f"{host or 'file://'}/".replace("s3a://", "s3://"))
         return self[host]
 
     def locate(self, root: str, path: str) -> tuple[fs.FileSystem, str]:
@@ -74,7 +74,9 @@ def _write(roots: _Roots, root: str, path: str, content: bytes) -> Iterator[tupl
     yield (root,)
 
 
-def list_files(checkouts: DataFrame, selection: Selection = EVERY_PYTHON_FILE, folders_per_step: int = 500) -> DataFrame:
+def list_files(
+    checkouts: DataFrame, selection: Selection = EVERY_PYTHON_FILE, folders_per_step: int = 500
+) -> DataFrame:
     """The selected `file_path` values of every checkout. Excluded and linked folders are not entered.
 
     A task lists a limited number of folders and hands the rest back, to be spread over the cluster in
@@ -115,5 +117,6 @@ def write_checkouts(sources: DataFrame, folder: str) -> DataFrame:
         .join(folders, [*SNAPSHOT, "as_folder"], "left_anti")
     )
     root = F.concat(F.lit(f"{folder}/"), F.sha2(F.to_json(F.array(*SNAPSHOT)), 256))
-    written = expand_rows(spread(files, *SNAPSHOT_FILE), SNAPSHOT, [root, path, "content"], partial(_write, _Roots()), struct(root=STRING))
+    write = partial(_write, _Roots())
+    written = expand_rows(spread(files, *SNAPSHOT_FILE), SNAPSHOT, [root, path, "content"], write, struct(root=STRING))
     return checkpoint(written.distinct())

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.functions.times import instant_as_utc
+from codeloom.operators.events import Topic
 
 # Wait for all replicas, batch for 10 ms, and try a failed send five more times.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.linger.ms": "10", "kafka.retries": "5"}
 # A backlog is worked off in batches of this many records, so a failure repeats a bounded amount.
 BATCH_RECORDS = 100_000_000
+_EARLIEST_OFFSET = -2
 
 
 def publish(records: DataFrame, servers: str) -> None:
@@ -21,14 +23,17 @@ def publish(records: DataFrame, servers: str) -> None:
     messages.write.format("kafka").options(**options).mode("append").save()
 
 
-def subscribe(
-    spark: SparkSession, servers: str, topics: Sequence[str], start: str | Mapping[str, Mapping[int, int]] = "earliest"
-) -> DataFrame:
-    """A stream of broker records. A new checkpoint starts at `earliest`, `latest` or the given offsets."""
+def starting_at(topic: Topic, offsets: Mapping[int, int]) -> str:
+    """The `start` for given offsets by partition. A partition without one is read from its beginning."""
+    return json.dumps({topic.name: dict.fromkeys(range(topic.partitions), _EARLIEST_OFFSET) | dict(offsets)})
+
+
+def subscribe(spark: SparkSession, servers: str, topics: Sequence[Topic], start: str = "earliest") -> DataFrame:
+    """A stream of broker records. A new checkpoint starts at `earliest`, `latest` or `starting_at(...)`."""
     options = {
         "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": start if isinstance(start, str) else json.dumps(start),
+        "subscribe": ",".join(topic.name for topic in topics),
+        "startingOffsets": start,
         "maxOffsetsPerTrigger": BATCH_RECORDS,
     }
     return as_broker_records(spark.readStream.format("kafka").options(**options).load())

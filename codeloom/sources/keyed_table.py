@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from codeloom.operators.relational import skew_join
 from codeloom.sources.folders import Folder, replace_table
 from codeloom.sources.tables import empty_table
 from codeloom.workspace import checkpoint
@@ -51,7 +52,9 @@ class KeyedTable:
             return self.physical_rows()
         keys = checkpoint(keys.distinct())
         size = keys.agg(F.sum(F.octet_length(F.concat_ws(" ", *keys.columns)) + 32)).first()[0] or 0
-        return self.physical_rows().join(F.broadcast(keys) if size <= _BROADCAST_BYTES else keys, keys.columns, "left_semi")
+        if size <= _BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        return skew_join(self.physical_rows(), keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """One row per key, for the given values of some of the key columns."""
@@ -71,11 +74,14 @@ class KeyedTable:
     def compact(self, rows: DataFrame | None = None) -> None:
         """Write a new snapshot of everything stored and of `rows`."""
         stored = self.physical_rows()
-        everything = stored if rows is None else rows.select(*self.schema.names).union(stored)
+        everything = stored if rows is None else self._conformed(rows).union(stored)
         replace_table(self._merged(everything), self._folder.path)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._merge(rows.select(*self.schema.names)).to(self.schema)
+        return self._conformed(self._merge(self._conformed(rows)))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema)
 
     def _changes(self, snapshot: Folder) -> Folder:
         return Folder(self.spark, f"{snapshot.path}.changes")

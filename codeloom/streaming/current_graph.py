@@ -5,17 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.operators.graph import Graph, as_elements, living, newest_parses, stored_graph
+from codeloom.operators.graph import Graph, as_elements, is_node, living, newest_parses, stored_graph
 from codeloom.operators.relational import latest, skew_join
 from codeloom.schemas import FILE, PARSE, SNAPSHOT_FILE, STRING, TABLES, TIME, struct
 from codeloom.sources.keyed_table import KeyedTable
-from codeloom.streaming import elements
 from codeloom.streaming.sink import Sink, cached
 from codeloom.workspace import concurrently
 
 
 class CurrentGraphStore(Sink):
-    """Keeps an interleaved stream's nodes and edges, except those that edits and deletions made stale.
+    """Keeps the nodes and edges of a stream of `as_elements`, except those that edits and deletions made stale.
 
     `parses` records each file's newest parse. A newer one hides the file's older elements at once, and
     the next compaction drops them from the files. A parse may be spread over any number of batches, and
@@ -37,7 +36,7 @@ class CurrentGraphStore(Sink):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            nodes, edges = elements.separate(batch)
+            nodes, edges = batch.filter(is_node()), batch.filter(~is_node())
             self.parses.upsert(nodes)
             concurrently(batch.sparkSession, partial(self.nodes.upsert, nodes), partial(self.edges.upsert, edges))
 
@@ -53,5 +52,4 @@ class CurrentGraphStore(Sink):
     def elements(self) -> DataFrame:
         """The nodes, and the edges that have both their nodes, in one table."""
         graph = self.graph()
-        kind = F.coalesce("kind", "edge_type").alias("kind")
-        return as_elements(graph.nodes, graph.links()).select("element", "id", kind, *SNAPSHOT_FILE, "event_time")
+        return as_elements(graph.nodes, graph.links()).select("element", "id", "kind", *SNAPSHOT_FILE, "event_time")

@@ -56,13 +56,16 @@ class IncrementalExtractor(Sink):
             updated = checkpoint(_merge_states(_states_of(batch, stored).unionByName(stored)))
             changed = checkpoint(_changed_versions(stored, updated))
             if not changed.isEmpty():
-                self._write_events(extract(batch.join(changed, SNAPSHOT_FILE, "left_semi")).events, batch_id)
+                self._write_events(extract(skew_join(batch, changed, SNAPSHOT_FILE, "left_semi")).events, batch_id)
             # The state moves last, so a retry finds the same changes or, if it has moved, complete events.
             self.states.upsert(updated)
 
     def _write_events(self, events: Events, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint, which also has a new query ID.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
         def write_once(name: str, table: DataFrame) -> None:
-            folder = Folder(self.spark, f"{self.path}/events/{name}/batch-{batch_id:010d}")
+            folder = Folder(self.spark, f"{self.path}/events/{name}/{query_id}-{batch_id:010d}")
             if folder.current_version() is None:
                 replace_table(table, folder.path)
 
@@ -83,7 +86,8 @@ class IncrementalExtractor(Sink):
         events = self.events()
         newest = partial(latest, keys=FILE, order=["event_time", "commit_sha"])
         metadata = newest(events.metadata)
-        nodes, edges = (skew_join(table, metadata, SNAPSHOT_FILE, "left_semi") for table in (events.nodes, events.edges))
+        nodes = skew_join(events.nodes, metadata, SNAPSHOT_FILE, "left_semi")
+        edges = skew_join(events.edges, metadata, SNAPSHOT_FILE, "left_semi")
         broken = self.states.read().filter("newest.parse.failed")
         return Events(nodes, edges, metadata, newest(events.errors).join(broken, FILE, "left_semi"))
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from codeloom.operators import history
 from codeloom.operators.broker import value_bytes
@@ -42,33 +43,40 @@ class HealthMonitor(AttemptLog):
         failures_since_good=LONG,
         error_type=STRING,
         message=STRING,
-        batch_id=LONG,
+        evidence=ArrayType(LONG),
     )
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.status = KeyedTable(spark, f"{path}/status", self._STATUS, partial(latest, keys=FILE, order=["batch_id"]))
+        self.status = KeyedTable(spark, f"{path}/status", self._STATUS, partial(latest, keys=FILE, order=["evidence"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             super().apply(batch, batch_id)
-            health = history.file_health(self.attempts.lookup(batch.select(*FILE)))
-            self.status.upsert(health.withColumn("batch_id", F.lit(batch_id)))
+            self.status.upsert(history.file_health(self.attempts.lookup(batch.select(*FILE))))
 
     def files(self) -> DataFrame:
-        return self.status.read().drop("batch_id")
+        return self.status.read().drop("evidence")
 
 
 class ThroughputMonitor(Sink):
     """Counts each partition's broker records per hour in streaming state. A redelivery counts once."""
 
     output_mode = "update"
+    # The state remembers every record's position, so it belongs on disk rather than in the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     _KEY = ["topic", "hour_start", "partition_no"]
     _VOLUME = struct(topic=STRING, hour_start=TIME, partition_no=INT, records=LONG, value_bytes=LONG)
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, partial(latest, keys=self._KEY, order=["records"]))
+        merge = partial(latest, keys=self._KEY, order=["records"])
+        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = F.window("appended_at", "1 hour")["start"].alias("hour_start")

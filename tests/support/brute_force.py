@@ -54,7 +54,7 @@ class Step:
     assigned: bool = False
     is_visit: bool = True
 
-    @property
+    @cached_property
     def bound_name(self):
         match self.node:
             case ast.ExceptHandler(name=name):
@@ -150,8 +150,9 @@ class File:
     def _visible(self, position):
         """The bindings that the step at `position` can see, best first."""
         around = self.steps[position].definitions
-        earlier = [step for step in reversed(self.steps[:position]) if step.definitions == around[: len(step.definitions)]]
-        return sorted((step for step in earlier if step.bound_name), key=lambda step: -len(step.definitions))
+        earlier = [step for step in reversed(self.steps[:position]) if step.bound_name]
+        enclosing = [step for step in earlier if step.definitions == around[: len(step.definitions)]]
+        return sorted(enclosing, key=lambda step: -len(step.definitions))
 
     @cached_property
     def reads(self):
@@ -159,7 +160,8 @@ class File:
         found = []
         for position, step in enumerate(self.steps):
             if isinstance(step.node, ast.Name) and isinstance(step.node.ctx, ast.Load):
-                found += [(step, seen.binder) for seen in self._visible(position) if seen.bound_name == step.node.id][:1]
+                matches = [seen for seen in self._visible(position) if seen.bound_name == step.node.id]
+                found += [(step, seen.binder) for seen in matches[:1]]
         return found
 
     @cached_property
@@ -169,9 +171,9 @@ class File:
         for position, step in enumerate(self.steps):
             if isinstance(step.node, ast.Call):
                 callee = ".".join(_segments(step.node)) or "external.call"
-                visible = self._visible(position)
-                whole = [seen for seen in visible if callee in (seen.bound_name, f"{self.scope(seen)}.{seen.bound_name}")]
-                partly = [seen for seen in visible if callee.endswith(f".{seen.bound_name}")]
+                visible = [(seen, seen.bound_name) for seen in self._visible(position)]
+                whole = [seen for seen, name in visible if callee in (name, f"{self.scope(seen)}.{name}")]
+                partly = [seen for seen, name in visible if callee.endswith(f".{name}")]
                 found.append((step, callee, next((seen.binder for seen in whole + partly), None)))
         return found
 
@@ -189,11 +191,11 @@ class File:
         """The node events as they appear on the wire, without their header."""
 
         def event(element_id, node, step, label, **extra):
-            span = {name: getattr(node, name, None) for name in ["lineno", "col_offset", "end_lineno", "end_col_offset"]}
+            span = {name: getattr(node, name, None) for name in ast.stmt._attributes}
             fingerprint = ast.dump(node, show_empty=True)[:1200]
-            properties = {"node_type": kind(node), "line_text": self.line_text(node), "fingerprint": fingerprint} | extra
+            properties = {"node_type": kind(node), "line_text": self.line_text(node), "fingerprint": fingerprint}
             fields = {"kind": kind(node), "qualname": self.scope(step), "label": label or kind(node)}
-            return {"element_id": element_id, **fields, "span": span, "properties": properties}
+            return {"element_id": element_id, **fields, "span": span, "properties": properties | extra}
 
         events = []
         for node, step in self.first.items():
@@ -202,7 +204,8 @@ class File:
             events.append(event(self.node_id(node), node, step, self.name(node), **extra))
         for step, callee, target in self.calls:
             if target is None and self.first[step.node] is step:
-                events.append(event(self.external_id(step, callee), ast.Constant(callee), step, callee, role="external_symbol"))
+                element_id = self.external_id(step, callee)
+                events.append(event(element_id, ast.Constant(callee), step, callee, role="external_symbol"))
         return events
 
     @cached_property
@@ -212,7 +215,8 @@ class File:
         def event(edge_type, source, target, **properties):
             ends = [end if isinstance(end, str) else self.node_id(end) for end in (source, target)]
             edge_id = digest(self.repo, self.path, edge_type, *ends, json.dumps(properties, sort_keys=True))
-            return dict(zip(["edge_id", "source_id", "target_id", "edge_type", "properties"], [edge_id, *ends, edge_type, properties]))
+            ids = dict(zip(["edge_id", "source_id", "target_id"], [edge_id, *ends]))
+            return ids | {"edge_type": edge_type, "properties": properties}
 
         assigned = [step for step in self.visits if step.assigned]
         return [
@@ -220,7 +224,10 @@ class File:
             *(event(edge_type, one, two) for one, two, edge_type in self.successions),
             *(event("DFG", step.parent, step.node, name=step.node.id, role="definition") for step in assigned),
             *(event("DFG", binder, step.node, name=step.node.id) for step, binder in self.reads),
-            *(event("CALLS", step.node, to or self.external_id(step, callee), callee=callee) for step, callee, to in self.calls),
+            *(
+                event("CALLS", step.node, target or self.external_id(step, callee), callee=callee)
+                for step, callee, target in self.calls
+            ),
         ]
 
     @cached_property

@@ -17,8 +17,11 @@ _REPOS = ["big", "big", "Big", "unlisted"]
 _PATHS = ["a.py", "pkg/b.py", "pkg/sub/é.py"]
 _SCOPES = ["m", "m", "m.f", "m.g", "m.h", "m.f.g"]
 _LABELS = ["f", "g", "h", "__init__", "é"]
-_KINDS = ["Module", "If", "Return", "Assign", "arg", "Call", "AsyncFunctionDef", *["FunctionDef", "ClassDef", "Name"] * 3]
+_KINDS = ["Module", "If", "Return", "Assign", "arg", "Call", "AsyncFunctionDef"]
+_KINDS += ["FunctionDef", "ClassDef", "Name"] * 3
+_MEASURES = [name for name in METADATA_EVENT.names if name not in HEADER.names]
 _EDGE_TYPES = ["CFG_NEXT", "CFG_LOOP", "OTHER", *["AST_CHILD", "DFG", "CALLS"] * 4]
+_CONSUMERS = [("metadata_stream", "source.metadata"), ("other", "source.metadata"), ("sink", "cpg.nodes")]
 _CALLEES = [None, "input", "eval", "os.system", "", 'a"\\\n\x7fé𝄞']
 
 
@@ -65,7 +68,7 @@ class _Maker(random.Random):
         }
 
     def metadata(self):
-        counts = {name: self.maybe(self.randrange(60), 0.08) for name in METADATA_EVENT.names if name not in HEADER.names}
+        counts = {name: self.maybe(self.randrange(60), 0.08) for name in _MEASURES}
         path = self.choice([self.choice(_PATHS), f"more/{self.randrange(14)}.py"])
         content_hash = self.maybe(self.choice(["h1", "h2", "h3"]))
         return self.header(self.choice([4, 30])) | counts | {"file_path": path, "content_hash": content_hash}
@@ -124,7 +127,8 @@ def build(seed=1):
                 "msg_value": make.maybe(value.replace(b"HEAD", b"\xff") if make.random() < 0.05 else value, 0.05),
             }
         )
-        envelope = f'{{"value": {make.damaged(make.wire(makers[topic]()))}, "topic": {json.dumps(make.maybe(topic, 0.05))}}}'
+        event = make.damaged(make.wire(makers[topic]()))
+        envelope = f'{{"value": {event}, "topic": {json.dumps(make.maybe(topic, 0.05))}}}'
         lines.append({"log_name": f"log{number % 2}", "line_no": number // 2, "line": make.damaged(envelope)})
 
     documents = []
@@ -137,11 +141,13 @@ def build(seed=1):
         "edge_events": make.log(make.edge, 9000, edge_id="lone"),
         "metadata_events": make.log(make.metadata, 600),
         "error_events": make.log(make.error, 120),
-        "head_files": [{"repo": repo, "commit_sha": "c2", "file_path": path} for repo in ["big", "Big"] for path in _PATHS[1:]],
+        "head_files": [
+            {"repo": repo, "commit_sha": "c2", "file_path": path} for repo in ["big", "Big"] for path in _PATHS[1:]
+        ],
         "broker_records": records + make.sample(records, 90),
         "consumer_offsets": [
             {"group_name": group, "topic": topic, "partition_no": partition, "next_offset": offset}
-            for group, topic in [("metadata_stream", "source.metadata"), ("other", "source.metadata"), ("sink", "cpg.nodes")]
+            for group, topic in _CONSUMERS
             for partition, offset in zip([0, 1, 7], [10**11 + make.randrange(8000), None, 5])
         ],
         "metadata_documents": [*documents, {"doc_id": 99}],

@@ -7,7 +7,8 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from codeloom.functions import identity, paths, strict_json, text
+from codeloom.functions import identity, paths, text
+from codeloom.operators import strict_json
 from codeloom.schemas import INT, STRING, struct
 from tests.support import brute_force
 from tests.support.tables import tuples
@@ -48,8 +49,9 @@ def test_stable_hash_ends_every_part_with_nul(spark):
 
 
 def test_json_strings_are_escaped_as_python_escapes_them(spark):
-    texts = random_texts('a ~"\\/\b\f\n\r\t\0\x1f\x7f\x85é€𝄞\U0010ffff')
-    assert evaluate(spark, identity.ascii_json_string, texts) == list(map(json.dumps, texts))
+    texts = random_texts('u0%+ ~"\\/\b\f\n\r\t\0\x1f\x7f\x85é€𝄞\U0010ffff')
+    found = evaluate(spark, lambda one: identity.canonical_json({"b": one, "c": F.lit(None), "a": F.lit("")}), texts)
+    assert found == [json.dumps({"a": "", "b": one}) for one in texts]
 
 
 def test_names_that_follow_from_a_path(spark):
@@ -70,6 +72,8 @@ def test_names_that_follow_from_a_path(spark):
     ("expected", "texts"),
     [
         (None, ['{"n": -0, "s": "", "o": {}}', " {}\r\n", '{"n": null, "other": [1.5]}', '{"n": 1, "n": 2}']),
+        (None, ['{"s": "1"}', '{"s": "true"}', '{"s": "[1]", "o": {"s": null}}', '{"o": {"s": "{}"}}']),
+        ("wrong_type", ['{"s": -0}', '{"s": 1e-7}', '{"s": 1.50}', '{"s": 1e999}', '{"s": -1e999}', '{"s": 1E+30}']),
         ("wrong_type", ['{"n": "1"}', '{"n": ""}', '{"n": 1.0}', '{"n": 1e2}', '{"n": true}', '{"n": 2147483648}']),
         ("wrong_type", ['{"s": 1}', '{"s": {}}', '{"s": ["a"]}', '{"o": []}', '{"o": ""}', '{"o": {"s": false}}']),
         ("not_json_object", ["", " ", "null", "1", '"{}"', "[]", "[{}]", "{}{}", "{},{}", "{}]}", "{} x", "{}\0"]),
@@ -78,5 +82,5 @@ def test_names_that_follow_from_a_path(spark):
 )
 def test_strict_json_tells_faults_apart(spark, expected, texts):
     schema = struct(n=INT, s=STRING, o=struct(s=STRING))
-    faults = evaluate(spark, lambda one: strict_json.fault(strict_json.parse(one, schema), one, schema), texts)
-    assert dict(zip(texts, faults)) == dict.fromkeys(texts, expected)
+    decoded = strict_json.decode(spark.createDataFrame(zip(texts), "text string"), F.col("text"), schema)
+    assert dict(tuples(decoded, "text", "fault")) == dict.fromkeys(texts, expected)

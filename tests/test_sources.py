@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from codeloom.operators.corpus import Selection
+from codeloom.operators.events import TOPICS
 from codeloom.operators.relational import latest
 from codeloom.schemas import DOCUMENT_FIELDS, LONG, STRING, struct
 from codeloom.sources import checkouts, event_log, kafka
@@ -22,7 +23,8 @@ AWKWARD_NAMES = ["__init__.py", "_private/x.py", ".hidden/x.py", "a b/[c]#%20{d}
 
 
 def scan(trees, **options):
-    return dict(tuples(checkouts.read_files(checkouts.list_files(trees, **options), F.lit(None)), "file_path", "content"))
+    files = checkouts.read_files(checkouts.list_files(trees, **options), F.lit(None))
+    return dict(tuples(files, "file_path", "content"))
 
 
 def test_a_written_checkout_is_read_back_whole(spark, tmp_path):
@@ -67,9 +69,10 @@ def test_an_unfinished_version_never_replaces_a_finished_one(spark, tmp_path):
 
 def test_a_keyed_table_appends_small_changes_and_folds_in_large_ones(spark, tmp_path):
     def rows(count, version):
-        return spark.range(count).select(F.sha1(F.col("id").cast("string")).alias("key"), F.lit(version).alias("version"))
+        return spark.range(count).select(F.sha1(F.col("id").cast("string")), F.lit(version)).toDF("key", "version")
 
-    table = KeyedTable(spark, str(tmp_path), struct(key=STRING, version=LONG), partial(latest, keys=["key"], order=["version"]))
+    merge = partial(latest, keys=["key"], order=["version"])
+    table = KeyedTable(spark, str(tmp_path), struct(key=STRING, version=LONG), merge)
     table.upsert(rows(2000, 1))
     for _ in range(2):
         table.upsert(rows(5, 3))
@@ -96,12 +99,21 @@ def writes(monkeypatch):
 
 
 def test_the_broker_gets_utf8_and_reliable_producer_settings(spark, writes):
-    kafka.publish(spark.createDataFrame([("t", "é", "{}", 5)], "topic string, key string, value string, extra int"), "b:1")
+    kafka.publish(spark.createDataFrame([("t", "é", "{}", 5)], ["topic", "key", "value", "extra"]), "b:1")
     ((options, rows),) = writes
-    assert options == {"kafka.bootstrap.servers": "b:1", "kafka.acks": "all", "kafka.linger.ms": "10", "kafka.retries": "5"}
+    assert options == {
+        "kafka.bootstrap.servers": "b:1",
+        "kafka.acks": "all",
+        "kafka.linger.ms": "10",
+        "kafka.retries": "5",
+    }
     assert tuples(rows) == [("t", "é".encode(), b"{}")]
 
 
+def test_partitions_without_a_saved_offset_start_at_their_beginning():
+    assert kafka.starting_at(TOPICS.metadata, {1: 70}) == '{"source.metadata": {"0": -2, "1": 70, "2": -2}}'
+
+
 def test_broker_times_are_read_as_utc_in_any_session_zone(spark):
     instant = datetime(2025, 11, 2, 6, 30, 0, 123456, UTC)
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -114,5 +126,7 @@ def test_the_database_mirrors_upsert_by_key(spark, writes):
     MongoMirror("code", "files")(frame(spark, "metadata_documents", []))
     Neo4jMirror()(spark.range(0), frame(spark, "head_files", []))
     (documents, rows), (nodes, _), (edges, _) = writes
-    assert (documents["idFieldList"], documents["operationType"], rows.columns) == ("repo,file_path", "replace", DOCUMENT_FIELDS)
-    assert (nodes["node.keys"], edges["relationship.keys"], edges["relationship.source.save.mode"]) == ("id", "id", "Match")
+    assert (documents["idFieldList"], documents["operationType"]) == ("repo,file_path", "replace")
+    assert rows.columns == DOCUMENT_FIELDS
+    assert nodes["node.keys"] == edges["relationship.keys"] == "id"
+    assert edges["relationship.source.save.mode"] == edges["relationship.target.save.mode"] == "Match"

@@ -15,11 +15,9 @@ from codeloom.plans import (
 from codeloom.plans.catalog import PLANS
 from tests.support.tables import assert_matches_sql, settings
 
+MODULES = corpus_sql, commits_sql, topics_sql, stores_sql, history_sql, analysis_sql, streams_sql, statistics_sql
 STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (corpus_sql, commits_sql, topics_sql, stores_sql, history_sql, analysis_sql, streams_sql, statistics_sql)
-    for name in PLANS
-    if hasattr(module, name.upper())
+    name: getattr(module, name.upper()) for module in MODULES for name in PLANS if hasattr(module, name.upper())
 }
 
 

@@ -56,8 +56,8 @@ def test_sending_events_again_changes_no_estimate(spark, large_sample_dir):
 
 def test_weekly_working_set(spark, folder):
     days = defaultdict(list)
-    for time, *seen in tuples(read_table(spark, folder, "node_events"), "arrived_at", "element_id", "repo", "file_path"):
-        days[time.date()].append((seen[0], tuple(seen[1:])))
+    for row in read_rows(folder, "node_events"):
+        days[row["arrived_at"].date()].append((row["element_id"], (row["repo"], row["file_path"])))
     found = tuples(statistics.approx_weekly_working_set(spark, folder))
     assert sorted(row[0] for row in found) == sorted(days)
     for day, events, nodes, files in found:
@@ -73,30 +73,36 @@ def test_metric_quantiles(spark, folder):
             groups["repo", repo, metric].append(row[metric])
             groups["all", "", metric].append(row[metric])
     found = tuples(statistics.approx_metric_quantiles(spark, folder))
-    assert sorted(row[:5] for row in found) == sorted((*group, len(values), max(values)) for group, values in groups.items())
+    exact = [(*group, len(values), max(values)) for group, values in groups.items()]
+    assert_same_rows([row[:5] for row in found], exact)
     for row in found:
         values = sorted(groups[row[:3]])
         for q, estimate in zip([0.5, 0.9, 0.99], row[5:]):
-            assert estimate in values[max(math.floor((q - 0.005) * len(values)) - 1, 0) : math.ceil((q + 0.005) * len(values))]
+            first, last = math.floor((q - 0.005) * len(values)), math.ceil((q + 0.005) * len(values))
+            assert estimate in values[max(first - 1, 0) : last]
 
 
 def test_the_size_model_is_least_squares_and_can_be_loaded(spark, folder, tmp_path):
     fields = ["file_size_bytes", "line_count", "ast_node_count"]
-    files = {key: [row[name] for name in fields] for key, row in newest_rows(folder).items() if all(row[name] for name in fields)}
+    measured = {key: [row[name] for name in fields] for key, row in newest_rows(folder).items()}
+    files = {key: sizes for key, sizes in measured.items() if all(sizes)}
     logs = np.log(list(files.values()))
     inputs = np.column_stack([np.ones(len(logs)), logs[:, :2]])
     predicted = np.exp(inputs @ np.linalg.lstsq(inputs, logs[:, 2])[0]).tolist()
     expected = [(*key, sizes[2], nodes, sizes[2] / nodes) for (key, sizes), nodes in zip(files.items(), predicted)]
     assert_same_rows(tuples(statistics.graph_size_model(spark, folder, str(tmp_path))), expected)
     unparsed = spark.createDataFrame([next(iter(files.values()))[:2]], fields[:2])
-    assert tuples(unparsed, graph_size.SizeModel.load(spark, str(tmp_path)).predicted_nodes()) == [pytest.approx(predicted[:1])]
+    saved = graph_size.SizeModel.load(spark, str(tmp_path))
+    assert tuples(unparsed, saved.predicted_nodes()) == [pytest.approx(predicted[:1])]
 
 
 @pytest.mark.parametrize("sizes", [[(10 * n, n, n * n) for n in range(1, 6)], [(7, 7, 4)] * 3, [(70, 3, 9)], []])
 def test_the_size_model_accepts_collinear_and_constant_inputs(spark, sizes):
     rows = [("r", str(number), *size) for number, size in enumerate(sizes)]
-    files = spark.createDataFrame(rows, "repo string, file_path string, file_size_bytes long, line_count long, ast_node_count long")
-    assert [d for (d,) in tuples(graph_size.SizeModel.fit(files).densities(files), "density")] == pytest.approx([1] * len(sizes))
+    schema = "repo string, file_path string, file_size_bytes long, line_count long, ast_node_count long"
+    files = spark.createDataFrame(rows, schema)
+    densities = tuples(graph_size.SizeModel.fit(files).densities(files), "density")
+    assert [density for (density,) in densities] == pytest.approx([1] * len(sizes))
 
 
 def best_cost(points, clusters, starts=60):
@@ -133,14 +139,18 @@ def test_style_clusters_are_tight_and_settled(spark, folder):
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])
 def test_there_are_fewer_clusters_only_with_fewer_distinct_files(spark, distinct):
     shapes = [*range(distinct), *[0] * 200 * bool(distinct)]
-    rows = [logged(file_path=str(n), ast_node_count=20, **dict.fromkeys(styles.SHAPE_COUNTS, shape)) for n, shape in enumerate(shapes)]
+    rows = [
+        logged(file_path=str(number), ast_node_count=20, **dict.fromkeys(styles.SHAPE_COUNTS, shape))
+        for number, shape in enumerate(shapes)
+    ]
     found = tuples(styles.style_clusters(frame(spark, "metadata_events", rows)), "cluster", "distance")
     assert {cluster for cluster, _ in found} == set(range(distinct))
     assert [distance for _, distance in found] == pytest.approx([0] * len(shapes))
 
 
 def area_under_curve(scored):
-    positives, negatives = (np.array([score for score, outcome in scored if outcome is wanted]) for wanted in (True, False))
+    positives = np.array([score for score, outcome in scored if outcome is True])
+    negatives = np.array([score for score, outcome in scored if outcome is False])
     return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
 
 
@@ -150,7 +160,8 @@ def test_the_change_forecast_holds_up_on_later_parses(spark, large_sample_dir):
         parses[row["repo"], row["file_path"]][row["event_time"]] = row["content_hash"]
     expected, baseline = [], []
     for key, hashes in parses.items():
-        past, later = ([one for time, one in hashes.items() if one and (time < CUTOFF) is side] for side in (True, False))
+        past = [one for time, one in hashes.items() if one and time < CUTOFF]
+        later = [one for time, one in hashes.items() if one and time >= CUTOFF]
         if past:
             expected.append((*key, len(past), later[0] != past[-1] if later else None))
             baseline.append(((sum(a != b for a, b in pairwise(past)) + 1) / (len(past) + 1), expected[-1][3]))
@@ -172,9 +183,10 @@ def test_the_change_forecast_needs_no_change_in_the_history(spark):
     assert tuples(forecast) == [("r", "m.py", 3, None, 0.25)]
 
 
+EXTRA_STATEMENTS = ["", "    print(1)\n", "    note = 'x'\n", "    assert ready\n", "    import os\n"]
 FAMILIES = [
     "    {b} = 0\n    for {c} in {a}:\n        {b} += {c}\n{extra}    return {b}\n",
-    "    try:\n        with open({a}) as {b}:\n            return load({b})\n    except OSError:\n        pass\n{extra}",
+    "    try:\n        with open({a}) as {b}:\n            return load({b})\n    except OSError: pass\n{extra}",
     "    if {a} < 0:\n        raise ValueError({a})\n    elif {a} > 9:\n        return None\n{extra}    return {a}\n",
     "    {b} = [{c} * 2 for {c} in {a} if {c}]\n{extra}    return {{'items': {b}, 'size': len({b})}}\n",
     "    while {a}.next:\n        {a} = {a}.next\n        yield {a}.value\n{extra}",
@@ -184,7 +196,7 @@ FAMILIES = [
 def test_functions_of_one_family_are_nearest_neighbours_whatever_their_names(spark):
     chance, files = random.Random(0), {}
     for family, body in enumerate(FAMILIES):
-        for variant, extra in enumerate(["", "    print(1)\n", "    note = 'x'\n", "    assert ready\n", "    import os\n"]):
+        for variant, extra in enumerate(EXTRA_STATEMENTS):
             name, a, b, c = (f"n{chance.randrange(10**6)}" for _ in range(4))
             files[f"{family}/{variant}.py"] = f"def {name}({a}):\n" + body.format(a=a, b=b, c=c, extra=extra)
     events = extraction.extract(sources(spark, files)).events

@@ -8,11 +8,11 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from codeloom.operators.graph import as_elements
 from codeloom.operators.syntax import Corpus
 from codeloom.plans import streams, streams_sql
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.tables import stream_table
-from codeloom.streaming import elements
 from codeloom.streaming.current_graph import CurrentGraphStore
 from codeloom.streaming.documents import DocumentStore
 from codeloom.streaming.graph_store import GraphStore
@@ -122,11 +122,13 @@ def test_frequent_callees_keep_their_bounds_beyond_the_sketch_size(spark, tmp_pa
         found = tuples(streams.stream_frequent_callees(spark, folder, str(tmp_path / "store")))
     true_counts = Counter(calls)
     assert {callee for callee, _, _ in found} == {"hot", "warm", ""}
-    assert all(total == len(calls) and abs(count - true_counts[callee]) <= total * 0.0025 for callee, total, count in found)
+    for callee, total, count in found:
+        assert total == len(calls)
+        assert abs(count - true_counts[callee]) <= total * 0.0025
 
 
 def batch(spark, nodes=(), edges=()):
-    return elements.interleave(frame(spark, "node_events", nodes), frame(spark, "edge_events", edges))
+    return as_elements(frame(spark, "node_events", nodes), frame(spark, "edge_events", edges))
 
 
 def test_an_early_edge_is_pending_until_both_its_nodes_arrive(spark, tmp_path):
@@ -144,7 +146,8 @@ def test_stale_elements_leave_the_files_and_a_late_parse_never_returns(spark, tm
     store = CurrentGraphStore(spark, str(tmp_path), listing)
     later = {"event_time": NOON + timedelta(days=1)}
     first_parse = batch(spark, [node("old"), node("deleted", file_path="gone.py")], [edge("old", "old")])
-    deliveries = [first_parse, batch(spark, [], [edge("new", "new") | later]), batch(spark, [node("new") | later]), first_parse]
+    second_parse = batch(spark, [], [edge("new", "new") | later]), batch(spark, [node("new") | later])
+    deliveries = [first_parse, *second_parse, first_parse]
     seen = []
     for batch_id, delivery in enumerate(deliveries):
         store.apply(delivery, batch_id)
@@ -158,13 +161,17 @@ def test_stale_elements_leave_the_files_and_a_late_parse_never_returns(spark, tm
 def test_catching_up_reads_only_what_is_new(spark, tmp_path):
     mirrored = []
     first = record("source.metadata", 1, repo="r", file_path="a.py", line_count=1)
-    deliveries = [[first], [first, record("source.metadata", 2, repo="r", file_path="b.py"), record("source.metadata", 3)], None]
-    for run_no, delivery in enumerate(deliveries, start=1):
+    second, keyless = record("source.metadata", 2, repo="r", file_path="b.py"), record("source.metadata", 3)
+
+    def mirror(documents):
+        mirrored.append(documents.count())
+
+    for run_no, delivery in enumerate([[first], [first, second, keyless], None], start=1):
         folder = write_tables(tmp_path, **({"broker_records": delivery} if delivery else {}))
-        store = DocumentStore(spark, f"{folder}/store", run_no=run_no, mirror=lambda rows: mirrored.append(rows.count()))
+        store = DocumentStore(spark, f"{folder}/store", run_no=run_no, mirror=mirror)
         store.drain(stream_table(spark, folder, "broker_records"))
     assert mirrored == [1, 2]
-    assert sorted(tuples(store.documents("written_in_run"), "file_path", "written_in_run")) == [("a.py", 1), ("b.py", 2)]
+    assert dict(tuples(store.documents("written_in_run"), "file_path", "written_in_run")) == {"a.py": 1, "b.py": 2}
     assert tuples(store.rejects.read(), "msg_value", "reason") == [(b"{}", "missing_key")]
 
 
@@ -174,7 +181,8 @@ def test_a_running_job_picks_up_records_as_they_come(spark, tmp_path):
     query = store.start(stream_table(spark, folder, "broker_records"))
     try:
         for lines in [1, 2]:
-            write_tables(folder, broker_records=[record("source.metadata", lines, repo="r", file_path="a.py", line_count=lines)])
+            arrival = record("source.metadata", lines, repo="r", file_path="a.py", line_count=lines)
+            write_tables(folder, broker_records=[arrival])
             query.processAllAvailable()
             assert tuples(store.documents(), "line_count") == [(lines,)]
     finally:

@@ -1,7 +1,6 @@
 """Encoding, publishing and exporting events, and what the housekeeping jobs write."""
 
 import json
-from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -64,7 +63,8 @@ def test_edge_id_audit(spark, data_dir):
 
 def test_exported_records(spark, odd_dir, tmp_path):
     expected = []
-    for element, fields in {"node": ["element_id", "kind"], "edge": ["edge_id", "edge_type", "source_id", "target_id"]}.items():
+    own_fields = {"node": ["element_id", "kind"], "edge": ["edge_id", "edge_type", "source_id", "target_id"]}
+    for element, fields in own_fields.items():
         columns, rows = run_sql(odd_dir, f"WITH {stores_sql.STORED_GRAPH} FROM {element}s")
         for row in (dict(zip(columns, values)) for values in rows):
             place = {name: row[name] for name in ["repo", "commit_sha", "file_path"]}
@@ -73,7 +73,8 @@ def test_exported_records(spark, odd_dir, tmp_path):
             expected.append((element, *head, *place.values(), json.dumps({"event": event}, sort_keys=True)))
     found = tuples(stores.export_graph_records(spark, odd_dir, str(tmp_path)))
     assert_same_rows([(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in found], expected)
-    assert [set(tuples(written(spark, tmp_path / name), "element")) for name in ["nodes", "edges"]] == [{("node",)}, {("edge",)}]
+    for element in own_fields:
+        assert set(tuples(written(spark, tmp_path / f"{element}s"), "element")) == {(element,)}
 
 
 def test_every_distinct_record_is_either_accepted_or_rejected(spark, odd_dir, tmp_path):
@@ -81,7 +82,7 @@ def test_every_distinct_record_is_either_accepted_or_rejected(spark, odd_dir, tm
     originals = {row["offset_no"]: row["msg_value"] for row in read_rows(odd_dir, "broker_records")}
     rejected = tuples(written(spark, tmp_path / "rejected"), "offset_no", "msg_value")
     accepted = [row for topic in TOPICS for row in dicts(written(spark, tmp_path / topic.name))]
-    assert Counter([offset for offset, _ in rejected] + [row["offset_no"] for row in accepted]) == Counter(list(originals))
+    assert sorted([offset for offset, _ in rejected] + [row["offset_no"] for row in accepted]) == sorted(originals)
     assert all(value == originals[offset] for offset, value in rejected)
     assert all(row["commit_sha"] == json.loads(originals[row["offset_no"]]).get("commit_sha") for row in accepted)
 

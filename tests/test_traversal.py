@@ -60,7 +60,10 @@ def seeds(spark):
 
 def test_shortest_paths(links, seeds):
     expected = [
-        (name, *pair, hops) for name, arcs in GRAPHS.items() for pair, hops in distances(arcs).items() if pair[0] in SEEDS
+        (name, *pair, hops)
+        for name, arcs in GRAPHS.items()
+        for pair, hops in distances(arcs).items()
+        if pair[0] in SEEDS
     ]
     assert_same_rows(tuples(traversal.shortest_paths(links, seeds, ["graph"])), expected)
 
