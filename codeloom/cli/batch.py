@@ -19,12 +19,18 @@ from codeloom.plans.catalog import PLANS
 from codeloom.schemas import TABLES
 from codeloom.sources import checkouts, event_log, kafka
 from codeloom.sources.folders import replace_table
+from codeloom.workspace import materialize
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC) if time.tzinfo else time
 
 
 def _add_checkout_names(parser: ArgumentParser) -> None:
     parser.add_argument("--repo", help="read the input as a checked-out folder of the repository with this name")
     parser.add_argument("--commit", default="HEAD", help="the checkout's commit (default: %(default)s)")
-    parser.add_argument("--event-time", help="the UTC time to stamp a checkout's events with (default: now)")
+    parser.add_argument("--event-time", type=_utc_time, help="the UTC time of a checkout's events (default: now)")
 
 
 def _add_input(parser: ArgumentParser) -> None:
@@ -36,10 +42,8 @@ def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def _sources(
-    spark: SparkSession, path: str, arguments: Namespace, selection: corpus.Selection = corpus.EVERY_PYTHON_FILE
-) -> DataFrame:
-    """A table of source files, or a checkout, of which only the selected or the named files are read."""
+def _listing(spark: SparkSession, path: str, arguments: Namespace, selection: corpus.Selection) -> DataFrame:
+    """The rows of a source table, or the paths in a checkout. Files named by `--file` are taken as given."""
     named = getattr(arguments, "file", None)
     if not arguments.repo:
         table = _table(spark, "source_files", path)
@@ -47,17 +51,26 @@ def _sources(
     root = path if ":/" in path else os.path.abspath(path)
     checkout = spark.createDataFrame([(arguments.repo, arguments.commit, root)], checkouts.CHECKOUT)
     if named:
-        files = checkout.withColumn("file_path", F.explode(F.lit(named)))
-    else:
-        files = checkouts.list_files(checkout, selection)
-    return checkouts.read_files(files, utc_literal(arguments.event_time or datetime.now(UTC).isoformat()))
+        return checkout.withColumn("file_path", F.explode(F.lit(named)))
+    return checkouts.list_files(checkout, selection)
+
+
+def _sources(
+    spark: SparkSession, path: str, arguments: Namespace, selection: corpus.Selection = corpus.EVERY_PYTHON_FILE
+) -> DataFrame:
+    """Source rows. A checkout is read just once, since its files may change while the job runs."""
+    files = _listing(spark, path, arguments, selection)
+    if not arguments.repo:
+        return files
+    event_time = utc_literal((arguments.event_time or datetime.now(UTC)).isoformat())
+    return materialize(checkouts.read_files(files, event_time), "sources")
 
 
 def discover(spark: SparkSession, arguments: Namespace) -> None:
     """Summarise each snapshot's Python files: the total, counts by top-level folder and the first paths."""
     selection = options.selection(arguments)
-    sources = _sources(spark, arguments.input, arguments, selection)
-    options.report(corpus.summarize_snapshots(sources, selection, [selection.include_tests]), arguments)
+    files = _listing(spark, arguments.input, arguments, selection)
+    options.report(corpus.summarize_snapshots(files, selection, [selection.include_tests]), arguments)
 
 
 def _add_event_targets(parser: ArgumentParser) -> None:

@@ -25,9 +25,9 @@ def _levels(successors: dict, start: str, seen: set) -> Iterator[set]:
         yield level
 
 
-def shortest_paths(sources: list, targets: list) -> Iterator[tuple]:
+def shortest_paths(sources: list, targets: list, share: int, shares: int) -> Iterator[tuple]:
     successors = _successors(sources, targets)
-    for origin in successors[None]:
+    for origin in sorted(successors[None])[share::shares]:
         for hops, level in enumerate(_levels(successors, origin, set()), start=1):
             yield from ((origin, vertex, hops) for vertex in level)
 

@@ -139,8 +139,10 @@ def _structure(visits: list[tuple], numbers: Sequence[int]) -> Iterator[tuple]:
         seen.add(node)
 
 
-def _identity(visits: list[tuple], numbers: Sequence[int], text: str, place: Sequence[str]) -> Iterator[tuple]:
-    """Per chosen visit: the node's ID, its parent's ID, its fingerprint and the text of its first line."""
+def _identity(
+    visits: list[tuple], numbers: Sequence[int], text: str, place: Sequence[str], excerpts: bool
+) -> Iterator[tuple]:
+    """Per chosen visit: the node's ID and its parent's, and as `excerpts` its fingerprint and first line."""
     repo, path, module = place
     raw = text.encode()
     line_starts = [0, *accumulate((len(line) + 1 for line in raw.split(b"\n")), initial=0)]
@@ -148,7 +150,7 @@ def _identity(visits: list[tuple], numbers: Sequence[int], text: str, place: Seq
     needed = {*numbers, *(visits[number][1] or 0 for number in numbers)}
     first_visits = {visits[number][0]: visits[number] for number in sorted(needed, reverse=True)}
 
-    described = {}
+    ids, shown = {}, {}
     for node, dump in subtree_dumps(visits[0][0]):
         if node not in first_visits:
             continue
@@ -165,14 +167,22 @@ def _identity(visits: list[tuple], numbers: Sequence[int], text: str, place: Seq
         name = "" if anonymous else _own_name(node) or ""
         qualname = f"{module}.{scope}" if module and scope else module or scope
         hashed = "\0".join((repo, path, qualname, type(node).__name__, name, dump, source, ""))
-        described[node] = sha1(hashed.encode()).hexdigest(), dump[:FINGERPRINT_LENGTH], line_text
+        ids[node] = sha1(hashed.encode()).hexdigest()
+        if excerpts:
+            shown[node] = dump[:FINGERPRINT_LENGTH], line_text
 
     for node, parent, *_ in map(visits.__getitem__, numbers):
-        element_id, fingerprint, line_text = described[node]
-        yield element_id, None if parent is None else described[visits[parent][0]][0], fingerprint, line_text
+        yield ids[node], None if parent is None else ids[visits[parent][0]], *shown.get(node, (None, None))
 
 
-def syntax_rows(text: str | None, *place: str, width: int, kinds: Collection[str] | None) -> Iterator[tuple]:
+def longest_line(text: str | None, *_: str) -> int:
+    """A bound, in characters, on the line that each row of a text may quote."""
+    return max(map(len, (text or "").split("\n")))
+
+
+def syntax_rows(
+    text: str | None, *place: str, width: int, kinds: Collection[str] | None, excerpts: bool
+) -> Iterator[tuple]:
     """One row per visit of one of the `kinds` (default: all), or a single row that holds the failure.
 
     With a `place` (repository, path and module name), the rows also carry their identity.
@@ -185,4 +195,4 @@ def syntax_rows(text: str | None, *place: str, width: int, kinds: Collection[str
     visits = visit_order(tree, BLOCK_MEMBERS if only_statements else ast.AST)
     numbers = [number for number, visit in enumerate(visits) if not types or type(visit[0]) in types]
     rows = _structure(visits, numbers)
-    return map(add, rows, _identity(visits, numbers, text, place)) if place else rows
+    return map(add, rows, _identity(visits, numbers, text, place, excerpts)) if place else rows

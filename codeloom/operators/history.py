@@ -52,7 +52,8 @@ def folder_totals(metadata_events: DataFrame, head_files: DataFrame) -> DataFram
 
 def hashed_parses(metadata_events: DataFrame) -> DataFrame:
     """The last event of every parse, if it has a content hash."""
-    return latest(metadata_events, PARSE, ["seq"]).filter(F.col("content_hash").isNotNull())
+    events = metadata_events.select(*PARSE, "seq", "commit_sha", "content_hash", "line_count")
+    return latest(events, PARSE, ["seq"]).filter(F.col("content_hash").isNotNull())
 
 
 def content_versions(metadata_events: DataFrame) -> DataFrame:

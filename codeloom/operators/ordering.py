@@ -11,14 +11,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeloom.operators.relational import max_group_rows
+from codeloom.operators.relational import large_groups
 from codeloom.workspace import checkpoint
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group has more rows than one task may take. Reads only the key columns."""
-    sizes = rows.groupBy(*keys).count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > max_group_rows(rows.sparkSession)
+    return large_groups(rows, keys).count() > 0
 
 
 def in_order(

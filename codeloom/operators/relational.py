@@ -17,6 +17,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more than `max_group_rows` rows."""
+    return rows.groupBy(*keys).count().filter(F.col("count") > max_group_rows(rows.sparkSession)).select(*keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

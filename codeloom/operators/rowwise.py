@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from codeloom.schemas import struct
 
+BATCH_BYTES = 16 * 2**20
+ORDINARY_ROW_BYTES = 2048
+
 
 def expand_rows(
     rows: DataFrame,
@@ -17,11 +20,12 @@ def expand_rows(
     arguments: Sequence[str | Column],
     produce: Callable[..., Iterable[tuple]],
     schema: StructType,
-    batch_rows: int = 8192,
+    extra_row_bytes: Callable[..., int] | None = None,
 ) -> DataFrame:
     """Replace each row by its `keep` columns and the tuples of `produce(*arguments)`.
 
-    Output leaves the worker every `batch_rows` rows, however many one input row produces.
+    Output leaves the worker in batches of bounded size, however much one input row produces. Where
+    tuples can be very wide, `extra_row_bytes(*arguments)` says by how much at most.
     """
     kept = list(keep)
     row_type = to_arrow_type(schema)
@@ -30,19 +34,25 @@ def expand_rows(
         columns = batch.select(kept).take(pa.array(origins, pa.int32())).columns
         return pa.record_batch(columns + pa.array(produced, row_type).flatten(), names=kept + row_type.names)
 
+    def expand(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        origins, produced, room = [], [], BATCH_BYTES
+        for origin, scalars in enumerate(zip(*batch.columns[len(kept) :])):
+            values = [scalar.as_py() for scalar in scalars]
+            row_bytes = ORDINARY_ROW_BYTES + (extra_row_bytes(*values) if extra_row_bytes else 0)
+            output = iter(produce(*values))
+            while part := list(islice(output, max(room // row_bytes, 1))):
+                produced += part
+                origins += [origin] * len(part)
+                room -= len(part) * row_bytes
+                if room < row_bytes:
+                    yield assemble(batch, origins, produced)
+                    origins, produced, room = [], [], BATCH_BYTES
+        if produced:
+            yield assemble(batch, origins, produced)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, produced = [], []
-            for origin, values in enumerate(zip(*batch.columns[len(kept) :])):
-                output = iter(produce(*(value.as_py() for value in values)))
-                while part := list(islice(output, batch_rows - len(produced))):
-                    produced += part
-                    origins += [origin] * len(part)
-                    if len(produced) == batch_rows:
-                        yield assemble(batch, origins, produced)
-                        origins, produced = [], []
-            if produced:
-                yield assemble(batch, origins, produced)
+            yield from expand(batch)
 
     inputs = rows.select(*kept, *arguments)
     inputs = inputs.toDF(*kept, *(f"_argument_{index}" for index in range(len(arguments))))

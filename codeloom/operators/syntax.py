@@ -17,7 +17,7 @@ from codeloom.functions.identity import blob_id
 from codeloom.functions.paths import dotted, module_name
 from codeloom.functions.text import decode_source
 from codeloom.kernels.outline import failure_rows
-from codeloom.kernels.visits import syntax_rows
+from codeloom.kernels.visits import longest_line, syntax_rows
 from codeloom.operators.relational import skew_join, spread
 from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import BOOLEAN, FILE, INT, SNAPSHOT_FILE, STRING, struct
@@ -97,17 +97,18 @@ class Corpus:
         """The rows that `produce` finds in each text, keyed by `text_id`."""
         return expand_rows(self.texts(), ["text_id"], ["text"], produce, schema)
 
-    def syntax(self, kinds: Collection[str] | None = None) -> DataFrame:
+    def syntax(self, kinds: Collection[str] | None = None, excerpts: bool = False) -> DataFrame:
         """One row per visit of a syntax node, keyed by `text_id`.
 
-        Spark cannot push a filter into a Python stage, so name the `kinds` if only some are needed.
+        Spark can push neither filters nor projections into a Python stage. So name the `kinds` if only
+        some are needed, and ask for `excerpts` to have `fingerprint` and `line_text` filled beside the IDs.
         """
         keep, arguments, schema = ["text_id"], ["text"], STRUCTURE
         if self.with_ids:
             keep, schema = [*keep, *FILE], struct(STRUCTURE, IDENTITY)
             arguments = [*arguments, *FILE, module_name(F.col("file_path"))]
-        produce = partial(syntax_rows, width=len(schema), kinds=kinds)
-        return expand_rows(self.texts(), keep, arguments, produce, schema)
+        produce = partial(syntax_rows, width=len(schema), kinds=kinds, excerpts=excerpts)
+        return expand_rows(self.texts(), keep, arguments, produce, schema, longest_line if excerpts else None)
 
     def per_file(self, facts: DataFrame) -> DataFrame:
         """Repeat the facts of each text for every file that holds it."""

@@ -1,8 +1,8 @@
 """Reachability, components and centrality over many graphs at once.
 
 A corpus is millions of small graphs, one per file or snapshot, and perhaps a few huge ones. Every
-graph is measured first. Those within `spark.codeloom.maxGroupRows` are solved after a single
-shuffle, each inside a task; the others go through the join loops of `large_graphs`. Both ways are
+graph is measured first. Those within `spark.codeloom.maxGroupRows` are each solved inside a
+task, whatever their depth; the others go through the join loops of `large_graphs`. Both ways are
 exact and have no depth limit.
 
 `links` has the `graph` columns and the strings `src` and `dst`; `seeds` has the `graph` columns and
@@ -12,13 +12,14 @@ exact and have no depth limit.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from codeloom.kernels import graphs as small_graphs
 from codeloom.operators import large_graphs
-from codeloom.operators.relational import max_group_rows, skew_join, union_all
+from codeloom.operators.large_graphs import Solver
+from codeloom.operators.relational import large_groups, max_group_rows, skew_join, spread, union_all
 from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import DOUBLE, INT, LONG, STRING, struct
 from codeloom.workspace import checkpoint
@@ -26,63 +27,67 @@ from codeloom.workspace import checkpoint
 _PATHS = struct(origin=STRING, vertex=STRING, hops=INT)
 _COMPONENTS = struct(vertex=STRING, component=STRING, size=LONG)
 _SCORES = struct(vertex=STRING, score=DOUBLE)
-# A task may search its largest allowed graph from this many seeds, and a smaller one from more.
-_SEARCHES_PER_TASK = 1000
+# A task searches the largest allowed graph from this many seeds, and a smaller one from more.
+_SEARCHES_PER_TASK = 20
 
 
 def shortest_paths(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each seed as `origin`, every `vertex` that it reaches by one or more links, and the least `hops`."""
-    searches = F.greatest(F.count_if(F.col("src").isNull()) / _SEARCHES_PER_TASK, F.lit(1))
-    arcs = _with_seeds(links, seeds, graph)
-    return _solve(arcs, graph, small_graphs.shortest_paths, large_graphs.shortest_paths, _PATHS, searches)
+    return _solve(_with_seeds(links, seeds, graph), graph, _search_in_shares, large_graphs.shortest_paths)
 
 
 def nearest_seed(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each seed and each `vertex` that a seed reaches, with the least `hops` and then the least `origin`."""
-    arcs = _with_seeds(links, seeds, graph)
-    return _solve(arcs, graph, small_graphs.nearest_seed, large_graphs.nearest_seed, _PATHS)
+    in_tasks = _in_tasks(small_graphs.nearest_seed, _PATHS)
+    return _solve(_with_seeds(links, seeds, graph), graph, in_tasks, large_graphs.nearest_seed)
 
 
 def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each linked `vertex`, with the least vertex and the `size` of its `component`, ignoring direction."""
     with_joins = partial(large_graphs.connected_components, solve_smaller=connected_components)
-    return _solve(links, graph, small_graphs.connected_components, with_joins, _COMPONENTS)
+    return _solve(links, graph, _in_tasks(small_graphs.connected_components, _COMPONENTS), with_joins)
 
 
 def strong_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Like `connected_components`, for maximal sets of vertices that all reach one another."""
     with_joins = partial(large_graphs.strong_components, solve_smaller=strong_components)
-    return _solve(links, graph, small_graphs.strong_components, with_joins, _COMPONENTS)
+    return _solve(links, graph, _in_tasks(small_graphs.strong_components, _COMPONENTS), with_joins)
 
 
 def pagerank(links: DataFrame, graph: Sequence[str], iterations: int = 20, reset: float = 0.15) -> DataFrame:
     """Each linked `vertex` with its `score`. Scores start at 1 and are not rescaled; sinks pass nothing on."""
     settings = {"iterations": iterations, "reset": reset}
-    in_task, with_joins = partial(small_graphs.pagerank, **settings), partial(large_graphs.pagerank, **settings)
-    return _solve(links, graph, in_task, with_joins, _SCORES)
+    in_tasks = _in_tasks(partial(small_graphs.pagerank, **settings), _SCORES)
+    return _solve(links, graph, in_tasks, partial(large_graphs.pagerank, **settings))
 
 
 def _with_seeds(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
     return union_all([links, seeds.select(*graph, F.col("vertex").alias("dst"))])
 
 
-def _solve(
-    arcs: DataFrame,
-    graph: Sequence[str],
-    in_task: Callable,
-    with_joins: large_graphs.Solver,
-    schema: StructType,
-    passes: Column | int = 1,
-) -> DataFrame:
-    def solve_in_tasks(small: DataFrame) -> DataFrame:
-        whole = small.groupBy(*graph).agg(F.collect_list(F.struct("src", "dst")).alias("arcs"))
-        return expand_rows(whole, graph, ["arcs.src", "arcs.dst"], in_task, schema)
+def _in_tasks(kernel: Callable, schema: StructType) -> Solver:
+    return lambda whole, graph: expand_rows(whole, graph, ["arcs.src", "arcs.dst"], kernel, schema)
+
+
+def _search_in_shares(whole: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The work is arcs times seeds, so a graph with many seeds is copied to tasks that each take a share."""
+    seeds = F.size(F.filter("arcs.src", lambda source: source.isNull()))
+    work = seeds * (F.size("arcs") / max_group_rows(whole.sparkSession)) / _SEARCHES_PER_TASK
+    copies = whole.withColumn("shares", F.ceil(work)).filter(F.col("shares") > 0)
+    copies = spread(copies.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))), *graph, "share")
+    return expand_rows(copies, graph, ["arcs.src", "arcs.dst", "share", "shares"], small_graphs.shortest_paths, _PATHS)
+
+
+def _solve(arcs: DataFrame, graph: Sequence[str], in_tasks: Solver, with_joins: Solver) -> DataFrame:
+    """Give each small graph to `in_tasks` as one row of `arcs`, and the arcs of the others to `with_joins`."""
+
+    def solve_small(small: DataFrame) -> DataFrame:
+        return in_tasks(small.groupBy(*graph).agg(F.collect_list(F.struct("src", "dst")).alias("arcs")), graph)
 
     arcs = checkpoint(arcs.select(*graph, "src", "dst").distinct())
-    work = arcs.groupBy(*graph).agg((F.count("*") * passes).alias("work"))
-    large = work.filter(F.col("work") > max_group_rows(arcs.sparkSession)).select(*graph)
+    large = large_groups(arcs, graph)
     if large.count() == 0:
-        return solve_in_tasks(arcs)
+        return solve_small(arcs)
     large = checkpoint(large)
     solved_large = with_joins(checkpoint(skew_join(arcs, large, graph, "left_semi")), graph)
-    return solve_in_tasks(skew_join(arcs, large, graph, "left_anti")).unionByName(solved_large)
+    return solve_small(skew_join(arcs, large, graph, "left_anti")).unionByName(solved_large)

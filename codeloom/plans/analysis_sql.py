@@ -159,13 +159,13 @@ FUNCTION_PAGERANK = f"""
 WITH RECURSIVE {CURRENT_LINKS}, {_CALLS},
 vertices AS (SELECT DISTINCT repo, file_path, unnest([src, dst]) AS name FROM calls),
 shares AS (
-    SELECT repo, file_path, src, dst, 1 / count(*) OVER (PARTITION BY repo, file_path, src) AS share FROM calls
+    SELECT repo, file_path, src, dst, count(*) OVER (PARTITION BY repo, file_path, src) AS callees FROM calls
     UNION ALL
-    SELECT repo, file_path, name, name, 0 FROM vertices),
+    SELECT repo, file_path, name, name, NULL FROM vertices),
 scores AS (
     SELECT *, 1::DOUBLE AS score, 0 AS iteration FROM vertices
     UNION ALL
-    SELECT v.repo, v.file_path, a.dst, 0.15 + 0.85 * sum(v.score * a.share), v.iteration + 1
+    SELECT v.repo, v.file_path, a.dst, 0.15 + 0.85 * coalesce(sum(v.score / a.callees), 0), v.iteration + 1
     FROM scores v JOIN shares a ON a.repo = v.repo AND a.file_path = v.file_path AND a.src = v.name
     WHERE v.iteration < 20 GROUP BY v.repo, v.file_path, a.dst, v.iteration)
 SELECT repo, file_path, name, score FROM scores WHERE iteration = 20

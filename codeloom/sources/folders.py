@@ -5,6 +5,7 @@ highest version that Spark has marked complete, so a failed run never damages th
 """
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +45,6 @@ class Folder:
         summary = self._file_system.getContentSummary(self._location)
         return summary.getLength(), summary.getFileCount()
 
-    def make_temporary(self, name: str) -> "Folder":
-        """Create a new subfolder that is removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(child.path)
-        self._file_system.mkdirs(child._location)
-        self._file_system.deleteOnExit(child._location)
-        return child
-
     def current_version(self) -> "Folder | None":
         """The newest complete version, if there is one."""
         newest_first = map(self._version, reversed(self._version_numbers()))
@@ -75,6 +67,19 @@ class Folder:
         return sorted(int(match[1]) for match in map(_VERSION_NAME.fullmatch, self.names()) if match)
 
 
+class ScratchFolder(Folder):
+    """A folder that this object creates, and that goes with `discard` or at the end of the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def current_path(spark: SparkSession, path: str) -> str:
     """The current version of a replaceable output, or `path` itself if it has no versions."""
     folder = Folder(spark, path)

@@ -1,16 +1,19 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.session import is_single_machine
-from codeloom.sources.folders import Folder
+from codeloom.sources.folders import ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}").path
+    """Make a new folder inside the shared one. It lasts for the `scratch_scope`, or else the application."""
+    folder = ScratchFolder(spark, shared_folder(spark), purpose)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made within a block at its end, so that endless jobs don't pile them up."""
+    made: list[ScratchFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -47,5 +66,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one leaves no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codeloom.operators import chains, ordering
 from codeloom.operators.relational import latest, skew_join, top_per_group
-from codeloom.operators.rowwise import expand_rows
+from codeloom.operators.rowwise import BATCH_BYTES, expand_rows
 from codeloom.operators.syntax import Corpus
 from codeloom.plans.catalog import PLANS
 from codeloom.schemas import LONG, TABLES, struct
@@ -80,10 +80,14 @@ def test_copies_of_a_text_are_parsed_once(spark):
     assert (Corpus(both_commits).texts().count(), Corpus(both_commits, with_ids=True).texts().count()) == (1, 50)
 
 
-def test_one_row_may_expand_over_many_batches(spark):
+@pytest.mark.parametrize("extra_bytes", [0, BATCH_BYTES // 7, BATCH_BYTES * 2])
+def test_one_row_may_expand_over_many_batches(spark, extra_bytes):
+    def numbers(size):
+        return zip(range(size))
+
     rows = spark.range(4, numPartitions=1)
-    expanded = expand_rows(rows, ["id"], [F.col("id") * 7], lambda size: zip(range(size)), struct(n=LONG), batch_rows=7)
-    assert tuples(expanded) == [(row, number) for row in range(4) for number in range(row * 7)]
+    expanded = expand_rows(rows, ["id"], [F.col("id") * 6], numbers, struct(n=LONG), lambda _: extra_bytes)
+    assert tuples(expanded) == [(row, number) for row in range(4) for number in range(row * 6)]
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from codeloom.sources import checkouts, event_log, kafka
 from codeloom.sources.databases import MongoMirror, Neo4jMirror
 from codeloom.sources.folders import Folder, read_current, replace_table
 from codeloom.sources.keyed_table import KeyedTable
-from codeloom.workspace import shared_folder
+from codeloom.workspace import concurrently, scratch_folder, scratch_scope, shared_folder
 from tests.support.tables import frame, settings, sources, tuples
 
 AWKWARD_NAMES = ["__init__.py", "_private/x.py", ".hidden/x.py", "a b/[c]#%20{d}.py", "ví_dụ/数据.py", "d.py/x.gz.py"]
@@ -83,6 +83,15 @@ def test_a_keyed_table_appends_small_changes_and_folds_in_large_ones(spark, tmp_
     assert dict(tuples(table.physical_rows().groupBy("version").count())) == {2: 3995, 3: 5}
 
 
+def test_a_scope_discards_only_the_scratch_folders_made_within_it(spark):
+    make = partial(scratch_folder, spark, "test")
+    before = make()
+    with scratch_scope():
+        inside = concurrently(spark, make, make)
+    assert [Folder(spark, path).exists() for path in [before, *inside, make()]] == [True, False, False, True]
+    assert before.startswith(shared_folder(spark))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
