@@ -3,6 +3,7 @@
 import inspect
 import os
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from codeloom.operators.replay import replay_summaries
 from codeloom.operators.snapshots import Comparison
 from codeloom.plans.catalog import PLANS
 from codeloom.schemas import TABLES
-from codeloom.sources import checkouts, event_log, kafka
+from codeloom.sources import checkouts, event_log
 from codeloom.sources.folders import replace_table
 from codeloom.workspace import materialize
 
@@ -73,23 +74,13 @@ def discover(spark: SparkSession, arguments: Namespace) -> None:
     options.report(corpus.summarize_snapshots(files, selection, [selection.include_tests]), arguments)
 
 
-def _add_event_targets(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="folder of the JSON-lines event log")
-    parser.add_argument("--compression", help="codec of the log's files, such as gzip or lz4")
-    parser.add_argument("--brokers", help="Kafka bootstrap servers to publish to")
-    options.add_topics(parser)
-
-
-def _publish(sources: DataFrame, arguments: Namespace, write_log) -> DataFrame:
+def _publish(sources: DataFrame, arguments: Namespace, write_log: Callable) -> DataFrame:
     """Extract the sources and send the events to the chosen targets, or else to the console."""
     extracted = extraction.extract(sources)
-    records = events.route(extracted.events, options.topics(arguments))
-    if arguments.output:
-        write_log(records, arguments.output, arguments.compression)
-    if arguments.brokers:
-        kafka.publish(records, arguments.brokers)
-    if not arguments.output and not arguments.brokers:
-        options.show(event_log.as_lines(records), arguments)
+    if arguments.output or arguments.brokers:
+        options.send(extracted.events, arguments, write_log)
+    else:
+        options.show(event_log.as_lines(events.route(extracted.events, options.topics(arguments))), arguments)
     return extracted.outcomes
 
 
@@ -181,8 +172,8 @@ def plan(spark: SparkSession, arguments: Namespace) -> None:
 
 COMMANDS = {
     discover: [_add_input, options.add_selection, options.add_report],
-    parse_repo: [_add_input, options.add_selection, _add_event_targets, options.add_report],
-    parse_files: [_add_input, _add_files, _add_event_targets, options.add_report],
+    parse_repo: [_add_input, options.add_selection, options.add_event_targets, options.add_report],
+    parse_files: [_add_input, _add_files, options.add_event_targets, options.add_report],
     replay: [_add_versions, options.add_report],
     load_stores: [_add_input, options.add_selection, _add_stores, options.add_topics, options.add_report],
     profile_log: [_add_log, options.add_report],

@@ -1,12 +1,15 @@
 """Options that several commands share, each beside the function that interprets it."""
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.operators.corpus import Selection
-from codeloom.operators.events import TOPICS, Topics
+from codeloom.operators.events import TOPICS, Topics, route
+from codeloom.operators.extraction import Events
+from codeloom.sources import event_log, kafka
 from codeloom.sources.folders import replace_json
 
 
@@ -28,6 +31,21 @@ def topics(arguments: Namespace) -> Topics:
     return TOPICS.renamed(**{field: arguments.topic_prefix + topic.name for field, topic in TOPICS._asdict().items()})
 
 
+def add_event_targets(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="folder of the JSON-lines event log")
+    parser.add_argument("--compression", help="codec of the log's files, such as gzip or lz4")
+    parser.add_argument("--brokers", help="Kafka bootstrap servers to publish to")
+    add_topics(parser)
+
+
+def send(events: Events, arguments: Namespace, write_log: Callable = event_log.append_to_log) -> None:
+    records = route(events, topics(arguments))
+    if arguments.output:
+        write_log(records, arguments.output, arguments.compression)
+    if arguments.brokers:
+        kafka.publish(records, arguments.brokers)
+
+
 def add_report(parser: ArgumentParser) -> None:
     parser.add_argument("--report", help="folder for the whole report, as JSON lines")
     parser.add_argument("--show", type=int, default=100, help="rows to print as JSON lines (default: %(default)s)")

@@ -1,8 +1,9 @@
-"""The commands that stream broker records into a store."""
+"""The commands that follow a stream and keep a store up to date."""
 
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from codeloom.sources.databases import MongoMirror, Neo4jMirror
 from codeloom.sources.tables import stream_parquet
 from codeloom.streaming.documents import DocumentStore, from_offsets
 from codeloom.streaming.graph_store import GraphStore
+from codeloom.streaming.incremental import IncrementalExtractor
 from codeloom.streaming.sink import Sink
 
 
@@ -26,10 +28,14 @@ def _add_stream(parser: ArgumentParser) -> None:
         default="records",
         help="Parquet broker records, the same in one folder per topic, an event log, bare JSON events, or Kafka",
     )
+    _add_store(parser)
+    options.add_topics(parser)
+
+
+def _add_store(parser: ArgumentParser) -> None:
     store, checkpoint = os.environ.get("CODELOOM_STORE"), os.environ.get("CODELOOM_CHECKPOINT")
     parser.add_argument("--store", default=store, required=not store, help="default: $CODELOOM_STORE")
     parser.add_argument("--checkpoint", default=checkpoint, help="default: $CODELOOM_CHECKPOINT, else in the store")
-    options.add_topics(parser)
 
 
 def _add_pace(parser: ArgumentParser) -> None:
@@ -111,7 +117,19 @@ def graph_sink(spark: SparkSession, arguments: Namespace) -> None:
     _run(store, _records(spark, arguments, [topics.nodes, topics.edges]), arguments)
 
 
+def _add_file_stream(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="a folder to which Parquet files of source rows are added")
+
+
+def extract_stream(spark: SparkSession, arguments: Namespace) -> None:
+    """Keep extracting the files that change in a stream of file versions, and pass their events on."""
+    forward = partial(options.send, arguments=arguments)
+    extractor = IncrementalExtractor(spark, arguments.store, options.selection(arguments), forward)
+    _run(extractor, stream_parquet(spark, arguments.source, TABLES["source_files"]), arguments)
+
+
 COMMANDS = {
+    extract_stream: [_add_file_stream, _add_store, _add_pace, options.add_selection, options.add_event_targets],
     metadata_stream: [_add_stream, _add_pace, _add_documents, _add_takeover],
     metadata_catch_up: [_add_stream, _add_documents],
     node_sink: [_add_stream, _add_pace],

@@ -24,8 +24,7 @@ FOLDER_TOTALS = {
 
 def newest_metadata(metadata_events: DataFrame, *fields: str) -> DataFrame:
     """The given fields of each file's newest parse. A late or re-sent older event cannot replace it."""
-    events = metadata_events.select(*PARSE, "seq", *fields)
-    return latest(events, FILE, ["event_time", "seq"]).select(*FILE, *fields)
+    return latest(metadata_events, FILE, ["event_time", "seq"]).select(*FILE, *fields)
 
 
 def metadata_table(metadata_events: DataFrame) -> DataFrame:

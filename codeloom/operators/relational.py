@@ -36,33 +36,27 @@ def hash_first(*keys: str) -> list[Column | str]:
     return [F.xxhash64(*keys).alias(KEY_HASH), *keys]
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Per key, the row with the greatest `order`. Rows are reduced before the shuffle."""
-    return _pick(rows, keys, order, F.max_by)
-
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
+    """The first `k` rows of each group, numbered by `place`.
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Per key, the row with the least `order`. Rows are reduced before the shuffle."""
-    return _pick(rows, keys, order, F.min_by)
+    No task receives a whole group: Spark plans this as a partial `WindowGroupLimit` before the shuffle,
+    so even the hottest key sends at most `k` rows from each map task.
+    """
+    place = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
+    return rows.withColumn("place", place).filter(F.col("place") <= k)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], choose) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*hash_first(*keys))
-    if len(order) == 1:
-        # One aggregate per column lets Catalyst prune unused columns all the way to the scan.
-        return groups.agg(*(choose(name, order[0]).alias(name) for name in values)).drop(KEY_HASH)
-    picked = choose(F.struct(*values), F.struct(*order)).alias("picked")
-    return groups.agg(picked).select(*keys, "picked.*")
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Per key, the row with the greatest `order`, nulls being least.
 
+    Rows are reduced before the shuffle as with `max_by`, but unused columns are also pruned from the scan.
+    """
+    return top_per_group(rows, keys, [F.desc(column) for column in order], 1).drop("place")
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
-    """The first `k` rows of each group, numbered by `place`.
 
-    Spark applies the limit in every map task as well, so a group sends at most `k` rows per task.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).filter(F.col("place") <= k)
+def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Like `latest`, for the row with the least `order`."""
+    return top_per_group(rows, keys, order, 1).drop("place")
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,10 +64,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on their partitioning. Neither holds next to an aggregate on the same keys,
-    which is the usual shape here. Adding a hash of the keys gives the join shuffles of its own and a
-    cheap sort prefix. Spark may still broadcast a side that it measures to be small.
+    which is the usual shape here. Adding a hash of the keys that nothing else partitions by gives the
+    join shuffles of its own. Spark may still broadcast a side that it measures to be small.
     """
-    digest = F.xxhash64(*on)
+    digest = F.xxhash64(F.lit("join"), *on)
     joined = left.withColumn(KEY_HASH, digest).join(right.withColumn(KEY_HASH, digest), [KEY_HASH, *on], how)
     return joined.drop(KEY_HASH)
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs write one checkpoint per step; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a streaming job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Keeping graphs and metadata up to date from a stream of file versions."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from codeloom.functions.text import byte_length, decode_source
 from codeloom.operators import elements
-from codeloom.operators.corpus import python_files
+from codeloom.operators.corpus import EVERY_PYTHON_FILE, Selection, select_files
 from codeloom.operators.events import TOPICS
 from codeloom.operators.extraction import Events, extract
 from codeloom.operators.relational import latest, skew_join
@@ -41,14 +42,23 @@ class IncrementalExtractor(Sink):
     Bytes that equal a stored version's are not parsed again. Other versions get a quick parse to see
     whether they are good, and only one that ends up newest or newest good is extracted in full. A file
     that stops parsing gives an error event and keeps its last good graph.
+
+    Events are stored exactly once. `forward` gets them too, and again if a batch is retried.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        selection: Selection = EVERY_PYTHON_FILE,
+        forward: Callable[[Events], None] | None = None,
+    ):
         super().__init__(spark, path)
+        self.selection, self.forward = selection, forward
         self.states = KeyedTable(spark, f"{path}/files", _FILE_STATE, _merge_states)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return python_files(stream)
+        return select_files(stream, self.selection)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -56,7 +66,10 @@ class IncrementalExtractor(Sink):
             updated = checkpoint(_merge_states(_states_of(batch, stored).unionByName(stored)))
             changed = checkpoint(_changed_versions(stored, updated))
             if not changed.isEmpty():
-                self._write_events(extract(skew_join(batch, changed, SNAPSHOT_FILE, "left_semi")).events, batch_id)
+                events = extract(skew_join(batch, changed, SNAPSHOT_FILE, "left_semi")).events
+                self._write_events(events, batch_id)
+                if self.forward:
+                    self.forward(events)
             # The state moves last, so a retry finds the same changes or, if it has moved, complete events.
             self.states.upsert(updated)
 

@@ -11,7 +11,14 @@ from tests.support.tables import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries: keep no history of their plans.
+        "spark.sql.ui.retainedExecutions": "1",
+        "spark.sql.ui.explainMode": "simple",
+    }
     session = build_session("codeloom tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session

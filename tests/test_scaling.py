@@ -52,6 +52,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, skewed, p
 
 def test_top_rows_are_cut_before_the_shuffle(skewed, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top_per_group(skewed, ["key"], ["value"], 3)))
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(latest(skewed, ["key"], ["id"]).filter("value > 0")))
 
 
 def test_an_ordered_hot_group_gives_the_same_rows_when_split(skewed, tiny_tasks):
