@@ -34,31 +34,34 @@ def subtree_dumps(root: ast.AST) -> Iterator[tuple[ast.AST, str]]:
     of nesting can exhaust the stack.
     """
     nodes = [root]
+    # Operators and contexts have no fields and are shared objects, so each is dumped only once.
+    shared: dict[ast.AST, str] = {}
     for node in nodes:
         for field in node._fields:
             value = getattr(node, field)
-            if type(value) is list:
-                nodes += [item for item in value if isinstance(item, ast.AST)]
-            elif isinstance(value, ast.AST):
-                nodes.append(value)
+            for child in value if type(value) is list else (value,):
+                if isinstance(child, ast.AST):
+                    if child._fields or child._attributes:
+                        nodes.append(child)
+                    elif child not in shared:
+                        shared[child] = f"{type(child).__name__}()"
+    yield from shared.items()
 
     waiting: dict[ast.AST, str] = {}
 
     def render(value: object) -> str:
         if isinstance(value, ast.AST):
-            # Operators and contexts are shared objects, so their dump is needed again.
-            return waiting.pop(value) if value._fields else waiting[value]
-        if type(value) is list:
-            return f"[{', '.join(map(render, value))}]"
+            return waiting.pop(value, None) or shared[value]
         # `repr` refuses integers with thousands of digits, which a hex literal can hold.
         return str(Decimal(value)) if type(value) is int else repr(value)
 
     for node in reversed(nodes):
-        kind = type(node)
-        fields = [
-            f"{field}={render(value)}"
-            for field in node._fields
-            if (value := getattr(node, field)) is not None or not hasattr(kind, field)
-        ]
+        kind, fields = type(node), []
+        for field in kind._fields:
+            value = getattr(node, field)
+            if type(value) is list:
+                fields.append(f"{field}=[{', '.join([render(item) for item in value])}]")
+            elif value is not None or not hasattr(kind, field):
+                fields.append(f"{field}={render(value)}")
         waiting[node] = dump = f"{kind.__name__}({', '.join(fields)})"
         yield node, dump

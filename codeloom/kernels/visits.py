@@ -1,8 +1,7 @@
 """Flattening one syntax tree into rows. Edges, name resolution and counts are left to Spark."""
 
 import ast
-from collections.abc import Callable, Collection, Iterator, Sequence
-from functools import cache
+from collections.abc import Collection, Iterator, Sequence
 from hashlib import sha1
 from itertools import accumulate
 from operator import add, attrgetter
@@ -22,7 +21,7 @@ PARAMETER_FIELDS = ["args.posonlyargs", "args.args", "args.vararg", "args.kwonly
 
 # The fields that belong to the graph, in visiting order. Other kinds contribute all their fields.
 _DEF_FIELDS = ["decorator_list", "args.defaults", "args.kw_defaults", *PARAMETER_FIELDS, "returns", "body"]
-_GRAPH_FIELDS = {
+_OWN_FIELDS = {
     ast.Module: ["body"],
     ast.ClassDef: ["decorator_list", "bases", "keywords", "body"],
     ast.FunctionDef: _DEF_FIELDS,
@@ -49,9 +48,12 @@ def _assigned(statement: ast.stmt) -> list[ast.expr]:
     return targets
 
 
-def _slots(kind: type) -> list[tuple[str, Callable]]:
-    fields = _GRAPH_FIELDS.get(kind, kind._fields)
-    return [(field, _assigned if field == ASSIGNED else attrgetter(field)) for field in fields]
+# For every syntax kind, its slots in visiting order, each with the function that reads it.
+_SLOTS = {
+    kind: [(slot, _assigned if slot == ASSIGNED else attrgetter(slot)) for slot in _OWN_FIELDS.get(kind, kind._fields)]
+    for name, kind in vars(ast).items()
+    if isinstance(kind, type) and issubclass(kind, ast.AST) and not name.startswith("_")
+}
 
 
 def visit_order(tree: ast.Module, wanted: type | tuple[type, ...] = ast.AST) -> list[tuple]:
@@ -61,7 +63,6 @@ def visit_order(tree: ast.Module, wanted: type | tuple[type, ...] = ast.AST) ->
     and definitions, outermost first, and `scope` joins the names of those definitions.
     """
     visits = []
-    slots_of = cache(_slots)
     stack = [(tree, None, None, 0, (0,), "", ONLY_LAP)]
     while stack:
         number = len(visits)
@@ -70,13 +71,16 @@ def visit_order(tree: ast.Module, wanted: type | tuple[type, ...] = ast.AST) ->
         if isinstance(node, DEFINITIONS):
             scope_path, scope = (*scope_path, number), f"{scope}.{node.name}" if scope else node.name
         children = []
-        for slot, read in slots_of(type(node)):
+        for slot, read in _SLOTS[type(node)]:
             if type(node) is ast.AugAssign:
                 lap = _AUGMENTED_LAPS[slot]
             value = read(node)
-            for index, child in enumerate(value) if type(value) is list else [(0, value)]:
-                if isinstance(child, wanted):
-                    children.append((child, number, slot, index, scope_path, scope, lap))
+            if isinstance(value, wanted):
+                children.append((value, number, slot, 0, scope_path, scope, lap))
+            elif type(value) is list:
+                for index, child in enumerate(value):
+                    if isinstance(child, wanted):
+                        children.append((child, number, slot, index, scope_path, scope, lap))
         stack += reversed(children)
     return visits
 

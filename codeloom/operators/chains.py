@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from codeloom.operators import traversal
 from codeloom.operators.relational import skew_join
-from codeloom.workspace import checkpoint
+from codeloom.workspace import checkpoint, materialize
 
 _START = ["repo", "vertex"]
 _END = ["repo", "end"]
@@ -38,19 +38,25 @@ def follow_within(trails: DataFrame, limits: DataFrame) -> DataFrame:
 
 def limits_before_repeating(trails: DataFrame) -> DataFrame | None:
     """For vertices whose chain runs into a circle, the `limit` of steps that visits none twice; else None."""
-    vertices = trails.groupBy("repo").count().agg(F.max("count")).first()[0] or 0
-    # A trail with as many steps as there are vertices has repeated one, and so ends on a circle.
-    endless = follow(trails, enough=vertices).filter(F.col("steps") >= vertices)
-    if endless.isEmpty():
+    # Every component holds either one vertex without a successor or one circle.
+    trails = checkpoint(trails)
+    components = _components(trails).filter(F.col("vertex") == F.col("component"))
+    count, largest = components.agg(F.count("*"), F.max("size")).first()
+    if count == trails.filter(F.col("steps") == 0).count():
         return None
-    circle_steps = trails.join(endless.select(*_END).distinct().toDF(*_START), _START, "left_semi")
-    circles = traversal.connected_components(circle_steps.withColumnsRenamed({"vertex": "src", "end": "dst"}), ["repo"])
+    # A trail with as many steps as its component has vertices has repeated one, so it ends on the circle.
+    endless = follow(trails, enough=largest).filter(F.col("steps") >= largest)
+    circles = _components(trails.join(endless.select(*_END).distinct().toDF(*_START), _START, "left_semi"))
     stopped = circles.select(*_START, F.col("vertex").alias("end"), F.lit(0).alias("steps"))
     approaches = follow(trails.join(circles, _START, "left_anti").unionByName(stopped))
     entered = skew_join(approaches, circles.withColumnRenamed("vertex", "end"), _END)
     return entered.select(*_START, (F.col("steps") + F.col("size") - 1).alias("limit"))
 
 
+def _components(trails: DataFrame) -> DataFrame:
+    return traversal.connected_components(trails.withColumnsRenamed({"vertex": "src", "end": "dst"}), ["repo"])
+
+
 def _tallies(trails: DataFrame) -> list[str]:
     return [name for name in trails.columns if name not in (*_START, "end")]
 
@@ -61,4 +67,4 @@ def _extend(trails: DataFrame, where: Column, onward: DataFrame) -> DataFrame:
     rest = onward.select(*_START, F.struct("end", *tallies)).toDF(*_END, "rest")
     sums = {name: F.col(name) + F.col("rest")[name] for name in tallies}
     longer = skew_join(trails.filter(where), rest, _END).withColumns({"end": F.col("rest.end"), **sums})
-    return checkpoint(trails.filter(~where).unionByName(longer.drop("rest")).hint("rebalance"))
+    return materialize(trails.filter(~where).unionByName(longer.drop("rest")).hint("rebalance"), "trails")

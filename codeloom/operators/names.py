@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.kernels.visits import ASSIGNED, FIRST_LAP
-from codeloom.operators.relational import KEY_HASH, hash_first
+from codeloom.operators.relational import hash_first, latest
 from codeloom.schemas import DECLARATION_KINDS
 
 BINDING_KINDS = [*DECLARATION_KINDS, "arg", "ExceptHandler", "Name"]
@@ -52,27 +52,19 @@ def bindings(syntax: DataFrame) -> DataFrame:
     return once.withColumn("binder", binding_class()).filter(F.col("binder").isNotNull())
 
 
-def with_binder(
-    syntax: DataFrame, keep: Sequence[str], binder: Column, qualified: Column | None = None
-) -> DataFrame:
-    """Reduce syntax rows to `text_id`, `visit` and `keep`, and tell each use which binding it sees.
-
-    `binder` is evaluated on the binding's row and is null where nothing is visible. A call looks up
-    the last segment of its callee. Given `qualified`, the dotted name of a binding, a binding that is
-    named exactly like a dotted callee wins over those of inner scopes.
+def _sightings(syntax: DataFrame, keep: Sequence[str], offer: Column) -> DataFrame:
+    """Each use once per scope around it, with the `offer` of the latest binding of its name there as `_seen`.
 
-    This is an as-of join. Each use is placed in every scope around it and a window carries the latest
-    binding forward, so a name that is assigned and read often never forms pairs. One shuffle by text
-    serves both steps, and a text is no larger than the single input row it came from.
+    This is an as-of join: a window carries the latest binding forward, so a name that is assigned and
+    read often never forms pairs. A call looks up the last segment of its callee. The one shuffle, by
+    text, also serves the steps that follow; a text is no larger than the input row that it came from.
     """
-    offer = F.struct(binder.alias("binder"), (F.lit("") if qualified is None else qualified).alias("name"))
     candidates = syntax.select(
         "text_id",
         "visit",
         *keep,
         F.col("moment").alias("_moment"),
         F.coalesce(F.substring_index("callee", ".", -1), "name").alias("_name"),
-        F.when(F.col("callee").contains("."), F.col("callee")).alias("_dotted"),
         F.when(is_use(), F.col("scope_path")).otherwise(F.slice("scope_path", -1, 1)).alias("_scopes"),
         F.when(binding_class().isNotNull(), offer).alias("_offer"),
     )
@@ -81,20 +73,31 @@ def with_binder(
         .orderBy("_moment")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    seen = (
+    return (
         candidates.repartition("text_id")
         .withColumn("_scope", F.explode_outer("_scopes"))
         .withColumn("_seen", F.last("_offer", ignorenulls=True).over(so_far))
     )
-    # Inner scopes have greater numbers, and an exact name outranks them all.
-    rank = F.when(F.col("_seen.name") == F.col("_dotted"), 2**31 - 1).otherwise(F.col("_scope"))
-    best = F.max_by("_seen.binder", F.when(F.col("_seen").isNotNull() & F.col("_offer").isNull(), rank))
-    return seen.groupBy(*hash_first("text_id", "visit"), *keep).agg(best.alias("binder")).drop(KEY_HASH)
 
 
 def resolve_uses(
     syntax: DataFrame, uses: Column, keep: Sequence[str], binder: Column, qualified: Column | None = None
 ) -> DataFrame:
-    """`with_binder` for just the rows that satisfy `uses`; no other row but bindings is shuffled."""
-    relevant = syntax.withColumn("_wanted", uses).filter(uses | binding_class().isNotNull())
-    return with_binder(relevant, [*keep, "_wanted"], binder, qualified).filter("_wanted").drop("_wanted")
+    """The `keep` columns of the rows that satisfy `uses`, with the `binder` of the binding that each sees.
+
+    `binder` is evaluated on the binding's row, and is null where none is visible. Given `qualified`, the
+    dotted name of a binding, one that is named exactly like a dotted callee wins over inner ones.
+    """
+    wanted = {"_wanted": uses, "_dotted": F.when(F.col("callee").contains("."), F.col("callee"))}
+    relevant = syntax.withColumns(wanted).filter(uses | binding_class().isNotNull())
+    offer = F.struct(binder.alias("binder"), (F.lit("") if qualified is None else qualified).alias("name"))
+    seen = _sightings(relevant, [*keep, *wanted], offer).filter("_wanted")
+    # Inner scopes have greater numbers.
+    merit = [F.col("_seen").isNotNull(), F.col("_seen.name").eqNullSafe(F.col("_dotted")), "_scope"]
+    return latest(seen, ["text_id", "visit"], merit).select("text_id", *keep, "_seen.binder")
+
+
+def mark_bound(syntax: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The `visit` and `keep` columns of all syntax rows, and whether the row's name is `bound`."""
+    rows = _sightings(syntax, keep, F.lit(True)).groupBy("text_id", "visit", *keep)
+    return rows.agg((F.count("_seen") > 0).alias("bound"))

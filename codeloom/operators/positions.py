@@ -85,7 +85,7 @@ def def_use_edges(sources: DataFrame) -> DataFrame:
     binder = F.struct(*(names.bound_to(field, f"parent_{field}").alias(f"binder_{field}") for field in fields))
     reads = names.resolve_uses(corpus.syntax(names.BINDING_KINDS), F.col("is_read"), ["line", "col", "name"], binder)
     # Both laps over an augmented target usually see the same binding.
-    edges = reads.filter(F.col("binder").isNotNull()).drop("visit").distinct()
+    edges = reads.filter(F.col("binder").isNotNull()).distinct()
     return corpus.per_file(edges).select(*SNAPSHOT_FILE, "line", "col", "binder.*", "name")
 
 

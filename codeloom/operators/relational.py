@@ -6,10 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codeloom.session import is_single_machine
+from codeloom.session import task_width
 
 MAX_GROUP_ROWS = "spark.codeloom.maxGroupRows"
-KEY_HASH = "_key_hash"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -28,12 +27,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def hash_first(*keys: str) -> list[Column | str]:
-    """Grouping keys led by their hash, as the column `KEY_HASH`.
+    """Window keys led by their hash.
 
     Spark sorts by the first eight bytes of the first key and compares whole rows on a tie. Our keys
     start with a repository or a file, on which most rows tie; a hash almost never does.
     """
-    return [F.xxhash64(*keys).alias(KEY_HASH), *keys]
+    return [F.xxhash64(*keys), *keys]
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int) -> DataFrame:
@@ -68,8 +67,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     join shuffles of its own. Spark may still broadcast a side that it measures to be small.
     """
     digest = F.xxhash64(F.lit("join"), *on)
-    joined = left.withColumn(KEY_HASH, digest).join(right.withColumn(KEY_HASH, digest), [KEY_HASH, *on], how)
-    return joined.drop(KEY_HASH)
+    joined = left.withColumn("_key", digest).join(right.withColumn("_key", digest), ["_key", *on], how)
+    return joined.drop("_key")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -77,8 +76,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes and would pack such work into too few tasks.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(cores if is_single_machine(spark) else max(cores, configured), *keys)
+    return rows.repartition(task_width(rows.sparkSession), *keys)

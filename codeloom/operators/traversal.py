@@ -22,7 +22,7 @@ from codeloom.operators.large_graphs import Solver
 from codeloom.operators.relational import large_groups, max_group_rows, skew_join, spread, union_all
 from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import DOUBLE, INT, LONG, STRING, struct
-from codeloom.workspace import checkpoint
+from codeloom.workspace import checkpoint, materialize
 
 _PATHS = struct(origin=STRING, vertex=STRING, hops=INT)
 _COMPONENTS = struct(vertex=STRING, component=STRING, size=LONG)
@@ -89,5 +89,5 @@ def _solve(arcs: DataFrame, graph: Sequence[str], in_tasks: Solver, with_joins:
     if large.count() == 0:
         return solve_small(arcs)
     large = checkpoint(large)
-    solved_large = with_joins(checkpoint(skew_join(arcs, large, graph, "left_semi")), graph)
+    solved_large = with_joins(materialize(skew_join(arcs, large, graph, "left_semi"), "arcs"), graph)
     return solve_small(skew_join(arcs, large, graph, "left_anti")).unionByName(solved_large)

@@ -29,6 +29,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def task_width(spark: SparkSession) -> int:
+    """How many tasks suit a stage whose partitions adaptive execution cannot or should not size."""
+    cores = spark.sparkContext.defaultParallelism
+    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if is_single_machine(spark) else max(cores, configured)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session leaves unset."""

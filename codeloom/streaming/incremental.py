@@ -27,7 +27,7 @@ _VERSION = struct(
     commit_sha=STRING,
     text_id=BINARY,
     file_size_bytes=LONG,
-    parse=struct(struct(failed=BOOLEAN), **dict.fromkeys(_COUNTS, LONG)),
+    parse=struct(failed=BOOLEAN, **dict.fromkeys(_COUNTS, LONG)),
 )
 _FILE_STATE = struct(repo=STRING, file_path=STRING, newest=_VERSION, good=_VERSION)
 

@@ -11,6 +11,7 @@ from codeloom.operators.rowwise import BATCH_BYTES, expand_rows
 from codeloom.operators.syntax import Corpus
 from codeloom.plans.catalog import PLANS
 from codeloom.schemas import LONG, TABLES, struct
+from tests.support.side_by_side import run_checks
 from tests.support.tables import assert_same_rows, settings, sources, tuples, write_tables
 
 # Makes a few thousand rows count as a skewed partition that is too large to broadcast.
@@ -115,14 +116,15 @@ def test_sources_are_filtered_at_the_scan_and_parsed_in_one_stage(spark, sample_
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+def results_of_nothing(spark, request, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+    return run_checks(request, lambda name: tuples(PLANS[name](spark, folder)))
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_every_plan_accepts_empty_tables(spark, empty_dir, name):
+def test_every_plan_accepts_empty_tables(results_of_nothing, name):
     always = {
         "approx_graph_size": [("all", "", 0, 0, 0, 0)],
         "event_log_profile": [("total", total, 0) for total in ["event_lines", "other_lines", "unique_files"]],
     }
-    assert_same_rows(tuples(PLANS[name](spark, empty_dir)), always.get(name, []))
+    assert_same_rows(results_of_nothing[name].result(), always.get(name, []))

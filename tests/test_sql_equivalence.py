@@ -13,6 +13,7 @@ from codeloom.plans import (
     topics_sql,
 )
 from codeloom.plans.catalog import PLANS
+from tests.support.side_by_side import run_checks
 from tests.support.tables import assert_matches_sql, settings
 
 MODULES = corpus_sql, commits_sql, topics_sql, stores_sql, history_sql, analysis_sql, streams_sql, statistics_sql
@@ -21,9 +22,15 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def sql_checks(spark, request):
+    folder = request.getfixturevalue(request.param)
+    return run_checks(request, lambda name: assert_matches_sql(PLANS[name](spark, folder), folder, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_plan_matches_its_sql(sql_checks, name):
+    sql_checks[name].result()
 
 
 @pytest.mark.parametrize(
