@@ -5,18 +5,30 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
 
+from pyspark.sql.types import ArrayType
+
 from codeloom.kernels.trees import Failure, parse, subtree_dumps
 from codeloom.kernels.visits import BLOCK_MEMBERS, DEFINITIONS, visit_order
+from codeloom.schemas import BINARY, INT, LONG, STRING, struct
 
-
-def failure_rows(text: str | None) -> list[tuple]:
-    """One row if the text cannot be parsed, else none."""
-    outcome = parse(text)
-    return [tuple(outcome)] if isinstance(outcome, Failure) else []
+DECLARATION = struct(
+    kind=STRING,
+    name=STRING,
+    scope=STRING,
+    scope_kind=STRING,
+    line=INT,
+    col=INT,
+    end_line=INT,
+    parameters=ArrayType(STRING),
+    # The statements inside, at any depth, and a digest of the tree without positions and its own name.
+    statements=INT,
+    shape=BINARY,
+)
+# `role` is `import`, `export` (a definition directly in the module) or `call` (of a bare name, so many `times`).
+SYMBOL = struct(role=STRING, module=STRING, dots=INT, name=STRING, alias=STRING, line=INT, times=LONG)
 
 
 def _shapes(definition: ast.stmt) -> dict[ast.AST, bytes]:
-    """For a definition and those inside it, a digest of its tree without its own name."""
     return {
         node: sha256(dump.replace(f"name={node.name!r}", "", 1).encode()).digest()
         for node, dump in subtree_dumps(definition)
@@ -25,49 +37,50 @@ def _shapes(definition: ast.stmt) -> dict[ast.AST, bytes]:
 
 
 def declaration_rows(text: str | None, with_shapes: bool) -> Iterator[tuple]:
-    """One row per class and def. A text that cannot be parsed gives one row without a kind."""
+    """One row of `DECLARATION` per class and def. A text that cannot be parsed gives one row of nulls."""
     tree = parse(text)
     if isinstance(tree, Failure):
-        yield (None,) * 10
+        yield (None,) * len(DECLARATION)
         return
     visits = visit_order(tree, (*BLOCK_MEMBERS, ast.arg))
     parameters, statements, shapes = {}, Counter(), {}
-    for node, parent, _, _, scope_path, scope, _ in visits:
-        if isinstance(node, ast.arg):
-            parameters.setdefault(parent, []).append(node.arg)
-        elif isinstance(node, ast.stmt):
-            statements.update(scope_path)
-            if with_shapes and not scope and isinstance(node, DEFINITIONS):
-                shapes |= _shapes(node)
-    for number, (node, _, _, _, scope_path, scope, _) in enumerate(visits):
-        if isinstance(node, DEFINITIONS):
-            yield (
-                type(node).__name__,
-                node.name,
-                scope,
-                type(visits[scope_path[-1]][0]).__name__,
-                node.lineno,
-                node.col_offset,
-                node.end_lineno,
-                parameters.get(number, []),
-                statements[number],
-                shapes.get(node),
-            )
+    for visit in visits:
+        if isinstance(visit.node, ast.arg):
+            parameters.setdefault(visit.parent.number, []).append(visit.node.arg)
+        elif isinstance(visit.node, ast.stmt):
+            statements.update(visit.scope_path)
+    for visit in (visit for visit in visits if isinstance(visit.node, DEFINITIONS)):
+        node = visit.node
+        if with_shapes and node not in shapes:
+            shapes = _shapes(node)
+        yield (
+            type(node).__name__,
+            node.name,
+            visit.scope,
+            type(visits[visit.scope_path[-1]].node).__name__,
+            node.lineno,
+            node.col_offset,
+            node.end_lineno,
+            parameters.get(visit.number, []),
+            statements[visit.number],
+            shapes.get(node),
+        )
 
 
 def symbol_rows(text: str | None, with_calls: bool) -> Iterator[tuple]:
-    """Rows `(role, module, dots, name, alias, line, times)` for imports, exports and called names."""
+    """The rows of `SYMBOL` of a text; none if it cannot be parsed."""
     tree = parse(text)
     if isinstance(tree, Failure):
         return
-    for node, parent, *_ in visit_order(tree, BLOCK_MEMBERS):
+    for visit in visit_order(tree, BLOCK_MEMBERS):
+        node = visit.node
         if isinstance(node, ast.Import):
             for alias in node.names:
                 yield "import", alias.name, 0, None, alias.asname, node.lineno, 1
         elif isinstance(node, ast.ImportFrom):
             for alias in node.names:
                 yield "import", node.module, node.level, alias.name, alias.asname, node.lineno, 1
-        elif parent == 0 and isinstance(node, DEFINITIONS):
+        elif isinstance(node, DEFINITIONS) and visit.parent.node is tree:
             yield "export", None, None, node.name, None, node.lineno, 1
     if with_calls:
         called = (node.func for node in ast.walk(tree) if isinstance(node, ast.Call))

@@ -6,6 +6,10 @@ from collections.abc import Iterator
 from decimal import Decimal
 from typing import NamedTuple
 
+from codeloom.schemas import INT, STRING, struct
+
+FAILURE = struct(error_type=STRING, message=STRING, lineno=INT, offset=INT)
+
 
 class Failure(NamedTuple):
     error_type: str
@@ -27,6 +31,12 @@ def parse(text: str | None) -> ast.Module | Failure:
         return Failure(type(error).__name__, str(error) or "the text is too complex to parse")
 
 
+def failure_rows(text: str | None) -> list[tuple]:
+    """One row of `FAILURE` if the text cannot be parsed, else none."""
+    outcome = parse(text)
+    return [tuple(outcome)] if isinstance(outcome, Failure) else []
+
+
 def subtree_dumps(root: ast.AST) -> Iterator[tuple[ast.AST, str]]:
     """Every node under `root` with the text of `ast.dump(node, show_empty=True)`, children first.
 

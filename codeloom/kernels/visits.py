@@ -1,15 +1,9 @@
-"""Flattening one syntax tree into rows. Edges, name resolution and counts are left to Spark."""
+"""Which syntax nodes belong to the graph, and in which order they are visited."""
 
 import ast
-from collections.abc import Collection, Iterator, Sequence
-from hashlib import sha1
-from itertools import accumulate
-from operator import add, attrgetter
+from operator import attrgetter
+from typing import NamedTuple
 
-from codeloom.kernels.trees import Failure, parse, subtree_dumps
-
-FINGERPRINT_LENGTH = 1200
-NAMELESS_CALLEE = "external.call"
 # The slot of whatever an assignment statement assigns to.
 ASSIGNED = "assigned"
 # An augmented assignment's target is visited before its value and again after it.
@@ -17,10 +11,10 @@ ONLY_LAP, FIRST_LAP, SECOND_LAP = 0, 1, 2
 
 DEFINITIONS = (ast.ClassDef, ast.FunctionDef, ast.AsyncFunctionDef)
 BLOCK_MEMBERS = (ast.stmt, ast.excepthandler, ast.match_case)
-PARAMETER_FIELDS = ["args.posonlyargs", "args.args", "args.vararg", "args.kwonlyargs", "args.kwarg"]
 
 # The fields that belong to the graph, in visiting order. Other kinds contribute all their fields.
-_DEF_FIELDS = ["decorator_list", "args.defaults", "args.kw_defaults", *PARAMETER_FIELDS, "returns", "body"]
+_PARAMETERS = ["args.posonlyargs", "args.args", "args.vararg", "args.kwonlyargs", "args.kwarg"]
+_DEF_FIELDS = ["decorator_list", "args.defaults", "args.kw_defaults", *_PARAMETERS, "returns", "body"]
 _OWN_FIELDS = {
     ast.Module: ["body"],
     ast.ClassDef: ["decorator_list", "bases", "keywords", "body"],
@@ -36,8 +30,19 @@ _OWN_FIELDS = {
     ast.Constant: [],
 }
 _AUGMENTED_LAPS = {"target": FIRST_LAP, "value": ONLY_LAP, ASSIGNED: SECOND_LAP}
-_span = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
-_NO_SPAN = (None, None, None, None)
+
+
+class Visit(NamedTuple):
+    number: int
+    node: ast.AST
+    parent: "Visit | None"
+    # The field of the parent that holds the node, and the node's place in it.
+    slot: str | None
+    slot_index: int
+    # The numbers of the enclosing module and definitions, outermost first, and those definitions' names.
+    scope_path: tuple[int, ...]
+    scope: str
+    lap: int
 
 
 def _assigned(statement: ast.stmt) -> list[ast.expr]:
@@ -56,147 +61,26 @@ _SLOTS = {
 }
 
 
-def visit_order(tree: ast.Module, wanted: type | tuple[type, ...] = ast.AST) -> list[tuple]:
-    """The `wanted` nodes depth first, as `(node, parent, slot, index, scope_path, scope, lap)`.
-
-    A visit's number is its place in the list. `scope_path` holds the numbers of the enclosing module
-    and definitions, outermost first, and `scope` joins the names of those definitions.
-    """
+def visit_order(tree: ast.Module, wanted: type | tuple[type, ...] = ast.AST) -> list[Visit]:
+    """The module and its `wanted` descendants, depth first. A visit's number is its place in the list."""
     visits = []
     stack = [(tree, None, None, 0, (0,), "", ONLY_LAP)]
     while stack:
-        number = len(visits)
-        visits.append(stack.pop())
-        node, _, _, _, scope_path, scope, lap = visits[number]
+        visit = Visit(len(visits), *stack.pop())
+        visits.append(visit)
+        node, scope_path, scope, lap = visit.node, visit.scope_path, visit.scope, visit.lap
         if isinstance(node, DEFINITIONS):
-            scope_path, scope = (*scope_path, number), f"{scope}.{node.name}" if scope else node.name
+            scope_path, scope = (*scope_path, visit.number), f"{scope}.{node.name}" if scope else node.name
         children = []
         for slot, read in _SLOTS[type(node)]:
             if type(node) is ast.AugAssign:
                 lap = _AUGMENTED_LAPS[slot]
             value = read(node)
             if isinstance(value, wanted):
-                children.append((value, number, slot, 0, scope_path, scope, lap))
+                children.append((value, visit, slot, 0, scope_path, scope, lap))
             elif type(value) is list:
                 for index, child in enumerate(value):
                     if isinstance(child, wanted):
-                        children.append((child, number, slot, index, scope_path, scope, lap))
+                        children.append((child, visit, slot, index, scope_path, scope, lap))
         stack += reversed(children)
     return visits
-
-
-def _own_name(node: ast.AST) -> str | None:
-    kind = type(node)
-    if kind is ast.Name:
-        return node.id
-    if kind is ast.TypeAlias:
-        return node.name.id
-    return node.arg if kind is ast.arg else getattr(node, "name", None)
-
-
-def _callee(expression: ast.expr) -> str:
-    """The dotted name of what a call calls; intermediate calls leave no trace in it."""
-    segments = []
-    while isinstance(expression, (ast.Call, ast.Attribute)):
-        if isinstance(expression, ast.Call):
-            expression = expression.func
-        else:
-            segments.append(expression.attr)
-            expression = expression.value
-    if isinstance(expression, ast.Name):
-        segments.append(expression.id)
-    return ".".join(reversed(segments)) or NAMELESS_CALLEE
-
-
-def _structure(visits: list[tuple], numbers: Sequence[int]) -> Iterator[tuple]:
-    # A handler's name is bound after its type has been read, just before its first statement.
-    late_moments = {
-        parent: 2 * number - 1
-        for number, (_, parent, slot, index, _, _, _) in enumerate(visits)
-        if slot == "body" and index == 0 and type(visits[parent][0]) is ast.ExceptHandler
-    }
-    seen = set()
-    for number in numbers:
-        node, parent, slot, index, scope_path, scope, lap = visits[number]
-        kind = type(node)
-        above = None if parent is None else visits[parent][0]
-        yield (
-            None,
-            number,
-            late_moments.get(number, 2 * number),
-            node not in seen,
-            lap,
-            kind.__name__,
-            _own_name(node),
-            _callee(node) if kind is ast.Call else None,
-            kind is ast.Name and type(node.ctx) is ast.Load,
-            *(_span(node) if kind._attributes else _NO_SPAN),
-            scope,
-            scope_path,
-            parent,
-            above and type(above).__name__,
-            getattr(above, "lineno", None),
-            getattr(above, "col_offset", None),
-            slot,
-            index,
-        )
-        seen.add(node)
-
-
-def _identity(
-    visits: list[tuple], numbers: Sequence[int], text: str, place: Sequence[str], excerpts: bool
-) -> Iterator[tuple]:
-    """Per chosen visit: the node's ID and its parent's, and as `excerpts` its fingerprint and first line."""
-    repo, path, module = place
-    raw = text.encode()
-    line_starts = [0, *accumulate((len(line) + 1 for line in raw.split(b"\n")), initial=0)]
-    line_texts = dict(enumerate(map(str.strip, text.splitlines()), start=1))
-    needed = {*numbers, *(visits[number][1] or 0 for number in numbers)}
-    first_visits = {visits[number][0]: visits[number] for number in sorted(needed, reverse=True)}
-
-    ids, shown = {}, {}
-    for node, dump in subtree_dumps(visits[0][0]):
-        if node not in first_visits:
-            continue
-        _, parent, _, _, _, scope, _ = first_visits.pop(node)
-        source, line_text = dump, ""
-        if node._attributes:
-            line, col, end_line, end_col = _span(node)
-            line_text = line_texts.get(line, "")
-            segment = raw[line_starts[line] + col : line_starts[end_line] + end_col].decode(errors="replace")
-            if segment or line_text:
-                source = "\n".join(map(str.rstrip, (segment or line_text).strip().splitlines()))
-        # A lambda's parameters are anonymous in the graph.
-        anonymous = type(node) is ast.arg and type(visits[parent][0]) is ast.arguments
-        name = "" if anonymous else _own_name(node) or ""
-        qualname = f"{module}.{scope}" if module and scope else module or scope
-        hashed = "\0".join((repo, path, qualname, type(node).__name__, name, dump, source, ""))
-        ids[node] = sha1(hashed.encode()).hexdigest()
-        if excerpts:
-            shown[node] = dump[:FINGERPRINT_LENGTH], line_text
-
-    for node, parent, *_ in map(visits.__getitem__, numbers):
-        yield ids[node], None if parent is None else ids[visits[parent][0]], *shown.get(node, (None, None))
-
-
-def longest_line(text: str | None, *_: str) -> int:
-    """A bound, in characters, on the line that each row of a text may quote."""
-    return max(map(len, (text or "").split("\n")))
-
-
-def syntax_rows(
-    text: str | None, *place: str, width: int, kinds: Collection[str] | None, excerpts: bool
-) -> Iterator[tuple]:
-    """One row per visit of one of the `kinds` (default: all), or a single row that holds the failure.
-
-    With a `place` (repository, path and module name), the rows also carry their identity.
-    """
-    tree = parse(text)
-    if isinstance(tree, Failure):
-        return iter([(tuple(tree), *[None] * (width - 1))])
-    types = {getattr(ast, kind) for kind in kinds or ()}
-    only_statements = types and all(issubclass(kind, (ast.Module, ast.stmt)) for kind in types)
-    visits = visit_order(tree, BLOCK_MEMBERS if only_statements else ast.AST)
-    numbers = [number for number, visit in enumerate(visits) if not types or type(visit[0]) in types]
-    rows = _structure(visits, numbers)
-    return map(add, rows, _identity(visits, numbers, text, place, excerpts)) if place else rows

@@ -4,31 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from codeloom.functions.paths import dotted
-from codeloom.kernels.outline import declaration_rows
+from codeloom.kernels.outline import DECLARATION, declaration_rows
 from codeloom.operators.corpus import python_files
 from codeloom.operators.relational import skew_join
 from codeloom.operators.snapshots import Comparison
 from codeloom.operators.syntax import Corpus, qualname
-from codeloom.schemas import BINARY, FILE, FUNCTION_KINDS, INT, SNAPSHOT_FILE, STRING, struct
+from codeloom.schemas import FILE, FUNCTION_KINDS, SNAPSHOT_FILE
 from codeloom.workspace import checkpoint
 
-# `statements` counts those inside at any depth. `shape` digests the tree without positions and name.
-DECLARATION = struct(
-    kind=STRING,
-    name=STRING,
-    scope=STRING,
-    scope_kind=STRING,
-    line=INT,
-    col=INT,
-    end_line=INT,
-    parameters=ArrayType(STRING),
-    statements=INT,
-    shape=BINARY,
-)
-
 
 def _declarations(corpus: Corpus, with_shapes: bool) -> DataFrame:
     return corpus.facts(partial(declaration_rows, with_shapes=with_shapes), DECLARATION)

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.functions.paths import dotted, enclosing_package, importable_name
-from codeloom.kernels.outline import symbol_rows
+from codeloom.kernels.outline import SYMBOL, symbol_rows
 from codeloom.operators import traversal
 from codeloom.operators.relational import skew_join, top_per_group
 from codeloom.operators.syntax import Corpus
-from codeloom.schemas import INT, LONG, SNAPSHOT, SNAPSHOT_FILE, STRING, struct
+from codeloom.schemas import SNAPSHOT, SNAPSHOT_FILE
 from codeloom.workspace import checkpoint
 
-SYMBOL = struct(role=STRING, module=STRING, dots=INT, name=STRING, alias=STRING, line=INT, times=LONG)
-
 
 def dependencies(sources: DataFrame) -> DataFrame:
     """Per file and imported module, the file of the same snapshot that provides it, if any.

@@ -11,50 +11,19 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from codeloom.functions.identity import blob_id
 from codeloom.functions.paths import dotted, module_name
 from codeloom.functions.text import decode_source
-from codeloom.kernels.outline import failure_rows
-from codeloom.kernels.visits import longest_line, syntax_rows
+from codeloom.kernels import flatten
+from codeloom.kernels.trees import FAILURE, failure_rows
 from codeloom.operators.relational import skew_join, spread
 from codeloom.operators.rowwise import expand_rows
-from codeloom.schemas import BOOLEAN, FILE, INT, SNAPSHOT_FILE, STRING, struct
+from codeloom.schemas import FILE, SNAPSHOT_FILE
 
 STATEMENT_KINDS = sorted(kind.__name__ for kind in ast.stmt.__subclasses__())
 
-FAILURE = struct(error_type=STRING, message=STRING, lineno=INT, offset=INT)
-STRUCTURE = struct(
-    # Set on the only row of a text that cannot be parsed; all other columns are then null.
-    failure=FAILURE,
-    # Visits are numbered depth first. `moment` orders the bindings and uses of names.
-    visit=INT,
-    moment=INT,
-    # False when the node was met before: a shared operator, or the second lap over a target.
-    first_visit=BOOLEAN,
-    lap=INT,
-    kind=STRING,
-    name=STRING,
-    callee=STRING,
-    is_read=BOOLEAN,
-    line=INT,
-    col=INT,
-    end_line=INT,
-    end_col=INT,
-    # The names of the enclosing definitions, and the visits of the module and those definitions.
-    scope=STRING,
-    scope_path=ArrayType(INT),
-    parent_visit=INT,
-    parent_kind=STRING,
-    parent_line=INT,
-    parent_col=INT,
-    # The field of the parent that holds the node, and the node's place in it.
-    slot=STRING,
-    slot_index=INT,
-)
-IDENTITY = struct(element_id=STRING, parent_id=STRING, fingerprint=STRING, line_text=STRING)
-
 
 def located_text_id(blob: Column) -> Column:
     """The `text_id` of some content at this row's `repo` and `file_path`."""
@@ -103,12 +72,16 @@ class Corpus:
         Spark can push neither filters nor projections into a Python stage. So name the `kinds` if only
         some are needed, and ask for `excerpts` to have `fingerprint` and `line_text` filled beside the IDs.
         """
-        keep, arguments, schema = ["text_id"], ["text"], STRUCTURE
-        if self.with_ids:
-            keep, schema = [*keep, *FILE], struct(STRUCTURE, IDENTITY)
-            arguments = [*arguments, *FILE, module_name(F.col("file_path"))]
-        produce = partial(syntax_rows, width=len(schema), kinds=kinds, excerpts=excerpts)
-        return expand_rows(self.texts(), keep, arguments, produce, schema, longest_line if excerpts else None)
+        if not self.with_ids:
+            return self.facts(partial(flatten.syntax_rows, kinds=kinds), flatten.SYNTAX)
+        return expand_rows(
+            self.texts(),
+            keep=["text_id", *FILE],
+            arguments=["text", *FILE, module_name(F.col("file_path"))],
+            produce=partial(flatten.identified_rows, kinds=kinds, excerpts=excerpts),
+            schema=flatten.IDENTIFIED_SYNTAX,
+            extra_row_bytes=flatten.longest_line if excerpts else None,
+        )
 
     def per_file(self, facts: DataFrame) -> DataFrame:
         """Repeat the facts of each text for every file that holds it."""
