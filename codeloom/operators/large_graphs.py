@@ -17,8 +17,8 @@ from codeloom.workspace import checkpoint, concurrently
 
 Solver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-# Finished levels of a search are folded into one checkpoint when this many have gathered.
-_LEVELS_PER_FOLD = 8
+# A search takes stock after this many levels, so that its plan never grows beyond them.
+_LEVELS_AT_A_TIME = 8
 
 
 def _at(rows: DataFrame, end: str) -> DataFrame:
@@ -38,29 +38,46 @@ def _vertices(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     return arcs.select(*graph, F.explode(F.array("src", "dst")).alias("vertex")).distinct()
 
 
-def _search(arcs: DataFrame, graph: Sequence[str], per_origin: bool) -> DataFrame:
-    """Breadth-first search from every seed, apart (`per_origin`) or competing for each vertex."""
-    visit = [*graph, "origin", "vertex"] if per_origin else [*graph, "vertex"]
+def _seeds(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     seed = F.col("dst")
-    frontier = arcs.filter(F.col("src").isNull()).select(*graph, seed.alias("origin"), seed.alias("vertex"))
-    levels = [frontier.filter(F.lit(not per_origin)).withColumn("hops", F.lit(0))]
+    return arcs.filter(F.col("src").isNull()).select(*graph, seed.alias("origin"), seed.alias("vertex"))
+
+
+def shortest_paths(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """A breadth-first search from every seed, all of them advancing together."""
+    visit = [*graph, "origin", "vertex"]
+    frontier = _seeds(arcs, graph)
+    levels = [frontier.limit(0).withColumn("hops", F.lit(0))]
     for hops in count(1):
-        reached = _advance(frontier, arcs, graph)
-        reached = reached.distinct() if per_origin else reached.groupBy(*visit).agg(F.min("origin").alias("origin"))
-        frontier = checkpoint(reached.join(union_all(levels).select(*visit), visit, "left_anti"))
+        reached = _advance(frontier, arcs, graph).distinct()
+        frontier = checkpoint(reached.join(union_all(levels), visit, "left_anti"))
         if frontier.isEmpty():
             return union_all(levels)
         levels.append(frontier.withColumn("hops", F.lit(hops)))
-        if len(levels) > _LEVELS_PER_FOLD:
+        if len(levels) > _LEVELS_AT_A_TIME:
             levels = [checkpoint(union_all(levels).hint("rebalance"))]
 
 
-def shortest_paths(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    return _search(arcs, graph, per_origin=True)
-
+def nearest_seed(arcs: DataFrame, graph: Sequence[str], solve_smaller: Solver) -> DataFrame:
+    """The first levels of a breadth-first search in which the seeds compete for each vertex.
 
-def nearest_seed(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    return _search(arcs, graph, per_origin=False)
+    Most vertices lie near a seed, and a few long chains would then cost a pass per link. So the part
+    that is still unvisited goes to `solve_smaller`, with one arc from each seed to its frontier.
+    """
+    vertex = [*graph, "vertex"]
+    frontier = _seeds(arcs, graph)
+    visited = frontier.withColumn("hops", F.lit(0))
+    for hops in range(1, _LEVELS_AT_A_TIME + 1):
+        reached = _advance(frontier, arcs, graph).groupBy(*vertex).agg(F.min("origin").alias("origin"))
+        frontier = checkpoint(reached.join(visited, vertex, "left_anti"))
+        if frontier.isEmpty():
+            return visited
+        visited = visited.unionByName(frontier.withColumn("hops", F.lit(hops)))
+    unvisited = skew_join(arcs, _at(visited, "dst"), [*graph, "dst"], "left_anti")
+    shortcuts = frontier.withColumnsRenamed({"origin": "src", "vertex": "dst"})
+    rest = solve_smaller(union_all([unvisited, shortcuts, shortcuts.select(*graph, F.col("src").alias("dst"))]), graph)
+    beyond = rest.filter(F.col("hops") > 1).withColumn("hops", F.col("hops") - 1 + _LEVELS_AT_A_TIME)
+    return visited.unionByName(beyond)
 
 
 def _describe(members: DataFrame, graph: Sequence[str]) -> DataFrame:

@@ -33,13 +33,12 @@ _SEARCHES_PER_TASK = 20
 
 def shortest_paths(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each seed as `origin`, every `vertex` that it reaches by one or more links, and the least `hops`."""
-    return _solve(_with_seeds(links, seeds, graph), graph, _search_in_shares, large_graphs.shortest_paths)
+    return _solve(_with_seeds(links, seeds, graph), graph, _search_in_shares, _search_by_component)
 
 
 def nearest_seed(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each seed and each `vertex` that a seed reaches, with the least `hops` and then the least `origin`."""
-    in_tasks = _in_tasks(small_graphs.nearest_seed, _PATHS)
-    return _solve(_with_seeds(links, seeds, graph), graph, in_tasks, large_graphs.nearest_seed)
+    return _nearest_seed(_with_seeds(links, seeds, graph), graph)
 
 
 def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -69,6 +68,18 @@ def _in_tasks(kernel: Callable, schema: StructType) -> Solver:
     return lambda whole, graph: expand_rows(whole, graph, ["arcs.src", "arcs.dst"], kernel, schema)
 
 
+def _nearest_seed(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
+    with_joins = partial(large_graphs.nearest_seed, solve_smaller=_nearest_seed)
+    return _solve(arcs, graph, _in_tasks(small_graphs.nearest_seed, _PATHS), with_joins)
+
+
+def _search_by_component(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """No path leaves its component, so only components that are large themselves need the join loop."""
+    components = connected_components(arcs.dropna(subset="src"), graph).withColumnRenamed("vertex", "dst")
+    parts = skew_join(arcs, components, [*graph, "dst"])
+    return _solve(parts, [*graph, "component"], _search_in_shares, large_graphs.shortest_paths).drop("component")
+
+
 def _search_in_shares(whole: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The work is arcs times seeds, so a graph with many seeds is copied to tasks that each take a share."""
     seeds = F.size(F.filter("arcs.src", lambda source: source.isNull()))

@@ -16,7 +16,7 @@ def random_arcs(seed, vertices, arcs):
 
 
 GRAPHS = {
-    "chain": {(f"v{n}", f"v{n + 1}") for n in range(11)},
+    "chain": {(f"v{n}", f"v{n + 1}") for n in range(14)} | {("v3", "w"), ("w", "v5")},
     "star": {("v0", f"v{n}") for n in range(30)},
     "loop": {("v0", "v0")},
     "odd names": {("v0", ""), ("", "𝄞"), ("𝄞", "\N{REPLACEMENT CHARACTER}"), ("\N{REPLACEMENT CHARACTER}", "𝄞")},
