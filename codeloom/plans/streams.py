@@ -82,9 +82,9 @@ def stream_file_health(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_parse_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group streamed parse outcomes into producer runs, with each run's totals and error rate."""
-    log = monitors.AttemptLog(spark, output_folder(spark, output))
-    log.drain(_outcomes(spark, data_dir))
-    return log.runs()
+    monitor = monitors.RunMonitor(spark, output_folder(spark, output))
+    monitor.drain(_outcomes(spark, data_dir))
+    return monitor.runs.read()
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ Spark's own file sources skip empty files and names that start with `_` or `.`,
 every `__init__.py`. A table of checkouts has the columns `repo`, `commit_sha` and `root`.
 """
 
+import logging
 import os
 import posixpath
 import re
@@ -24,6 +25,8 @@ from codeloom.workspace import checkpoint
 CHECKOUT = struct(repo=STRING, commit_sha=STRING, root=STRING)
 _ENTRY = struct(file_path=STRING, is_folder=BOOLEAN)
 _MAX_NAME_BYTES = 255
+# Other errors may be temporary, so they fail the task and Spark tries it again.
+_UNREADABLE = (FileNotFoundError, PermissionError)
 
 
 class _Roots(dict):
@@ -39,20 +42,36 @@ class _Roots(dict):
         return file_system, f"{prefix.rstrip('/')}{folder.rstrip('/')}/{path}"
 
 
+def _entries(file_system: fs.FileSystem, location: str) -> Iterator[tuple[str, bool]]:
+    """The names of a folder's files and real subfolders, and whether each is a folder."""
+    for entry in file_system.get_file_info(fs.FileSelector(location)):
+        try:
+            name = entry.base_name
+        except UnicodeDecodeError as error:
+            # Under this name the file cannot be opened, so it is reported as unreadable.
+            name = error.object.decode(errors="replace")
+        if entry.type == fs.FileType.File:
+            yield name, False
+        elif entry.type == fs.FileType.Directory:
+            if not (isinstance(file_system, fs.LocalFileSystem) and os.path.islink(location + name)):
+                yield name, True
+
+
 def _walk(roots: _Roots, skipped: Collection[str], budget: int, root: str, start: str) -> Iterator[tuple]:
     """The files in up to `budget` folders from `start` down, then the folders that are still to be listed."""
     folders = [start]
-    for _ in range(budget):
-        if not folders:
-            break
-        folder = folders.pop()
-        file_system, location = roots.locate(root, folder)
-        for entry in file_system.get_file_info(fs.FileSelector(location)):
-            if entry.type == fs.FileType.File:
-                yield folder + entry.base_name, False
-            elif entry.type == fs.FileType.Directory and entry.base_name not in skipped:
-                if not (isinstance(file_system, fs.LocalFileSystem) and os.path.islink(entry.path)):
-                    folders.append(f"{folder}{entry.base_name}/")
+    while folders and budget:
+        folder, budget = folders.pop(), budget - 1
+        try:
+            for name, is_folder in _entries(*roots.locate(root, folder)):
+                if not is_folder:
+                    yield folder + name, False
+                elif name not in skipped:
+                    folders.append(f"{folder}{name}/")
+        except _UNREADABLE as error:
+            if not folder:
+                raise
+            logging.getLogger(__name__).warning("skipped a folder that cannot be listed: %s", error)
     yield from ((folder, True) for folder in folders)
 
 
@@ -61,7 +80,7 @@ def _read(roots: _Roots, root: str, path: str) -> Iterator[tuple]:
     try:
         with file_system.open_input_file(location) as file:
             content = file.read()
-    except (FileNotFoundError, PermissionError):
+    except _UNREADABLE:
         content = None
     yield (content,)
 

@@ -55,9 +55,10 @@ class Folder:
         return self._version(max(self._version_numbers(), default=0) + 1)
 
     def superseded_versions(self) -> list[str]:
-        """Paths of the versions before the current one, for a retention policy to expire."""
+        """Paths of the versions before the current one and of their change logs, for a retention policy."""
         current = self.current_version()
-        paths = [self._version(number).path for number in self._version_numbers()]
+        numbered = sorted((int(match[1]), match.string) for match in map(_VERSION_NAME.match, self.names()) if match)
+        paths = [(self / name).path for _, name in numbered]
         return paths[: paths.index(current.path)] if current else []
 
     def _version(self, number: int) -> "Folder":

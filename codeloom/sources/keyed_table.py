@@ -19,7 +19,7 @@ from codeloom.workspace import checkpoint
 # A change log may have this many more files than its snapshot before it is merged.
 _SPARE_FILES = 256
 # Lookup keys up to this size are broadcast, so that the table is scanned but not shuffled.
-_BROADCAST_BYTES = 64 * 2**20
+_BROADCAST_BYTES = 32 * 2**20
 
 
 class KeyedTable:

@@ -30,9 +30,10 @@ class CurrentGraphStore(Sink):
         self.edges = KeyedTable(spark, f"{path}/edges", TABLES["edge_events"], partial(self._merge, "edge_id"))
 
     def _merge(self, id_column: str, rows: DataFrame) -> DataFrame:
-        dated = skew_join(living(rows, self.head_files), self.parses.read().toDF(*FILE, "newest"), FILE, "left")
+        files = living(rows.select(*FILE).distinct(), self.head_files)
+        dated = skew_join(rows, files.join(self.parses.read().toDF(*FILE, "newest"), FILE, "left"), FILE)
         fresh = dated.filter(F.col("newest").isNull() | (F.col("event_time") >= F.col("newest")))
-        return latest(fresh.drop("newest"), [*PARSE, id_column], ["seq"])
+        return latest(fresh, [*PARSE, id_column], ["seq"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

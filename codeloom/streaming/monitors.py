@@ -2,18 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from codeloom.operators import history
 from codeloom.operators.broker import value_bytes
 from codeloom.operators.graph import has_type
-from codeloom.operators.relational import latest
-from codeloom.schemas import FILE, INT, LONG, RECORD, STRING, TIME, struct
+from codeloom.operators.relational import latest, skew_join
+from codeloom.schemas import DOUBLE, FILE, INT, LONG, RECORD, STRING, TIME, struct
 from codeloom.sources.folders import read_current, replace_table
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.streaming.sink import Sink, cached
+from codeloom.workspace import checkpoint
 
 
 class AttemptLog(Sink):
@@ -26,9 +27,41 @@ class AttemptLog(Sink):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.attempts.upsert(batch)
 
-    def runs(self, gap_minutes: int = 10) -> DataFrame:
-        """The producer runs so far. They are formed on reading, since a late attempt may join two."""
-        return history.producer_runs(self.attempts.read(), gap_minutes)
+
+class RunMonitor(AttemptLog):
+    """Also keeps each repository's producer runs, forming again only those that a batch can have changed.
+
+    A late attempt may extend a run or join two, but a run never shrinks. So a stored run is superseded
+    exactly when another covers it, in whatever order the two were written.
+    """
+
+    _RUN = struct(
+        repo=STRING, started_at=TIME, ended_at=TIME, attempts=LONG, files=LONG, failures=LONG, error_rate=DOUBLE
+    )
+
+    def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 10):
+        super().__init__(spark, path)
+        self.gap_minutes = gap_minutes
+        self.runs = KeyedTable(spark, f"{path}/runs", self._RUN, self._uncovered)
+
+    @staticmethod
+    def _uncovered(runs: DataFrame) -> DataFrame:
+        # Runs lie minutes apart, so the calendar bounds this window.
+        earlier = Window.partitionBy("repo").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
+        covered = (F.max("ended_at").over(earlier) >= F.col("ended_at")).eqNullSafe(True)
+        fullest = latest(runs, ["repo", "started_at"], ["attempts", "failures"])
+        return fullest.withColumn("covered", covered).filter(~F.col("covered"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            super().apply(batch, batch_id)
+            oldest = checkpoint(batch.groupBy("repo").agg(F.min("event_time").alias("since")))
+        repos, since = oldest.select("repo"), F.col("since")
+        within_reach = since - F.col("ended_at") <= F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        reopened = skew_join(self.runs.matching(repos), oldest, ["repo"]).filter(within_reach)
+        starts = oldest.union(reopened.select("repo", "started_at")).groupBy("repo").agg(F.min(since).alias("since"))
+        recent = skew_join(self.attempts.matching(repos), starts, ["repo"]).filter(F.col("event_time") >= since)
+        self.runs.upsert(history.producer_runs(history.merge_attempts(recent), self.gap_minutes))
 
 
 class HealthMonitor(AttemptLog):

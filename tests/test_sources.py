@@ -1,12 +1,15 @@
 """Checkouts, logs, replaceable outputs, keyed tables and the connectors' rows and options."""
 
+import os
 from datetime import UTC, datetime
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from codeloom.operators.corpus import Selection
 from codeloom.operators.events import TOPICS
@@ -47,6 +50,15 @@ def test_a_scan_skips_excluded_and_linked_folders(spark, tmp_path):
     assert scan(trees, selection=Selection()) == {"keep.py": b""}
 
 
+def test_a_badly_named_file_does_not_stop_a_scan_but_a_missing_root_does(spark, tmp_path):
+    (tmp_path / os.fsdecode(b"folder\xff")).mkdir()
+    (tmp_path / os.fsdecode(b"file\xff.py")).touch()
+    trees = spark.createDataFrame([("r", "c", str(tmp_path))], checkouts.CHECKOUT)
+    assert scan(trees) == {"file\N{REPLACEMENT CHARACTER}.py": None}
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        scan(trees.withColumn("root", F.lit(f"{tmp_path}/absent")))
+
+
 def test_log_lines_are_numbered_across_blocks(spark, tmp_path):
     for name in ["one", "two"]:
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 2001)))
@@ -81,6 +93,7 @@ def test_a_keyed_table_appends_small_changes_and_folds_in_large_ones(spark, tmp_
     assert sorted(tuples(table.lookup(rows(6, 0).select("key")), "version")) == [(1,)] + [(3,)] * 5
     table.upsert(rows(4000, 2))
     assert dict(tuples(table.physical_rows().groupBy("version").count())) == {2: 3995, 3: 5}
+    assert Folder(spark, str(tmp_path)).superseded_versions() == [f"{tmp_path}/v000001", f"{tmp_path}/v000001.changes"]
 
 
 def test_a_scope_discards_only_the_scratch_folders_made_within_it(spark):
@@ -123,12 +136,16 @@ def test_partitions_without_a_saved_offset_start_at_their_beginning():
     assert kafka.starting_at(TOPICS.metadata, {1: 70}) == '{"source.metadata": {"0": -2, "1": 70, "2": -2}}'
 
 
-def test_broker_times_are_read_as_utc_in_any_session_zone(spark):
-    instant = datetime(2025, 11, 2, 6, 30, 0, 123456, UTC)
+def test_a_subscription_gives_broker_records_with_utc_times_in_any_session_zone(spark, monkeypatch):
+    instant, options = datetime(2025, 11, 2, 6, 30, 0, 123456, UTC), {}
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    messages = spark.createDataFrame([(b"k", b"v", "t", 1, 2, instant)], schema)
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **given: options.update(given) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: messages)
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        records = kafka.as_broker_records(spark.createDataFrame([(b"k", b"v", "t", 1, 2, instant)], schema))
+        records = kafka.subscribe(spark, "b:1", TOPICS[:2], "latest")
         assert tuples(records) == [("t", 1, 2, instant.replace(tzinfo=None), b"k", b"v")]
+    assert (options["subscribe"], options["startingOffsets"]) == ("cpg.nodes,cpg.edges", "latest")
 
 
 def test_the_database_mirrors_upsert_by_key(spark, writes):

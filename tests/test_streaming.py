@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from codeloom.operators import history
 from codeloom.operators.graph import as_elements
 from codeloom.operators.syntax import Corpus
 from codeloom.plans import streams, streams_sql
@@ -17,9 +18,10 @@ from codeloom.streaming.current_graph import CurrentGraphStore
 from codeloom.streaming.documents import DocumentStore
 from codeloom.streaming.graph_store import GraphStore
 from codeloom.streaming.incremental import IncrementalExtractor
+from codeloom.streaming.monitors import RunMonitor
 from codeloom.streaming.pending_edges import EdgeBuffer
 from tests.support import brute_force
-from tests.support.events import edge, node, record
+from tests.support.events import edge, logged, node, record
 from tests.support.tables import (
     NOON,
     assert_matches_sql,
@@ -158,6 +160,24 @@ def test_stale_elements_leave_the_files_and_a_late_parse_never_returns(spark, tm
     assert tuples(store.edges.physical_rows(), "edge_id") == [("new>new",)]
 
 
+def test_a_late_attempt_joins_two_runs_and_leaves_the_others_alone(spark, tmp_path):
+    monitor, seen = RunMonitor(spark, str(tmp_path)), []
+    deliveries = [([0, 30, 50, 90], []), ([40], [50]), ([100, 111], []), ([20], [])]
+    for batch_id, (successes, failures) in enumerate(deliveries):
+        logs = [
+            frame(spark, name, [logged(event_time=NOON + timedelta(minutes=minute)) for minute in minutes])
+            for name, minutes in [("metadata_events", successes), ("error_events", failures)]
+        ]
+        monitor.apply(history.outcomes(*logs), batch_id)
+        seen.append(tuples(monitor.runs.read().orderBy("started_at"), "attempts", "failures"))
+    assert seen == [
+        [(1, 0), (1, 0), (1, 0), (1, 0)],
+        [(1, 0), (3, 1), (1, 0)],
+        [(1, 0), (3, 1), (2, 0), (1, 0)],
+        [(1, 0), (4, 1), (2, 0), (1, 0)],
+    ]
+
+
 def test_catching_up_reads_only_what_is_new(spark, tmp_path):
     mirrored = []
     first = record("source.metadata", 1, repo="r", file_path="a.py", line_count=1)
