@@ -6,7 +6,6 @@ from urllib.parse import quote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codeloom.functions.text import normalize_text
 from codeloom.schemas import EDGE_PROPERTIES
 
 # The control characters for which JSON has a two-character escape.
@@ -18,9 +17,9 @@ def stable_hash(*parts: Column) -> Column:
     return F.sha1(F.concat_ws("\0", *(F.coalesce(part, F.lit("None")) for part in parts), F.lit("")))
 
 
-def content_hash(path: Column, text: Column) -> Column:
-    """A hash of a file that ignores line-end style and trailing white space, but not the path."""
-    return F.when(text.isNotNull(), stable_hash(path, normalize_text(text)))
+def content_hash(path: Column, normalized_text: Column) -> Column:
+    """The hash of a file, which differs between copies at different paths. Null without a text."""
+    return F.when(normalized_text.isNotNull(), stable_hash(path, normalized_text))
 
 
 def blob_id(content: Column) -> Column:

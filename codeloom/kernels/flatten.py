@@ -125,13 +125,20 @@ def _rows(visits: list[Visit], chosen: list[Visit]) -> Iterator[tuple]:
     for number, node, parent, slot, slot_index, scope_path, scope, lap in chosen:
         kind = type(node)
         yield (
-            *(None, number, late_moments.get(number, 2 * number), node not in seen, lap),
+            None,
+            number,
+            late_moments.get(number, 2 * number),
+            node not in seen,
+            lap,
             kind.__name__,
             _own_name(node),
             _callee(node) if kind is ast.Call else None,
             kind is ast.Name and type(node.ctx) is ast.Load,
             *_span(node),
-            *(scope, scope_path, slot, slot_index),
+            scope,
+            scope_path,
+            slot,
+            slot_index,
             *((parent.number, type(parent.node).__name__, *_span(parent.node)[:2]) if parent else _FOUR_NULLS),
         )
         seen.add(node)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.functions import paths, text
-from codeloom.functions.identity import stable_hash
+from codeloom.functions.identity import content_hash
 from codeloom.operators.relational import latest, skew_join, top_per_group
 from codeloom.schemas import SNAPSHOT, SNAPSHOT_FILE
 
@@ -103,14 +103,12 @@ def summarize_snapshots(
     """
     group = [*SNAPSHOT, "include_tests"]
     path = F.col("file_path")
-    modes = [
-        F.struct(
-            F.lit(mode).alias("include_tests"),
-            replace(selection, include_tests=mode).keeps(path).alias("kept"),
-        )
-        for mode in test_modes
-    ]
-    judged = sources.select(*SNAPSHOT_FILE).distinct().select(*SNAPSHOT_FILE, F.inline(F.array(*modes)))
+    verdict = F.col("verdict")
+    judged = (
+        path_verdicts(sources, replace(selection, include_tests=False))
+        .withColumn("include_tests", F.explode(F.lit(list(test_modes))))
+        .withColumn("kept", (verdict == "kept") | (F.col("include_tests") & (verdict == "test")))
+    )
 
     levels = F.sort_array(F.collect_list(F.when(F.col("files") > 0, F.struct("top_level", "files"))))
     totals = (
@@ -151,9 +149,8 @@ def decode_files(sources: DataFrame) -> DataFrame:
 
 def normalize_files(sources: DataFrame) -> DataFrame:
     """Each file's normalised text and its content hash."""
-    normalized = F.col("normalized_text")
     return (
         _distinct_texts(sources)
         .select(*SNAPSHOT_FILE, text.normalize_text(F.col("text")).alias("normalized_text"))
-        .withColumn("content_hash", F.when(normalized.isNotNull(), stable_hash(F.col("file_path"), normalized)))
+        .withColumn("content_hash", content_hash(F.col("file_path"), F.col("normalized_text")))
     )

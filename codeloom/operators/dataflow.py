@@ -13,8 +13,23 @@ from codeloom.schemas import ASSIGNMENT_KINDS, FILE
 # The syntax kinds whose value is made from the values of their children.
 VALUE_CARRYING_KINDS = [
     *ASSIGNMENT_KINDS,
-    *("Return", "Call", "keyword", "BinOp", "BoolOp", "UnaryOp", "Compare", "IfExp", "Await", "JoinedStr"),
-    *("FormattedValue", "Attribute", "Subscript", "List", "Tuple", "Set", "Dict"),
+    "Return",
+    "Call",
+    "keyword",
+    "BinOp",
+    "BoolOp",
+    "UnaryOp",
+    "Compare",
+    "IfExp",
+    "Await",
+    "JoinedStr",
+    "FormattedValue",
+    "Attribute",
+    "Subscript",
+    "List",
+    "Tuple",
+    "Set",
+    "Dict",
 ]
 # Calls that bring in outside input, and calls that execute code or commands.
 TAINT_ORIGINS = ("input", "os.getenv")

@@ -32,18 +32,24 @@ def parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_repo_to_event_log(
-    spark: SparkSession, data_dir: str, output: str | None = None, selection: Selection = Selection()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    selection: Selection = Selection(),
+    compression: str | None = LOG_COMPRESSION,
 ) -> DataFrame:
     """Append the events of all selected files to a JSON-lines log, and total them per snapshot."""
     extracted = extraction.extract(select_files(read_table(spark, data_dir, "source_files"), selection))
-    append_to_log(events.route(extracted.events), output_folder(spark, output), LOG_COMPRESSION)
+    append_to_log(events.route(extracted.events), output_folder(spark, output), compression)
     return extraction.run_totals(extracted.outcomes)
 
 
-def parse_files_to_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def parse_files_to_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str | None = LOG_COMPRESSION
+) -> DataFrame:
     """Replace a JSON-lines log by the events of every Python file, and report each file's outcome."""
     extracted = extraction.extract(python_sources(spark, data_dir))
-    replace_log(events.route(extracted.events), output_folder(spark, output), LOG_COMPRESSION)
+    replace_log(events.route(extracted.events), output_folder(spark, output), compression)
     return extraction.file_report(extracted.outcomes)
 
 
@@ -51,12 +57,9 @@ def corpus_graph_tables(spark: SparkSession, data_dir: str, output: str | None =
     """Write every file's complete graph as a node table and an edge table, and return both as one."""
     graph = extraction.extract(python_sources(spark, data_dir)).graph()
     elements = as_elements(*replace_tables(output_folder(spark, output), nodes=graph.nodes, edges=graph.edges))
-    return elements.select(
-        *SNAPSHOT_FILE,
-        *("element", "id", "kind", "source_id", "target_id"),
-        *("qualname", "label", *SPAN.names, "line_text", "fingerprint", "arg", "callee", "name", "role"),
-        "occurrences",
-    )
+    identity = ["element", "id", "kind", "source_id", "target_id", "qualname", "label"]
+    properties = ["line_text", "fingerprint", "arg", "callee", "name", "role"]
+    return elements.select(*SNAPSHOT_FILE, *identity, *SPAN.names, *properties, "occurrences")
 
 
 def sources_to_stores(
