@@ -1,7 +1,7 @@
 """Predicting which files will have changed at their next parse, to choose what to process first."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +25,25 @@ def _examples(history: DataFrame) -> DataFrame:
     parses, changes = F.col("position"), F.col("changes")
     features = F.array((changes + 1) / (parses + 1), 1 / parses, F.col("just_changed"))
     return in_order(steps, FILE, "event_time", split=split, totals={"changes": F.col("just_changed")}).select(
-        *FILE, content, parses.alias("history_parses"), "label", array_to_vector(features).alias("features")
+        *FILE, content, parses.alias("history_parses"), "label", features.alias("features")
     )
 
 
+def _learned_probability(training: DataFrame) -> Column:
+    """A logistic regression of `label` on `features`, as an expression."""
+    # The features take few distinct values, so the optimizer iterates over those, weighted, in a fixed order.
+    distinct = checkpoint(training.groupBy("features", "label").count().sortWithinPartitions("features", "label"))
+    steps = dict(distinct.groupBy("label").sum("count").collect())
+    if len(steps) < 2:
+        # With a single outcome there is nothing to tell apart, only a smoothed base rate.
+        return F.lit((steps.get(1.0, 0) + 1) / (sum(steps.values()) + 2))
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-5)
+    model = learner.fit(distinct.withColumn("features", array_to_vector(F.col("features"))))
+    # `model.transform` would ship the session to the tasks, which fails once it has had an `Observation`.
+    weighted = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+
+
 def change_forecast(metadata_events: DataFrame, cutoff: Column) -> DataFrame:
     """Per file parsed before `cutoff`, the `probability` that its next parse differs.
 
@@ -36,14 +51,8 @@ def change_forecast(metadata_events: DataFrame, cutoff: Column) -> DataFrame:
     in `changed`, the true outcome, so that the forecast can be judged.
     """
     examples = checkpoint(_examples(metadata_events.filter(F.col("event_time") < cutoff)))
-    training, latest_parses = examples.filter(F.col("label").isNotNull()), examples.filter(F.col("label").isNull())
-    steps, changes = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < changes < steps:
-        scored = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5).fit(training).transform(latest_parses)
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
-        # With a single outcome there is nothing to tell apart, only a smoothed base rate.
-        scored = latest_parses.withColumn("probability", F.lit((changes + 1) / (steps + 2)))
+    probability = _learned_probability(examples.filter(F.col("label").isNotNull()))
+    scored = examples.filter(F.col("label").isNull()).withColumn("probability", probability)
 
     later = hashed_parses(metadata_events.filter(F.col("event_time") >= cutoff))
     outcomes = later.groupBy(*FILE).agg(F.min_by("content_hash", "event_time").alias("next_hash"))

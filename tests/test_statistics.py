@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from codeloom.functions.times import utc_literal
@@ -177,6 +178,11 @@ def test_the_change_forecast_does_not_look_at_later_parses(spark, odd_dir):
     assert_same_rows(*(tuples(forecast, "repo", "file_path", "probability") for forecast in forecasts))
 
 
+def test_the_change_forecast_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert tuples(statistics.next_change_model(spark, odd_dir), "probability")
+
+
 def test_the_change_forecast_needs_no_change_in_the_history(spark):
     rows = [logged(event_time=NOON + timedelta(days=day), content_hash="same") for day in range(3)]
     forecast = next_change.change_forecast(frame(spark, "metadata_events", rows), utc_literal(CUTOFF.isoformat()))
