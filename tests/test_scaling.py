@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from codeloom.operators import chains, ordering
+from codeloom.operators import chains, events, ordering
 from codeloom.operators.relational import latest, skew_join, top_per_group
 from codeloom.operators.rowwise import BATCH_BYTES, expand_rows
 from codeloom.operators.syntax import Corpus
 from codeloom.plans.catalog import PLANS
 from codeloom.schemas import LONG, TABLES, struct
+from codeloom.sources.tables import read_table
 from tests.support.side_by_side import run_checks
 from tests.support.tables import assert_same_rows, settings, sources, tuples, write_tables
 
@@ -115,6 +116,13 @@ def test_sources_are_filtered_at_the_scan_and_parsed_in_one_stage(spark, sample_
     assert all("StringEndsWith(file_path,.py)" in pushed for pushed in re.findall("PushedFilters: .*", plan))
 
 
+def test_filtering_decoded_records_does_not_parse_them_again(spark, sample_dir, plan_of):
+    decoded = events.decode(read_table(spark, sample_dir, "broker_records"), events.TOPICS.nodes)
+    filtered = plan_of(events.accepted(decoded).filter("kind = 'Call' AND span.lineno > 1"))
+    assert filtered.count("from_json") == plan_of(decoded).count("from_json")
+    assert "EqualTo(topic,cpg.nodes)" in filtered
+
+
 @pytest.fixture(scope="module")
 def results_of_nothing(spark, request, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
