@@ -66,6 +66,7 @@ def _hashed_vectors(counts: DataFrame, functions: int) -> DataFrame:
     token = F.col("token")
     prevalence = counts.groupBy(token).agg(F.count("*").alias("functions"))
     weight = (1 + F.log("count")) * F.log1p(functions / F.col("functions")) * F.signum(token)
+    # Weights are summed per cell first, so no function collects more than `HASHED_WIDTH` of them.
     sparse = (
         skew_join(counts, prevalence, ["token"])
         .groupBy(*_FUNCTION, F.pmod(token, F.lit(HASHED_WIDTH)).alias("cell"))

@@ -110,6 +110,7 @@ def summarize_snapshots(
         .withColumn("kept", (verdict == "kept") | (F.col("include_tests") & (verdict == "test")))
     )
 
+    # Only the counts per top level are collected, which are the result itself.
     levels = F.sort_array(F.collect_list(F.when(F.col("files") > 0, F.struct("top_level", "files"))))
     totals = (
         judged.groupBy(*group, F.when(F.col("kept"), paths.top_level(path)).alias("top_level"))
