@@ -42,9 +42,14 @@ def nearest_seed(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> Da
 
 
 def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Each linked `vertex`, with the least vertex and the `size` of its `component`, ignoring direction."""
+    """Each linked `vertex`, with the least vertex and the `size` of its `component`, ignoring direction.
+
+    Here the vertices may also be integers.
+    """
+    vertex = links.schema["src"].dataType
+    in_tasks = _in_tasks(small_graphs.connected_components, struct(_COMPONENTS, vertex=vertex, component=vertex))
     with_joins = partial(large_graphs.connected_components, solve_smaller=connected_components)
-    return _solve(links, graph, _in_tasks(small_graphs.connected_components, _COMPONENTS), with_joins)
+    return _solve(links, graph, in_tasks, with_joins)
 
 
 def strong_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
