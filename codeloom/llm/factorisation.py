@@ -52,11 +52,16 @@ def fit(
     steps: int,
     seed: int,
     batch_rows: int = 64,
-    rate: float = 0.1,
+    rate: float = 0.3,
+    factor_rate: float = 0.03,
     penalty: float = 1e-3,
+    dropout: float = 0.2,
 ) -> FactorisationMachine:
     """Minimise the logistic loss, with an L2 `penalty`, by AdaGrad on random batches.
 
+    Factors learn more slowly than weights, and each batch hides a `dropout` share of its features. Both keep
+    the interactions from memorising a small sample.
+
     Without examples of both classes there is nothing to tell apart: every row gets the smoothed share of ones.
     """
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
@@ -70,9 +75,11 @@ def fit(
     table[1:, seen] = random.normal(0, 0.02, (rank, len(seen)))
     # Starting above zero keeps the first step of a rare word in proportion to its gradient.
     history, bias_history = np.full_like(table, 1e-3), 1e-3
+    rates = np.array([[rate]] + [[factor_rate]] * rank)
     for _ in range(steps):
         chosen = random.integers(len(labels), size=batch_rows)
         batch = rows.take(chosen)
+        batch.values[:] *= (random.random(len(batch.values)) >= dropout) / (1 - dropout)
         probabilities, sums = FactorisationMachine(bias, table[0], table[1:])._forward(batch)
         errors = (probabilities - labels[chosen]) / batch_rows
 
@@ -83,7 +90,7 @@ def fit(
         touched = indices[starts]
         gradient = np.add.reduceat(slopes * (errors[row] * values), starts, axis=1) + penalty * table[:, touched]
         history[:, touched] += gradient * gradient
-        table[:, touched] -= rate * gradient / np.sqrt(history[:, touched])
+        table[:, touched] -= rates * gradient / np.sqrt(history[:, touched])
         bias_history += errors.sum() ** 2
         bias -= rate * errors.sum() / np.sqrt(bias_history)
     return FactorisationMachine(float(bias), table[0], table[1:])
