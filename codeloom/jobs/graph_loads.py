@@ -24,7 +24,8 @@ class ElementTable(KeyedTable):
         self.id_column = id_column
         self.stamps = {name: f"{name}_seq" for name in properties}
         event = flatten(empty_table(spark, TABLES[log])).schema
-        super().__init__(spark, path, struct(event, **dict.fromkeys(self.stamps.values(), LONG)), self._merge_rows)
+        schema = struct(event, **dict.fromkeys(self.stamps.values(), LONG))
+        super().__init__(spark, path, schema, self._merge_rows, [id_column])
 
     def stamped(self, events: DataFrame) -> DataFrame:
         """Logged events in the form that the table stores."""
@@ -40,12 +41,6 @@ class ElementTable(KeyedTable):
         )
         return merged.select("*", "last.*").drop("last")
 
-    def verify_unique(self) -> None:
-        """Fail if the files hold an ID twice. They may only while there is an unmerged change log."""
-        repeated = self.physical_rows().groupBy(self.id_column).count().filter(F.col("count") > 1)
-        if count := repeated.count():
-            raise RuntimeError(f"{count} values of {self.id_column} are stored more than once")
-
 
 def node_table(spark: SparkSession, store: str) -> ElementTable:
     return ElementTable(spark, f"{store}/nodes", "node_events", "element_id", NODE_PROPERTIES.names)
@@ -64,13 +59,13 @@ def replay_in_stages(node_events: DataFrame, edge_events: DataFrame, store: str)
     first_parses = checkpoint(node_events.groupBy(*FILE).agg(F.min("event_time").alias("event_time")))
 
     def load(table: ElementTable, log: DataFrame, how: str) -> None:
-        table.compact(table.stamped(skew_join(log, first_parses, PARSE, how)))
-        table.verify_unique()
+        table.upsert(table.stamped(skew_join(log, first_parses, PARSE, how)))
+        table.verify_unique(table.id_column)
 
     stages = []
     for stage, how in [("first", "left_semi"), ("repeat", "left_semi"), ("edited", "left_anti")]:
         concurrently(spark, partial(load, nodes, node_events, how), partial(load, edges, edge_events, how))
-        # Snapshots never change, so these rows still describe this stage after later loads.
+        # Written parts never change, so these rows still describe this stage after later loads.
         graph = Graph(nodes.read(), edges.read())
         stored = as_elements(graph.nodes, graph.links()).select(*FILE, "element")
         listed = first_parses.select(*FILE, F.lit("file").alias("element"))

@@ -48,14 +48,18 @@ class Graph:
             links = skew_join(links, self._as_end(end, columns), [*self.scope, f"{end}_id"])
         return links
 
-    def dangling(self) -> DataFrame:
-        """The edges that lack an end. `missing` says which: `source`, `target` or `both`."""
+    def with_missing(self) -> DataFrame:
+        """All edges, and which end is `missing`: `source`, `target`, `both` or null."""
         edges = self.edges
         for end in ["source", "target"]:
             edges = skew_join(edges, self._as_end(end, ["element_id"]), [*self.scope, f"{end}_id"], "left")
         no_source, no_target = F.col("source_element_id").isNull(), F.col("target_element_id").isNull()
-        missing = F.when(no_source & no_target, "both").when(no_source, "source").otherwise("target")
-        return edges.filter(no_source | no_target).select(*self.edges.columns, missing.alias("missing"))
+        missing = F.when(no_source & no_target, "both").when(no_source, "source").when(no_target, "target")
+        return edges.select(*self.edges.columns, missing.alias("missing"))
+
+    def dangling(self) -> DataFrame:
+        """The edges that lack an end, and which is `missing`."""
+        return self.with_missing().dropna(subset="missing")
 
     def _as_end(self, end: str, columns: Sequence[str]) -> DataFrame:
         described = (F.col(name).alias(f"{end}_{name}") for name in columns)

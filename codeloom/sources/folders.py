@@ -6,7 +6,8 @@ highest version that Spark has marked complete, so a failed run never damages th
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,12 +23,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -40,25 +45,34 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
-    def usage(self) -> tuple[int, int]:
-        """The bytes and the number of files below this folder."""
-        summary = self._file_system.getContentSummary(self._location)
-        return summary.getLength(), summary.getFileCount()
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, where there must be none yet."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write(text.encode())
+
+    def versions(self) -> Iterator["Folder"]:
+        """All versions, complete or not, newest first."""
+        return map(self._version, reversed(self._version_numbers()))
 
     def current_version(self) -> "Folder | None":
         """The newest complete version, if there is one."""
-        newest_first = map(self._version, reversed(self._version_numbers()))
-        return next((version for version in newest_first if version.is_complete()), None)
+        return next((version for version in self.versions() if version.is_complete()), None)
 
     def next_version(self) -> "Folder":
         """Where the next version is to be written."""
         return self._version(max(self._version_numbers(), default=0) + 1)
 
     def superseded_versions(self) -> list[str]:
-        """Paths of the versions before the current one and of their change logs, for a retention policy."""
-        current = self.current_version()
-        numbered = sorted((int(match[1]), match.string) for match in map(_VERSION_NAME.match, self.names()) if match)
-        paths = [(self / name).path for _, name in numbered]
+        """Paths of the versions before the current one, for a retention policy."""
+        current, paths = self.current_version(), [version.path for version in self.versions()][::-1]
         return paths[: paths.index(current.path)] if current else []
 
     def _version(self, number: int) -> "Folder":

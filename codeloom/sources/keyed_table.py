@@ -1,81 +1,125 @@
 """A Parquet table with one row per key that takes upserts, without a table format.
 
-The table is a snapshot (`v000007`) and a change log beside it (`v000007.changes`). An upsert appends
-to the log, so it costs what the batch costs. Once the log is as large as the snapshot, both are
-merged into the next snapshot. A table has one writer at a time.
+Rows are dealt into buckets by a hash of some key columns. Every write is a new version folder with one
+*part* (`v000007/bucket=12`) for each bucket that it touches, and with a listing of the parts that make up
+the table from then on. A lookup reads only the buckets of its keys. A table has one writer at a time.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from codeloom.operators.relational import skew_join
-from codeloom.sources.folders import Folder, replace_table
+from codeloom.session import task_width
+from codeloom.sources.folders import Folder
 from codeloom.sources.tables import empty_table
 from codeloom.workspace import checkpoint
 
-# A change log may have this many more files than its snapshot before it is merged.
-_SPARE_FILES = 256
-# Lookup keys up to this size are broadcast, so that the table is scanned but not shuffled.
+# How many buckets a new table gets. The default is the number of shuffle partitions, or of local cores.
+BUCKETS = "spark.codeloom.storeBuckets"
+_LISTING = "_parts.json"
+# Lookup keys up to this size are broadcast, so that their buckets are scanned but not shuffled.
 _BROADCAST_BYTES = 32 * 2**20
 
+# For each bucket, the bytes of its parts by their relative paths, oldest first.
+_Listing = list[dict[str, int]]
+
 
 class KeyedTable:
     """`merge` reduces rows to one per key and must not depend on their order or on repeats.
 
-    That is what makes a retried or half-written batch harmless.
+    That is what makes a retried batch harmless. Rows with one key must agree in the `bucket_by` columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.schema = schema
-        self._folder = Folder(spark, path)
-        self._merge = merge
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        bucket_by: Sequence[str],
+    ):
+        self.spark, self.schema, self.bucket_by = spark, schema, list(bucket_by)
+        self._folder, self._merge = Folder(spark, path), merge
 
     def exists(self) -> bool:
-        return self._folder.current_version() is not None
+        return bool(self._listing())
 
     def read(self) -> DataFrame:
-        """One row per key."""
-        parts = self._parts()
-        return self._merged(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        """One row per key. Only buckets of several parts need merging."""
+        listing = self._listing()
+        settled = self._scan([part for parts in listing if len(parts) == 1 for part in parts])
+        layered = [part for parts in listing if len(parts) > 1 for part in parts]
+        return settled.union(self._merged(self._scan(layered))) if layered else settled
 
     def physical_rows(self) -> DataFrame:
-        """The rows as they lie in the files. Keys repeat only while there is a change log."""
-        return self._scan(self._parts())
+        """The rows as they lie in the files. A key may be in several parts of its bucket."""
+        return self._scan([part for parts in self._listing() for part in parts])
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The physical rows that agree with some row of `keys`, whose columns are strings."""
-        if not self.exists():
-            return self.physical_rows()
-        keys = checkpoint(keys.distinct())
-        size = keys.agg(F.sum(F.octet_length(F.concat_ws(" ", *keys.columns)) + 32)).first()[0] or 0
-        if size <= _BROADCAST_BYTES:
-            keys = F.broadcast(keys)
-        return skew_join(self.physical_rows(), keys, keys.columns, "left_semi").select(*self.schema.names)
+        """The physical rows that agree with some row of `keys`, which has the `bucket_by` columns and perhaps more."""
+        if not any(listing := self._listing()):
+            return self._scan([])
+        keys, parts = self._locate(keys, listing)
+        return skew_join(self._scan(parts), keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """One row per key, for the given values of some of the key columns."""
+        """Like `matching`, with one row per key."""
         return self._merged(self.matching(keys))
 
-    def upsert(self, rows: DataFrame) -> None:
-        snapshot = self._folder.current_version()
-        if snapshot is None:
-            self.compact(rows)
-            return
-        changes = self._changes(snapshot)
-        self._merged(rows).write.mode("append").parquet(changes.path)
-        (snapshot_bytes, snapshot_files), (change_bytes, change_files) = snapshot.usage(), changes.usage()
-        if change_bytes >= snapshot_bytes or change_files > snapshot_files + _SPARE_FILES:
-            self.compact()
-
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Write a new snapshot of everything stored and of `rows`."""
-        stored = self.physical_rows()
-        everything = stored if rows is None else self._conformed(rows).union(stored)
-        replace_table(self._merged(everything), self._folder.path)
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Merge `rows` in and, in the same step, remove the stored rows `matching` the keys in `replacing`."""
+        listing = self._listing() or [{}] * int(self.spark.conf.get(BUCKETS, None) or task_width(self.spark))
+        rows, rewritten = self._conformed(rows), []
+        if replacing is not None and any(listing):
+            keys, rewritten = self._locate(replacing, listing)
+            rows = rows.unionByName(skew_join(self._scan(rewritten), keys, keys.columns, "left_anti"))
+        listing = self._write(rows, listing, rewritten)
+        if outgrown := [part for parts in listing for part in _outgrown(parts)]:
+            self._write(self._scan(outgrown), listing, outgrown)
+
+    def remove(self, keys: DataFrame) -> None:
+        self.upsert(self._scan([]), replacing=keys)
+
+    def verify_unique(self, *key: str) -> None:
+        """Fail if readers would see a key twice."""
+        if count := self.read().groupBy(*key).count().filter(F.col("count") > 1).count():
+            raise RuntimeError(f"{count} values of {', '.join(key)} are stored more than once in {self._folder.path}")
+
+    def current_parts(self) -> list[str]:
+        """The folders that hold the table now. A retention policy may expire the other parts."""
+        return [f"{self._folder.path}/{part}" for parts in self._listing() for part in parts]
+
+    def _locate(self, keys: DataFrame, listing: _Listing) -> tuple[DataFrame, list[str]]:
+        """The distinct keys, to be broadcast if they are measured to be small, and the parts of their buckets."""
+        keys = checkpoint(keys.distinct())
+        key_bytes = F.octet_length(F.concat_ws(" ", *(F.col(name).cast("string") for name in keys.columns))) + 32
+        sizes = dict(keys.groupBy(self._bucket(listing)).agg(F.sum(key_bytes)).collect())
+        parts = [part for bucket in sizes for part in listing[bucket]]
+        return F.broadcast(keys) if sum(sizes.values()) <= _BROADCAST_BYTES else keys, parts
+
+    def _write(self, rows: DataFrame, listing: _Listing, replaced: Sequence[str]) -> _Listing:
+        version, gone = self._folder.next_version(), set(replaced)
+        dealt = self._merged(rows).withColumn("bucket", self._bucket(listing)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", *self.bucket_by).write.partitionBy("bucket").parquet(version.path)
+        listing = [{part: size for part, size in parts.items() if part not in gone} for parts in listing]
+        for name in version.names():
+            if name.startswith("bucket="):
+                listing[int(name.removeprefix("bucket="))][f"{version.name}/{name}"] = (version / name).size()
+        (version / _LISTING).write_text(json.dumps(listing))
+        return listing
+
+    def _listing(self) -> _Listing:
+        """That of the newest version whose listing was written to its end; empty if there is none."""
+        files = (version / _LISTING for version in self._folder.versions())
+        texts = (file.read_text() for file in files if file.exists())
+        return json.loads(next((text for text in texts if text.endswith("]")), "[]"))
+
+    def _bucket(self, listing: _Listing) -> Column:
+        return F.pmod(F.xxhash64(F.lit("bucket"), *self.bucket_by), F.lit(len(listing)))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._conformed(self._merge(self._conformed(rows)))
@@ -83,12 +127,15 @@ class KeyedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _changes(self, snapshot: Folder) -> Folder:
-        return Folder(self.spark, f"{snapshot.path}.changes")
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
-    def _parts(self) -> list[str]:
-        snapshot = self._folder.current_version()
-        return [part.path for part in (snapshot, self._changes(snapshot)) if part.exists()] if snapshot else []
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_table(self.spark, self.schema)
+def _outgrown(parts: dict[str, int]) -> list[str]:
+    """The parts from the oldest on that is no larger than all later ones together.
+
+    Merging these keeps the number of a bucket's parts, and how often a row is written, logarithmic in its size.
+    """
+    sizes = list(parts.values())
+    return next((list(parts)[age:] for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :])), [])

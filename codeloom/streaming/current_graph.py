@@ -4,20 +4,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from codeloom.operators.graph import Graph, as_elements, is_node, living, newest_parses, stored_graph
+from codeloom.operators.graph import Graph, as_elements, is_node, living, newest_parses, stored_graph, with_deleted
 from codeloom.operators.relational import latest, skew_join
 from codeloom.schemas import FILE, PARSE, SNAPSHOT_FILE, STRING, TABLES, TIME, struct
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.streaming.sink import Sink, cached
-from codeloom.workspace import concurrently
+from codeloom.workspace import checkpoint, concurrently
 
 
 class CurrentGraphStore(Sink):
     """Keeps the nodes and edges of a stream of `as_elements`, except those that edits and deletions made stale.
 
-    `parses` records each file's newest parse. A newer one hides the file's older elements at once, and
-    the next compaction drops them from the files. A parse may be spread over any number of batches, and
+    `parses` records each file's newest parse. A newer one hides the file's older elements at once, and the
+    same batch rewrites the buckets that hold them. A parse may be spread over any number of batches, and
     edges that are newer than their file's nodes wait for them.
     """
 
@@ -25,25 +26,37 @@ class CurrentGraphStore(Sink):
         super().__init__(spark, path)
         self.head_files = head_files
         parse = struct(repo=STRING, file_path=STRING, event_time=TIME)
-        self.parses = KeyedTable(spark, f"{path}/parses", parse, newest_parses)
-        self.nodes = KeyedTable(spark, f"{path}/nodes", TABLES["node_events"], partial(self._merge, "element_id"))
-        self.edges = KeyedTable(spark, f"{path}/edges", TABLES["edge_events"], partial(self._merge, "edge_id"))
+        self.parses = KeyedTable(spark, f"{path}/parses", parse, newest_parses, FILE)
+        self.nodes = self._table("nodes", "node_events", "element_id")
+        self.edges = self._table("edges", "edge_events", "edge_id")
 
-    def _merge(self, id_column: str, rows: DataFrame) -> DataFrame:
-        files = living(rows.select(*FILE).distinct(), self.head_files)
-        dated = skew_join(rows, files.join(self.parses.read().toDF(*FILE, "newest"), FILE, "left"), FILE)
-        fresh = dated.filter(F.col("newest").isNull() | (F.col("event_time") >= F.col("newest")))
-        return latest(fresh, [*PARSE, id_column], ["seq"])
+    def _table(self, name: str, log: str, id_column: str) -> KeyedTable:
+        merge = partial(latest, keys=[*PARSE, id_column], order=["seq"])
+        return KeyedTable(self.spark, f"{self.path}/{name}", TABLES[log], merge, FILE)
+
+    def start(self, stream: DataFrame, checkpoint: str | None = None, **trigger: str | bool) -> StreamingQuery:
+        self.drop_deleted_files()
+        return super().start(stream, checkpoint, **trigger)
+
+    def drop_deleted_files(self) -> None:
+        """Remove the elements of files that have left the listing since they were stored."""
+        for table in (self.nodes, self.edges):
+            files = with_deleted(table.physical_rows().select(*FILE).distinct(), self.head_files)
+            if table.exists() and not (deleted := files.filter("deleted").select(*FILE)).isEmpty():
+                table.remove(deleted)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             nodes, edges = batch.filter(is_node()), batch.filter(~is_node())
             self.parses.upsert(nodes)
-            concurrently(batch.sparkSession, partial(self.nodes.upsert, nodes), partial(self.edges.upsert, edges))
+            update = partial(self._update, checkpoint(self.parses.lookup(batch.select(*FILE)).toDF(*FILE, "newest")))
+            concurrently(batch.sparkSession, partial(update, self.nodes, nodes), partial(update, self.edges, edges))
 
-    def compact(self) -> None:
-        """Drop the stale elements from the files now."""
-        concurrently(self.spark, self.nodes.compact, self.edges.compact)
+    def _update(self, newest: DataFrame, table: KeyedTable, rows: DataFrame) -> None:
+        superseded = (F.col("event_time") < F.col("newest")).eqNullSafe(True)
+        files = living(rows.select(*FILE).distinct(), self.head_files).join(newest, FILE, "left")
+        stale = skew_join(table.matching(newest.select(*FILE)), newest, FILE).filter(superseded)
+        table.upsert(skew_join(rows, files, FILE).filter(~superseded), replacing=stale.select(*PARSE))
 
     def graph(self) -> Graph:
         current = living(self.parses.read(), self.head_files)

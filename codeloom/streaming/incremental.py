@@ -55,7 +55,7 @@ class IncrementalExtractor(Sink):
     ):
         super().__init__(spark, path)
         self.selection, self.forward = selection, forward
-        self.states = KeyedTable(spark, f"{path}/files", _FILE_STATE, _merge_states)
+        self.states = KeyedTable(spark, f"{path}/files", _FILE_STATE, _merge_states, FILE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return select_files(stream, self.selection)

@@ -1,5 +1,6 @@
 """Live views of the producers and the topics: file health, parse runs, throughput and hot callees."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,11 +19,11 @@ from codeloom.workspace import checkpoint
 
 
 class AttemptLog(Sink):
-    """Merges a stream of `history.outcomes` into one row per parse attempt."""
+    """Merges a stream of `history.outcomes` into one row per parse attempt, to be looked up by `keys`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = FILE):
         super().__init__(spark, path)
-        self.attempts = KeyedTable(spark, f"{path}/attempts", history.ATTEMPT, history.merge_attempts)
+        self.attempts = KeyedTable(spark, f"{path}/attempts", history.ATTEMPT, history.merge_attempts, keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.attempts.upsert(batch)
@@ -40,9 +41,9 @@ class RunMonitor(AttemptLog):
     )
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 10):
-        super().__init__(spark, path)
+        super().__init__(spark, path, ["repo"])
         self.gap_minutes = gap_minutes
-        self.runs = KeyedTable(spark, f"{path}/runs", self._RUN, self._uncovered)
+        self.runs = KeyedTable(spark, f"{path}/runs", self._RUN, self._uncovered, ["repo"])
 
     @staticmethod
     def _uncovered(runs: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ class HealthMonitor(AttemptLog):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.status = KeyedTable(spark, f"{path}/status", self._STATUS, partial(latest, keys=FILE, order=["evidence"]))
+        merge = partial(latest, keys=FILE, order=["evidence"])
+        self.status = KeyedTable(spark, f"{path}/status", self._STATUS, merge, FILE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -109,7 +111,7 @@ class ThroughputMonitor(Sink):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         merge = partial(latest, keys=self._KEY, order=["records"])
-        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, merge)
+        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, merge, ["hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = F.window("appended_at", "1 hour")["start"].alias("hour_start")

@@ -18,7 +18,7 @@ from codeloom.schemas import DOCUMENT_FIELDS, LONG, STRING, struct
 from codeloom.sources import checkouts, event_log, kafka
 from codeloom.sources.databases import MongoMirror, Neo4jMirror
 from codeloom.sources.folders import Folder, read_current, replace_table
-from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.keyed_table import BUCKETS, KeyedTable
 from codeloom.workspace import concurrently, scratch_folder, scratch_scope, shared_folder
 from tests.support.tables import frame, settings, sources, tuples
 
@@ -79,21 +79,50 @@ def test_an_unfinished_version_never_replaces_a_finished_one(spark, tmp_path):
     assert Folder(spark, path).superseded_versions() == [f"{path}/v000001", f"{path}/v000002"]
 
 
-def test_a_keyed_table_appends_small_changes_and_folds_in_large_ones(spark, tmp_path):
-    def rows(count, version):
-        return spark.range(count).select(F.sha1(F.col("id").cast("string")), F.lit(version)).toDF("key", "version")
+def keyed_rows(spark, count, version):
+    return spark.range(count).select(F.sha1(F.col("id").cast("string")), F.lit(version)).toDF("key", "version")
 
+
+@pytest.fixture
+def table(spark, tmp_path):
     merge = partial(latest, keys=["key"], order=["version"])
-    table = KeyedTable(spark, str(tmp_path), struct(key=STRING, version=LONG), merge)
-    table.upsert(rows(2000, 1))
-    for _ in range(2):
-        table.upsert(rows(5, 3))
-    assert table.physical_rows().count() == 2010
+    keyed = KeyedTable(spark, str(tmp_path), struct(key=STRING, version=LONG), merge, ["key"])
+    with settings(spark, {BUCKETS: "4"}):
+        keyed.upsert(keyed_rows(spark, 2000, 1))
+    return keyed
+
+
+def test_a_keyed_table_appends_small_changes_and_folds_in_large_ones(spark, table):
+    table.upsert(keyed_rows(spark, 5, 3))
+    assert table.physical_rows().count() == 2005
+    table.upsert(keyed_rows(spark, 5, 3))
     assert dict(tuples(table.read().groupBy("version").count())) == {1: 1995, 3: 5}
-    assert sorted(tuples(table.lookup(rows(6, 0).select("key")), "version")) == [(1,)] + [(3,)] * 5
-    table.upsert(rows(4000, 2))
+    assert sorted(tuples(table.lookup(keyed_rows(spark, 6, 0).select("key")), "version")) == [(1,)] + [(3,)] * 5
+    table.upsert(keyed_rows(spark, 4000, 2))
     assert dict(tuples(table.physical_rows().groupBy("version").count())) == {2: 3995, 3: 5}
-    assert Folder(spark, str(tmp_path)).superseded_versions() == [f"{tmp_path}/v000001", f"{tmp_path}/v000001.changes"]
+    assert len(table.current_parts()) == 4
+
+
+def test_one_key_reads_and_writes_one_bucket(spark, table):
+    one, before = keyed_rows(spark, 1, 2), set(table.current_parts())
+    assert len(table.lookup(one.select("key")).inputFiles()) == 1
+    table.upsert(one)
+    assert before < set(table.current_parts()) and len(table.current_parts()) == 5
+    table.remove(one.select("key"))
+    assert len(before & set(table.current_parts())) == 3
+    assert tuples(table.physical_rows().groupBy("version").count()) == [(1, 1999)]
+
+
+def test_an_unfinished_write_is_ignored_and_a_damaged_table_is_found_out(spark, table, tmp_path):
+    table.upsert(keyed_rows(spark, 1, 2))
+    (tmp_path / "v000003").mkdir()
+    (tmp_path / "v000003/_parts.json").write_text('[{"v000003/bucket=0": 1}')
+    assert table.read().count() == 2000
+    table.verify_unique("key")
+    for file in list(tmp_path.glob("v000001/*/*.parquet")):
+        file.with_name("copy.parquet").write_bytes(file.read_bytes())
+    with pytest.raises(RuntimeError, match="stored more than once"):
+        table.verify_unique("key")
 
 
 def test_a_scope_discards_only_the_scratch_folders_made_within_it(spark):

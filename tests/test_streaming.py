@@ -49,8 +49,8 @@ STREAMED_TABLES = {
 def run_in_parts(spark, odd_dir, tmp_path, monkeypatch):
     """Deliver tables in three shuffled parts and run a plan after each. With `crash`, the second run fails once."""
 
-    def upsert_and_fail(table, rows, upsert=KeyedTable.upsert):
-        upsert(table, rows)
+    def upsert_and_fail(table, rows, replacing=None, upsert=KeyedTable.upsert):
+        upsert(table, rows, replacing)
         raise OSError("a made-up failure after a write")
 
     def run(plan, names, crash=True):
@@ -134,13 +134,15 @@ def batch(spark, nodes=(), edges=()):
 
 
 def test_an_early_edge_is_pending_until_both_its_nodes_arrive(spark, tmp_path):
-    states = []
+    states, files = [], []
     deliveries = [batch(spark, [node("a")], [edge("a", "b")]), batch(spark, [node("c")]), batch(spark, [node("b")])]
     for batch_id, delivery in enumerate(deliveries):
         buffer = EdgeBuffer(spark, str(tmp_path))
         buffer.apply(buffer.prepare(delivery), batch_id)
         states.append((buffer.pending().count(), buffer.edges.read().count()))
+        files.append(buffer.waiting.current_parts())
     assert states == [(1, 0), (1, 0), (0, 1)]
+    assert files[0] == files[1], "an unrelated batch must not copy the waiting edges"
 
 
 def test_stale_elements_leave_the_files_and_a_late_parse_never_returns(spark, tmp_path):
@@ -155,11 +157,20 @@ def test_stale_elements_leave_the_files_and_a_late_parse_never_returns(spark, tm
         store.apply(delivery, batch_id)
         seen.append(sorted(one for (one,) in tuples(store.elements(), "id")))
     assert seen == [["old", "old>old"]] * 2 + [["new", "new>new"]] * 2
-    store.compact()
     assert tuples(store.nodes.physical_rows(), "element_id") == [("new",)]
     assert tuples(store.edges.physical_rows(), "edge_id") == [("new>new",)]
 
 
+def test_a_small_parse_evicts_a_large_one_and_a_new_listing_evicts_the_file(spark, tmp_path):
+    store = CurrentGraphStore(spark, str(tmp_path), frame(spark, "head_files", []))
+    store.apply(batch(spark, [node(str(number)) for number in range(5000)]), 0)
+    store.apply(batch(spark, [node("new", event_time=NOON + timedelta(days=1))]), 1)
+    assert store.nodes.physical_rows().count() == 1
+    listing = frame(spark, "head_files", [{"repo": "r", "commit_sha": "c", "file_path": "other.py"}])
+    CurrentGraphStore(spark, str(tmp_path), listing).drop_deleted_files()
+    assert store.nodes.physical_rows().isEmpty()
+
+
 def test_a_late_attempt_joins_two_runs_and_leaves_the_others_alone(spark, tmp_path):
     monitor, seen = RunMonitor(spark, str(tmp_path)), []
     deliveries = [([0, 30, 50, 90], []), ([40], [50]), ([100, 111], []), ([20], [])]
