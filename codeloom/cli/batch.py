@@ -75,17 +75,20 @@ def discover(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _publish(sources: DataFrame, arguments: Namespace, write_log: Callable) -> DataFrame:
-    """Extract the sources and send the events to the chosen targets, or else to the console."""
+    """Extract the sources and send every event to the chosen targets."""
     extracted = extraction.extract(sources)
-    if arguments.output or arguments.brokers:
-        options.send(extracted.events, arguments, write_log)
-    else:
-        options.show(event_log.as_lines(events.route(extracted.events, options.topics(arguments))), arguments)
+    options.send(extracted.events, arguments, write_log)
     return extracted.outcomes
 
 
+def _require_event_target(arguments: Namespace) -> None:
+    if not (arguments.output or arguments.brokers):
+        raise SystemExit("the events need a target: --output, --brokers or both")
+
+
 def parse_repo(spark: SparkSession, arguments: Namespace) -> None:
     """Parse whole repositories, append their events to a log or publish them, and report the totals."""
+    _require_event_target(arguments)
     selection = options.selection(arguments)
     sources = corpus.select_files(_sources(spark, arguments.input, arguments, selection), selection)
     options.report(extraction.run_totals(_publish(sources, arguments, event_log.append_to_log)), arguments)
@@ -97,6 +100,7 @@ def _add_files(parser: ArgumentParser) -> None:
 
 def parse_files(spark: SparkSession, arguments: Namespace) -> None:
     """Parse files without any discovery rules into a fresh log, and report each file's outcome."""
+    _require_event_target(arguments)
     sources = _sources(spark, arguments.input, arguments)
     sources = sources if arguments.file else corpus.python_files(sources)
     options.report(extraction.file_report(_publish(sources, arguments, event_log.replace_log)), arguments)
@@ -151,23 +155,23 @@ def republish(spark: SparkSession, arguments: Namespace) -> None:
     """Extract one topic's events from a log as JSON lines that the streaming commands can read."""
     topic = getattr(options.topics(arguments), arguments.topic)
     republished = topic_jobs.republish(event_log.read_log(spark, arguments.log), arguments.output, topic)
-    options.report(republished.report, arguments)
+    options.preview(republished.report, arguments)
 
 
 def _add_plan(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--output", help="folder for the logs, tables or stores that the plan writes")
-    parser.add_argument("--result", help="folder for the returned rows, as Parquet")
+    parser.add_argument("--result", required=True, help="folder for the returned rows, as Parquet")
 
 
 def plan(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the ready-made plans over a folder of tables."""
     run = PLANS[arguments.name]
     if arguments.output and "output" not in inspect.signature(run).parameters:
-        raise SystemExit(f"{arguments.name} writes nothing itself; use --result to keep its rows")
+        raise SystemExit(f"{arguments.name} writes nothing itself; its rows go to --result")
     rows = run(spark, arguments.tables, **({"output": arguments.output} if arguments.output else {}))
-    options.report(replace_table(rows, arguments.result) if arguments.result else rows, arguments)
+    options.preview(replace_table(rows, arguments.result), arguments)
 
 
 COMMANDS = {
@@ -177,6 +181,6 @@ COMMANDS = {
     replay: [_add_versions, options.add_report],
     load_stores: [_add_input, options.add_selection, _add_stores, options.add_topics, options.add_report],
     profile_log: [_add_log, options.add_report],
-    republish: [_add_log, _add_extract, options.add_report],
-    plan: [_add_plan, options.add_report],
+    republish: [_add_log, _add_extract, options.add_preview],
+    plan: [_add_plan, options.add_preview],
 }

@@ -1,5 +1,6 @@
 """Options that several commands share, each beside the function that interprets it."""
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
@@ -47,16 +48,23 @@ def send(events: Events, arguments: Namespace, write_log: Callable = event_log.a
 
 
 def add_report(parser: ArgumentParser) -> None:
-    parser.add_argument("--report", help="folder for the whole report, as JSON lines")
-    parser.add_argument("--show", type=int, default=100, help="rows to print as JSON lines (default: %(default)s)")
+    parser.add_argument("--report", required=True, help="folder for the whole report, as JSON lines")
+    add_preview(parser)
 
 
 def report(rows: DataFrame, arguments: Namespace) -> None:
-    if arguments.report:
-        rows = replace_json(rows, arguments.report)
-    show(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})), arguments)
+    preview(replace_json(rows, arguments.report), arguments)
 
 
-def show(lines: DataFrame, arguments: Namespace) -> None:
-    for (line,) in lines.take(arguments.show):
+def add_preview(parser: ArgumentParser) -> None:
+    parser.add_argument("--preview", type=int, metavar="ROWS", help="also print so many of the written rows")
+
+
+def preview(written: DataFrame, arguments: Namespace) -> None:
+    if arguments.preview is None:
+        return
+    lines = written.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(arguments.preview)
+    for (line,) in lines:
         print(line)
+    if len(lines) == arguments.preview and (omitted := written.count() - len(lines)):
+        print(f"{omitted} more rows were written but are not shown", file=sys.stderr)
