@@ -1,7 +1,6 @@
 """The commands that run once over their input."""
 
 import inspect
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -49,8 +48,7 @@ def _listing(spark: SparkSession, path: str, arguments: Namespace, selection: co
     if not arguments.repo:
         table = _table(spark, "source_files", path)
         return table.filter(F.col("file_path").isin(named)) if named else table
-    root = path if ":/" in path else os.path.abspath(path)
-    checkout = spark.createDataFrame([(arguments.repo, arguments.commit, root)], checkouts.CHECKOUT)
+    checkout = spark.createDataFrame([(arguments.repo, arguments.commit, path)], checkouts.CHECKOUT)
     if named:
         return checkout.withColumn("file_path", F.explode(F.lit(named)))
     return checkouts.list_files(checkout, selection)

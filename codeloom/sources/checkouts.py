@@ -4,7 +4,6 @@ Spark's own file sources skip empty files and names that start with `_` or `.`,
 every `__init__.py`. A table of checkouts has the columns `repo`, `commit_sha` and `root`.
 """
 
-import logging
 import os
 import posixpath
 import re
@@ -12,7 +11,7 @@ from collections.abc import Collection, Iterator
 from functools import partial
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.functions import paths
@@ -20,9 +19,12 @@ from codeloom.operators.corpus import EVERY_PYTHON_FILE, Selection, select_files
 from codeloom.operators.relational import spread, union_all
 from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import BINARY, BOOLEAN, SNAPSHOT, SNAPSHOT_FILE, SOURCE_FILE, STRING, TIME, struct
+from codeloom.sources.folders import Folder
 from codeloom.workspace import checkpoint
 
 CHECKOUT = struct(repo=STRING, commit_sha=STRING, root=STRING)
+# Stands for the files of a folder that cannot be listed. It cannot be read, so it ends as an error event.
+UNLISTED_FILES = "*.py"
 _ENTRY = struct(file_path=STRING, is_folder=BOOLEAN)
 _MAX_NAME_BYTES = 255
 # Other errors may be temporary, so they fail the task and Spark tries it again.
@@ -30,14 +32,14 @@ _UNREADABLE = (FileNotFoundError, PermissionError)
 
 
 class _Roots(dict):
-    """The file system and the path of each root, with one connection per host and task."""
+    """The file system and the path of each root's full URI, with one connection per host and task."""
 
     def __missing__(self, host: str) -> tuple[fs.FileSystem, str]:
         self[host] = fs.FileSystem.from_uri(f"{host or 'file://'}/".replace("s3a://", "s3://"))
         return self[host]
 
     def locate(self, root: str, path: str) -> tuple[fs.FileSystem, str]:
-        host, folder = re.fullmatch(r"(?:file:(?://)?|(\w+://[^/]*))?(.*)", root, re.DOTALL).groups("")
+        host, folder = re.fullmatch(r"(?:file:(?://)?|(\w+://[^/]*))(.*)", root, re.DOTALL).groups("")
         file_system, prefix = self[host]
         return file_system, f"{prefix.rstrip('/')}{folder.rstrip('/')}/{path}"
 
@@ -68,10 +70,10 @@ def _walk(roots: _Roots, skipped: Collection[str], budget: int, root: str, start
                     yield folder + name, False
                 elif name not in skipped:
                     folders.append(f"{folder}{name}/")
-        except _UNREADABLE as error:
+        except _UNREADABLE:
             if not folder:
                 raise
-            logging.getLogger(__name__).warning("skipped a folder that cannot be listed: %s", error)
+            yield folder + UNLISTED_FILES, False
     yield from ((folder, True) for folder in folders)
 
 
@@ -93,6 +95,13 @@ def _write(roots: _Roots, root: str, path: str, content: bytes) -> Iterator[tupl
     yield (root,)
 
 
+def _qualified(root: Column, spark: SparkSession) -> Column:
+    """A root as a full URI. One without a scheme lies on the default file system, not on each executor's own disk."""
+    top, working = (Folder(spark, path).uri.removesuffix("/") for path in ["/", "."])
+    prefix = F.when(root.rlike(r"\A\w+:/"), "").when(root.startswith("/"), top).otherwise(f"{working}/")
+    return F.concat(prefix, root)
+
+
 def list_files(
     checkouts: DataFrame, selection: Selection = EVERY_PYTHON_FILE, folders_per_step: int = 500
 ) -> DataFrame:
@@ -102,7 +111,8 @@ def list_files(
     the next step. So one huge checkout is listed by many tasks.
     """
     walk = partial(_walk, _Roots(), frozenset(selection.directories), folders_per_step)
-    folders, steps = checkouts.withColumn("file_path", F.lit("")), []
+    start = {"root": _qualified(F.col("root"), checkouts.sparkSession), "file_path": F.lit("")}
+    folders, steps = checkouts.withColumns(start), []
     while not steps or not folders.isEmpty():
         listed = expand_rows(spread(folders, "root", "file_path"), CHECKOUT.names, ["root", "file_path"], walk, _ENTRY)
         steps.append(checkpoint(listed))
@@ -112,6 +122,7 @@ def list_files(
 
 def read_files(files: DataFrame, event_time: Column) -> DataFrame:
     """Source rows for listed files. A file that is missing or may not be read has null content."""
+    files = files.withColumn("root", _qualified(F.col("root"), files.sparkSession))
     stamped = spread(files, "root", "file_path").withColumn("event_time", event_time.cast(TIME))
     read = partial(_read, _Roots())
     return expand_rows(stamped, SOURCE_FILE.names[:-1], ["root", "file_path"], read, struct(content=BINARY))
@@ -135,7 +146,7 @@ def write_checkouts(sources: DataFrame, folder: str) -> DataFrame:
         .withColumn("as_folder", F.concat(path, F.lit("/")))
         .join(folders, [*SNAPSHOT, "as_folder"], "left_anti")
     )
-    root = F.concat(F.lit(f"{folder}/"), F.sha2(F.to_json(F.array(*SNAPSHOT)), 256))
+    root = F.concat(_qualified(F.lit(f"{folder}/"), sources.sparkSession), F.sha2(F.to_json(F.array(*SNAPSHOT)), 256))
     write = partial(_write, _Roots())
     written = expand_rows(spread(files, *SNAPSHOT_FILE), SNAPSHOT, [root, path, "content"], write, struct(root=STRING))
     return checkpoint(written.distinct())

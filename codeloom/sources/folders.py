@@ -33,6 +33,11 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

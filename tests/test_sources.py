@@ -50,15 +50,22 @@ def test_a_scan_skips_excluded_and_linked_folders(spark, tmp_path):
     assert scan(trees, selection=Selection()) == {"keep.py": b""}
 
 
-def test_a_badly_named_file_does_not_stop_a_scan_but_a_missing_root_does(spark, tmp_path):
+def test_badly_named_files_and_folders_show_as_unreadable_but_a_missing_root_fails(spark, tmp_path):
     (tmp_path / os.fsdecode(b"folder\xff")).mkdir()
     (tmp_path / os.fsdecode(b"file\xff.py")).touch()
     trees = spark.createDataFrame([("r", "c", str(tmp_path))], checkouts.CHECKOUT)
-    assert scan(trees) == {"file\N{REPLACEMENT CHARACTER}.py": None}
+    assert scan(trees) == {"file\N{REPLACEMENT CHARACTER}.py": None, "folder\N{REPLACEMENT CHARACTER}/*.py": None}
     with pytest.raises(PythonException, match="FileNotFoundError"):
         scan(trees.withColumn("root", F.lit(f"{tmp_path}/absent")))
 
 
+def test_a_root_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", f"file:{tmp_path}/shared/")
+    trees = checkouts.write_checkouts(sources(spark, {"m.py": "x"}), f"{tmp_path}/trees")
+    assert [path.name for path in tmp_path.iterdir()] == ["shared"]
+    assert scan(trees.withColumn("root", F.substring_index("root", "/shared", -1))) == {"m.py": b"x"}
+
+
 def test_log_lines_are_numbered_across_blocks(spark, tmp_path):
     for name in ["one", "two"]:
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, 2001)))
