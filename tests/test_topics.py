@@ -14,7 +14,8 @@ from codeloom.sources.folders import current_path
 from codeloom.sources.tables import read_table
 from codeloom.streaming.documents import DocumentStore
 from tests.support.brute_force import digest
-from tests.support.tables import assert_same_rows, dicts, read_rows, run_sql, tuples
+from tests.support.events import record
+from tests.support.tables import assert_same_rows, dicts, read_rows, run_sql, tuples, write_tables
 
 LOGS = dict(zip(["node_events", "edge_events", "metadata_events", "error_events"], TOPICS))
 
@@ -87,6 +88,23 @@ def test_every_distinct_record_is_either_accepted_or_rejected(spark, odd_dir, tm
     assert all(row["commit_sha"] == json.loads(originals[row["offset_no"]]).get("commit_sha") for row in accepted)
 
 
+def test_oversized_json_is_judged_like_any_other(spark, tmp_path):
+    fields = [
+        (f'"properties": {{"line_text": "{"x" * 21_000_000}"}}', None, 21_000_000),
+        (f'"unknown": {"7" * 5000}', None, None),
+        (f'"unknown": {"[" * 1200}{"]" * 1200}', None, None),
+        (f'"schema_version": {"7" * 1500}', "wrong_type", None),
+        (f'"unknown": {"7" * 1500}, "span": {{"lineno": true}}', "wrong_type", None),
+        (f'"unknown": [{"7" * 1500}, NaN]', "not_json_object", None),
+    ]
+    values = [f'{{"element_id": "a", {field}}}'.encode() for field, _, _ in fields]
+    rows = [record("cpg.nodes", offset) | {"msg_value": value} for offset, value in enumerate(values)]
+    folder = write_tables(tmp_path, broker_records=rows)
+    decoded = events.decode(read_table(spark, folder, "broker_records"), TOPICS.nodes)
+    found = tuples(decoded, "offset_no", "reason", F.length("properties.line_text"))
+    assert_same_rows(found, [(offset, *field[1:]) for offset, field in enumerate(fields)])
+
+
 def test_compacting_again_keeps_every_record(spark, odd_dir, tmp_path):
     topics.compact_metadata_topic(spark, odd_dir, str(tmp_path))
     survivors = written(spark, tmp_path).drop("superseded")
