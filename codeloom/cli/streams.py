@@ -83,6 +83,8 @@ def _add_takeover(parser: ArgumentParser) -> None:
 
 def metadata_stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep upserting new metadata records into the store of one document per file."""
+    if arguments.offsets and arguments.source_format in ("log", "values"):
+        raise SystemExit("--offsets needs a source with offsets; the lines of text files have none")
     store = _document_store(spark, arguments)
     if arguments.seed and not store.table.exists():
         store.seed(spark.read.schema(TABLES["metadata_documents"]).parquet(arguments.seed))

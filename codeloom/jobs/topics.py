@@ -19,9 +19,10 @@ def publish_logs(tables: Events, output: str, topics: Topics = TOPICS) -> DataFr
     """Append the logged events to the topic folder `output` as keyed JSON, and return all its records.
 
     An event's `seq` becomes its offset and its `arrived_at` its time, so sinks see the original order.
+    Events that the folder already has are skipped, so a rerun or a retry doubles nothing.
     """
     records = topic_folder.as_broker_records(events.route(tables, topics), F.col("seq"), F.col("arrived_at"))
-    topic_folder.append_records(records, output, topics)
+    topic_folder.append_records(records, output, topics, topic_folder.not_yet_stored)
     return topic_folder.read_records(records.sparkSession, output, topics)
 
 
@@ -58,7 +59,9 @@ def republish(lines: DataFrame, output: str, topic: Topic = TOPICS.metadata) ->
     kept = judged.filter(F.col("reason").isNull()).select("log_name", "line_no", "value.*")
 
     def write_values() -> DataFrame:
-        values = events.encode(kept, topic).select("value")
+        # The files are written side by side, so the events that compete for a row must share one.
+        in_order = kept.repartition(*topic.identity).sortWithinPartitions("log_name", "line_no")
+        values = events.encode(in_order, topic).select("value")
         written = spark.read.text(replace(spark, f"{output}/values", values.write.text))
         report = written.agg(
             F.count("*").alias("events"),

@@ -12,6 +12,7 @@ from codeloom.functions import paths, text
 from codeloom.functions.identity import content_hash
 from codeloom.operators.relational import latest, skew_join, top_per_group
 from codeloom.schemas import SNAPSHOT, SNAPSHOT_FILE
+from codeloom.workspace import checkpoint
 
 # Folders that hold caches, environments, build products or run output rather than source code.
 EXCLUDED_DIRECTORIES = (
@@ -76,11 +77,23 @@ def scanned_snapshots(sources: DataFrame) -> DataFrame:
     return sources.select(*SNAPSHOT).distinct()
 
 
-def newest_snapshots(sources: DataFrame, commits: DataFrame) -> DataFrame:
-    """The source rows of each repository's newest commit among those that were scanned."""
+def only_snapshots(sources: DataFrame) -> DataFrame:
+    """The one snapshot of each repository. Fails if some repository has several."""
+    snapshots = checkpoint(scanned_snapshots(sources))
+    if ambiguous := snapshots.groupBy("repo").count().filter(F.col("count") > 1).first():
+        raise ValueError(f"the sources hold several snapshots of {ambiguous.repo}")
+    return snapshots
+
+
+def newest_commits(sources: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each repository's newest commit among those that were scanned."""
     scanned = commits.join(scanned_snapshots(sources), SNAPSHOT, "left_semi")
-    newest = latest(scanned.select(*SNAPSHOT, "committed_at"), ["repo"], ["committed_at", "commit_sha"])
-    return skew_join(sources, newest, SNAPSHOT, "left_semi")
+    return latest(scanned, ["repo"], ["committed_at", "commit_sha"])
+
+
+def newest_snapshots(sources: DataFrame, commits: DataFrame) -> DataFrame:
+    """The source rows of the `newest_commits`."""
+    return skew_join(sources, newest_commits(sources, commits), SNAPSHOT, "left_semi")
 
 
 def path_verdicts(sources: DataFrame, selection: Selection) -> DataFrame:

@@ -27,7 +27,7 @@ from codeloom.schemas import (
     struct,
 )
 
-REJECTED_RECORD = struct(BROKER_RECORD, reason=STRING)
+REJECTED_RECORD = struct(BROKER_RECORD, reason=STRING, log_name=STRING)
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
@@ -41,6 +41,11 @@ class Topic:
     key: str
     required: Sequence[str]
 
+    @property
+    def identity(self) -> Sequence[str]:
+        """The fields in which events agree if the later one replaces the earlier."""
+        return FILE if self.key in FILE else [self.key]
+
     def lacks_key(self, event: Column) -> Column:
         return reduce(or_, (event[name].isNull() for name in self.required))
 
@@ -93,12 +98,26 @@ def route(events: Events, topics: Topics = TOPICS) -> DataFrame:
 
 
 def decode(records: DataFrame, topic: Topic) -> DataFrame:
-    """The broker records of one topic, with their event's typed fields or with a `reason` and their raw bytes."""
-    text, event = F.col("msg_value").cast("string"), F.col("value")
-    decoded = strict_json.decode(records.filter(F.col("topic") == topic.name), text, on_the_wire(topic.schema))
+    """The records of one topic, with their event's typed fields or with a `reason` and their raw bytes.
+
+    Broker records hold a bare event in `msg_value`. Those of an event log have their whole `line` instead.
+    """
+    own, schema = records.filter(F.col("topic") == topic.name), on_the_wire(topic.schema)
+    if "line" in records.columns:
+        text, schema = F.col("line"), struct(topic=STRING, value=schema)
+        event = F.when(F.col("value.topic") == topic.name, F.col("value.value"))
+    else:
+        text, event = F.col("msg_value").cast("string"), F.col("value")
     reason = F.coalesce(F.when(text.isNull(), "no_value"), "fault", F.when(topic.lacks_key(event), "missing_key"))
-    raw = [F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ["msg_key", "msg_value"]]
-    return decoded.select(*RECORD, "appended_at", "value.*", reason.alias("reason"), *raw)
+    raw = {"msg_key": F.col("msg_key"), "msg_value": text.cast("binary")}
+    return strict_json.decode(own, text, schema).select(
+        *RECORD,
+        "appended_at",
+        "log_name" if "log_name" in records.columns else F.lit(None).cast(STRING).alias("log_name"),
+        *(event[name].alias(name) for name in topic.schema.names),
+        reason.alias("reason"),
+        *(F.when(reason.isNotNull(), value).alias(name) for name, value in raw.items()),
+    )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

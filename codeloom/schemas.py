@@ -29,7 +29,6 @@ PARSE = ["repo", "file_path", "event_time"]
 SNAPSHOT = ["repo", "commit_sha"]
 SNAPSHOT_FILE = ["repo", "commit_sha", "file_path"]
 RECORD = ["topic", "partition_no", "offset_no"]
-ARRIVAL = ["appended_at", "partition_no", "offset_no"]
 
 FUNCTION_KINDS = ["FunctionDef", "AsyncFunctionDef"]
 DECLARATION_KINDS = ["ClassDef", *FUNCTION_KINDS]
@@ -89,6 +88,8 @@ DOCUMENT = on_the_wire(METADATA_EVENT)
 DOCUMENT_FIELDS = [*FILE, *(name for name in DOCUMENT.names if name not in FILE)]
 EDGE_COUNTS = ["ast_edge_count", "cfg_edge_count", "dfg_edge_count", "call_edge_count"]
 
+# Records have arrived in this order. Only those that were read from a log file have a `log_name`.
+ARRIVAL = struct(appended_at=TIME, log_name=STRING, partition_no=INT, offset_no=LONG)
 LOG_POSITION = struct(seq=LONG, arrived_at=TIME)
 SOURCE_FILE = struct(repo=STRING, commit_sha=STRING, file_path=STRING, event_time=TIME, content=BINARY)
 BROKER_RECORD = struct(

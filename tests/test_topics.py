@@ -28,7 +28,7 @@ def written(spark, path):
     return spark.read.parquet(current_path(spark, str(path)))
 
 
-def test_published_records_hold_their_events_exactly(spark, odd_dir, tmp_path):
+def test_published_records_hold_their_events_exactly_and_once_after_a_rerun(spark, odd_dir, tmp_path):
     expected = {}
     for name, topic in LOGS.items():
         for row in read_rows(odd_dir, name):
@@ -36,6 +36,7 @@ def test_published_records_hold_their_events_exactly(spark, odd_dir, tmp_path):
             event["event_time"] = row["event_time"].isoformat(timespec="microseconds") + "Z"
             event |= {"span": row["span"] or dict.fromkeys(SPAN.names)} if "span" in row else {}
             expected[topic.name, row["seq"]] = row[topic.key], event
+    topics.publish_topic_records(spark, odd_dir, str(tmp_path), TOPICS.renamed(nodes="elsewhere"))
     records = tuples(topics.publish_topic_records(spark, odd_dir, str(tmp_path)))
     assert len(records) == len(expected)
     assert {(topic, seq): (key, json.loads(value)) for topic, seq, key, value, _ in records} == expected
