@@ -30,6 +30,7 @@ _VERSION = struct(
     parse=struct(failed=BOOLEAN, **dict.fromkeys(_COUNTS, LONG)),
 )
 _FILE_STATE = struct(repo=STRING, file_path=STRING, newest=_VERSION, good=_VERSION)
+_newest = partial(latest, keys=FILE, order=["event_time", "commit_sha"])
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ class IncrementalExtractor(Sink):
 
     Bytes that equal a stored version's are not parsed again. Other versions get a quick parse to see
     whether they are good, and only one that ends up newest or newest good is extracted in full. A file
-    that stops parsing gives an error event and keeps its last good graph.
+    that stops parsing gives an error event and keeps its last good graph; when that text returns, only its
+    metadata is published again.
 
     Events are stored exactly once. `forward` gets them too, and again if a batch is retried.
     """
@@ -56,6 +58,7 @@ class IncrementalExtractor(Sink):
         super().__init__(spark, path)
         self.selection, self.forward = selection, forward
         self.states = KeyedTable(spark, f"{path}/files", _FILE_STATE, _merge_states, FILE)
+        self.metadata = KeyedTable(spark, f"{path}/metadata", TOPICS.metadata.schema, _newest, FILE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return select_files(stream, self.selection)
@@ -66,13 +69,21 @@ class IncrementalExtractor(Sink):
             updated = checkpoint(_merge_states(_states_of(batch, stored).unionByName(stored)))
             changed = checkpoint(_changed_versions(stored, updated))
             if not changed.isEmpty():
-                events = extract(skew_join(batch, changed, SNAPSHOT_FILE, "left_semi")).events
+                events = self._events_of(batch, changed)
                 self._write_events(events, batch_id)
+                self.metadata.upsert(events.metadata)
                 if self.forward:
                     self.forward(events)
             # The state moves last, so a retry finds the same changes or, if it has moved, complete events.
             self.states.upsert(updated)
 
+    def _events_of(self, batch: DataFrame, changed: DataFrame) -> Events:
+        events = extract(skew_join(batch, changed.filter(~F.col("restored")), SNAPSHOT_FILE, "left_semi")).events
+        restored = changed.filter("restored")
+        known = self.metadata.lookup(restored.select(*FILE)).drop("commit_sha", "event_time")
+        repeated = known.join(restored, FILE).select(*events.metadata.columns)
+        return events._replace(metadata=events.metadata.union(repeated))
+
     def _write_events(self, events: Events, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, which also has a new query ID.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
@@ -97,12 +108,11 @@ class IncrementalExtractor(Sink):
     def current_events(self) -> Events:
         """The nodes, edges and metadata of each file's last good text, and the errors of broken files."""
         events = self.events()
-        newest = partial(latest, keys=FILE, order=["event_time", "commit_sha"])
-        metadata = newest(events.metadata)
-        nodes = skew_join(events.nodes, metadata, SNAPSHOT_FILE, "left_semi")
-        edges = skew_join(events.edges, metadata, SNAPSHOT_FILE, "left_semi")
+        extracted = _newest(events.nodes.filter(F.col("kind") == "Module"))
+        nodes = skew_join(events.nodes, extracted, SNAPSHOT_FILE, "left_semi")
+        edges = skew_join(events.edges, extracted, SNAPSHOT_FILE, "left_semi")
         broken = self.states.read().filter("newest.parse.failed")
-        return Events(nodes, edges, metadata, newest(events.errors).join(broken, FILE, "left_semi"))
+        return Events(nodes, edges, _newest(events.metadata), _newest(events.errors).join(broken, FILE, "left_semi"))
 
     def files(self) -> DataFrame:
         """Per file, its newest version and the size and counts of its newest good one."""
@@ -138,10 +148,12 @@ def _states_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _changed_versions(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    """The versions to publish: a good text that is new, and a newest text that is new."""
+    """The versions to publish: a good or newest text that is new. It is `restored` if it is the stored good one."""
     both = updated.join(stored.toDF(*FILE, "old_newest", "old_good"), FILE, "left")
-    commits = [
-        F.when(~F.col(f"{role}.text_id").eqNullSafe(F.col(f"old_{role}.text_id")), F.col(f"{role}.commit_sha"))
+    versions = [
+        F.when(~F.col(f"{role}.text_id").eqNullSafe(F.col(f"old_{role}.text_id")), F.col(role))
         for role in ["newest", "good"]
     ]
-    return both.select(*FILE, F.explode(F.array_distinct(F.array_compact(F.array(*commits)))).alias("commit_sha"))
+    changed = both.withColumn("version", F.explode(F.array_distinct(F.array_compact(F.array(*versions)))))
+    restored = F.col("version.text_id").eqNullSafe(F.col("old_good.text_id"))
+    return changed.select(*FILE, "version.commit_sha", "version.event_time", restored.alias("restored"))

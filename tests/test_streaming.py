@@ -114,6 +114,12 @@ def test_unchanged_bytes_are_not_parsed_again_and_a_broken_file_keeps_its_graph(
     assert [table.count() for table in extractor.events()] == [8, 8, 2, 1]
     assert extractor.current_events().nodes.filter("label = 'b'").count() == 1
 
+    extractor.apply(sources(spark, {"breaks.py": "b = 2\n"}, commit="c3"), 2)
+    assert set(parsed) == {"b = (\n"}
+    assert [table.count() for table in extractor.events()] == [8, 8, 3, 1]
+    assert [table.count() for table in extractor.current_events()] == [8, 8, 2, 0]
+    assert sorted(tuples(extractor.current_events().metadata, "commit_sha")) == [("c1",), ("c3",)]
+
 
 def test_frequent_callees_keep_their_bounds_beyond_the_sketch_size(spark, tmp_path):
     calls = [f"rare{n}" for n in range(40_000)] + ["hot"] * 20_000 + ["warm"] * 620 + [""] * 700 + ["cool"] * 290
