@@ -1,17 +1,21 @@
 """Live views of the producers and the topics: file health, parse runs, throughput and hot callees."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType
 
+from codeloom.functions.times import utc_literal
 from codeloom.operators import history
 from codeloom.operators.broker import value_bytes
 from codeloom.operators.graph import has_type
 from codeloom.operators.relational import latest, skew_join
-from codeloom.schemas import DOUBLE, FILE, INT, LONG, RECORD, STRING, TIME, struct
+from codeloom.schemas import BINARY, DOUBLE, FILE, INT, LONG, STRING, TIME, struct
 from codeloom.sources.folders import read_current, replace_table
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.streaming.sink import Sink, cached
@@ -94,41 +98,70 @@ class HealthMonitor(AttemptLog):
         return self.status.read().drop("evidence")
 
 
+OFFSETS_PER_BLOCK = 2**14
+
+
+def _tally_block(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count the records whose bit in the block's bitmap is still clear, and give the block's totals by hour."""
+    bitmap, *totals = state.get if state.exists else (bytes(OFFSETS_PER_BLOCK // 8), [], [], [])
+    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8)).astype(bool)
+    hours, records, sizes = (np.array(values, np.int64) for values in totals)
+    for rows in deliveries:
+        places, firsts = np.unique(rows["place"].to_numpy(), return_index=True)
+        new = firsts[~seen[places]]
+        seen[places] = True
+        hours, hour = np.unique(np.append(hours, rows["hour"].to_numpy()[new]), return_inverse=True)
+        records = np.bincount(hour, np.append(records, np.ones(len(new)))).astype(np.int64)
+        sizes = np.bincount(hour, np.append(sizes, rows["value_bytes"].to_numpy()[new])).astype(np.int64)
+    state.update((np.packbits(seen).tobytes(), hours.tolist(), records.tolist(), sizes.tolist()))
+    yield pd.DataFrame(dict(enumerate([*key, hours, records, sizes])))
+
+
 class ThroughputMonitor(Sink):
-    """Counts each partition's broker records per hour in streaming state. A redelivery counts once."""
+    """Counts each partition's broker records per hour. A redelivery counts once, however late it comes.
+
+    The streaming state has one row per block of offsets, with a bit for each.
+    """
 
     output_mode = "update"
-    # The state remembers every record's position, so it belongs on disk rather than in the heap.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    _KEY = ["topic", "hour_start", "partition_no"]
-    _VOLUME = struct(topic=STRING, hour_start=TIME, partition_no=INT, records=LONG, value_bytes=LONG)
+    _BLOCK = struct(topic=STRING, partition_no=INT, block=LONG)
+    _VOLUME = struct(_BLOCK, hour=LONG, records=LONG, value_bytes=LONG)
+    _STATE = struct(bitmap=BINARY, hours=ArrayType(LONG), records=ArrayType(LONG), value_bytes=ArrayType(LONG))
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        merge = partial(latest, keys=self._KEY, order=["records"])
-        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, merge, ["hour_start"])
+        merge = partial(latest, keys=[*self._BLOCK.names, "hour"], order=["records"])
+        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, merge, ["hour"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = F.window("appended_at", "1 hour")["start"].alias("hour_start")
-        return (
-            stream.select(*RECORD, hour, value_bytes())
-            .dropDuplicates(RECORD)
-            .groupBy(*self._KEY)
-            .agg(F.count("*").alias("records"), F.sum("value_bytes").alias("value_bytes"))
+        place = F.pmod("offset_no", F.lit(OFFSETS_PER_BLOCK))
+        records = stream.select(
+            "topic",
+            "partition_no",
+            (F.col("offset_no") - place).alias("block"),
+            place.alias("place"),
+            (F.unix_date(F.col("appended_at").cast("date")) * 24 + F.hour("appended_at")).alias("hour"),
+            value_bytes(),
         )
+        blocks = records.groupBy(*self._BLOCK.names)
+        return blocks.applyInPandasWithState(_tally_block, self._VOLUME, self._STATE, "update", "NoTimeout")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.volumes.upsert(batch)
 
     def hours(self) -> DataFrame:
         """Per topic and hour, the volume and how evenly the partitions share it."""
+        hour_start = F.timestamp_add("HOUR", "hour", utc_literal("1970-01-01")).alias("hour_start")
         return (
             self.volumes.read()
+            .groupBy("topic", hour_start, "partition_no")
+            .agg(F.sum("records").alias("records"), F.sum("value_bytes").alias("value_bytes"))
             .groupBy("topic", "hour_start")
             .agg(
                 F.sum("records").alias("records"),

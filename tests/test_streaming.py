@@ -18,7 +18,7 @@ from codeloom.streaming.current_graph import CurrentGraphStore
 from codeloom.streaming.documents import DocumentStore
 from codeloom.streaming.graph_store import GraphStore
 from codeloom.streaming.incremental import IncrementalExtractor
-from codeloom.streaming.monitors import RunMonitor
+from codeloom.streaming.monitors import RunMonitor, ThroughputMonitor
 from codeloom.streaming.pending_edges import EdgeBuffer
 from tests.support import brute_force
 from tests.support.events import edge, logged, node, record
@@ -195,6 +195,15 @@ def test_a_late_attempt_joins_two_runs_and_leaves_the_others_alone(spark, tmp_pa
     ]
 
 
+def test_throughput_state_grows_by_blocks_and_a_distant_redelivery_counts_once(spark, tmp_path):
+    for offsets in [range(0, 20_000, 2), [10**12], [0, 1, 19_998]]:
+        folder = write_tables(tmp_path / "tables", broker_records=[record("t", offset) for offset in offsets])
+        hours = streams.stream_topic_throughput(spark, folder, str(tmp_path / "store"))
+    assert tuples(hours, "hour_start", "records", "value_bytes") == [(NOON, 10_002, 20_004)]
+    with settings(spark, ThroughputMonitor.settings):
+        assert spark.read.format("statestore").load(str(tmp_path / "store/checkpoint")).count() == 3
+
+
 def test_catching_up_reads_only_what_is_new(spark, tmp_path):
     mirrored = []
     first = record("source.metadata", 1, repo="r", file_path="a.py", line_count=1)
