@@ -14,6 +14,8 @@ from codeloom.schemas import BOOLEAN, INT, STRING, struct
 
 FINGERPRINT_LENGTH = 1200
 NAMELESS_CALLEE = "external.call"
+# A longer line is emitted once, as `long_line`, instead of as the `line_text` of every node on it.
+SHORT_LINE = 500
 
 SYNTAX = struct(
     # Set on the only row of a text that cannot be parsed; all other columns are then null.
@@ -41,7 +43,9 @@ SYNTAX = struct(
     parent_line=INT,
     parent_col=INT,
 )
-IDENTIFIED_SYNTAX = struct(SYNTAX, element_id=STRING, parent_id=STRING, fingerprint=STRING, line_text=STRING)
+IDENTIFIED_SYNTAX = struct(
+    SYNTAX, element_id=STRING, parent_id=STRING, fingerprint=STRING, line_text=STRING, long_line=STRING
+)
 
 _position = attrgetter("lineno", "col_offset", "end_lineno", "end_col_offset")
 _FOUR_NULLS = (None,) * 4
@@ -57,9 +61,9 @@ def syntax_rows(text: str | None, kinds: Collection[str] | None) -> Iterator[tup
 
 
 def identified_rows(
-    text: str | None, repo: str, path: str, module: str, kinds: Collection[str] | None, excerpts: bool
+    text: str | None, repo: str, path: str, module: str, kinds: Collection[str] | None, fingerprints: bool, lines: bool
 ) -> Iterator[tuple]:
-    """The same as rows of `IDENTIFIED_SYNTAX`. Only `excerpts` fills the fingerprint and the line's text."""
+    """The same as rows of `IDENTIFIED_SYNTAX`, with `fingerprints` and the text of `lines` if asked for."""
     tree = parse(text)
     if isinstance(tree, Failure):
         yield tuple(tree), *[None] * (len(IDENTIFIED_SYNTAX) - 1)
@@ -73,15 +77,11 @@ def identified_rows(
             qualname = f"{module}.{visit.scope}" if module and visit.scope else module or visit.scope
             parts = repo, path, qualname, type(node).__name__, _name_in_id(visit), dump, source.of(node, dump), ""
             ids[node] = sha1("\0".join(parts).encode()).hexdigest()
-            if excerpts:
-                shown[node] = dump[:FINGERPRINT_LENGTH], source.first_line(node)
+            if fingerprints:
+                shown[node] = dump[:FINGERPRINT_LENGTH]
     for visit, row in zip(chosen, _rows(visits, chosen)):
-        yield *row, ids[visit.node], visit.parent and ids[visit.parent.node], *shown.get(visit.node, (None, None))
-
-
-def longest_line(text: str | None, *_: str) -> int:
-    """A bound, in characters, on the line that each row of a text may quote."""
-    return max(map(len, (text or "").split("\n")))
+        quoted = source.quote(visit.node) if lines else (None, None)
+        yield *row, ids[visit.node], visit.parent and ids[visit.parent.node], shown.get(visit.node), *quoted
 
 
 class _Source:
@@ -92,10 +92,16 @@ class _Source:
         self._bytes = text.encode()
         self._line_starts = [0, *accumulate((len(line) + 1 for line in self._bytes.split(b"\n")), initial=0)]
         self._lines = dict(enumerate(map(str.strip, text.splitlines()), start=1))
+        self._unquoted = {number: line for number, line in self._lines.items() if len(line) > SHORT_LINE}
 
     def first_line(self, node: ast.AST) -> str:
         return self._lines.get(node.lineno, "") if node._attributes else ""
 
+    def quote(self, node: ast.AST) -> tuple[str | None, str | None]:
+        """The node's `line_text` and `long_line`."""
+        line = self.first_line(node)
+        return (line, None) if len(line) <= SHORT_LINE else (None, self._unquoted.pop(node.lineno, None))
+
     def of(self, node: ast.AST, default: str) -> str:
         """The node's text without trailing white space; its line if its span is empty."""
         if not node._attributes:

@@ -16,7 +16,7 @@ from codeloom.schemas import SNAPSHOT_FILE
 def statement_nodes(sources: DataFrame) -> DataFrame:
     """Every statement with its graph node: kind, scope, label, fingerprint and ID."""
     corpus = Corpus(sources, with_ids=True)
-    return corpus.per_file(corpus.syntax(STATEMENT_KINDS, excerpts=True).filter(is_statement())).select(
+    return corpus.per_file(corpus.syntax(STATEMENT_KINDS, fingerprints=True).filter(is_statement())).select(
         *SNAPSHOT_FILE,
         "line",
         "col",

@@ -58,6 +58,12 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def one_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row per key, led by a digest. Copies fall together before the one shuffle, and only keys are compared."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))
+    return rows.withColumn("place", place).filter(F.col("place") == 1).drop("place")
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from codeloom.schemas import struct
 
-BATCH_BYTES = 16 * 2**20
-ORDINARY_ROW_BYTES = 2048
+BATCH_ROWS = 8192
 
 
 def expand_rows(
@@ -20,12 +19,10 @@ def expand_rows(
     arguments: Sequence[str | Column],
     produce: Callable[..., Iterable[tuple]],
     schema: StructType,
-    extra_row_bytes: Callable[..., int] | None = None,
 ) -> DataFrame:
     """Replace each row by its `keep` columns and the tuples of `produce(*arguments)`.
 
-    Output leaves the worker in batches of bounded size, however much one input row produces. Where
-    tuples can be very wide, `extra_row_bytes(*arguments)` says by how much at most.
+    Output leaves the worker in batches of bounded size, however much one input row produces.
     """
     kept = list(keep)
     row_type = to_arrow_type(schema)
@@ -35,18 +32,15 @@ def expand_rows(
         return pa.record_batch(columns + pa.array(produced, row_type).flatten(), names=kept + row_type.names)
 
     def expand(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        origins, produced, room = [], [], BATCH_BYTES
+        origins, produced = [], []
         for origin, scalars in enumerate(zip(*batch.columns[len(kept) :])):
-            values = [scalar.as_py() for scalar in scalars]
-            row_bytes = ORDINARY_ROW_BYTES + (extra_row_bytes(*values) if extra_row_bytes else 0)
-            output = iter(produce(*values))
-            while part := list(islice(output, max(room // row_bytes, 1))):
+            output = iter(produce(*(scalar.as_py() for scalar in scalars)))
+            while part := list(islice(output, BATCH_ROWS - len(produced))):
                 produced += part
                 origins += [origin] * len(part)
-                room -= len(part) * row_bytes
-                if room < row_bytes:
+                if len(produced) == BATCH_ROWS:
                     yield assemble(batch, origins, produced)
-                    origins, produced, room = [], [], BATCH_BYTES
+                    origins, produced = [], []
         if produced:
             yield assemble(batch, origins, produced)
 

@@ -5,7 +5,7 @@ facts are computed per `text_id` and joined back to the files at the very end.
 """
 
 import ast
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from codeloom.functions.paths import dotted, module_name
 from codeloom.functions.text import decode_source
 from codeloom.kernels import flatten
 from codeloom.kernels.trees import FAILURE, failure_rows
-from codeloom.operators.relational import skew_join, spread
+from codeloom.operators.relational import one_of_each, skew_join
 from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import FILE, SNAPSHOT_FILE
 
@@ -36,10 +36,12 @@ class Corpus:
 
     Graph IDs depend on the repository and the path. With `with_ids`, those are part of a text's
     identity and its syntax rows carry IDs; otherwise equal bytes are one text wherever they occur.
+    Say that the sources are `unique` if no text comes twice, and they are not shuffled at all.
     """
 
     sources: DataFrame
     with_ids: bool = False
+    unique: bool = False
 
     def _text_id(self) -> Column:
         blob = blob_id(F.col("content"))
@@ -55,32 +57,37 @@ class Corpus:
         """One row per file of a snapshot, with its `event_time` and `text_id`."""
         return self.sources.select(*SNAPSHOT_FILE, "event_time", self._text_id(), *extra).distinct()
 
-    def texts(self) -> DataFrame:
-        """One row per `text_id`, with its decoded `text`. Copies fall together before the shuffle."""
-        place = FILE if self.with_ids else []
-        distinct = self.sources.select(*place, "content").distinct().select("*", self._text_id())
-        text = decode_source(F.col("content")).alias("text")
-        return spread(distinct, "text_id").select("text_id", *place, text)
+    def texts(self, *apart: str) -> DataFrame:
+        """One row per `text_id` and value of the `apart` columns, with the decoded `text`."""
+        kept = dict.fromkeys([*apart, *(FILE if self.with_ids else [])])
+        keyed = self.sources.select(self._text_id(), *kept, "content")
+        distinct = keyed if self.unique else one_of_each(keyed, ["text_id", *apart])
+        return distinct.select("text_id", *kept, decode_source(F.col("content")).alias("text"))
 
     def facts(self, produce: Callable[[str | None], Iterable[tuple]], schema: StructType) -> DataFrame:
         """The rows that `produce` finds in each text, keyed by `text_id`."""
         return expand_rows(self.texts(), ["text_id"], ["text"], produce, schema)
 
-    def syntax(self, kinds: Collection[str] | None = None, excerpts: bool = False) -> DataFrame:
+    def syntax(
+        self,
+        kinds: Collection[str] | None = None,
+        fingerprints: bool = False,
+        lines: bool = False,
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
         """One row per visit of a syntax node, keyed by `text_id`.
 
-        Spark can push neither filters nor projections into a Python stage. So name the `kinds` if only
-        some are needed, and ask for `excerpts` to have `fingerprint` and `line_text` filled beside the IDs.
+        Spark can push neither filters nor projections into a Python stage. So name the `kinds` if only some
+        are needed. Beside the IDs, ask for `fingerprints`, the text of `lines`, and source columns to `keep`.
         """
         if not self.with_ids:
             return self.facts(partial(flatten.syntax_rows, kinds=kinds), flatten.SYNTAX)
         return expand_rows(
-            self.texts(),
-            keep=["text_id", *FILE],
+            self.texts(*keep),
+            keep=["text_id", *FILE, *keep],
             arguments=["text", *FILE, module_name(F.col("file_path"))],
-            produce=partial(flatten.identified_rows, kinds=kinds, excerpts=excerpts),
+            produce=partial(flatten.identified_rows, kinds=kinds, fingerprints=fingerprints, lines=lines),
             schema=flatten.IDENTIFIED_SYNTAX,
-            extra_row_bytes=flatten.longest_line if excerpts else None,
         )
 
     def per_file(self, facts: DataFrame) -> DataFrame:

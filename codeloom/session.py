@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs much per byte, so even a small shuffle is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Iterative jobs write one checkpoint per step; Spark drops those that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of a streaming job generates more classes than the default cache holds.

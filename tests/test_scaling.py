@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from codeloom.operators import chains, events, ordering
+from codeloom.operators import chains, events, ordering, replay
+from codeloom.operators.extraction import extract
 from codeloom.operators.relational import latest, skew_join, top_per_group
-from codeloom.operators.rowwise import BATCH_BYTES, expand_rows
+from codeloom.operators.rowwise import BATCH_ROWS, expand_rows
 from codeloom.operators.syntax import Corpus
 from codeloom.plans.catalog import PLANS
 from codeloom.schemas import LONG, TABLES, struct
@@ -83,14 +84,34 @@ def test_copies_of_a_text_are_parsed_once(spark):
     assert (Corpus(both_commits).texts().count(), Corpus(both_commits, with_ids=True).texts().count()) == (1, 50)
 
 
-@pytest.mark.parametrize("extra_bytes", [0, BATCH_BYTES // 7, BATCH_BYTES * 2])
-def test_one_row_may_expand_over_many_batches(spark, extra_bytes):
+@pytest.mark.parametrize("step", [6, BATCH_ROWS // 2 + 1, BATCH_ROWS])
+def test_one_row_may_expand_over_many_batches(spark, step):
     def numbers(size):
         return zip(range(size))
 
-    rows = spark.range(4, numPartitions=1)
-    expanded = expand_rows(rows, ["id"], [F.col("id") * 6], numbers, struct(n=LONG), lambda _: extra_bytes)
-    assert tuples(expanded) == [(row, number) for row in range(4) for number in range(row * 6)]
+    expanded = expand_rows(spark.range(4, numPartitions=1), ["id"], [F.col("id") * step], numbers, struct(n=LONG))
+    assert tuples(expanded) == [(row, number) for row in range(4) for number in range(row * step)]
+
+
+def test_a_very_long_line_is_stored_once_and_still_reaches_every_event(spark):
+    line = f"x = {list(range(2000))}"
+    files = sources(spark, {"m.py": f"{line}\npass\n"})
+    quoted = Corpus(files, with_ids=True).syntax(lines=True).select(F.concat_ws("", "line_text", "long_line"))
+    assert sum(len(text) for (text,) in tuples(quoted)) == len(line) + len("pass")
+    nodes = extract(files).events.nodes
+    assert dict(tuples(nodes.groupBy("properties.line_text").count())) == {line: 2003, "pass": 1, "": 2}
+
+
+def body_shuffles(plan):
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:content|text)#", plan))
+
+
+def test_file_bodies_are_shuffled_once_for_each_use(spark, odd_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(replay, "materialize", lambda rows, _: plans.append(plan_of(rows)) or rows.limit(0))
+    with settings(spark, SMALL_CLUSTER):
+        plans = [plan_of(PLANS[name](spark, odd_dir)) for name in ["file_metadata", "def_use_edges"]]
+        PLANS["snapshot_id_diff"](spark, odd_dir)
+    assert [body_shuffles(plan) for plan in plans[:3]] == [2, 1, 1]
 
 
 @pytest.mark.parametrize(

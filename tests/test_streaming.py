@@ -100,9 +100,9 @@ def test_incremental_extraction_ends_at_each_files_newest_versions(spark, run_in
 def test_unchanged_bytes_are_not_parsed_again_and_a_broken_file_keeps_its_graph(spark, tmp_path, monkeypatch):
     parsed = []
 
-    def spy(corpus, texts=Corpus.texts):
+    def spy(corpus, *apart, texts=Corpus.texts):
         parsed.extend(text for (text,) in tuples(texts(corpus), "text"))
-        return texts(corpus)
+        return texts(corpus, *apart)
 
     extractor = IncrementalExtractor(spark, str(tmp_path))
     extractor.apply(sources(spark, {"same.py": "a = 1\n", "breaks.py": "b = 2\n"}, commit="c1"), 0)
