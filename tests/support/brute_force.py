@@ -203,7 +203,7 @@ class File:
             extra |= {"role": "assignment_target"} if step.assigned else {}
             events.append(event(self.node_id(node), node, step, self.name(node), **extra))
         for step, callee, target in self.calls:
-            if target is None and self.first[step.node] is step:
+            if target is None:
                 element_id = self.external_id(step, callee)
                 events.append(event(element_id, ast.Constant(callee), step, callee, role="external_symbol"))
         return events
