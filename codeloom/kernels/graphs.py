@@ -1,7 +1,7 @@
 """Graph algorithms for one graph that is known to fit in a task.
 
 A graph is given as two parallel lists with the source and the target of each arc. An arc without a
-source marks its target as a seed.
+source marks its target as a seed, and one without a target marks its source as a goal.
 """
 
 from collections import defaultdict
@@ -25,11 +25,12 @@ def _levels(successors: dict, start: str, seen: set) -> Iterator[set]:
         yield level
 
 
-def shortest_paths(sources: list, targets: list, share: int, shares: int) -> Iterator[tuple]:
+def shortest_paths(sources: list, targets: list, share: int, shares: int, only_goals: bool) -> Iterator[tuple]:
     successors = _successors(sources, targets)
+    goals = {source for source, target in zip(sources, targets) if target is None}
     for origin in sorted(successors[None])[share::shares]:
-        for hops, level in enumerate(_levels(successors, origin, set()), start=1):
-            yield from ((origin, vertex, hops) for vertex in level)
+        for hops, level in enumerate(_levels(successors, origin, {None}), start=1):
+            yield from ((origin, vertex, hops) for vertex in (level & goals if only_goals else level))
 
 
 def nearest_seed(sources: list, targets: list) -> Iterator[tuple]:

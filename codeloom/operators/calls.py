@@ -18,7 +18,8 @@ BRANCHING_KINDS = ["If", "IfExp", "For", "AsyncFor", "While", "ExceptHandler", "
 def function_links(graph: Graph) -> DataFrame:
     """Per call edge into a function, the calling scope as `src` and the function's name as `dst`."""
     return (
-        graph.links(has_type("CALLS"), source=["qualname"], target=["kind", "qualname", "label"])
+        graph.only("CALLS")
+        .links(source=["qualname"], target=["kind", "qualname", "label"])
         .filter(is_function("target_kind"))
         .select(*FILE, F.col("source_qualname").alias("src"), full_name("target_").alias("dst"))
     )
@@ -27,7 +28,8 @@ def function_links(graph: Graph) -> DataFrame:
 def external_calls(graph: Graph) -> DataFrame:
     """Per call edge that nothing in its file resolves, the calling `scope` and the called `symbol`."""
     return (
-        graph.links(has_type("CALLS"), source=["qualname"], target=["role", "label"])
+        graph.only("CALLS")
+        .links(source=["qualname"], target=["role", "label"])
         .filter(F.col("target_role") == EXTERNAL_ROLE)
         .select(*FILE, F.col("source_qualname").alias("scope"), F.col("target_label").alias("symbol"))
     )
@@ -35,7 +37,7 @@ def external_calls(graph: Graph) -> DataFrame:
 
 def function_metrics(graph: Graph) -> DataFrame:
     """Per function name: its nodes, cyclomatic complexity, lines, distinct callees and distinct callers."""
-    graph = graph.pinned(["kind", "qualname", "label", "lineno", "end_lineno"], ["callee"], has_type("CALLS"))
+    graph = graph.only("CALLS").pinned(["kind", "qualname", "label", "lineno", "end_lineno"], ["callee"])
     function = [*FILE, "function_name"]
     named = F.col("qualname").alias("function_name")
     members = graph.nodes.select(*FILE, named, F.col("kind").isin(BRANCHING_KINDS).alias("branches"))
@@ -55,7 +57,7 @@ def function_metrics(graph: Graph) -> DataFrame:
         ),
     )
     partners = (
-        graph.links(has_type("CALLS"), source=["qualname"], target=["kind", "qualname", "label"])
+        graph.links(source=["qualname"], target=["kind", "qualname", "label"])
         .select(*FILE, F.inline(both_ways))
         .filter(F.col("partner").isNotNull())
         .distinct()
@@ -79,7 +81,7 @@ def function_metrics(graph: Graph) -> DataFrame:
 def uncalled_functions(graph: Graph) -> DataFrame:
     """Functions that no other scope of their file calls or mentions. Special methods are left out."""
     is_call = has_type("CALLS")
-    mentions = graph.edges.filter(is_call | has_type("DFG")).select(
+    mentions = graph.only("CALLS", "DFG").edges.select(
         *FILE,
         F.when(is_call, F.col("target_id")).otherwise(F.col("source_id")).alias("function_id"),
         F.when(is_call, F.col("source_id")).otherwise(F.col("target_id")).alias("element_id"),
@@ -144,7 +146,7 @@ def function_ranks(graph: Graph) -> DataFrame:
 
 def change_impact(graph: Graph, node_events: DataFrame) -> DataFrame:
     """The functions that a file's latest edit touched, and all scopes that call them directly or not."""
-    graph = graph.pinned(["kind", "qualname", "label"], where=has_type("CALLS"))
+    graph = graph.only("CALLS").pinned(["kind", "qualname", "label"])
     newest_two = top_per_group(node_events.select(*PARSE).distinct(), FILE, [F.desc("event_time")], 2)
     previous = newest_two.filter(F.col("place") == 2).select(*PARSE)
     earlier_ids = skew_join(node_events, previous, PARSE, "left_semi").select(*FILE, "element_id").distinct()

@@ -62,7 +62,7 @@ def unused_definitions(graph: Graph) -> DataFrame:
     """Assigned names and parameters from which no data-flow edge leads to a read."""
     defines = F.col("role").eqNullSafe("definition")
     described = ["kind", "qualname", "lineno"]
-    graph = graph.pinned([*described, "arg"], ["name", "role"], has_type("DFG") & F.col("name").isNotNull())
+    graph = graph.only("DFG").pinned([*described, "arg"], ["name", "role"], F.col("name").isNotNull())
     flows = graph.links(_is_read() | defines, source=described)
     from_edges = flows.select(
         *FILE,
@@ -83,7 +83,7 @@ def unused_definitions(graph: Graph) -> DataFrame:
 
 def webs(graph: Graph) -> DataFrame:
     """The definitions and reads that data-flow edges tie together, which a rename must treat as one."""
-    links = graph.links(has_type("DFG")).withColumnsRenamed({"source_id": "src", "target_id": "dst"})
+    links = graph.only("DFG").links().withColumnsRenamed({"source_id": "src", "target_id": "dst"})
     names = {"vertex": "element_id", "component": "web_id", "size": "web_size"}
     return traversal.connected_components(links, FILE).withColumnsRenamed(names)
 
@@ -97,7 +97,7 @@ def taint_flows(graph: Graph, origins: Sequence[str] = TAINT_ORIGINS, sinks: Seq
         calls = graph.links(has_type("CALLS") & F.col("callee").isin(*callees), source=["qualname"])
         return calls.select(*FILE, F.col("source_id").alias("vertex"), F.col("source_qualname").alias("qualname"))
 
-    reached = traversal.shortest_paths(_value_flows(graph), calls_of(origins), FILE)
+    reached = traversal.shortest_paths(_value_flows(graph), calls_of(origins), FILE, calls_of(sinks))
     return skew_join(reached, calls_of(sinks).distinct(), [*FILE, "vertex"]).select(
         *FILE, F.col("origin").alias("origin_id"), F.col("vertex").alias("sink_id"), "qualname", "hops"
     )
@@ -110,7 +110,7 @@ def return_slices(graph: Graph) -> DataFrame:
     returns = graph.nodes.filter(kind == "Return").select(*FILE, node.alias("origin"), "qualname")
     bindings = graph.nodes.filter(kind.isin("arg", *ASSIGNMENT_KINDS)).select(*FILE, node.alias("vertex"), kind)
     backwards = _value_flows(graph).select(*FILE, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    reached = traversal.shortest_paths(backwards, returns.withColumnRenamed("origin", "vertex"), FILE)
+    reached = traversal.shortest_paths(backwards, returns.withColumnRenamed("origin", "vertex"), FILE, bindings)
     return skew_join(skew_join(reached, bindings, [*FILE, "vertex"]), returns, [*FILE, "origin"]).select(
         *FILE,
         F.col("origin").alias("return_id"),

@@ -28,6 +28,10 @@ class Graph:
     edges: DataFrame
     scope: Sequence[str] = ()
 
+    def only(self, *edge_types: str) -> "Graph":
+        """The same nodes with the edges of the given types."""
+        return Graph(self.nodes, self.edges.filter(F.col("edge_type").isin(*edge_types)), self.scope)
+
     def pinned(self, nodes: Sequence[str] = (), edges: Sequence[str] = (), where: Column | None = None) -> "Graph":
         """Compute the named columns, and only the edges that satisfy `where`, once for several uses.
 
@@ -66,17 +70,38 @@ class Graph:
         return self.nodes.select(*self.scope, F.col("element_id").alias(f"{end}_id"), *described)
 
 
+@dataclass(frozen=True, kw_only=True)
+class _LoggedGraph(Graph):
+    """A graph that can go back to its edge log, of which only the events of `parses` count if those are given."""
+
+    edge_events: DataFrame
+    parses: DataFrame | None
+
+    def only(self, *edge_types: str) -> Graph:
+        """Filter at the scan. An ID's last event decides its type, so the others still send their ID and `seq`."""
+        wanted = F.col("edge_type").isin(*edge_types)
+        edges = _last_events(self.edge_events.filter(wanted), [*self.scope, "edge_id"], self.parses)
+        keys = [*(self.scope if self.parses is None else PARSE), "edge_id"]
+        others = self.edge_events.filter(~wanted).groupBy(*keys).agg(F.max("seq").alias("overruled_at"))
+        standing = edges.join(others, keys, "left").filter(~(F.col("overruled_at") > F.col("seq")).eqNullSafe(True))
+        return Graph(self.nodes, standing.select(*edges.columns), self.scope)
+
+
 def flatten(events: DataFrame) -> DataFrame:
     """Replace `span` and `properties` by their fields."""
     return events.select(*(f"{name}.*" if name in ("span", "properties") else name for name in events.columns))
 
 
-def stored_graph(node_events: DataFrame, edge_events: DataFrame, scope: Sequence[str] = ()) -> Graph:
-    return Graph(
-        latest(flatten(node_events), [*scope, "element_id"], ["seq"]),
-        latest(flatten(edge_events), [*scope, "edge_id"], ["seq"]),
-        scope,
-    )
+def _last_events(events: DataFrame, keys: Sequence[str], parses: DataFrame | None) -> DataFrame:
+    return latest(flatten(events if parses is None else skew_join(events, parses, PARSE, "left_semi")), keys, ["seq"])
+
+
+def stored_graph(
+    node_events: DataFrame, edge_events: DataFrame, scope: Sequence[str] = (), parses: DataFrame | None = None
+) -> Graph:
+    nodes = _last_events(node_events, [*scope, "element_id"], parses)
+    edges = _last_events(edge_events, [*scope, "edge_id"], parses)
+    return _LoggedGraph(nodes, edges, scope, edge_events=edge_events, parses=parses)
 
 
 def newest_parses(node_events: DataFrame) -> DataFrame:
@@ -85,8 +110,7 @@ def newest_parses(node_events: DataFrame) -> DataFrame:
 
 
 def current_graph(node_events: DataFrame, edge_events: DataFrame) -> Graph:
-    newest = newest_parses(node_events)
-    return stored_graph(*(skew_join(events, newest, PARSE, "left_semi") for events in (node_events, edge_events)), FILE)
+    return stored_graph(node_events, edge_events, FILE, newest_parses(node_events))
 
 
 def as_elements(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -34,27 +34,16 @@ def neighbours(
         .when(edge_type.isin("DFG", "CALLS"), edge_type)
     )
     views = [
-        F.struct(
-            F.lit(direction).alias("direction"),
-            *(F.col(f"{seed}_{field}").alias(f"seed_{field}") for field in ["id", "kind"]),
-            *(F.col(f"{other}_{field}").alias(f"neighbour_{field}") for field in ["id", "kind", "label"]),
-        )
-        for direction, seed, other in [("out", "source", "target"), ("in", "target", "source")]
+        F.struct(F.lit(direction).alias("direction"), F.col(seed).alias("seed_id"), F.col(other).alias("neighbour_id"))
+        for direction, seed, other in [("out", "source_id", "target_id"), ("in", "target_id", "source_id")]
     ]
-    return (
-        graph.links(family.isin(*families), source=["kind", "label"], target=["kind", "label"])
-        .select("edge_id", "edge_type", F.inline(F.array(*views)))
-        .filter(F.col("seed_kind").isin(*seed_kinds))
-        .select(
-            "edge_id",
-            "direction",
-            "seed_id",
-            family.alias("family"),
-            "edge_type",
-            "neighbour_id",
-            "neighbour_kind",
-            "neighbour_label",
-        )
+    ends = graph.edges.filter(family.isin(*families)).select("edge_id", "edge_type", F.inline(F.array(*views)))
+    # Few edges touch a seed, and only those go on to the join with all nodes.
+    seeds = graph.nodes.filter(F.col("kind").isin(*seed_kinds)).select(F.col("element_id").alias("seed_id"))
+    described = ["neighbour_id", "neighbour_kind", "neighbour_label"]
+    others = graph.nodes.select("element_id", "kind", "label").toDF(*described)
+    return skew_join(skew_join(ends, seeds, ["seed_id"]), others, ["neighbour_id"]).select(
+        "edge_id", "direction", "seed_id", family.alias("family"), "edge_type", *described
     )
 
 

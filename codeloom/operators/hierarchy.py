@@ -39,7 +39,7 @@ def class_ancestors(graph: Graph) -> DataFrame:
     )
     classes = graph.nodes.filter(F.col("kind") == "ClassDef").select(*FILE, "element_id", "label")
     ancestors = classes.toDF(*FILE, "vertex", "ancestor_name")
-    reached = traversal.shortest_paths(links, ancestors, FILE).filter(F.col("origin") != F.col("vertex"))
+    reached = traversal.shortest_paths(links, ancestors, FILE, ancestors).filter(F.col("origin") != F.col("vertex"))
     pairs = skew_join(reached, ancestors, [*FILE, "vertex"])
     return skew_join(pairs, classes.toDF(*FILE, "origin", "class_name"), [*FILE, "origin"]).select(
         *FILE,

@@ -1,8 +1,8 @@
 """Graph algorithms as loops of joins and aggregates, for graphs that are too large for one task.
 
 Each function takes `arcs` with the `graph` columns, `src` and `dst`, and works on all the graphs at
-once. An arc with a null `src` marks its `dst` as a seed. Every step ends in a reliable checkpoint.
-The results are described in `codeloom.operators.traversal`.
+once. An arc with a null `src` marks its `dst` as a seed, and one with a null `dst` its `src` as a goal.
+Every step ends in a reliable checkpoint. The results are described in `codeloom.operators.traversal`.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +19,7 @@ Solver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # A search takes stock after this many levels, so that its plan never grows beyond them.
 _LEVELS_AT_A_TIME = 8
+_BROADCAST_ROWS = 50_000
 
 
 def _at(rows: DataFrame, end: str) -> DataFrame:
@@ -43,19 +44,25 @@ def _seeds(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     return arcs.filter(F.col("src").isNull()).select(*graph, seed.alias("origin"), seed.alias("vertex"))
 
 
-def shortest_paths(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """A breadth-first search from every seed, all of them advancing together."""
-    visit = [*graph, "origin", "vertex"]
+def shortest_paths(arcs: DataFrame, graph: Sequence[str], only_goals: bool) -> DataFrame:
+    """A breadth-first search from every seed, all of them advancing together.
+
+    A frontier that is counted to be small is broadcast, so the many last levels of a search shuffle no arcs.
+    """
+    visit, is_goal = [*graph, "origin", "vertex"], F.col("dst").isNull()
     frontier = _seeds(arcs, graph)
     levels = [frontier.limit(0).withColumn("hops", F.lit(0))]
     for hops in count(1):
-        reached = _advance(frontier, arcs, graph).distinct()
+        reached = _advance(frontier, arcs.filter(~is_goal), graph).distinct()
         frontier = checkpoint(reached.join(union_all(levels), visit, "left_anti"))
-        if frontier.isEmpty():
-            return union_all(levels)
+        if not (size := frontier.count()):
+            break
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if len(levels) > _LEVELS_AT_A_TIME:
             levels = [checkpoint(union_all(levels).hint("rebalance"))]
+        frontier = F.broadcast(frontier) if size <= _BROADCAST_ROWS else frontier
+    goals = arcs.filter(is_goal).withColumnRenamed("src", "vertex")
+    return skew_join(union_all(levels), goals, [*graph, "vertex"], "left_semi") if only_goals else union_all(levels)
 
 
 def nearest_seed(arcs: DataFrame, graph: Sequence[str], solve_smaller: Solver) -> DataFrame:

@@ -31,9 +31,17 @@ _SCORES = struct(vertex=STRING, score=DOUBLE)
 _SEARCHES_PER_TASK = 20
 
 
-def shortest_paths(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Each seed as `origin`, every `vertex` that it reaches by one or more links, and the least `hops`."""
-    return _solve(_with_seeds(links, seeds, graph), graph, _search_in_shares, _search_by_component)
+def shortest_paths(
+    links: DataFrame, seeds: DataFrame, graph: Sequence[str], goals: DataFrame | None = None
+) -> DataFrame:
+    """Each seed as `origin`, every `vertex` that it reaches by one or more links, and the least `hops`.
+
+    With `goals`, a table like `seeds`, the search passes through all vertices but returns only those.
+    """
+    arcs, only_goals = _with_seeds(links, seeds, graph), goals is not None
+    if only_goals:
+        arcs = union_all([arcs, goals.select(*graph, F.col("vertex").alias("src"))])
+    return _solve(arcs, graph, partial(_search_in_shares, only_goals), partial(_search_by_component, only_goals))
 
 
 def nearest_seed(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -78,20 +86,22 @@ def _nearest_seed(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     return _solve(arcs, graph, _in_tasks(small_graphs.nearest_seed, _PATHS), with_joins)
 
 
-def _search_by_component(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
+def _search_by_component(only_goals: bool, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     """No path leaves its component, so only components that are large themselves need the join loop."""
-    components = connected_components(arcs.dropna(subset="src"), graph).withColumnRenamed("vertex", "dst")
-    parts = skew_join(arcs, components, [*graph, "dst"])
-    return _solve(parts, [*graph, "component"], _search_in_shares, large_graphs.shortest_paths).drop("component")
+    components = connected_components(arcs.dropna(subset=["src", "dst"]), graph)
+    parts = skew_join(arcs.withColumn("vertex", F.coalesce("dst", "src")), components, [*graph, "vertex"])
+    with_joins = partial(large_graphs.shortest_paths, only_goals=only_goals)
+    return _solve(parts, [*graph, "component"], partial(_search_in_shares, only_goals), with_joins).drop("component")
 
 
-def _search_in_shares(whole: DataFrame, graph: Sequence[str]) -> DataFrame:
+def _search_in_shares(only_goals: bool, whole: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The work is arcs times seeds, so a graph with many seeds is copied to tasks that each take a share."""
     seeds = F.size(F.filter("arcs.src", lambda source: source.isNull()))
     work = seeds * (F.size("arcs") / max_group_rows(whole.sparkSession)) / _SEARCHES_PER_TASK
     copies = whole.withColumn("shares", F.ceil(work)).filter(F.col("shares") > 0)
     copies = spread(copies.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))), *graph, "share")
-    return expand_rows(copies, graph, ["arcs.src", "arcs.dst", "share", "shares"], small_graphs.shortest_paths, _PATHS)
+    search = partial(small_graphs.shortest_paths, only_goals=only_goals)
+    return expand_rows(copies, graph, ["arcs.src", "arcs.dst", "share", "shares"], search, _PATHS)
 
 
 def _solve(arcs: DataFrame, graph: Sequence[str], in_tasks: Solver, with_joins: Solver) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from codeloom.operators import chains, events, ordering, replay
 from codeloom.operators.extraction import extract
+from codeloom.operators.graph import current_graph, stored_graph
 from codeloom.operators.relational import latest, skew_join, top_per_group
 from codeloom.operators.rowwise import BATCH_ROWS, expand_rows
 from codeloom.operators.syntax import Corpus
 from codeloom.plans.catalog import PLANS
+from codeloom.plans.inputs import graph_logs
 from codeloom.schemas import LONG, TABLES, struct
 from codeloom.sources.tables import read_table
+from tests.support.events import edge, node
 from tests.support.side_by_side import run_checks
 from tests.support.tables import assert_same_rows, settings, sources, tuples, write_tables
 
@@ -137,6 +140,15 @@ def test_sources_are_filtered_at_the_scan_and_parsed_in_one_stage(spark, sample_
     assert all("StringEndsWith(file_path,.py)" in pushed for pushed in re.findall("PushedFilters: .*", plan))
 
 
+@pytest.mark.parametrize("view", [stored_graph, current_graph])
+def test_an_edge_type_is_filtered_at_the_scan_and_the_last_event_still_decides(spark, tmp_path, plan_of, view):
+    types = {"stays": ["CALLS"], "becomes": ["DFG", "CALLS"], "ceases": ["CALLS", "DFG"]}
+    edges = [edge("a", target, edge_type) for target, history in types.items() for edge_type in history]
+    calls = view(*graph_logs(spark, write_tables(tmp_path, node_events=[node("a")], edge_events=edges))).only("CALLS")
+    assert sorted(tuples(calls.edges, "target_id")) == [("becomes",), ("stays",)]
+    assert "EqualTo(edge_type,CALLS)" in plan_of(calls.edges)
+
+
 def test_filtering_decoded_records_does_not_parse_them_again(spark, sample_dir, plan_of):
     decoded = events.decode(read_table(spark, sample_dir, "broker_records"), events.TOPICS.nodes)
     filtered = plan_of(events.accepted(decoded).filter("kind = 'Call' AND span.lineno > 1"))

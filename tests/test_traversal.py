@@ -66,6 +66,8 @@ def test_shortest_paths(links, seeds):
         if pair[0] in SEEDS
     ]
     assert_same_rows(tuples(traversal.shortest_paths(links, seeds, ["graph"])), expected)
+    to_goals = traversal.shortest_paths(links.filter("graph != 'chain'"), seeds, ["graph"], goals=seeds)
+    assert_same_rows(tuples(to_goals), [row for row in expected if row[0] != "chain" and row[2] in SEEDS])
 
 
 def test_nearest_seed(links, seeds):
