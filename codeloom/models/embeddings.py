@@ -7,27 +7,28 @@ and the principal components of the corpus become the embedding space.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from codeloom.operators.elements import EXTERNAL_ROLE
 from codeloom.operators.graph import Graph, full_name, is_function
 from codeloom.operators.relational import skew_join, union_all
-from codeloom.operators.rowwise import expand_rows
-from codeloom.schemas import DOUBLE, FILE, struct
+from codeloom.schemas import DOUBLE, FILE, INT, LONG, struct
+from codeloom.sources.folders import Folder, replace_table
 from codeloom.workspace import checkpoint
 
 _FUNCTION = [*FILE, "function_name"]
 HASHED_WIDTH = 256
+_TABLES = {"tokens": struct(token=LONG, rarity=DOUBLE), "cells": struct(cell=INT, direction=ArrayType(DOUBLE))}
 
 
-def _token_counts(graph: Graph) -> DataFrame:
+def token_counts(graph: Graph) -> DataFrame:
     """How often each structural `token` occurs in each function."""
     look = F.when(F.col("role") == EXTERNAL_ROLE, F.xxhash64("role", "label")).otherwise(F.xxhash64("kind"))
     # A definition belongs to the function that it defines, any other node to the scope around it.
@@ -54,46 +55,62 @@ def _token_counts(graph: Graph) -> DataFrame:
         edge_tokens.groupBy(*_FUNCTION, "element_id").agg(neighbourhood),
     ]
     counts = union_all(part.select(*_FUNCTION, "token") for part in tokens).groupBy(*_FUNCTION, "token").count()
-    return skew_join(counts, nodes.filter(is_function()).select(*_FUNCTION).distinct(), _FUNCTION)
-
-
-def _dense_vector(cells: list[int], weights: list[float]) -> list[tuple]:
-    return [(np.bincount(cells, weights, HASHED_WIDTH),)]
-
-
-def _hashed_vectors(counts: DataFrame, functions: int) -> DataFrame:
-    """Per function, its TF-IDF weights as a `hashed` vector. Random signs let collisions cancel out."""
-    token = F.col("token")
-    prevalence = counts.groupBy(token).agg(F.count("*").alias("functions"))
-    weight = (1 + F.log("count")) * F.log1p(functions / F.col("functions")) * F.signum(token)
-    # Weights are summed per cell first, so no function collects more than `HASHED_WIDTH` of them.
-    sparse = (
-        skew_join(counts, prevalence, ["token"])
-        .groupBy(*_FUNCTION, F.pmod(token, F.lit(HASHED_WIDTH)).alias("cell"))
-        .agg(F.sum(weight).alias("weight"))
-        .groupBy(*_FUNCTION)
-        .agg(F.collect_list(F.struct("cell", "weight")).alias("cells"))
-    )
-    schema = struct(hashed=ArrayType(DOUBLE))
-    dense = expand_rows(sparse, _FUNCTION, ["cells.cell", "cells.weight"], _dense_vector, schema)
-    return dense.withColumn("hashed", array_to_vector(F.col("hashed")))
-
-
-def function_embeddings(graph: Graph, dimensions: int = 32) -> DataFrame:
-    """Per function name of each file, an `embedding` of unit length."""
-    counts = checkpoint(_token_counts(graph))
-    functions = counts.select(*_FUNCTION).distinct().count()
-    hashed = checkpoint(_hashed_vectors(counts, functions))
-    if functions < 2:
-        # Principal components need two functions; a lone one simply gets the first axis.
-        return hashed.select(*_FUNCTION, F.lit([1.0] + [0.0] * (dimensions - 1)).alias("embedding"))
-    stages = [
-        Normalizer(inputCol="hashed", outputCol="unit"),
-        PCA(k=dimensions, inputCol="unit", outputCol="projected"),
-        Normalizer(inputCol="projected", outputCol="embedding"),
-    ]
-    embedded = Pipeline(stages=stages).fit(hashed).transform(hashed)
-    return embedded.select(*_FUNCTION, vector_to_array(F.col("embedding")).alias("embedding"))
+    return checkpoint(skew_join(counts, nodes.filter(is_function()).select(*_FUNCTION).distinct(), _FUNCTION))
+
+
+class EmbeddingModel(NamedTuple):
+    """The `rarity` of each known `token`, and the `direction` in the embedding space of each hashed `cell`."""
+
+    tokens: DataFrame
+    cells: DataFrame
+
+    @classmethod
+    def fit(cls, counts: DataFrame, dimensions: int = 32) -> "EmbeddingModel":
+        """Learn from `token_counts`."""
+        functions = counts.select(*_FUNCTION).distinct().count()
+        tokens = checkpoint(counts.groupBy("token").agg(F.log1p(functions / F.count("*")).alias("rarity")))
+        # Principal components need two functions.
+        directions = np.eye(HASHED_WIDTH, dimensions)
+        if functions > 1:
+            analysis = PCA(k=dimensions, inputCol="unit").fit(checkpoint(_unit_vectors(_hashed(counts, tokens))))
+            directions = analysis.pc.toArray()
+        return cls(tokens, counts.sparkSession.createDataFrame(list(enumerate(directions.tolist())), _TABLES["cells"]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "EmbeddingModel":
+        if (version := Folder(spark, path).current_version()) is None:
+            raise FileNotFoundError(f"no model has been saved at {path}")
+        saved = spark.read.schema(struct(*_TABLES.values())).parquet(version.path)
+        return cls(*(saved.select(*schema.names).dropna() for schema in _TABLES.values()))
+
+    def save(self, path: str) -> None:
+        """Both tables go into one version, so that a reader never mixes two fits."""
+        replace_table(union_all(self), path)
+
+    def embed(self, counts: DataFrame) -> DataFrame:
+        """Per function of `token_counts`, an `embedding` of unit length. Unknown tokens have no weight."""
+        axes = range(self.cells.select(F.size("direction")).first()[0])
+        sums = F.array(*(F.sum(F.col("weight") * F.col("direction")[axis]) for axis in axes))
+        placed = _hashed(counts, self.tokens).join(F.broadcast(self.cells), "cell").groupBy(*_FUNCTION)
+        length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda total, value: total + value * value))
+        unit = F.when(F.col("length") > 0, F.transform("sums", lambda value: value / F.col("length")))
+        embedding = unit.otherwise(F.lit([float(axis == 0) for axis in axes])).alias("embedding")
+        return placed.agg(sums.alias("sums")).withColumn("length", length).select(*_FUNCTION, embedding)
+
+
+def _hashed(counts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per function and `cell`, the sum of its tokens' TF-IDF weights. Random signs let collisions cancel out."""
+    weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(0.0)) * F.signum("token")
+    cell = F.pmod("token", F.lit(HASHED_WIDTH)).cast("int").alias("cell")
+    return skew_join(counts, tokens, ["token"], "left").groupBy(*_FUNCTION, cell).agg(F.sum(weight).alias("weight"))
+
+
+def _unit_vectors(hashed: DataFrame) -> DataFrame:
+    by_cell = F.map_from_entries(F.collect_list(F.struct("cell", "weight")))
+    cells = F.sequence(F.lit(0), F.lit(HASHED_WIDTH - 1))
+    dense = array_to_vector(F.transform(cells, lambda cell: F.coalesce(F.col("by_cell")[cell], F.lit(0.0))))
+    vectors = hashed.groupBy(*_FUNCTION).agg(by_cell.alias("by_cell")).select(dense.alias("dense"))
+    return Normalizer(inputCol="dense", outputCol="unit").transform(vectors).select("unit")
 
 
 def most_similar(embeddings: DataFrame, probe: Sequence[float], k: int = 10) -> DataFrame:

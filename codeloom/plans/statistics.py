@@ -49,6 +49,9 @@ def callee_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_habits.association_rules(current_graph(*graph_logs(spark, data_dir)))
 
 
-def function_graph_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for each current function from its graph, for searching code by structure."""
-    return embeddings.function_embeddings(current_graph(*graph_logs(spark, data_dir)))
+def function_graph_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and save a model that gives each current function a vector, for searching code by structure."""
+    counts = embeddings.token_counts(current_graph(*graph_logs(spark, data_dir)))
+    model = embeddings.EmbeddingModel.fit(counts)
+    model.save(output_folder(spark, output))
+    return model.embed(counts)

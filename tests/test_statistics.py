@@ -199,14 +199,18 @@ FAMILIES = [
 ]
 
 
-def test_functions_of_one_family_are_nearest_neighbours_whatever_their_names(spark):
+def test_functions_of_one_family_are_nearest_neighbours_whatever_their_names(spark, tmp_path):
     chance, files = random.Random(0), {}
     for family, body in enumerate(FAMILIES):
         for variant, extra in enumerate(EXTRA_STATEMENTS):
             name, a, b, c = (f"n{chance.randrange(10**6)}" for _ in range(4))
             files[f"{family}/{variant}.py"] = f"def {name}({a}):\n" + body.format(a=a, b=b, c=c, extra=extra)
-    events = extraction.extract(sources(spark, files)).events
-    vectors = embeddings.function_embeddings(current_graph(*(log.withColumn("seq", F.lit(0)) for log in events[:2])))
+    unseen = "def new(p):\n" + FAMILIES[3].format(a="p", b="q", c="r", extra="    del p\n")
+    events = extraction.extract(sources(spark, files | {"unseen.py": unseen})).events
+    logs = {name: log.withColumn("seq", F.lit(0).cast("long")) for name, log in zip(["node", "edge"], events)}
+    for name, log in logs.items():
+        log.filter("file_path != 'unseen.py'").write.parquet(str(tmp_path / f"{name}_events.parquet"))
+    vectors = statistics.function_graph_embeddings(spark, str(tmp_path), str(tmp_path / "model"))
     found = dict(tuples(vectors, "file_path", "embedding"))
     assert [np.linalg.norm(found[path]) for path in files] == pytest.approx([1] * len(files))
     for path, vector in found.items():
@@ -214,3 +218,9 @@ def test_functions_of_one_family_are_nearest_neighbours_whatever_their_names(spa
         assert nearest[0] == path[0]
     matches = tuples(embeddings.most_similar(vectors, found["2/0.py"], k=5), "file_path")
     assert matches[0] == ("2/0.py",) and {path[0] for (path,) in matches} == {"2"}
+
+    reloaded = embeddings.EmbeddingModel.load(spark, str(tmp_path / "model"))
+    counts = embeddings.token_counts(current_graph(*logs.values()))
+    placed = dict(tuples(reloaded.embed(counts), "file_path", "embedding"))
+    assert placed["2/0.py"] == pytest.approx(found["2/0.py"], abs=1e-9)
+    assert max(found, key=lambda path: np.dot(found[path], placed["unseen.py"]))[0] == "3"
