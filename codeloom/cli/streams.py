@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.cli import options
+from codeloom.jobs.end_to_end import Stores
+from codeloom.jobs.restore import LogRestore
 from codeloom.operators.broker import saved_offsets
 from codeloom.operators.events import Topic
 from codeloom.schemas import BROKER_RECORD, TABLES
@@ -15,7 +17,7 @@ from codeloom.sources import event_log, kafka, topic_folder
 from codeloom.sources.databases import MongoMirror, Neo4jMirror
 from codeloom.sources.tables import stream_parquet
 from codeloom.streaming.documents import DocumentStore, from_offsets
-from codeloom.streaming.graph_store import GraphStore
+from codeloom.streaming.graph_store import GraphStore, Mirror
 from codeloom.streaming.incremental import IncrementalExtractor
 from codeloom.streaming.sink import Sink
 
@@ -102,23 +104,40 @@ def metadata_catch_up(spark: SparkSession, arguments: Namespace) -> None:
     store.drain(_records(spark, arguments, [store.topic]), arguments.checkpoint)
 
 
+def _add_graph_mirror(parser: ArgumentParser) -> None:
+    text = "also merge the whole graph (the default) or its nodes alone into Neo4j"
+    parser.add_argument("--neo4j", nargs="?", const="graph", choices=["graph", "nodes"], help=text)
+
+
+def _mirrors(arguments: Namespace) -> tuple[Mirror | None, Mirror | None]:
+    database, extent = Neo4jMirror(), arguments.neo4j
+    return database.write_nodes if extent else None, database.write_edges if extent == "graph" else None
+
+
 def node_sink(spark: SparkSession, arguments: Namespace) -> None:
     """Keep merging node records into the graph store, one node per ID."""
-    sink = GraphStore(spark, arguments.store, options.topics(arguments)).node_sink
+    sink = GraphStore(spark, arguments.store, options.topics(arguments), *_mirrors(arguments)).node_sink
     _run(sink, _records(spark, arguments, [sink.topic]), arguments)
 
 
-def _add_graph_mirror(parser: ArgumentParser) -> None:
-    parser.add_argument("--neo4j", action="store_true", help="also merge into Neo4j")
-
-
 def graph_sink(spark: SparkSession, arguments: Namespace) -> None:
     """Keep merging node and edge records into the graph store; an edge shows once both its nodes exist."""
     topics = options.topics(arguments)
-    store = GraphStore(spark, arguments.store, topics, Neo4jMirror() if arguments.neo4j else None)
+    store = GraphStore(spark, arguments.store, topics, *_mirrors(arguments))
     _run(store, _records(spark, arguments, [topics.nodes, topics.edges]), arguments)
 
 
+def _add_log_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("--log", required=True, help="a folder of JSON-lines event logs")
+    options.add_topics(parser)
+
+
+def restore_stores(spark: SparkSession, arguments: Namespace) -> None:
+    """Rebuild the graph, document and error stores from event logs; the next run takes only new log files."""
+    restore = LogRestore(Stores(spark, arguments.store, options.topics(arguments), *_mirrors(arguments)))
+    restore.run(arguments.log, arguments.checkpoint)
+
+
 def _add_file_stream(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="a folder to which Parquet files of source rows are added")
 
@@ -134,6 +153,7 @@ COMMANDS = {
     extract_stream: [_add_file_stream, _add_store, _add_pace, options.add_selection, options.add_event_targets],
     metadata_stream: [_add_stream, _add_pace, _add_documents, _add_takeover],
     metadata_catch_up: [_add_stream, _add_documents],
-    node_sink: [_add_stream, _add_pace],
+    node_sink: [_add_stream, _add_pace, _add_graph_mirror],
     graph_sink: [_add_stream, _add_pace, _add_graph_mirror],
+    restore_stores: [_add_log_folder, _add_store, _add_graph_mirror],
 }

@@ -35,7 +35,7 @@ class MongoMirror:
 
 @dataclass(frozen=True)
 class Neo4jMirror:
-    """Merges nodes and relationships by `id`, under one label and one type; `kind` holds the real one."""
+    """Merges nodes and relationships by a unique `id`, under one label and one type; `kind` holds the real one."""
 
     label: str = "CPGNode"
     relationship: str = "CPG_EDGE"
@@ -45,14 +45,17 @@ class Neo4jMirror:
 
     def edge_options(self) -> dict[str, str]:
         options = {"relationship": self.relationship, "relationship.save.strategy": "keys", "relationship.keys": "id"}
+        options["schema.optimization.relationship.keys"] = "UNIQUE"
         for end, column in [("source", "src"), ("target", "dst")]:
             options[f"relationship.{end}.labels"] = f":{self.label}"
             options[f"relationship.{end}.save.mode"] = "Match"
             options[f"relationship.{end}.node.keys"] = f"{column}:id"
         return options
 
-    def __call__(self, nodes: DataFrame, edges: DataFrame) -> None:
+    def write_nodes(self, nodes: DataFrame) -> None:
         # To this connector, the mode `overwrite` means MERGE by key; it deletes nothing.
         nodes.write.format(_NEO4J).options(**self.node_options()).mode("overwrite").save()
+
+    def write_edges(self, edges: DataFrame) -> None:
         # Edges of different files share no node, so their writers never wait for one another's locks.
         edges.repartition(*FILE).write.format(_NEO4J).options(**self.edge_options()).mode("overwrite").save()

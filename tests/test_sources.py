@@ -186,9 +186,11 @@ def test_a_subscription_gives_broker_records_with_utc_times_in_any_session_zone(
 
 def test_the_database_mirrors_upsert_by_key(spark, writes):
     MongoMirror("code", "files")(frame(spark, "metadata_documents", []))
-    Neo4jMirror()(spark.range(0), frame(spark, "head_files", []))
+    Neo4jMirror().write_nodes(spark.range(0))
+    Neo4jMirror().write_edges(frame(spark, "head_files", []))
     (documents, rows), (nodes, _), (edges, _) = writes
     assert (documents["idFieldList"], documents["operationType"]) == ("repo,file_path", "replace")
     assert rows.columns == DOCUMENT_FIELDS
     assert nodes["node.keys"] == edges["relationship.keys"] == "id"
+    assert nodes["schema.optimization.node.keys"] == edges["schema.optimization.relationship.keys"] == "UNIQUE"
     assert edges["relationship.source.save.mode"] == edges["relationship.target.save.mode"] == "Match"

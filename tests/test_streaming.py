@@ -237,7 +237,7 @@ def test_a_running_job_picks_up_records_as_they_come(spark, tmp_path):
 
 def test_a_mirror_gets_an_early_edge_with_the_batch_that_completes_it(spark, tmp_path):
     mirrored = []
-    store = GraphStore(spark, str(tmp_path), mirror=lambda nodes, edges: mirrored.append(tuples(edges, "id")))
+    store = GraphStore(spark, str(tmp_path), edge_mirror=lambda edges: mirrored.append(tuples(edges, "id")))
     early = [record("cpg.edges", 1, edge_id="e", source_id="a", target_id="b"), record("cpg.nodes", 1, element_id="a")]
     later = [[record("cpg.nodes", offset, element_id=name)] for offset, name in [(2, "b"), (3, "unrelated")]]
     for batch_id, records in enumerate([early, *later]):
