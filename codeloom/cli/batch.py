@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from codeloom.cli import options
 from codeloom.functions.times import utc_literal
 from codeloom.jobs import topics as topic_jobs
+from codeloom.jobs.commit_updates import apply_commits
 from codeloom.jobs.end_to_end import Stores
 from codeloom.operators import corpus, events, extraction, logs
 from codeloom.operators.replay import replay_summaries
@@ -134,6 +136,27 @@ def load_stores(spark: SparkSession, arguments: Namespace) -> None:
     options.report(stores.load(corpus.select_files(sources, selection)), arguments)
 
 
+def _add_commit(parser: ArgumentParser) -> None:
+    parser.add_argument("--input", required=True, help="a Parquet table of source files with both snapshots")
+    parser.add_argument("--commits", required=True, help="a Parquet table of commits and their parents")
+    parser.add_argument("--commit", help="the commit to apply (default: each repository's newest)")
+    parser.add_argument("--stores", required=True, help="folder of the stores, and by default of the event log")
+    parser.add_argument("--select", action="store_true", help="choose files as load-stores does (default: all)")
+
+
+def apply_commit(spark: SparkSession, arguments: Namespace) -> None:
+    """Advance the stores by one commit, extracting only changed files and removing what went stale."""
+    sources, commits = _table(spark, "source_files", arguments.input), _table(spark, "repo_commits", arguments.commits)
+    commits = commits.filter(F.col("commit_sha") == arguments.commit) if arguments.commit else commits
+    if not (arguments.output or arguments.brokers):
+        arguments.output = f"{arguments.stores}/log"
+    stores = Stores(spark, arguments.stores, options.topics(arguments))
+    publish = partial(options.send, arguments=arguments)
+    selection = options.selection(arguments) if arguments.select else corpus.EVERY_PYTHON_FILE
+    applied = apply_commits(stores, sources, corpus.newest_commits(sources, commits), publish, selection)
+    options.report(applied, arguments)
+
+
 def _add_log(parser: ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="a JSON-lines event log: a file or a folder")
     options.add_topics(parser)
@@ -178,6 +201,7 @@ COMMANDS = {
     parse_files: [_add_input, _add_files, options.add_event_targets, options.add_report],
     replay: [_add_versions, options.add_report],
     load_stores: [_add_input, options.add_selection, _add_stores, options.add_topics, options.add_report],
+    apply_commit: [_add_commit, options.add_selection, options.add_event_targets, options.add_report],
     profile_log: [_add_log, options.add_report],
     republish: [_add_log, _add_extract, options.add_preview],
     plan: [_add_plan, options.add_preview],

@@ -77,6 +77,11 @@ def properties_object(entries: Mapping[str, Column]) -> Column:
     return F.map_concat(*parts)
 
 
+def wire_time(time: Column) -> Column:
+    """A time as the text that an encoded event holds."""
+    return F.btrim(F.to_json(F.array(time), _JSON_OPTIONS), F.lit('["]'))
+
+
 def encode(events: DataFrame, topic: Topic) -> DataFrame:
     """Replace the event's columns by `topic`, `key` and the JSON text `value`. Other columns stay."""
     fields = {name: F.col(name) for name in topic.schema.names}

@@ -9,12 +9,9 @@ from codeloom.operators.corpus import Selection, newest_snapshots, python_files,
 from codeloom.operators.graph import as_elements
 from codeloom.plans.inputs import output_folder, python_sources
 from codeloom.schemas import SNAPSHOT_FILE, SPAN
-from codeloom.sources.event_log import append_to_log, replace_log
+from codeloom.sources.event_log import LOG_COMPRESSION, append_to_log, replace_log
 from codeloom.sources.tables import read_table, read_tables
 
-# Event logs are about a hundred times the size of their sources unless they are compressed.
-LOG_COMPRESSION = "lz4"
-
 
 def _newest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_snapshots(*read_tables(spark, data_dir, "source_files", "repo_commits"))
