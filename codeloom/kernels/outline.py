@@ -25,6 +25,7 @@ DECLARATION = struct(
     shape=BINARY,
 )
 # `role` is `import`, `export` (a definition directly in the module) or `call` (of a bare name, so many `times`).
+# `interface_rows` has the role `binding` instead of the last two.
 SYMBOL = struct(role=STRING, module=STRING, dots=INT, name=STRING, alias=STRING, line=INT, times=LONG)
 
 
@@ -74,15 +75,43 @@ def symbol_rows(text: str | None, with_calls: bool) -> Iterator[tuple]:
         return
     for visit in visit_order(tree, BLOCK_MEMBERS):
         node = visit.node
-        if isinstance(node, ast.Import):
-            for alias in node.names:
-                yield "import", alias.name, 0, None, alias.asname, node.lineno, 1
-        elif isinstance(node, ast.ImportFrom):
-            for alias in node.names:
-                yield "import", node.module, node.level, alias.name, alias.asname, node.lineno, 1
-        elif isinstance(node, DEFINITIONS) and visit.parent.node is tree:
+        yield from _import_rows(node)
+        if isinstance(node, DEFINITIONS) and visit.parent.node is tree:
             yield "export", None, None, node.name, None, node.lineno, 1
     if with_calls:
         called = (node.func for node in ast.walk(tree) if isinstance(node, ast.Call))
         for name, times in Counter(callee.id for callee in called if isinstance(callee, ast.Name)).items():
             yield "call", None, None, name, None, None, times
+
+
+def interface_rows(text: str | None) -> Iterator[tuple]:
+    """As rows of `SYMBOL`, what a text imports and the names that it binds outside any def or class.
+
+    The empty name stands for the module itself, so only a text that cannot be parsed has no binding.
+    """
+    tree = parse(text)
+    if isinstance(tree, Failure):
+        return
+    for visit in visit_order(tree, BLOCK_MEMBERS):
+        yield from _import_rows(visit.node)
+    names, pending = {""}, [tree]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, DEFINITIONS):
+            names.add(node.name)
+        elif isinstance(node, ast.alias):
+            names.add(node.asname or node.name.partition(".")[0])
+        elif isinstance(node, ast.Name) and isinstance(node.ctx, ast.Store):
+            names.add(node.id)
+        else:
+            pending += ast.iter_child_nodes(node)
+    yield from (("binding", None, None, name, None, None, 1) for name in names - {"*"})
+
+
+def _import_rows(node: ast.AST) -> Iterator[tuple]:
+    if isinstance(node, ast.Import):
+        for alias in node.names:
+            yield "import", alias.name, 0, None, alias.asname, node.lineno, 1
+    elif isinstance(node, ast.ImportFrom):
+        for alias in node.names:
+            yield "import", node.module, node.level, alias.name, alias.asname, node.lineno, 1

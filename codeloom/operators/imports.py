@@ -2,16 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.functions.paths import dotted, enclosing_package, importable_name
-from codeloom.kernels.outline import SYMBOL, symbol_rows
+from codeloom.kernels.outline import SYMBOL, interface_rows, symbol_rows
 from codeloom.operators import traversal
-from codeloom.operators.relational import skew_join, top_per_group
+from codeloom.operators.relational import earliest, skew_join, top_per_group
 from codeloom.operators.syntax import Corpus
 from codeloom.schemas import SNAPSHOT, SNAPSHOT_FILE
-from codeloom.workspace import checkpoint
+from codeloom.workspace import checkpoint, concurrently
+
+
+def _absolute_module() -> Column:
+    """The module that an import statement names, with its leading dots resolved."""
+    dots = F.col("dots")
+    return dotted(F.when(dots > 0, enclosing_package(F.col("file_path"), dots)), F.col("module"))
 
 
 def dependencies(sources: DataFrame) -> DataFrame:
@@ -20,11 +26,11 @@ def dependencies(sources: DataFrame) -> DataFrame:
     `from m import x` imports the module `m.x` if the snapshot has one, else `m`.
     """
     corpus = Corpus(sources)
-    path, dots, name = F.col("file_path"), F.col("dots"), F.col("name")
+    path, name = F.col("file_path"), F.col("name")
     statements = corpus.facts(partial(symbol_rows, with_calls=False), SYMBOL).filter(F.col("role") == "import")
     imports = (
         corpus.per_file(statements)
-        .withColumn("module", dotted(F.when(dots > 0, enclosing_package(path, dots)), F.col("module")))
+        .withColumn("module", _absolute_module())
         .withColumn("submodule", dotted(F.col("module"), name))
     )
     providers = sources.groupBy(*SNAPSHOT, importable_name(path)).agg(F.min(path))
@@ -75,3 +81,41 @@ def cross_file_calls(sources: DataFrame) -> DataFrame:
         .filter(target != path)
         .select(*SNAPSHOT_FILE, target.alias("target_path"), F.col("name").alias("target_name"), "calls")
     )
+
+
+def broken(sources: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The imports in each commit of `pairs` that would work in its parent's snapshot but not in its own.
+
+    `from m import x` works if the module `m.x` parses, or if `m` parses and binds `x`. Other imports need
+    only their module, and have the empty `imported_name`.
+    """
+    corpus, role, name = Corpus(sources), F.col("role"), F.col("imported_name")
+    tables = corpus.facts(interface_rows, SYMBOL), corpus.files()
+    symbols, files = concurrently(sources.sparkSession, *(partial(checkpoint, table) for table in tables))
+    bindings = symbols.filter(role == "binding").select("text_id", "name", F.lit(True).alias("works"))
+    named = files.select(*SNAPSHOT_FILE, importable_name(F.col("file_path")).alias("module"), "text_id")
+    modules = earliest(named, [*SNAPSHOT, "module"], ["file_path"])
+    modules = modules.select("repo", F.col("commit_sha").alias("snapshot"), "module", "text_id")
+
+    statement = [*SNAPSHOT_FILE, "imported_module", "imported_name"]
+    imports = skew_join(skew_join(files, pairs, SNAPSHOT), symbols.filter(role == "import"), ["text_id"]).select(
+        *SNAPSHOT_FILE,
+        _absolute_module().alias("imported_module"),
+        F.when(F.col("name") != "*", F.col("name")).otherwise("").alias("imported_name"),
+        "line",
+        F.explode(F.array("commit_sha", "parent_sha")).alias("snapshot"),
+    )
+    # An import works in a snapshot if either way finds a binding: the name in the module, or a submodule itself.
+    ways = [(F.col("imported_module"), name), (dotted(F.col("imported_module"), name), F.lit(""))]
+    tried = imports.select("*", F.inline(F.array(*(F.struct(a.alias("module"), b.alias("name")) for a, b in ways))))
+    tried = skew_join(tried, modules, ["repo", "snapshot", "module"], "left")
+    tried = skew_join(tried, bindings, ["text_id", "name"], "left")
+    parsable = bindings.filter(F.col("name") == "").select("text_id", F.col("works").alias("parses"))
+
+    is_own, is_parents = F.col("snapshot") == F.col("commit_sha"), F.col("snapshot") != F.col("commit_sha")
+    reason = F.when(F.col("text_id").isNull(), "module_missing").when(F.col("parses"), "name_missing")
+    reason = F.when(is_own & (F.col("module") == F.col("imported_module")), reason.otherwise("module_unparsable"))
+    is_broken = (F.count_if(is_parents & F.col("works")) > 0) & (F.count_if(is_own & F.col("works")) == 0)
+    judged = skew_join(tried, parsable, ["text_id"], "left").groupBy(*statement)
+    judged = judged.agg(F.max(reason).alias("reason"), F.min("line").alias("first_line"), is_broken.alias("broken"))
+    return judged.filter("broken").drop("broken")
