@@ -16,7 +16,7 @@ def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     """The rows with their number in `order` from 0 as column `name`, and how many they are.
 
     Rows that tie in `order` share out their numbers at will. The sorted rows are written to the shared
-    folder, so the numbers stand when executors are lost. The driver sees one count per partition.
+    folder, so the numbers stand when executors are lost. Only one count per partition is collected.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ordered.withColumn(name, F.monotonically_increasing_id())

@@ -42,7 +42,7 @@ _FEATURES = struct(indices=ArrayType(INT), values=ArrayType(FloatType()))
 
 @dataclass(frozen=True)
 class Training:
-    """The driver receives at most `max_examples` labelled rows, with at most `max_values` features in all."""
+    """The fit collects at most `max_examples` labelled rows, with at most `max_values` features in all."""
 
     buckets: int = 2**16
     rank: int = 4
