@@ -99,6 +99,9 @@ class HealthMonitor(AttemptLog):
 
 
 OFFSETS_PER_BLOCK = 2**14
+_BLOCK = struct(topic=STRING, partition_no=INT, block=LONG)
+_VOLUME = struct(_BLOCK, hour=LONG, records=LONG, value_bytes=LONG)
+_STATE = struct(bitmap=BINARY, hours=ArrayType(LONG), records=ArrayType(LONG), value_bytes=ArrayType(LONG))
 
 
 def _tally_block(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -114,7 +117,7 @@ def _tally_block(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupSta
         records = np.bincount(hour, np.append(records, np.ones(len(new)))).astype(np.int64)
         sizes = np.bincount(hour, np.append(sizes, rows["value_bytes"].to_numpy()[new])).astype(np.int64)
     state.update((np.packbits(seen).tobytes(), hours.tolist(), records.tolist(), sizes.tolist()))
-    yield pd.DataFrame(dict(enumerate([*key, hours, records, sizes])))
+    yield pd.DataFrame(dict(zip(_VOLUME.names, [*key, hours, records, sizes])))
 
 
 class ThroughputMonitor(Sink):
@@ -130,14 +133,11 @@ class ThroughputMonitor(Sink):
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    _BLOCK = struct(topic=STRING, partition_no=INT, block=LONG)
-    _VOLUME = struct(_BLOCK, hour=LONG, records=LONG, value_bytes=LONG)
-    _STATE = struct(bitmap=BINARY, hours=ArrayType(LONG), records=ArrayType(LONG), value_bytes=ArrayType(LONG))
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        merge = partial(latest, keys=[*self._BLOCK.names, "hour"], order=["records"])
-        self.volumes = KeyedTable(spark, f"{path}/volumes", self._VOLUME, merge, ["hour"])
+        merge = partial(latest, keys=[*_BLOCK.names, "hour"], order=["records"])
+        self.volumes = KeyedTable(spark, f"{path}/volumes", _VOLUME, merge, ["hour"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         place = F.pmod("offset_no", F.lit(OFFSETS_PER_BLOCK))
@@ -149,8 +149,8 @@ class ThroughputMonitor(Sink):
             (F.unix_date(F.col("appended_at").cast("date")) * 24 + F.hour("appended_at")).alias("hour"),
             value_bytes(),
         )
-        blocks = records.groupBy(*self._BLOCK.names)
-        return blocks.applyInPandasWithState(_tally_block, self._VOLUME, self._STATE, "update", "NoTimeout")
+        blocks = records.groupBy(*_BLOCK.names)
+        return blocks.applyInPandasWithState(_tally_block, _VOLUME, _STATE, "update", "NoTimeout")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.volumes.upsert(batch)

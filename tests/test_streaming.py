@@ -28,6 +28,7 @@ from tests.support.tables import (
     assert_same_rows,
     frame,
     read_rows,
+    settings,
     sources,
     tuples,
     write_tables,
