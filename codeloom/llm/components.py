@@ -4,24 +4,35 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeloom.kernels import graphs
 from codeloom.operators import traversal
-from codeloom.operators.relational import skew_join
+from codeloom.operators.relational import max_group_rows, skew_join
+from codeloom.operators.rowwise import expand_rows
+from codeloom.schemas import LONG, struct
 from codeloom.workspace import materialize
 
+_SOLVED = struct(vertex=LONG, component=LONG, size=LONG)
+
 
 def components(links: DataFrame) -> DataFrame:
     """For links between the integers `src` and `dst`: each linked `id`, and the least that it reaches as `component`.
 
     Groups of duplicates are mostly stars, so moving every vertex to its least neighbour settles nearly
-    all of them in one pass, however large. The general solver gets only the links that remain.
+    all of them in one pass, however large. The links that remain are counted: a task takes them if they are
+    within `spark.codeloom.maxGroupRows`, and otherwise the general solver.
     """
     ends = links.select(F.explode(F.array("src", "dst")).alias("id"), F.least("src", "dst").alias("vertex"))
     moves = materialize(ends.groupBy("id").agg(F.min("vertex").alias("vertex")), "moves")
     for end in ["src", "dst"]:
         links = skew_join(links, moves.withColumnRenamed("id", end), [end]).drop(end).withColumnRenamed("vertex", end)
-    rest = links.filter(F.col("src") != F.col("dst")).withColumn("graph", F.lit(0))
-    solved = skew_join(moves, traversal.connected_components(rest, ["graph"]), ["vertex"], "left")
-    return materialize(solved.select("id", F.coalesce("component", "vertex").alias("component")), "components")
+    rest = materialize(links.filter(F.col("src") != F.col("dst")), "links")
+    if rest.count() <= max_group_rows(links.sparkSession):
+        arcs = rest.agg(F.collect_list(F.struct("src", "dst")).alias("arcs"))
+        solved = expand_rows(arcs, [], ["arcs.src", "arcs.dst"], graphs.connected_components, _SOLVED)
+    else:
+        solved = traversal.connected_components(rest.withColumn("graph", F.lit(0)), ["graph"])
+    solved = skew_join(moves, materialize(solved, "components"), ["vertex"], "left")
+    return solved.select("id", F.coalesce("component", "vertex").alias("component"))
 
 
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,11 +2,12 @@
 
 1. *Blocks.* Every set gets keys, of which it shares at least one with each similar set (`shingles.Parts`).
    Keys that many documents have are chosen last, so boilerplate alone brings no documents together. The
-   holders of a key meet in a block named after one of them; the many keys of near copies give few blocks.
-2. *Tiles.* A block is sorted by set size and cut into bands of bounded weight. A tile is one band, or two
-   whose sizes are close enough to link.
-3. *Pairs.* In a tile, the bit counts of hashed bitmaps bound each overlap from above, and only pairs that
-   can still reach the threshold have their sorted arrays intersected.
+   holders of a key meet in a block named after one of them.
+2. *Tiles.* A small block is one tile. A large one is cut into size bands, and these into pieces of bounded
+   weight; a tile is then one piece, or two whose sizes are close enough to link.
+3. *Pairs.* A tile is sorted by size, and each set meets only the band of sizes that can reach the threshold.
+   There the bit counts of hashed bitmaps bound each overlap from above, and only pairs that can still link
+   have their sorted arrays intersected.
 
 Equal sets enter as one, and only documents that share a block have their shingles shuffled. No step drops
 a pair that reaches the threshold. Shingles are compared by 64-bit hashes.
@@ -18,7 +19,7 @@ links of them all. A similarity equal to the threshold links. Columns other than
 `text` are ignored, and no rows give none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -28,23 +29,25 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from codeloom.llm.arrays import owners, tally
 from codeloom.llm.batches import annotate, as_lists, summarise, whole_text
-from codeloom.llm.components import components
+from codeloom.llm.components import components, least_connected
 from codeloom.llm.shingles import cut_into_parts, shingle_sets, similar_in_tile
-from codeloom.operators.ordering import has_large_group, in_order
 from codeloom.operators.relational import skew_join, top_per_group, union_all
-from codeloom.schemas import BINARY, DOUBLE, LONG, struct
+from codeloom.schemas import BINARY, BOOLEAN, DOUBLE, LONG, struct
 from codeloom.workspace import materialize
 
-# A band weighs about this many shingles, and a document counts as its shingles plus `_ROW_WEIGHT`.
-BAND_WEIGHT = 2**19
+# A piece weighs about this many shingles, and a document counts as its shingles plus `_ROW_WEIGHT`.
+PIECE_WEIGHT = 2**19
 _ROW_WEIGHT = 256
 # Bounds on what every task receives. Both only shape the work.
 _MAX_COMMON_KEYS = 2**19
 _MAX_BROADCAST_IDS = 2**21
+# The commonest keys are chosen within so many shares of all keys, so that no one task has to rank them.
+_KEY_SHARES = 1024
+_LABELLED = struct(block=LONG, id=LONG, size=LONG, unfinished=BOOLEAN, component=LONG)
 
 
 class SimilarPairs(NamedTuple):
@@ -55,35 +58,32 @@ class SimilarPairs(NamedTuple):
 
 
 def similar_pairs(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, band_weight: int = BAND_WEIGHT
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, piece_weight: int = PIECE_WEIGHT
 ) -> SimilarPairs:
     """Every link between different sets, once. Documents with equal sets are represented by their least ID."""
-    join = _Join(docs, width, threshold, band_weight)
-    members = join.members.withColumns({"component": F.col("id"), "settled": F.lit(False)})
-    pairs = join.verify(join.crossed_tiles(members), every_pair=True).distinct()
-    membership = join.classes.select(F.col("id").alias("doc_id"), "representative")
-    return SimilarPairs(membership, pairs.toDF("left", "right", "similarity"))
+    join = _Join(docs, width, threshold, piece_weight)
+    tiles = join.crossed_tiles(join.members.withColumn("settled", F.lit(False)))
+    pairs = join.run(tiles, _list_pairs, struct(left=LONG, right=LONG, similarity=DOUBLE))
+    return SimilarPairs(join.membership().toDF("doc_id", "representative"), pairs.distinct())
 
 
 def similar_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, band_weight: int = BAND_WEIGHT
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, piece_weight: int = PIECE_WEIGHT
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles` and `component_id`, the least ID that links reach.
 
-    Documents that are already connected need no comparing. So each band is first joined with itself, which
-    connects the bulk of a large group of near copies, and two bands meet only if one lies outside that bulk.
+    Documents that are already connected need no comparing. So each piece is first joined with itself, which
+    connects the bulk of a large group of near copies, and two pieces meet only if one lies outside that bulk.
     """
-    join = _Join(docs, width, threshold, band_weight)
-    lined_up = materialize(_line_up(join.members, ["block"]), "blocks")
-    links = materialize(join.verify(join.own_tiles(lined_up), every_pair=False), "links")
-
-    split_blocks = lined_up.filter(F.col("before") >= band_weight).select("block").distinct()
-    if not split_blocks.isEmpty():
-        unfinished = _mark_bulk(skew_join(join.members, split_blocks, ["block"], "left_semi"), components(links))
-        links = links.union(materialize(join.verify(join.crossed_tiles(unfinished), every_pair=False), "links"))
-
-    copies = join.classes.select(F.col("id").alias("src"), F.col("representative").alias("dst")).filter("src != dst")
-    grouped = join.sets.join(components(union_all([links, copies])), "id", "left")
+    join = _Join(docs, width, threshold, piece_weight)
+    labelled = materialize(join.run(join.own_tiles(), _label_groups, _LABELLED), "groups")
+    links = [labelled, join.membership()]
+    if not (unfinished := labelled.filter("unfinished")).isEmpty():
+        join.keep_shingles_of(unfinished)
+        crossed = join.run(join.crossed_tiles(_mark_bulk(unfinished)), _label_groups, _LABELLED)
+        links.append(materialize(crossed.filter("id != component"), "groups"))
+    links = union_all(links).select("id", "component").filter("id != component").toDF("src", "dst")
+    grouped = skew_join(join.sets, components(links), ["id"], "left")
     return grouped.select("id", "size", F.coalesce("component", "id")).toDF("doc_id", "n_shingles", "component_id")
 
 
@@ -103,110 +103,132 @@ class _CommonKeys(NamedTuple):
 
 
 class _Join:
-    """The tables that both forms of the join start from, and the ways to tile and verify them."""
+    """The tables that both forms of the join start from, and the ways to tile them."""
 
-    def __init__(self, docs: DataFrame, width: int, threshold: float, band_weight: int):
+    def __init__(self, docs: DataFrame, width: int, threshold: float, piece_weight: int):
         if width < 1 or not 0.01 <= threshold <= 1:
             raise ValueError("shingles need a word at least, and the threshold must be between 0.01 and 1")
-        self.threshold, self.band_weight = Fraction(threshold).limit_denominator(10**6), band_weight
+        self.threshold = Fraction(threshold).limit_denominator(10**6)
+        self._pieces = F.ceil(F.sum(F.col("size") + _ROW_WEIGHT) / piece_weight).alias("pieces")
         docs = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
 
         describe = partial(_describe, width, self.threshold, _common_keys(docs.dropna(), width, self.threshold))
         described = struct(size=LONG, digest=BINARY, keys=ArrayType(LONG), blocks=ArrayType(LONG))
         sets = annotate(docs, describe, ["text"], described).select(F.col("doc_id").alias("id"), *described.names)
         self.sets = materialize(sets, "sets")
+        self._linkable = self.sets.filter(F.col("id").isNotNull() & (F.col("size") > 0))
+        self._classes = materialize(_classes(self._linkable), "classes")
 
-        linkable = self.sets.filter(F.col("id").isNotNull() & (F.col("size") > 0))
-        least = linkable.groupBy("digest").agg(F.min("id").alias("representative"))
-        classes = skew_join(linkable, least, ["digest"]).select("id", "representative", "size").distinct()
-        self.classes = materialize(classes, "classes")
+        members = _merged_blocks(self._classes)
+        blocks = members.groupBy("block").agg(F.count("*").alias("count"), self._pieces).filter(F.col("count") > 1)
+        members = materialize(skew_join(members, blocks.drop("count"), ["block"]), "blocks")
+        self.members = members.withColumn("component", F.col("id"))
 
-        members = skew_join(_memberships(linkable), self.classes, ["id"])
-        members = materialize(members.select("block", F.col("representative").alias("id"), "size").distinct(), "blocks")
-        shared = members.groupBy("block").count().filter(F.col("count") > 1)
-        self.members = materialize(skew_join(members, shared, ["block"], "left_semi"), "blocks")
-
-        wanted = _match_ids(docs, self.members.select(F.col("id").alias("doc_id")), "left_semi").distinct()
+        wanted = _match_ids(docs, members.select(F.col("id").alias("doc_id")), "left_semi")
         shingles = annotate(wanted, partial(_packed_sets, width), ["text"], struct(shingles=BINARY))
-        self.shingles = materialize(shingles.select(F.col("doc_id").alias("id"), "shingles"), "shingles")
+        self._shingles = materialize(shingles.select(F.col("doc_id").alias("id"), "shingles"), "shingles")
+
+    def keep_shingles_of(self, members: DataFrame) -> None:
+        self._shingles = _match_ids(self._shingles, members.select("id"), "left_semi")
 
-    def own_tiles(self, lined_up: DataFrame) -> DataFrame:
-        """Each band as a tile. Its last eighth joins the next one too, so that groups connect across the cuts."""
-        bands = (F.floor((F.col("before") + lead) / self.band_weight) for lead in (0, self.band_weight // 8))
-        tile = F.explode(F.array_distinct(F.array(*bands)))
-        return lined_up.select("block", tile.alias("tile"), "id", F.col("id").alias("component"))
+    def membership(self) -> DataFrame:
+        """Each `id` that has a set, with the representative of that set as `component`."""
+        representatives = self._classes.select("digest", F.col("id").alias("component"))
+        return skew_join(self._linkable, representatives, ["digest"]).select("id", "component")
+
+    def own_tiles(self) -> DataFrame:
+        """Each piece as a tile. An eighth of a piece goes to all tiles of its block, as anchors that connect them."""
+        draw, pieces = F.pmod(F.xxhash64("id"), 8 * F.col("pieces")), F.col("pieces")
+        visited = F.when(draw == 0, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(draw % pieces))
+        unfinished = (pieces > 1) & (F.col("piece") == draw % pieces)
+        placed = self.members.withColumn("piece", F.explode(visited))
+        return placed.withColumns({"tile": F.xxhash64("block", "piece"), "anchor": draw == 0, "unfinished": unfinished})
 
     def crossed_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles that cover all pairs of a block whose sizes allow a link, except those of two `settled` members."""
-        band = F.struct("settled", F.floor(F.col("before") / self.band_weight).alias("number")).alias("band")
-        banded = _line_up(members, ["block", "settled"]).select("block", band, "id", "size", "component")
-        banded = materialize(banded, "bands")
-        bands = banded.groupBy("block", "band").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-        left = bands.filter(~F.col("band.settled")).select("block", F.struct("band", "least", "most").alias("left"))
-        right = bands.select("block", F.struct("band", "least", "most").alias("right"))
-
-        def reaches(lower: str, upper: str) -> Column:
-            most, least = F.col(lower)["most"], F.col(upper)["least"]
-            return most * self.threshold.denominator >= least * self.threshold.numerator
-
-        close = (F.col("left.band") <= F.col("right.band")) & reaches("left", "right") & reaches("right", "left")
-        tiles = skew_join(right, left, ["block"]).filter(close).withColumn("tile", F.array("left.band", "right.band"))
-        sides = tiles.select("block", "tile", F.explode(F.array_distinct("tile")).alias("band"))
-        return skew_join(banded, sides, ["block", "band"]).select("block", "tile", "id", "component")
-
-    def verify(self, placed: DataFrame, every_pair: bool) -> DataFrame:
-        placed = placed.select(F.xxhash64("block", "tile").alias("tile"), "id", "component")
-        threshold = self.threshold
+        # A band is a little wider than sizes may differ, so that no rounding can put a link two bands apart.
+        members = members.withColumn("band", F.floor(F.log(1.01 / self.threshold, "size")))
+        bands = members.groupBy("block", "band", "settled").agg(self._pieces)
+        layouts = bands.groupBy("block").agg(F.collect_list(F.struct("band", "settled", "pieces")).alias("layout"))
+        band, settled = F.col("band"), F.col("settled")
+
+        def piece(of: Column, number: Column) -> Column:
+            return F.array(of["band"], of["settled"].cast("long"), number)
+
+        def all_pieces(of: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), of["pieces"] - 1), lambda number: piece(of, number))
+
+        home = F.get(F.filter("layout", lambda other: (other["band"] == band) & (other["settled"] == settled)), 0)
+        near = F.filter("layout", lambda other: (F.abs(other["band"] - band) <= 1) & ~(other["settled"] & settled))
+        tile = F.xxhash64("block", F.least("own", "partner"), F.greatest("own", "partner"))
+        return (
+            skew_join(members, layouts, ["block"])
+            .withColumn("own", piece(home, F.pmod(F.xxhash64("id"), home["pieces"])))
+            .withColumn("partner", F.explode(F.flatten(F.transform(near, all_pieces))))
+            .withColumns({"tile": tile, "anchor": settled, "unfinished": F.lit(False)})
+        )
+
+    def run(self, placed: DataFrame, kernel: Callable[[pa.Table, Fraction], pa.Table], schema: StructType) -> DataFrame:
+        """Give each tile to the kernel, with the shingles of its members. Those of repeated rows travel once."""
+        threshold, distinct = self.threshold, F.explode(F.collect_set("shingles")).alias("shingles")
 
         def join_tile(tile: pa.Table) -> pa.Table:
-            return _join_tile(tile, threshold, every_pair)
+            return kernel(tile, threshold)
 
-        tiles = skew_join(placed, self.shingles, ["id"]).groupBy("tile")
-        return tiles.applyInArrow(join_tile, struct(src=LONG, dst=LONG, similarity=DOUBLE))
+        tiles = placed.select("tile", "anchor", *_LABELLED.names).join(self._shingles.groupBy("id").agg(distinct), "id")
+        return tiles.groupBy("tile").applyInArrow(join_tile, schema)
 
 
 def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Filter documents by stored IDs, without shuffling their texts if the IDs are counted to be few."""
-    others = F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
-    return docs.join(others, docs["doc_id"] == ids["doc_id"], how)
+    """Filter wide rows by a stored column of IDs, without shuffling them if the IDs are counted to be few."""
+    (name,) = ids.columns
+    return docs.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids, docs[name] == ids[name], how)
 
 
 def _common_keys(docs: DataFrame, width: int, threshold: Fraction) -> _CommonKeys:
     """The keys that most often recur within a slice. Any key that would make a large block is among them."""
     sighting = struct(key=LONG, count=LONG, id=LONG)
     seen = summarise(docs, partial(_recurring_keys, width, threshold), ["text", "doc_id"], sighting).groupBy("key")
-    counted = materialize(seen.agg(F.floor(F.log2(F.sum("count"))).alias("level"), F.min("id").alias("block")), "keys")
-    lowest, room = 0, _MAX_COMMON_KEYS
-    for level, keys in sorted(counted.groupBy("level").count().collect(), reverse=True):
-        if (room := room - keys) < 0:
-            lowest = level + 1
-            break
-    table = counted.filter(F.col("level") >= lowest).toArrow().sort_by("key")
+    counted = seen.agg(F.floor(F.log2(F.sum("count"))).alias("level"), F.min("id").alias("block"))
+    dealt = counted.withColumn("share", F.pmod("key", F.lit(_KEY_SHARES)))
+    commonest = top_per_group(dealt, ["share"], [F.desc("level"), "key"], _MAX_COMMON_KEYS // _KEY_SHARES)
+    table = commonest.select(*counted.columns).toArrow().sort_by("key")
     return _CommonKeys(*(column.to_numpy() for column in table.columns))
 
 
-def _memberships(sets: DataFrame) -> DataFrame:
-    """Which `id` is in which `block`. Common keys, which alone can be hot, know their block without a shuffle."""
-    holders = Window.partitionBy("key")
-    postings = sets.select("id", F.explode("keys").alias("key"))
-    led = postings.select("id", F.min("id").over(holders).alias("block")).filter(F.col("id") != F.col("block"))
-    with_leaders = led.select(F.explode(F.array("id", "block")).alias("id"), "block")
-    return with_leaders.union(sets.select("id", F.explode(F.array_distinct("blocks")))).distinct()
-
+def _classes(sets: DataFrame) -> DataFrame:
+    """For each distinct set, its `digest`, `size`, least `id` and `blocks`, which are no more than its keys.
 
-def _line_up(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort each group by size, and add the weight of the members `before` each."""
-    weight, ordered = F.col("size") + _ROW_WEIGHT, members.withColumn("order", F.struct("size", "id"))
-    totalled = in_order(ordered, keys, "order", split=has_large_group(members, keys), totals={"through": weight})
-    return totalled.select(*members.columns, (F.col("through") - weight).alias("before"))
+    Common keys, which alone can be hot, know their block without a shuffle.
+    """
+    postings = sets.select("id", F.explode("keys").alias("key"))
+    led = postings.select("id", F.min("id").over(Window.partitionBy("key")).alias("block")).filter("id != block")
+    facts = [
+        led.select(F.explode(F.array("id", "block")).alias("id"), "block"),
+        sets.select("id", F.explode(F.array_distinct("blocks")).alias("block")),
+        sets.select("id", F.struct(F.hex("digest").alias("digest"), "size").alias("set")),
+    ]
+    gathered = union_all(facts).groupBy("id").agg(*(F.collect_set(name).alias(f"{name}s") for name in ["block", "set"]))
+    equal = gathered.select("id", "blocks", F.inline("sets")).groupBy(F.unhex("digest").alias("digest"), "size")
+    return equal.agg(F.min("id").alias("id"), F.min_by("blocks", "id").alias("blocks"))
+
+
+def _merged_blocks(classes: DataFrame) -> DataFrame:
+    """Rows of `block`, `id` and `size`, with each block poured into the first one of the document that names it.
+
+    Near copies meet in many small blocks, and their shingles would travel to each. One step brings most
+    of these together, and unlike a closure it cannot grow one giant block out of chance meetings.
+    """
+    homes = classes.select(F.col("id").alias("block"), F.array_min("blocks").alias("home")).filter("home < block")
+    members = skew_join(classes.select(F.explode("blocks").alias("block"), "id", "size"), homes, ["block"], "left")
+    return members.select(F.coalesce("home", "block").alias("block"), "id", "size").distinct()
 
 
-def _mark_bulk(members: DataFrame, known: DataFrame) -> DataFrame:
-    """Add each member's `component`, and whether it is `settled`: in the largest component of its block."""
-    members = skew_join(members, known, ["id"], "left").withColumn("component", F.coalesce("component", "id"))
-    bulk = top_per_group(members.groupBy("block", "component").count(), ["block"], [F.desc("count"), "component"], 1)
-    marked = skew_join(members, bulk, ["block", "component"], "left")
-    return materialize(marked.select(*members.columns, F.col("place").isNotNull().alias("settled")), "blocks")
+def _mark_bulk(members: DataFrame) -> DataFrame:
+    """Add whether a member is `settled`: in the largest `component` of its block."""
+    sizes = members.groupBy("block", "component").count()
+    bulks = sizes.groupBy("block").agg(F.max(F.struct("count", "component"))["component"].alias("bulk"))
+    return skew_join(members, materialize(bulks, "bulks"), ["block"]).withColumn("settled", F.expr("component = bulk"))
 
 
 def _places_in(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,12 +273,28 @@ def _packed_sets(width: int, texts: pa.Array) -> list[list[bytes]]:
     return [[values.tobytes() for values in shingle_sets(texts, width)]]
 
 
-def _join_tile(tile: pa.Table, threshold: Fraction, every_pair: bool) -> pa.Table:
+def _similar_rows(tile: pa.Table, threshold: Fraction, every_pair: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers that link different components, and their similarities."""
     sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-    sizes, ids = np.array([len(values) for values in sets]), tile["id"].to_numpy()
-    order = np.lexsort((ids, sizes))
+    sizes = np.array([len(values) for values in sets])
+    order = np.lexsort((tile["id"].to_numpy(), sizes))
     found = similar_in_tile([sets[row] for row in order], tile["component"].to_numpy()[order], threshold, every_pair)
     found = np.array(list(found), np.int64).reshape(-1, 3)
     pairs, shared = order[found[:, :2]], found[:, 2]
-    similarity = shared / (sizes[pairs].sum(axis=1) - shared)
-    return pa.table({"src": ids[pairs].min(axis=1), "dst": ids[pairs].max(axis=1), "similarity": similarity})
+    return pairs, shared / (sizes[pairs].sum(axis=1) - shared)
+
+
+def _list_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    pairs, similarity = _similar_rows(tile, threshold, every_pair=True)
+    ids = tile["id"].to_numpy()[pairs]
+    return pa.table({"left": ids.min(axis=1), "right": ids.max(axis=1), "similarity": similarity})
+
+
+def _label_groups(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Name each row's `component` within the tile after its least anchor, or else its least ID."""
+    pairs, _ = _similar_rows(tile, threshold, every_pair=False)
+    ids = tile["id"].to_numpy()
+    preferred = np.lexsort((ids, ~tile["anchor"].to_numpy()))
+    places = np.argsort(preferred)
+    names = ids[preferred[least_connected(len(ids), *places[pairs].T)[places]]]
+    return tile.select(_LABELLED.names[:-1]).append_column("component", pa.array(names))

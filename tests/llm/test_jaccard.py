@@ -76,9 +76,9 @@ def test_bitmaps_spare_unrelated_sets_the_intersection_and_near_copies_need_one_
     assert len(list(shingles.similar_in_tile(sets, np.arange(300), Fraction(4, 5), False))) == len(intersections) == 100
 
 
-def test_groups_are_exact_when_blocks_are_split_into_many_bands(spark):
+def test_groups_are_exact_when_blocks_are_split_into_many_pieces(spark):
     texts = families()
-    found = jaccard.similar_groups(documents(spark, texts).repartition(3), 4, 0.85, band_weight=4000)
+    found = jaccard.similar_groups(documents(spark, texts).repartition(3), 4, 0.85, piece_weight=4000)
     expected = expected_groups(dict(enumerate(texts)), 4, 85)
     assert 20 < len({row[2] for row in expected}) < len(texts) / 2
     assert_same_rows(tuples(found), expected)
@@ -88,7 +88,7 @@ def test_every_pair_is_found_without_broadcasts_or_common_keys(spark, monkeypatc
     monkeypatch.setattr(jaccard, "_MAX_BROADCAST_IDS", 0)
     monkeypatch.setattr(jaccard, "_MAX_COMMON_KEYS", 3)
     texts = families()
-    found = jaccard.similar_pairs(documents(spark, texts), band_weight=12_000)
+    found = jaccard.similar_pairs(documents(spark, texts), piece_weight=12_000)
     sets = [shingle_set(text, 5) for text in texts]
     assert_same_rows(tuples(found.members), [(one, sets.index(own)) for one, own in enumerate(sets)])
     links = all_links({sets.index(own): own for own in sets}, 80)
