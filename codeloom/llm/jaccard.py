@@ -37,7 +37,7 @@ from codeloom.llm.components import components, least_connected
 from codeloom.llm.shingles import cut_into_parts, shingle_sets, similar_in_tile
 from codeloom.operators.relational import skew_join, top_per_group, union_all
 from codeloom.schemas import BINARY, BOOLEAN, DOUBLE, LONG, struct
-from codeloom.workspace import materialize
+from codeloom.workspace import materialize, scratch_folder, scratch_scope
 
 # A piece weighs about this many shingles, and a document counts as its shingles plus `_ROW_WEIGHT`.
 PIECE_WEIGHT = 2**19
@@ -89,9 +89,12 @@ def similar_groups(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is null or the least of its group."""
-    groups = similar_groups(docs, width, threshold)
-    dropped = materialize(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "dropped")
-    return _match_ids(docs, dropped, "left_anti")
+    path = f"{scratch_folder(docs.sparkSession, 'dropped')}/rows"
+    # Only the IDs outlive this call; the join's tables are about as large as the corpus.
+    with scratch_scope():
+        dropped = similar_groups(docs, width, threshold).filter("doc_id != component_id").select("doc_id")
+        dropped.write.parquet(path)
+    return _match_ids(docs, docs.sparkSession.read.schema(dropped.schema).parquet(path), "left_anti")
 
 
 class _CommonKeys(NamedTuple):
