@@ -129,7 +129,8 @@ class _Join:
 
         wanted = _match_ids(docs, members.select(F.col("id").alias("doc_id")), "left_semi")
         shingles = annotate(wanted, partial(_packed_sets, width), ["text"], struct(shingles=BINARY))
-        self._shingles = materialize(shingles.select(F.col("doc_id").alias("id"), "shingles"), "shingles")
+        shingles = shingles.select(F.col("doc_id").alias("id"), "shingles").filter(F.length("shingles") > 0)
+        self._shingles = materialize(shingles, "shingles")
 
     def keep_shingles_of(self, members: DataFrame) -> None:
         self._shingles = _match_ids(self._shingles, members.select("id"), "left_semi")

@@ -111,6 +111,8 @@ def test_odd_rows(spark):
         (10, " ".join(at_threshold[:20]), 17, 9),
         (10, " ".join(at_threshold[:20]), 17, 9),
         (11, " ".join(at_threshold[4:]), 16, 11),
+        (9, "", 0, 9),
+        (11, "", 0, 11),
         (12, VERY_LONG, 20_000, 12),
         (2**62, VERY_LONG + " more", 20_001, 12),
     ]
