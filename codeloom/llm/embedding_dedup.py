@@ -4,28 +4,41 @@ Each pass writes the signs of random projections one after another into a key, s
 compares every vector with a bounded window of those that follow. The verified pairs of all passes are united
 into groups. A window cannot hold all pairs of a large group, so the links inside each group are then counted
 exactly, without ever being listed.
+
+What travels with every pass is a *sketch*: the vector's direction, rounded to one byte per component. Its *blur*
+is its distance from the true direction, so the triangle inequality proves or refutes nearly every link. The full
+vectors follow only where a link is left in doubt.
 """
 
+from collections.abc import Callable
 from functools import partial
-from math import acos, ceil, cos, inf, log, log2, pi
+from math import acos, ceil, cos, inf, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from codeloom.llm.batches import annotate, as_lists
 from codeloom.llm.components import components, least_connected
 from codeloom.llm.numbering import row_numbers
 from codeloom.operators.relational import skew_join
-from codeloom.schemas import LONG, STRING, struct
+from codeloom.schemas import BINARY, LONG, STRING, struct
 from codeloom.workspace import materialize
 
 _KEY_BITS = 48
-# A task takes this many windows of a sorted pass at a time, or two pieces of a group of as many rows each.
-_WINDOWS_PER_TILE = 4
+# A task takes one tile of a sorted pass at a time, or two pieces of a group.
+_WINDOWS_PER_TILE = 8
+_WINDOWS_PER_PIECE = 4
+# Added to each blur, to cover the rounding of floating-point arithmetic.
+_ROUNDING = 1e-6
+_LINK = struct(src=LONG, dst=LONG)
+_PLACE = struct(scope=LONG, tile=LONG, rank=LONG, point=LONG)
+
+# Takes a sorted tile, the threshold and the window.
+_Scan = Callable[[pa.Table, float, int], pa.Table]
 
 
 def near_duplicate_vectors(
@@ -40,8 +53,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its ID, label or vector is null, or if the vector is empty, zero, or has a null or
     non-finite component; a null ID has no component and is kept. Equal vectors, repeated rows included, link with
-    each other and are searched as one. Rows that share an ID share a component. Ties in a pass go by ID. Other
-    columns are ignored, and no rows give none.
+    each other and are searched as one. Rows that share an ID share a component. Ties in a pass go by a hash of
+    the vector. Other columns are ignored, and no rows give none.
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1 or window < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1, and the window must be positive")
@@ -64,7 +77,7 @@ def near_duplicate_vectors(
     copies = rows.filter(F.col("id") != F.col("representative")).select("id", "representative")
     groups = components(materialize(_search(points, threshold, window, passes, seed).distinct().union(copies), "links"))
 
-    reach = _count_within(skew_join(points, groups, ["id"]), threshold, window * _WINDOWS_PER_TILE)
+    reach = _count_within(skew_join(points, groups, ["id"]), threshold, window * _WINDOWS_PER_PIECE)
     component = F.coalesce("component", "id")
     return skew_join(skew_join(rows, reach, ["digest"], "left"), groups, ["id"], "left").select(
         F.col("id").alias("vec_id"),
@@ -83,19 +96,27 @@ def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float)
 
 
 def _search(points: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """Links that connect whatever the verified pairs connect. Only keys are sorted; vectors join them afterwards."""
-    keyed = annotate(points, partial(_sort_keys, passes, seed), ["vector"], struct(keys=ArrayType(LONG)))
-    entries = materialize(keyed.select("scope", "id", F.posexplode("keys").alias("pass", "key")), "keys")
-    ranked, _ = row_numbers(entries, ["pass", "scope", "key", "id"], "rank")
+    """Links that connect whatever the verified pairs connect. Only keys are sorted; sketches join them afterwards."""
+    # Unlike an ID, this name is never shared by many vectors.
+    points = points.select("scope", F.xxhash64("digest").alias("point"), "id", "vector")
+    described = struct(keys=ArrayType(LONG), sketch=BINARY, blur=FloatType())
+    sketches = annotate(points, partial(_describe, passes, seed), ["vector"], described).drop("vector")
+    sketches = materialize(sketches, "sketches")
+    entries = sketches.select("scope", "point", F.posexplode("keys").alias("pass", "key"))
+    ranked, _ = row_numbers(entries, ["pass", "scope", "key", "point"], "rank")
     # Tiles are cut by rank, so equal keys cannot overfill one. The last window of each also opens the next.
     tiles = (F.floor((F.col("rank") + lead) / (window * _WINDOWS_PER_TILE)) for lead in (0, window))
-    placed = ranked.withColumn("tile", F.explode(F.array_distinct(F.array(*tiles))))
-    placed = skew_join(placed, points, ["scope", "id"]).select("pass", "scope", "tile", "rank", "id", "vector")
+    placed = ranked.select("scope", "point", "rank", F.explode(F.array_distinct(F.array(*tiles))).alias("tile"))
 
-    def scan(tile: pa.Table) -> pa.Table:
-        return _scan_windows(tile.sort_by("rank"), threshold, window)
+    def scan(places: DataFrame, payload: DataFrame, kernel: _Scan, schema: StructType) -> DataFrame:
+        def scan_tile(tile: pa.Table) -> pa.Table:
+            return kernel(tile.sort_by("rank"), threshold, window)
 
-    return placed.groupBy("pass", "scope", "tile").applyInArrow(scan, struct(src=LONG, dst=LONG))
+        return skew_join(places, payload, ["scope", "point"]).groupBy("scope", "tile").applyInArrow(scan_tile, schema)
+
+    found = materialize(scan(placed, sketches.drop("keys"), _scan_sketches, struct(_LINK, _PLACE)), "findings")
+    doubts = materialize(found.select(*_PLACE.names).dropna(), "doubts")
+    return found.select(*_LINK.names).dropna().union(scan(doubts, points, _scan_vectors, _LINK))
 
 
 def _count_within(members: DataFrame, threshold: float, piece_rows: int) -> DataFrame:
@@ -151,30 +172,67 @@ def _centres(members: DataFrame) -> DataFrame:
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return _directions(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
+
+
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix.astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sort_keys(passes: int, seed: int, vectors: pa.Array) -> list[pa.Array]:
+def _describe(passes: int, seed: int, vectors: pa.Array) -> tuple:
+    """Each vector's sort key for every pass, its sketch and its blur."""
     keys, lengths = np.empty((len(vectors), passes), np.int64), pc.list_value_length(vectors).to_numpy()
+    sketches, blurs = np.empty(len(vectors), object), np.empty(len(vectors), np.float32)
     for length in np.unique(lengths):
         rows = (lengths == length).nonzero()[0]
         units, random = _unit_rows(vectors.take(rows)), np.random.default_rng([seed, length])
         for number in range(passes):
             keys[rows, number] = (units @ random.normal(size=(length, _KEY_BITS)) > 0) @ 2 ** np.arange(_KEY_BITS)
-    return [as_lists(passes * np.arange(len(vectors) + 1), keys.ravel())]
+        rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+        sketches[rows] = np.array([row.tobytes() for row in rounded], object)
+        blurs[rows] = np.linalg.norm(units - _directions(rounded), axis=1) + _ROUNDING
+    return as_lists(passes * np.arange(len(vectors) + 1), keys.ravel()), sketches, blurs
+
+
+def _window_pairs(units: np.ndarray, least_cosine: float, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows at most `window` apart that reach a cosine, as two lines of row numbers, and their cosines."""
+    pairs, cosines = [], []
+    for start in range(0, len(units), window):
+        block = units[start : start + window] @ units[start : start + 2 * window].T
+        close = np.triu(np.tril(block >= least_cosine, window), 1)
+        pairs.append(start + np.stack(close.nonzero()))
+        cosines.append(block[close])
+    return np.hstack(pairs), np.concatenate(cosines)
 
 
-def _scan_windows(tile: pa.Table, threshold: float, window: int) -> pa.Table:
-    """Verify each vector against the next `window`, and return one link for each vector that joins an earlier one."""
-    units, ids, pairs = _unit_rows(tile["vector"]), tile["id"].to_numpy(), []
-    for start in range(0, len(ids), window):
-        left, right = (units[start : start + window] @ units[start : start + 2 * window].T >= threshold).nonzero()
-        pairs.append(start + np.stack((left, right))[:, (left < right) & (right <= left + window)])
+def _least_ids(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each row, the least ID that the pairs of rows connect it to."""
     distinct, vertices = np.unique(ids, return_inverse=True)
-    least = distinct[least_connected(len(distinct), *vertices[np.hstack(pairs)])]
-    return pa.table({"src": distinct[least != distinct], "dst": least[least != distinct]})
+    return distinct[least_connected(len(distinct), *vertices[pairs])][vertices]
+
+
+def _links(ids: np.ndarray, least: np.ndarray) -> pa.Table:
+    return pa.table({"src": ids[ids != least], "dst": least[ids != least]})
+
+
+def _scan_sketches(tile: pa.Table, threshold: float, window: int) -> pa.Table:
+    """The links that the sketches prove, and the places of the rows whose vectors might connect still more."""
+    ids, blurs, radius = tile["id"].to_numpy(), tile["blur"].to_numpy().astype(np.float64), sqrt(2 - 2 * threshold)
+    units = _directions(np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1))
+    pairs, cosines = _window_pairs(units, 1 - (radius + 2 * blurs.max()) ** 2 / 2, window)
+    excess, slack = np.sqrt(np.maximum(2 - 2 * cosines, 0)) - radius, blurs[pairs].sum(axis=0)
+    least = _least_ids(ids, pairs[:, excess <= -slack])
+    doubtful = np.unique(pairs[:, (excess <= slack) & (least[pairs[0]] != least[pairs[1]])])
+    return pa.concat_tables([_links(ids, least), tile.select(_PLACE.names).take(doubtful)], promote_options="default")
+
+
+def _scan_vectors(tile: pa.Table, threshold: float, window: int) -> pa.Table:
+    """Verify each vector against the next `window`. Rows that left the tile only brought the others closer."""
+    ids = tile["id"].to_numpy()
+    pairs, _ = _window_pairs(_unit_rows(tile["vector"]), threshold, window)
+    return _links(ids, _least_ids(ids, pairs))
 
 
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -37,6 +37,22 @@ def test_lone_pairs_a_cloud_a_chain_and_copies_match_all_pairs(spark):
     assert_same_rows(tuples(near_duplicate_vectors(rows, window=16, miss_rate=1e-5)), expected)
 
 
+def test_pairs_too_close_to_the_threshold_for_their_sketches_are_decided_exactly(spark):
+    generator = np.random.default_rng(1)
+    units = [row / np.linalg.norm(row) for row in generator.normal(size=(100, 64))]
+    partners = [at_cosine(generator, unit, 0.93 + (1e-12 if n % 2 else -1e-12)) for n, unit in enumerate(units)]
+    rows = table(spark, VECTORS, [(n, vector.tolist(), 0) for n, vector in enumerate(units + partners)])
+    expected = [(n, n % 2, n % 100 if n % 2 else n) for n in range(200)]
+    assert_same_rows(tuples(near_duplicate_vectors(rows).drop("kept")), expected)
+
+
+def test_an_id_that_thousands_of_different_vectors_share_does_not_pair_them_all(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 64)).tolist()
+    rows = table(spark, VECTORS, [*((7, vector, 0) for vector in vectors), (3, [2 * x for x in vectors[0]], 0)])
+    expected = [(7, 0, 3, False)] * 5999 + [(7, 1, 3, False), (3, 1, 3, True)]
+    assert_same_rows(tuples(near_duplicate_vectors(rows)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(n, vector, 0, 0, n) for n, vector in enumerate(unusable)] + [
