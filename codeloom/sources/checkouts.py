@@ -31,7 +31,7 @@ _MAX_NAME_BYTES = 255
 _UNREADABLE = (FileNotFoundError, PermissionError)
 
 
-class _Roots(dict):
+class FileSystems(dict):
     """The file system and the path of each root's full URI, with one connection per host and task."""
 
     def __missing__(self, host: str) -> tuple[fs.FileSystem, str]:
@@ -59,7 +59,7 @@ def _entries(file_system: fs.FileSystem, location: str) -> Iterator[tuple[str, b
                 yield name, True
 
 
-def _walk(roots: _Roots, skipped: Collection[str], budget: int, root: str, start: str) -> Iterator[tuple]:
+def _walk(roots: FileSystems, skipped: Collection[str], budget: int, root: str, start: str) -> Iterator[tuple]:
     """The files in up to `budget` folders from `start` down, then the folders that are still to be listed."""
     folders = [start]
     while folders and budget:
@@ -77,7 +77,7 @@ def _walk(roots: _Roots, skipped: Collection[str], budget: int, root: str, start
     yield from ((folder, True) for folder in folders)
 
 
-def _read(roots: _Roots, root: str, path: str) -> Iterator[tuple]:
+def _read(roots: FileSystems, root: str, path: str) -> Iterator[tuple]:
     file_system, location = roots.locate(root, path)
     try:
         with file_system.open_input_file(location) as file:
@@ -87,7 +87,7 @@ def _read(roots: _Roots, root: str, path: str) -> Iterator[tuple]:
     yield (content,)
 
 
-def _write(roots: _Roots, root: str, path: str, content: bytes) -> Iterator[tuple]:
+def _write(roots: FileSystems, root: str, path: str, content: bytes) -> Iterator[tuple]:
     file_system, location = roots.locate(root, path)
     file_system.create_dir(posixpath.dirname(location))
     with file_system.open_output_stream(location, compression=None) as file:
@@ -110,7 +110,7 @@ def list_files(
     A task lists a limited number of folders and hands the rest back, to be spread over the cluster in
     the next step. So one huge checkout is listed by many tasks.
     """
-    walk = partial(_walk, _Roots(), frozenset(selection.directories), folders_per_step)
+    walk = partial(_walk, FileSystems(), frozenset(selection.directories), folders_per_step)
     start = {"root": _qualified(F.col("root"), checkouts.sparkSession), "file_path": F.lit("")}
     folders, steps = checkouts.withColumns(start), []
     while not steps or not folders.isEmpty():
@@ -124,7 +124,7 @@ def read_files(files: DataFrame, event_time: Column) -> DataFrame:
     """Source rows for listed files. A file that is missing or may not be read has null content."""
     files = files.withColumn("root", _qualified(F.col("root"), files.sparkSession))
     stamped = spread(files, "root", "file_path").withColumn("event_time", event_time.cast(TIME))
-    read = partial(_read, _Roots())
+    read = partial(_read, FileSystems())
     return expand_rows(stamped, SOURCE_FILE.names[:-1], ["root", "file_path"], read, struct(content=BINARY))
 
 
@@ -147,6 +147,6 @@ def write_checkouts(sources: DataFrame, folder: str) -> DataFrame:
         .join(folders, [*SNAPSHOT, "as_folder"], "left_anti")
     )
     root = F.concat(_qualified(F.lit(f"{folder}/"), sources.sparkSession), F.sha2(F.to_json(F.array(*SNAPSHOT)), 256))
-    write = partial(_write, _Roots())
+    write = partial(_write, FileSystems())
     written = expand_rows(spread(files, *SNAPSHOT_FILE), SNAPSHOT, [root, path, "content"], write, struct(root=STRING))
     return checkpoint(written.distinct())
