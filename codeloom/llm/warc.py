@@ -1,5 +1,6 @@
 """Derivatives of a web archive: for each response a metadata record (WAT) and a plain-text conversion (WET)."""
 
+import io
 import json
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from codeloom.llm.batches import SLICE_BYTES, annotate, row_by_row
 from codeloom.llm.html_text import Page, parse_page
 from codeloom.llm.warc_format import Message, contradicts, digest, format_record, parse_message
 from codeloom.schemas import BINARY, STRING, struct
+from codeloom.sources.checkouts import FileSystems
 from codeloom.workspace import materialize, scratch_scope
 
 
@@ -45,16 +47,24 @@ def build_derivatives(records: DataFrame, record: str = "record") -> DataFrame:
     return annotate(records, row_by_row(derive), [F.col(record).cast("binary")], schema)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row with `path` and `record` for each record of the plain or gzip files. A task holds one file at a time."""
+def read_records(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
+    """One row with `path` and `record` for each record of the plain or gzip files.
+
+    Spark lists the files and deals them to tasks by size. A task streams each through Arrow, so it holds a few
+    megabytes of records however large the file is. Turn `stream` off for a file system that only Hadoop can
+    open; each file is then loaded whole, and must be under 2 GB.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_systems = FileSystems()
         for batch in batches:
-            for name, content in zip(*batch.columns):
-                for records in _bounded_lists(warc_format.split_records(content.as_py())):
-                    yield pa.record_batch({"path": [name.as_py()] * len(records), "record": records})
+            for row, uri in enumerate(batch["path"].to_pylist()):
+                raw = _open(file_systems, uri) if stream else pa.BufferReader(batch["content"][row].as_buffer())
+                with io.BufferedReader(raw, SLICE_BYTES) as file:
+                    for records in _bounded_lists(warc_format.split_records(file)):
+                        yield pa.record_batch({"path": [uri] * len(records), "record": records})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path).select(["path"] if stream else ["path", "content"])
     return files.mapInArrow(split, struct(path=STRING, record=BINARY))
 
 
@@ -146,6 +156,11 @@ def _by_name(message: Message) -> dict[str, str | list[str]]:
     return {name: found if len(found) > 1 else found[0] for name, found in values.items()}
 
 
+def _open(file_systems: FileSystems, uri: str) -> pa.NativeFile:
+    file_system, location = file_systems.locate(*uri.rsplit("/", 1))
+    return file_system.open_input_stream(location, compression=None)
+
+
 def _bounded_lists(records: Iterator[bytes]) -> Iterator[list[bytes]]:
     pending, size = [], 0
     for record in records:

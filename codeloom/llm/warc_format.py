@@ -110,10 +110,9 @@ def decode_text(body: bytes, content_type: str) -> str:
         return body.decode(errors="replace")
 
 
-def split_records(content: bytes) -> Iterator[bytes]:
+def split_records(file: io.BufferedReader) -> Iterator[bytes]:
     """The records of a plain or gzip file. Bytes that belong to no record come as pieces of their own."""
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
     pending = []
     try:
         while line := stream.readline():
