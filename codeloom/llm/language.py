@@ -12,14 +12,16 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
 from codeloom.llm.arrays import bounds_of, opens_run, tally
 from codeloom.llm.batches import annotate, summarise, whole_text
 from codeloom.llm.words import text_bytes
 from codeloom.operators.relational import top_per_group
-from codeloom.schemas import DOUBLE, LONG, STRING, struct
+from codeloom.schemas import DOUBLE, INT, LONG, STRING, struct
+from codeloom.sources.folders import current_path, replace_table
 
 UNDETERMINED = "und"
 # More than ISO 639-3 lists. It bounds the model, which every task receives.
@@ -30,6 +32,7 @@ _BITS = 21
 _LAST = 2**_BITS - 1
 _BLANK = ord(" ")
 _COUNTS = struct(lang=STRING, gram=LONG, count=LONG)
+_SAVED_PROFILES = struct(ranked=MapType(STRING, ArrayType(STRING)), size=INT)
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,15 @@ class Profiles:
     ranked: Mapping[str, Sequence[str]]
     size: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new version of the profiles, so that later documents need no labelled corpus."""
+        row = {language: list(grams) for language, grams in self.ranked.items()}, self.size
+        replace_table(spark.createDataFrame([row], _SAVED_PROFILES).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Profiles":
+        return cls(*spark.read.parquet(current_path(spark, path)).first())
+
 
 def learn_profiles(docs: DataFrame, size: int = 500, text: str = "text", lang: str = "lang") -> Profiles:
     """Count the n-grams of all whole texts by language.

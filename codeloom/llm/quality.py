@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -20,7 +20,8 @@ from codeloom.llm.arrays import opens_run, owners, tally
 from codeloom.llm.batches import annotate, as_lists, whole_text
 from codeloom.llm.factorisation import FactorisationMachine, SparseRows
 from codeloom.llm.words import Words, split_words, text_bytes
-from codeloom.schemas import DOUBLE, INT, struct
+from codeloom.schemas import DOUBLE, INT, STRING, struct
+from codeloom.sources.folders import current_path, replace_table
 from codeloom.workspace import materialize, scratch_scope
 
 # The share of each of these classes among a text's bytes is a statistic.
@@ -38,6 +39,14 @@ _BYTE_CLASSES = [
 ]
 STATISTICS = len(_BYTE_CLASSES) + 6
 _FEATURES = struct(indices=ArrayType(INT), values=ArrayType(FloatType()))
+_SAVED_MODEL = struct(
+    bias=DOUBLE,
+    weights=ArrayType(FloatType()),
+    factors=ArrayType(ArrayType(FloatType())),
+    metadata=ArrayType(STRING),
+    centre=ArrayType(FloatType()),
+    spread=ArrayType(FloatType()),
+)
 
 
 @dataclass(frozen=True)
@@ -61,6 +70,18 @@ class QualityModel:
     centre: np.ndarray
     spread: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new version of the model, so that later documents can be scored on the same scale."""
+        bias, weights, factors = self.machine
+        row = bias, weights.tolist(), factors.tolist(), list(self.metadata), self.centre.tolist(), self.spread.tolist()
+        replace_table(spark.createDataFrame([row], _SAVED_MODEL).coalesce(1), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = spark.read.parquet(current_path(spark, path)).first()
+        machine = FactorisationMachine(saved.bias, np.float32(saved.weights), np.float32(saved.factors))
+        return cls(machine, tuple(saved.metadata), np.float32(saved.centre), np.float32(saved.spread))
+
 
 def train_quality(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), training: Training = Training()

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from codeloom.llm import plans
-from codeloom.llm.language import identify_language, learn_profiles
+from codeloom.llm.language import Profiles, identify_language, learn_profiles
 from tests.llm.support import DOCUMENT, by_id, documents, table, with_clashes
 from tests.support.tables import read_rows, tuples
 
@@ -61,6 +61,13 @@ def test_no_rows(spark):
     assert tuples(identify_language(documents(spark, []), nothing)) == []
 
 
+@pytest.mark.parametrize("lessons", [LESSONS, []])
+def test_saved_profiles_come_back_unchanged(spark, tmp_path, lessons):
+    profiles = learn_profiles(table(spark, "text string, lang string", lessons), size=40)
+    profiles.save(spark, str(tmp_path))
+    assert Profiles.load(spark, str(tmp_path)) == profiles
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     found = by_id(plans.document_languages(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(str(one).encode()) % 4 == 2) for one, row in found.items())

@@ -8,7 +8,7 @@ import pytest
 
 from codeloom.llm import factorisation, plans
 from codeloom.llm.factorisation import FactorisationMachine, SparseRows
-from codeloom.llm.quality import Training, score_quality, train_quality
+from codeloom.llm.quality import QualityModel, Training, score_quality, train_quality
 from tests.llm.support import DOCUMENT, VERY_LONG, by_id, documents, prose, table, with_clashes
 from tests.support.tables import read_rows, tuples
 
@@ -59,6 +59,16 @@ def test_odd_rows_bounds_and_reruns(spark, monkeypatch):
     assert good == repeated > 0.9 and junk < 0.1 and 0 <= null == empty <= 1 and 0 <= long <= 1
 
 
+def test_the_last_saved_model_scores_unseen_texts_as_it_did_before(spark, tmp_path):
+    docs = documents(spark, [prose(n, 30) if n % 2 else "BUY!! NOW!! " * (5 + n) for n in range(20)])
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(20)])
+    for metadata in [], ["source"]:
+        model = train_quality(docs, labels, metadata, Training(buckets=256, steps=20))
+        model.save(spark, str(tmp_path))
+    unseen, loaded = documents(spark, [prose("new", 50), "WIN!! " * 9, None]), QualityModel.load(spark, str(tmp_path))
+    assert by_id(score_quality(unseen, loaded)) == by_id(score_quality(unseen, model))
+
+
 def test_no_rows_and_one_class(spark):
     docs = documents(spark, ["a", "b"])
     model = train_quality(documents(spark, []), table(spark, LABELS, []))
