@@ -39,8 +39,11 @@ def add_event_targets(parser: ArgumentParser) -> None:
     add_topics(parser)
 
 
-def send(events: Events, arguments: Namespace, write_log: Callable = event_log.append_to_log) -> None:
-    records = route(events, topics(arguments))
+def send(events: Events, arguments: Namespace) -> None:
+    send_records(route(events, topics(arguments)), arguments, event_log.append_to_log)
+
+
+def send_records(records: DataFrame, arguments: Namespace, write_log: Callable) -> None:
     if arguments.output:
         write_log(records, arguments.output, arguments.compression)
     if arguments.brokers:

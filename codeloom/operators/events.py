@@ -1,6 +1,6 @@
 """Events on the wire: routing to topics, JSON encoding, and strict decoding."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from codeloom.operators import strict_json
-from codeloom.operators.extraction import Events
-from codeloom.operators.relational import union_all
+from codeloom.operators.extraction import Events, Extraction, error_events, metadata_events
+from codeloom.operators.relational import skew_join, union_all
 from codeloom.schemas import (
     BROKER_RECORD,
     EDGE_EVENT,
     ERROR_EVENT,
     FILE,
+    HEADER,
     METADATA_EVENT,
     NODE_EVENT,
     RECORD,
@@ -82,23 +83,49 @@ def wire_time(time: Column) -> Column:
     return F.btrim(F.to_json(F.array(time), _JSON_OPTIONS), F.lit('["]'))
 
 
-def encode(events: DataFrame, topic: Topic) -> DataFrame:
-    """Replace the event's columns by `topic`, `key` and the JSON text `value`. Other columns stay."""
-    fields = {name: F.col(name) for name in topic.schema.names}
+def _record(topic: Topic, without: Collection[str] = ()) -> list[Column]:
+    """An event's `topic`, its `key`, its fields as the JSON text `value`, and its `partition_no`."""
+    fields = {name: F.col(name) for name in topic.schema.names if name not in without}
     keys = topic.schema["properties"].dataType.names if "properties" in fields else []
     fields["properties"] = properties_object({key: F.col("properties")[key] for key in keys})
     if "span" in fields:
         fields["span"] = F.struct(*(F.col("span")[name].alias(name) for name in SPAN.names))
-    value = F.to_json(F.struct(*(column.alias(name) for name, column in fields.items())), _JSON_OPTIONS)
-    others = [name for name in events.columns if name not in fields]
-    return events.select(F.lit(topic.name).alias("topic"), F.col(topic.key).alias("key"), value.alias("value"), *others)
+    return [
+        F.lit(topic.name).alias("topic"),
+        F.col(topic.key).alias("key"),
+        F.to_json(F.struct(*(column.alias(name) for name, column in fields.items())), _JSON_OPTIONS).alias("value"),
+        F.pmod(F.hash(topic.key), F.lit(topic.partitions)).alias("partition_no"),
+    ]
+
+
+def encode(events: DataFrame, topic: Topic) -> DataFrame:
+    """Replace the event's columns by `topic`, `key`, the JSON text `value` and `partition_no`. Other columns stay."""
+    return events.select(*_record(topic), *events.drop(*topic.schema.names, "properties").columns)
 
 
 def route(events: Events, topics: Topics = TOPICS) -> DataFrame:
     """All four event tables as keyed JSON, with a `partition_no` that equal keys of a topic share."""
+    return union_all(map(encode, events, topics))
+
+
+def route_extraction(extraction: Extraction, topics: Topics = TOPICS) -> DataFrame:
+    """The same records as `route(extraction.events)`, with less encoding.
+
+    A text has the same nodes and edges in every snapshot that holds it. So those are encoded once, as is
+    each file's header, and an event is the two spliced together.
+    """
+    shared = zip([extraction.complete_nodes, extraction.text_edges], topics)
+    bodies = union_all(rows.select("text_id", *_record(topic, without=HEADER.names)) for rows, topic in shared)
+    bodies = bodies.withColumn("value", F.ltrim("value", F.lit("{")))
+    header = F.rtrim(F.to_json(F.struct(*HEADER.names), _JSON_OPTIONS), F.lit("}"))
+    spliced = skew_join(extraction.headers.select("text_id", header.alias("header")), bodies, ["text_id"])
     return union_all(
-        encode(table, topic).withColumn("partition_no", F.pmod(F.hash("key"), F.lit(topic.partitions)))
-        for table, topic in zip(events, topics)
+        [
+            spliced.withColumn("value", F.concat("header", F.lit(","), "value")).drop("text_id", "header"),
+            encode(extraction.long_line_events, topics.nodes),
+            encode(metadata_events(extraction.outcomes), topics.metadata),
+            encode(error_events(extraction.outcomes), topics.errors),
+        ]
     )
 
 

@@ -37,7 +37,7 @@ def parse_repo_to_event_log(
 ) -> DataFrame:
     """Append the events of all selected files to a JSON-lines log, and total them per snapshot."""
     extracted = extraction.extract(select_files(read_table(spark, data_dir, "source_files"), selection))
-    append_to_log(events.route(extracted.events), output_folder(spark, output), compression)
+    append_to_log(events.route_extraction(extracted), output_folder(spark, output), compression)
     return extraction.run_totals(extracted.outcomes)
 
 
@@ -46,7 +46,7 @@ def parse_files_to_events(
 ) -> DataFrame:
     """Replace a JSON-lines log by the events of every Python file, and report each file's outcome."""
     extracted = extraction.extract(python_sources(spark, data_dir))
-    replace_log(events.route(extracted.events), output_folder(spark, output), compression)
+    replace_log(events.route_extraction(extracted), output_folder(spark, output), compression)
     return extraction.file_report(extracted.outcomes)
 
 

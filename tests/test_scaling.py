@@ -105,6 +105,13 @@ def test_a_very_long_line_is_stored_once_and_still_reaches_every_event(spark):
     assert dict(tuples(nodes.groupBy("properties.line_text").count())) == {line: 2003, "pass": 1, "": 2}
 
 
+def test_events_spliced_from_shared_texts_equal_those_encoded_one_by_one(spark):
+    texts = {'{é"}': "def f(a):\n    return g(a, '{}')\n", "long.py": f"x = {[7] * 200}", "bad.py": "(", "no.py": None}
+    extracted = extract(sources(spark, texts).union(sources(spark, texts, commit="next")))
+    topics = events.TOPICS.renamed(nodes="staging.nodes")
+    assert_same_rows(tuples(events.route_extraction(extracted, topics)), tuples(events.route(extracted.events, topics)))
+
+
 def body_shuffles(plan):
     return len(re.findall(r"\) Exchange\nInput .*\b(?:content|text)#", plan))
 
