@@ -61,10 +61,10 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 
 
 def _limit_batches(rows: DataFrame) -> None:
-    """Unless the session has its own limit, let no more wait in a worker than a few slices."""
+    """Unless the session has its own limit, send a slice at a time. The row that crosses the limit needs room too."""
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, str(3 * SLICE_BYTES))
+        settings.set(_BATCH_BYTES, str(SLICE_BYTES * 3 // 4))
 
 
 def _results(kernel: Kernel, columns: Sequence[pa.Array], row_type: pa.StructType) -> Iterator[pa.StructArray]:
@@ -75,4 +75,6 @@ def _results(kernel: Kernel, columns: Sequence[pa.Array], row_type: pa.StructTyp
         yield from _results(kernel, [column[count // 2 :] for column in columns], row_type)
     elif count:
         outputs = [pa.array(values, field.type) for values, field in zip(kernel(*columns), row_type, strict=True)]
+        # Workers outlive their tasks, and would each keep the working memory of their largest slice.
+        pa.default_memory_pool().release_unused()
         yield pa.StructArray.from_arrays(outputs, fields=list(row_type))
