@@ -1,13 +1,15 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass writes the signs of random projections one after another into a key, sorts the vectors by it, and
-compares every vector with a bounded window of those that follow. The verified pairs of all passes are united
-into groups. A window cannot hold all pairs of a large group, so the links inside each group are then counted
-exactly, without ever being listed.
+compares every vector with a window of those that follow, and with its whole *run*: the vectors whose keys start
+with the same bits. Whether a pair shares a run depends on its angle alone, so no other vectors can push it apart.
+A run too long for a tile is a *crowd*, and is compared piece by piece once the windows have joined what they can.
+The verified pairs of all passes are united into groups. The links inside each group are then counted exactly,
+without ever being listed.
 
 What travels with every pass is a *sketch*: the vector's direction, rounded to one byte per component. Its *blur*
 is its distance from the true direction, so the triangle inequality proves or refutes nearly every link. The full
-vectors follow only where a link is left in doubt.
+vectors follow only where a link is left in doubt, and into crowds.
 """
 
 from collections.abc import Callable
@@ -29,16 +31,20 @@ from codeloom.schemas import BINARY, LONG, STRING, struct
 from codeloom.workspace import materialize
 
 _KEY_BITS = 48
-# A task takes one tile of a sorted pass at a time, or two pieces of a group.
+# A task takes one tile of a sorted pass at a time, or two pieces of a group. A run longer than a piece is a crowd.
 _WINDOWS_PER_TILE = 8
 _WINDOWS_PER_PIECE = 4
+# Runs are named by their first rank. This name is for all the crowds of a scope taken together.
+_POOL = -1
+# Rows of a tile that are multiplied at a time.
+_BLOCK_ROWS = 128
 # Added to each blur, to cover the rounding of floating-point arithmetic.
 _ROUNDING = 1e-6
 _LINK = struct(src=LONG, dst=LONG)
-_PLACE = struct(scope=LONG, tile=LONG, rank=LONG, point=LONG)
+_PLACE = struct(scope=LONG, tile=LONG, rank=LONG, last=LONG, point=LONG)
 
-# Takes a sorted tile, the threshold and the window.
-_Scan = Callable[[pa.Table, float, int], pa.Table]
+# Takes a sorted tile and the threshold.
+_Scan = Callable[[pa.Table, float], pa.Table]
 
 
 def near_duplicate_vectors(
@@ -49,7 +55,8 @@ def near_duplicate_vectors(
     Returns one row per row: the integer `vec_id`, `n_links` (other rows linked directly), `component_id`
     (the least ID that links reach) and `kept` (that ID is its own). Cosines are taken in double precision, and
     no link is below the threshold. There are enough passes to miss a lone pair at the threshold with probability
-    `miss_rate`, if the directions of a label are well spread; closer pairs are missed far more rarely.
+    `miss_rate` at most, however the directions of a label are spread; closer pairs are missed far more rarely.
+    Crowded directions cost time instead, up to one comparison of all pairs of the label.
 
     A row links with nothing if its ID, label or vector is null, or if the vector is empty, zero, or has a null or
     non-finite component; a null ID has no component and is kept. Equal vectors, repeated rows included, link with
@@ -73,9 +80,15 @@ def near_duplicate_vectors(
     rows = materialize(skew_join(rows.select("id", "digest"), classes, ["digest"], "left"), "classes")
 
     (largest,) = points.groupBy("scope").count().agg(F.max("count")).first()
-    passes = passes_needed(largest or 0, threshold, window, miss_rate)
+    passes, bits = passes_needed(largest or 0, threshold, window, miss_rate), _run_bits(largest or 0, window)
     copies = rows.filter(F.col("id") != F.col("representative")).select("id", "representative")
-    groups = components(materialize(_search(points, threshold, window, passes, seed).distinct().union(copies), "links"))
+    # Unlike an ID, this name is never shared by many vectors.
+    named = points.select("scope", F.xxhash64("digest").alias("point"), "id", "vector")
+    links, crowds = _search(named, threshold, window, passes, bits, seed)
+    groups = components(materialize(links.distinct().union(copies), "links"))
+    if crowds is not None:
+        links = _search_crowds(crowds, named, groups, threshold, window * _WINDOWS_PER_TILE)
+        groups = components(materialize(links.distinct().union(groups), "links"))
 
     reach = _count_within(skew_join(points, groups, ["id"]), threshold, window * _WINDOWS_PER_PIECE)
     component = F.coalesce("component", "id")
@@ -88,35 +101,86 @@ def near_duplicate_vectors(
 
 
 def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float) -> int:
-    """A pair shares a window once it agrees in as many leading bits as split the vectors into windows."""
+    """A pair is compared once it agrees in the bits that make a run, which are log2(vectors / window) at most."""
     if vectors <= window:
         return 1
     agreement = (1 - acos(threshold) / pi) ** log2(vectors / window)
     return ceil(log(miss_rate) / log(1 - agreement))
 
 
-def _search(points: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """Links that connect whatever the verified pairs connect. Only keys are sorted; sketches join them afterwards."""
-    # Unlike an ID, this name is never shared by many vectors.
-    points = points.select("scope", F.xxhash64("digest").alias("point"), "id", "vector")
+def _run_bits(vectors: int, window: int) -> int:
+    """The leading bits that make a run. Rounding up would need more passes than `passes_needed` gives."""
+    return max(vectors // window, 1).bit_length() - 1
+
+
+def _search(
+    points: DataFrame, threshold: float, window: int, passes: int, bits: int, seed: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Links that connect whatever the verified pairs connect, and the points of each crowd, if there are any.
+
+    Only keys are sorted; sketches join them afterwards.
+    """
     described = struct(keys=ArrayType(LONG), sketch=BINARY, blur=FloatType())
     sketches = annotate(points, partial(_describe, passes, seed), ["vector"], described).drop("vector")
     sketches = materialize(sketches, "sketches")
     entries = sketches.select("scope", "point", F.posexplode("keys").alias("pass", "key"))
     ranked, _ = row_numbers(entries, ["pass", "scope", "key", "point"], "rank")
-    # Tiles are cut by rank, so equal keys cannot overfill one. The last window of each also opens the next.
-    tiles = (F.floor((F.col("rank") + lead) / (window * _WINDOWS_PER_TILE)) for lead in (0, window))
-    placed = ranked.select("scope", "point", "rank", F.explode(F.array_distinct(F.array(*tiles))).alias("tile"))
+    ranked = ranked.withColumn("prefix", F.shiftright("key", _KEY_BITS - bits))
+    run = ["pass", "scope", "prefix"]
+    runs = ranked.groupBy(*run).agg(F.min("rank").alias("run"), F.count("*").alias("size"))
+    runs = materialize(runs.filter(F.col("size") > window), "runs")
+    ranked, crowded = skew_join(ranked, runs, run, "left"), F.col("size") > window * _WINDOWS_PER_PIECE
+    # Each row meets those that follow it, up to the rank `last`.
+    last = F.greatest(F.col("rank") + window, F.when(~crowded, F.col("run") + F.col("size") - 1))
+    # Tiles are cut by rank, so equal keys cannot overfill one. The rows that reach into the next also open it.
+    tiles = F.array_distinct(F.array(*(F.floor(end / (window * _WINDOWS_PER_TILE)) for end in (F.col("rank"), last))))
+    placed = ranked.select("scope", "point", "rank", last.alias("last"), F.explode(tiles).alias("tile"))
 
     def scan(places: DataFrame, payload: DataFrame, kernel: _Scan, schema: StructType) -> DataFrame:
         def scan_tile(tile: pa.Table) -> pa.Table:
-            return kernel(tile.sort_by("rank"), threshold, window)
+            return kernel(tile.sort_by("rank"), threshold)
 
         return skew_join(places, payload, ["scope", "point"]).groupBy("scope", "tile").applyInArrow(scan_tile, schema)
 
     found = materialize(scan(placed, sketches.drop("keys"), _scan_sketches, struct(_LINK, _PLACE)), "findings")
     doubts = materialize(found.select(*_PLACE.names).dropna(), "doubts")
-    return found.select(*_LINK.names).dropna().union(scan(doubts, points, _scan_vectors, _LINK))
+    links = found.select(*_LINK.names).dropna().union(scan(doubts, points, _scan_vectors, _LINK))
+    return links, None if runs.filter(crowded).isEmpty() else ranked.filter(crowded).select("scope", "run", "point")
+
+
+def _search_crowds(
+    crowds: DataFrame, points: DataFrame, groups: DataFrame, threshold: float, piece_rows: int
+) -> DataFrame:
+    """Links between the components of `groups` that any pair within a crowd connects.
+
+    A crowd's largest component is its core. Pairs inside it can connect nothing more, so they are not computed.
+    Where the crowds of a scope overlap so much that it is less work, they are pooled and compared once.
+    """
+    known = skew_join(points, groups, ["id"], "left")
+    known = known.select("scope", "point", F.coalesce("component", "id").alias("component"))
+    crowds = crowds.union(crowds.withColumn("run", F.lit(_POOL)).distinct())
+    members = materialize(skew_join(crowds, known, ["scope", "point"]), "crowds")
+    crowd, pool = ["scope", "run"], F.col("run") == _POOL
+    parts = members.groupBy(*crowd, "component").count()
+    sizes = parts.groupBy(*crowd).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max("count").alias("core_rows"),
+        (F.sum("count") - F.max("count")).alias("outer_rows"),
+    )
+    sizes = materialize(sizes, "sizes")
+    work = F.col("outer_rows").cast("double") * (F.col("outer_rows") / 2 + F.col("core_rows"))
+    choices = sizes.groupBy("scope").agg((F.sum(F.when(pool, work)) <= F.sum(F.when(~pool, work))).alias("pooled"))
+    chosen = skew_join(sizes, choices, ["scope"]).filter(pool == F.col("pooled"))
+    pieces = (F.ceil(F.col(f"{part}_rows") / piece_rows).alias(f"{part}_pieces") for part in ("outer", "core"))
+    members = skew_join(members, chosen.select(*crowd, "largest", *pieces), crowd)
+    members = skew_join(members, points.select("scope", "point", "vector"), ["scope", "point"])
+    placed = _pair_pieces(members.withColumn("core", F.col("component") == F.col("largest")), F.col("point"))
+    tile = [*crowd, "low", "high"]
+
+    def link(rows: pa.Table) -> pa.Table:
+        return _link_tile(rows, threshold)
+
+    return placed.select(*tile, "piece", "component", "vector").groupBy(*tile).applyInArrow(link, _LINK)
 
 
 def _count_within(members: DataFrame, threshold: float, piece_rows: int) -> DataFrame:
@@ -134,12 +198,7 @@ def _count_within(members: DataFrame, threshold: float, piece_rows: int) -> Data
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("reach"),
     )
     members = skew_join(members, shapes, ["component", "scope"])
-
-    outer, draw = F.col("outer_pieces"), F.xxhash64("digest")
-    piece = F.when(F.col("core"), outer + F.pmod(draw, F.col("core_pieces"))).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(F.col("core"), outer).otherwise(outer + F.col("core_pieces")) - 1)
-    placed = members.filter(outer > 0).withColumn("piece", piece).withColumn("partner", F.explode(partners))
-    placed = placed.withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
+    placed = _pair_pieces(members, F.xxhash64("digest"))
     tile = ["component", "scope", "low", "high"]
 
     def count(rows: pa.Table) -> pa.Table:
@@ -151,6 +210,15 @@ def _count_within(members: DataFrame, threshold: float, piece_rows: int) -> Data
     return counted.groupBy("digest").agg(F.sum("reach").alias("reach"))
 
 
+def _pair_pieces(members: DataFrame, draw: Column) -> DataFrame:
+    """Deal each row to a `piece`, and repeat it for each tile of pieces `low` and `high` that are not both core."""
+    outer = F.col("outer_pieces")
+    piece = F.when(F.col("core"), outer + F.pmod(draw, F.col("core_pieces"))).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(F.col("core"), outer).otherwise(outer + F.col("core_pieces")) - 1)
+    placed = members.filter(outer > 0).withColumn("piece", piece).withColumn("partner", F.explode(partners))
+    return placed.withColumns({"low": F.least("piece", "partner"), "high": F.greatest("piece", "partner")})
+
+
 def _scaled(vector: Column) -> Column:
     """In double precision, with 1 as the largest magnitude, so that no square overflows."""
     largest = F.array_max(F.transform(vector, lambda value: F.abs(value.cast("double"))))
@@ -196,12 +264,14 @@ def _describe(passes: int, seed: int, vectors: pa.Array) -> tuple:
     return as_lists(passes * np.arange(len(vectors) + 1), keys.ravel()), sketches, blurs
 
 
-def _window_pairs(units: np.ndarray, least_cosine: float, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows at most `window` apart that reach a cosine, as two lines of row numbers, and their cosines."""
+def _close_pairs(tile: pa.Table, units: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that meet and reach a cosine, as two lines of row numbers, and their cosines."""
+    ends = np.searchsorted(tile["rank"].to_numpy(), tile["last"].to_numpy(), "right")
     pairs, cosines = [], []
-    for start in range(0, len(units), window):
-        block = units[start : start + window] @ units[start : start + 2 * window].T
-        close = np.triu(np.tril(block >= least_cosine, window), 1)
+    for start in range(0, len(units), _BLOCK_ROWS):
+        stops = ends[start : start + _BLOCK_ROWS, None]
+        block = units[start : start + _BLOCK_ROWS] @ units[start : stops.max()].T
+        close = np.triu((block >= least_cosine) & (np.arange(start, stops.max()) < stops), 1)
         pairs.append(start + np.stack(close.nonzero()))
         cosines.append(block[close])
     return np.hstack(pairs), np.concatenate(cosines)
@@ -217,24 +287,31 @@ def _links(ids: np.ndarray, least: np.ndarray) -> pa.Table:
     return pa.table({"src": ids[ids != least], "dst": least[ids != least]})
 
 
-def _scan_sketches(tile: pa.Table, threshold: float, window: int) -> pa.Table:
+def _scan_sketches(tile: pa.Table, threshold: float) -> pa.Table:
     """The links that the sketches prove, and the places of the rows whose vectors might connect still more."""
     ids, blurs, radius = tile["id"].to_numpy(), tile["blur"].to_numpy().astype(np.float64), sqrt(2 - 2 * threshold)
     units = _directions(np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1))
-    pairs, cosines = _window_pairs(units, 1 - (radius + 2 * blurs.max()) ** 2 / 2, window)
+    pairs, cosines = _close_pairs(tile, units, 1 - (radius + 2 * blurs.max()) ** 2 / 2)
     excess, slack = np.sqrt(np.maximum(2 - 2 * cosines, 0)) - radius, blurs[pairs].sum(axis=0)
     least = _least_ids(ids, pairs[:, excess <= -slack])
     doubtful = np.unique(pairs[:, (excess <= slack) & (least[pairs[0]] != least[pairs[1]])])
     return pa.concat_tables([_links(ids, least), tile.select(_PLACE.names).take(doubtful)], promote_options="default")
 
 
-def _scan_vectors(tile: pa.Table, threshold: float, window: int) -> pa.Table:
-    """Verify each vector against the next `window`. Rows that left the tile only brought the others closer."""
+def _scan_vectors(tile: pa.Table, threshold: float) -> pa.Table:
+    """Verify each vector against those that follow it, up to its `last` rank."""
     ids = tile["id"].to_numpy()
-    pairs, _ = _window_pairs(_unit_rows(tile["vector"]), threshold, window)
+    pairs, _ = _close_pairs(tile, _unit_rows(tile["vector"]), threshold)
     return _links(ids, _least_ids(ids, pairs))
 
 
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    ids, units = tile["component"].to_numpy(), _unit_rows(tile["vector"])
+    left, right = (np.flatnonzero(tile["piece"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+    rows, columns = ((units[left] @ units[right].T >= threshold) & (ids[left, None] != ids[right])).nonzero()
+    return _links(ids, _least_ids(ids, np.stack([left[rows], right[columns]])))
+
+
 def _count_tile(tile: pa.Table, threshold: float) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["piece"], tile[side])) for side in ("low", "high"))
     reach = [np.zeros(len(side), np.int64) for side in (left, right)]

@@ -1,6 +1,6 @@
 """Sorted projection passes against the cosines of all pairs."""
 
-from math import inf, nan, sqrt
+from math import acos, cos, inf, nan, sin, sqrt
 
 import numpy as np
 
@@ -19,6 +19,18 @@ def at_cosine(generator, unit, cosine):
     return cosine * unit + sqrt(1 - cosine**2) * other / np.linalg.norm(other)
 
 
+def assert_matches_all_pairs(spark, labels, **options):
+    """`labels` holds the unit vectors of each label."""
+    rows, expected = [], []
+    for label, vectors in enumerate(map(np.array, labels)):
+        ids = range(len(rows), len(rows) + len(vectors))
+        near = {one: (ids[0] + np.flatnonzero(vectors @ unit >= 0.93)).tolist() for one, unit in zip(ids, vectors)}
+        least = least_reachable(ids, ((one, other) for one in ids for other in near[one]))
+        expected += [(one, len(near[one]) - 1, least[one], least[one] == one) for one in ids]
+        rows += [(one, unit.tolist(), label) for one, unit in zip(ids, vectors)]
+    assert_same_rows(tuples(near_duplicate_vectors(table(spark, VECTORS, rows), **options)), expected)
+
+
 def test_lone_pairs_a_cloud_a_chain_and_copies_match_all_pairs(spark):
     generator = np.random.default_rng(0)
     vectors = [row / np.linalg.norm(row) for row in generator.normal(size=(500, 32))]
@@ -37,6 +49,35 @@ def test_lone_pairs_a_cloud_a_chain_and_copies_match_all_pairs(spark):
     assert_same_rows(tuples(near_duplicate_vectors(rows, window=16, miss_rate=1e-5)), expected)
 
 
+def test_lone_pairs_are_found_in_a_large_label_that_leans_one_way(spark):
+    generator = np.random.default_rng(3)
+    vectors = [at_cosine(generator, np.full(64, 1 / 8), 0.92) for _ in range(10_000)]
+    vectors += [at_cosine(generator, unit, 0.9301) for unit in vectors[:500]]
+    assert_matches_all_pairs(spark, [vectors])
+
+
+def test_vectors_near_a_single_member_of_a_dense_family_join_it(spark):
+    generator = np.random.default_rng(4)
+    inner, outer = acos(0.99), acos(0.99) + acos(0.9301)
+
+    def family(centre):
+        sides = [at_cosine(generator, centre, 0) for _ in range(600)]
+        members = [cos(inner) * centre + sin(inner) * side for side in sides]
+        return members + [cos(outer) * centre + sin(outer) * side for side in sides[:20]]
+
+    axes = np.eye(64)
+    labels = [family(axes[0]), family(axes[0]) + family(axes[1]) + family(axes[2])]
+    assert_matches_all_pairs(spark, labels, window=8)
+
+
+def test_runs_longer_than_a_window_are_compared_whole_across_tiles(spark):
+    generator = np.random.default_rng(5)
+    labels = [[row / np.linalg.norm(row) for row in rows] for rows in generator.normal(size=(40, 15, 64))]
+    labels = [units + [at_cosine(generator, unit, 0.9301) for unit in units] for units in labels]
+    # Each label is one run, and this rate gives a single pass, so no other makes up for a miss.
+    assert_matches_all_pairs(spark, labels, window=16, miss_rate=0.5)
+
+
 def test_pairs_too_close_to_the_threshold_for_their_sketches_are_decided_exactly(spark):
     generator = np.random.default_rng(1)
     units = [row / np.linalg.norm(row) for row in generator.normal(size=(100, 64))]
