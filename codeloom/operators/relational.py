@@ -77,6 +77,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return joined.drop("_key")
 
 
+def join_to_many(few: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `skew_join` that streams the `many` past the `few`, and neither sorts nor broadcasts them.
+
+    Spark takes the output of a Python stage to be as small as its input, and would gather it in one place.
+    """
+    return skew_join(few.hint("shuffle_hash"), many, on)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows with unique `keys` over all cores, ahead of work that costs much per byte.
 

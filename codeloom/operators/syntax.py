@@ -18,7 +18,7 @@ from codeloom.functions.paths import dotted, module_name
 from codeloom.functions.text import decode_source
 from codeloom.kernels import flatten
 from codeloom.kernels.trees import FAILURE, failure_rows
-from codeloom.operators.relational import one_of_each, skew_join
+from codeloom.operators.relational import join_to_many, one_of_each, skew_join
 from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import FILE, SNAPSHOT_FILE
 
@@ -92,7 +92,7 @@ class Corpus:
 
     def per_file(self, facts: DataFrame) -> DataFrame:
         """Repeat the facts of each text for every file that holds it."""
-        return skew_join(self.files(), facts.drop(*FILE), ["text_id"])
+        return join_to_many(self.files(), facts.drop(*FILE), ["text_id"])
 
 
 def is_statement() -> Column:
