@@ -1,10 +1,13 @@
 """What the jobs broadcast, shuffle and write. All sources and events here are made up for the tests."""
 
+import gzip
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from codeloom.functions.identity import pack_ids, unpack_ids
+from codeloom.operators import fanout
 from codeloom.plans.catalog import PLANS
 from tests.support.tables import NOON, source_rows, tuples, write_tables
 
@@ -56,3 +59,24 @@ def test_syntax_rows_are_never_broadcast(traced, history):
     rows, plans = traced("containment_edges", history)
     assert len(rows) == 26
     assert "BroadcastExchange" not in plans
+
+
+def logged_lines(folder):
+    return sorted(b"".join(gzip.decompress(file.read_bytes()) for file in folder.rglob("part-*.gz")).splitlines())
+
+
+def test_events_reach_the_log_unshuffled_unless_a_text_has_many_snapshots(traced, history, tmp_path, monkeypatch):
+    rows, plans = traced("parse_files_to_events", history, tmp_path / "listed")
+    assert shuffles(plans, "value") == 0
+    assert len(logged_lines(tmp_path / "listed")) == sum(nodes + edges + 1 for *_, nodes, edges in rows)
+    monkeypatch.setattr(fanout, "MAX_LISTED", 1)
+    _, plans = traced("parse_files_to_events", history, tmp_path / "joined")
+    assert shuffles(plans, "value") == 1
+    assert logged_lines(tmp_path / "joined") == logged_lines(tmp_path / "listed")
+
+
+def test_any_id_survives_packing(spark):
+    ids = ["0a" * 20, "0A" * 20, "0a" * 20 + "\n", "0a" * 19, "#" + "\n" * 20, "\n" * 20, "é", "", None]
+    packed = pack_ids(spark.createDataFrame(zip(ids), "edge_id string"))
+    assert len(set(tuples(packed))) == len(ids) and len(packed.first().edge_id) == 21
+    assert tuples(unpack_ids(packed)) == list(zip(ids))
