@@ -80,3 +80,9 @@ def test_any_id_survives_packing(spark):
     packed = pack_ids(spark.createDataFrame(zip(ids), "edge_id string"))
     assert len(set(tuples(packed))) == len(ids) and len(packed.first().edge_id) == 21
     assert tuples(unpack_ids(packed)) == list(zip(ids))
+
+
+def test_whole_repositories_are_logged_without_shuffling_events(traced, history, tmp_path):
+    rows, plans = traced("parse_repo_to_event_log", history, tmp_path)
+    assert shuffles(plans, "value") == 0
+    assert len(logged_lines(tmp_path)) == sum(files + nodes + edges for _, _, files, *_, nodes, edges in rows)
