@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -86,3 +87,13 @@ def test_whole_repositories_are_logged_without_shuffling_events(traced, history,
     rows, plans = traced("parse_repo_to_event_log", history, tmp_path)
     assert shuffles(plans, "value") == 0
     assert len(logged_lines(tmp_path)) == sum(files + nodes + edges for _, _, files, *_, nodes, edges in rows)
+
+
+def test_compared_ids_are_not_shuffled_again_to_meet_their_files(traced, history, monkeypatch):
+    rows, plans = traced("snapshot_id_diff", history)
+    assert (shuffles(plans, "id", "in_before"), shuffles(plans, "id")) == (1, 2)
+    statements = Counter((row[2], row[-1]) for row in rows if row[-2] == "Assign")
+    assert statements == {("kept.py", "stable"): 1} | {("edited.py", s): 1 for s in ["stable", "added", "removed"]}
+    assert len(set(rows)) == len(rows)
+    monkeypatch.setattr(fanout, "MAX_LISTED", 0)
+    assert Counter(traced("snapshot_id_diff", history)[0]) == Counter(rows)
