@@ -97,3 +97,9 @@ def test_compared_ids_are_not_shuffled_again_to_meet_their_files(traced, history
     assert len(set(rows)) == len(rows)
     monkeypatch.setattr(fanout, "MAX_LISTED", 0)
     assert Counter(traced("snapshot_id_diff", history)[0]) == Counter(rows)
+
+
+def test_a_commit_shuffles_whole_nodes_once_for_each_load(traced, history):
+    rows, plans = traced("apply_commit_to_stores", history)
+    assert {row[2:5] for row in rows} == {("kept.py", "unchanged", "c1"), ("edited.py", "loaded", "c2")}
+    assert shuffles(plans, "element_id", "properties", "offset_no") == 2
