@@ -4,6 +4,7 @@ import gzip
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -103,3 +104,16 @@ def test_a_commit_shuffles_whole_nodes_once_for_each_load(traced, history):
     rows, plans = traced("apply_commit_to_stores", history)
     assert {row[2:5] for row in rows} == {("kept.py", "unchanged", "c1"), ("edited.py", "loaded", "c2")}
     assert shuffles(plans, "element_id", "properties", "offset_no") == 2
+
+
+def codecs(folder):
+    files = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
+def test_graph_tables_count_repeated_ids_and_are_not_shuffled_after_that(traced, history, tmp_path):
+    rows, plans = traced("corpus_graph_tables", history, tmp_path)
+    assert shuffles(plans, "edge_id", "occurrences") == 0 and codecs(tmp_path) == {"ZSTD"}
+    repeats = Counter((row[2], row[5], row[-1]) for row in rows if row[-1] > 1)
+    assert repeats == {("kept.py", kind, 2): 2 for kind in ["Name", "AST_CHILD", "DFG"]}
+    assert len({row[:5] for row in rows}) == len(rows)
