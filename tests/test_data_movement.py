@@ -117,3 +117,10 @@ def test_graph_tables_count_repeated_ids_and_are_not_shuffled_after_that(traced,
     repeats = Counter((row[2], row[5], row[-1]) for row in rows if row[-1] > 1)
     assert repeats == {("kept.py", kind, 2): 2 for kind in ["Name", "AST_CHILD", "DFG"]}
     assert len({row[:5] for row in rows}) == len(rows)
+
+
+def test_stores_are_loaded_by_one_shuffle_and_checked_without_moving_edges(traced, history, tmp_path):
+    rows, plans = traced("sources_to_stores", history, tmp_path)
+    assert [row[:9] for row in rows] == [("r", "c2", 2, 0, 0, 0, 0, 2, 0)]
+    assert shuffles(plans, "element_id", "properties", "offset_no") == shuffles(plans, "source_id", "target_id") == 1
+    assert codecs(tmp_path / "topics") == codecs(tmp_path / "graph") == {"ZSTD"}
