@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.operators.graph import Graph, as_elements, flatten
-from codeloom.operators.relational import skew_join, union_all
+from codeloom.operators.relational import broadcast_if_small, skew_join, union_all
 from codeloom.schemas import EDGE_PROPERTIES, FILE, LONG, NODE_PROPERTIES, PARSE, TABLES, struct
-from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.keyed_table import WideTable
 from codeloom.sources.tables import empty_table
 from codeloom.workspace import checkpoint, concurrently
 
 
-class ElementTable(KeyedTable):
+class ElementTable(WideTable):
     """Nodes or edges by ID. The last event wins, while properties accumulate key by key.
 
     Each property is stored with the `seq` that wrote it, so loads may come in any order, or twice.
@@ -32,14 +32,14 @@ class ElementTable(KeyedTable):
         stamps = {stamp: F.when(F.col(name).isNotNull(), F.col("seq")) for name, stamp in self.stamps.items()}
         return flatten(events).withColumns(stamps)
 
-    def _merge_rows(self, rows: DataFrame) -> DataFrame:
-        replaced = [name for name in rows.columns if name not in (self.id_column, *self.stamps, *self.stamps.values())]
-        merged = rows.groupBy(self.id_column).agg(
-            F.max_by(F.struct(*replaced), "seq").alias("last"),
+    def _merge_rows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each column has an aggregate of its own, so that a reader shuffles only those that it uses."""
+        replaced = [name for name in rows.columns if name not in (*keys, *self.stamps, *self.stamps.values())]
+        return rows.groupBy(*keys).agg(
+            *(F.max_by(name, "seq").alias(name) for name in replaced),
             *(F.max_by(name, stamp).alias(name) for name, stamp in self.stamps.items()),
             *(F.max(stamp).alias(stamp) for stamp in self.stamps.values()),
         )
-        return merged.select("*", "last.*").drop("last")
 
 
 def node_table(spark: SparkSession, store: str) -> ElementTable:
@@ -57,9 +57,10 @@ def replay_in_stages(node_events: DataFrame, edge_events: DataFrame, store: str)
     if nodes.exists() or edges.exists():
         raise ValueError(f"the replay needs an empty store, but {store} holds a graph")
     first_parses = checkpoint(node_events.groupBy(*FILE).agg(F.min("event_time").alias("event_time")))
+    known = broadcast_if_small(first_parses)
 
     def load(table: ElementTable, log: DataFrame, how: str) -> None:
-        table.upsert(table.stamped(skew_join(log, first_parses, PARSE, how)))
+        table.upsert(table.stamped(skew_join(log, known, PARSE, how)))
         table.verify_unique(table.id_column)
 
     stages = []
@@ -67,7 +68,7 @@ def replay_in_stages(node_events: DataFrame, edge_events: DataFrame, store: str)
         concurrently(spark, partial(load, nodes, node_events, how), partial(load, edges, edge_events, how))
         # Written parts never change, so these rows still describe this stage after later loads.
         graph = Graph(nodes.read(), edges.read())
-        stored = as_elements(graph.nodes, graph.links()).select(*FILE, "element")
+        stored = as_elements(graph.nodes, graph.plain_links()).select(*FILE, "element")
         listed = first_parses.select(*FILE, F.lit("file").alias("element"))
         stages.append(stored.union(listed).withColumn("stage", F.lit(stage)))
 

@@ -54,6 +54,14 @@ class Graph:
             links = skew_join(links, self._as_end(end, columns), [*self.scope, f"{end}_id"])
         return links
 
+    def plain_links(self) -> DataFrame:
+        """The same rows as `links()`. Only IDs are shuffled, unless very many are absent, but edges are read twice."""
+        links, absent = self.edges.dropna(subset=[*self.scope, "source_id", "target_id"]), self._absent_ends()
+        for end in ["source", "target"]:
+            key = [*self.scope, f"{end}_id"]
+            links = skew_join(links, absent.toDF(*key), key, "left_anti")
+        return links.select(*self.edges.columns)
+
     def with_missing(self) -> DataFrame:
         """All edges, and which end is `missing`: `source`, `target`, `both` or null."""
         edges, absent, lacks = self.edges, self._absent_ends(), []

@@ -3,6 +3,7 @@
 import gzip
 import re
 from collections import Counter
+from hashlib import sha1
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrameWriter
 from codeloom.functions.identity import pack_ids, unpack_ids
 from codeloom.operators import fanout
 from codeloom.plans.catalog import PLANS
-from tests.support.tables import NOON, source_rows, tuples, write_tables
+from tests.support.events import edge, node
+from tests.support.tables import NOON, settings, source_rows, tuples, write_tables
 
 KEPT, OLD, NEW = "x = 1\nf(x, x)\n", "a = 1\nb = a\n", "a = 1\nc = a\n"
 
@@ -124,3 +126,26 @@ def test_stores_are_loaded_by_one_shuffle_and_checked_without_moving_edges(trace
     assert [row[:9] for row in rows] == [("r", "c2", 2, 0, 0, 0, 0, 2, 0)]
     assert shuffles(plans, "element_id", "properties", "offset_no") == shuffles(plans, "source_id", "target_id") == 1
     assert codecs(tmp_path / "topics") == codecs(tmp_path / "graph") == {"ZSTD"}
+
+
+def digest(name):
+    return sha1(name.encode()).hexdigest()
+
+
+@pytest.fixture
+def logs(spark, tmp_path_factory):
+    """The graph of `def f(): x = input(); return eval(x)` with one lost node, planned as if it were large."""
+    kinds = {"m": "Module", "f": "FunctionDef", "=": "Assign", "input": "Call", "return": "Return", "eval": "Call"}
+    children = {"m": ["f"], "f": ["=", "return", "lost"], "=": ["input"], "return": ["eval"], "eval": ["x"]}
+    nodes = [node(digest(name), kind, label=name) for name, kind in (kinds | {"x": "Name"}).items()]
+    edges = [edge(digest(parent), digest(child)) for parent, names in children.items() for child in names]
+    edges += [edge(digest(name), digest("m"), "CALLS", callee=name) for name in ["input", "eval"]]
+    edges.append(edge(digest("="), digest("x"), "DFG", name="x"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield write_tables(tmp_path_factory.mktemp("logs"), node_events=nodes, edge_events=edges, head_files=[])
+
+
+def test_the_stages_of_a_replay_are_chosen_without_shuffling_the_logs(traced, logs):
+    rows, plans = traced("graph_replay_idempotence", logs)
+    assert sorted(rows) == [("r", "m.py", stage, 7, 9) for stage in ["edited", "first", "repeat"]]
+    assert shuffles(plans, "seq", "_key") == 0
