@@ -18,7 +18,7 @@ from codeloom.sources.folders import Folder, replace_table
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.tables import empty_table
 from codeloom.streaming.sink import Sink, cached
-from codeloom.workspace import checkpoint, concurrently
+from codeloom.workspace import checkpoint, concurrently, materialize
 
 _COUNTS = ["statements", "class_count", "function_count"]
 # Versions compare by their first two fields, so the greatest struct is the newest version.
@@ -78,7 +78,8 @@ class IncrementalExtractor(Sink):
             self.states.upsert(updated)
 
     def _events_of(self, batch: DataFrame, changed: DataFrame) -> Events:
-        events = extract(skew_join(batch, changed.filter(~F.col("restored")), SNAPSHOT_FILE, "left_semi")).events
+        sources = skew_join(batch, changed.filter(~F.col("restored")), SNAPSHOT_FILE, "left_semi")
+        events = extract(materialize(sources, "sources")).events
         restored = changed.filter("restored")
         known = self.metadata.lookup(restored.select(*FILE)).drop("commit_sha", "event_time")
         repeated = known.join(restored, FILE).select(*events.metadata.columns)

@@ -149,3 +149,9 @@ def test_the_stages_of_a_replay_are_chosen_without_shuffling_the_logs(traced, lo
     rows, plans = traced("graph_replay_idempotence", logs)
     assert sorted(rows) == [("r", "m.py", stage, 7, 9) for stage in ["edited", "first", "repeat"]]
     assert shuffles(plans, "seq", "_key") == 0
+
+
+def test_a_stream_of_versions_writes_its_edges_unshuffled(traced, history, tmp_path):
+    rows, plans = traced("stream_incremental_extract", history, tmp_path)
+    assert sorted(row[1:4] for row in rows) == [("edited.py", "c2", False), ("kept.py", "c2", False)]
+    assert not re.search(r"Exchange\nInput .*\bedge_id#", plans) and codecs(tmp_path / "events") == {"ZSTD"}
