@@ -92,7 +92,7 @@ def broken(sources: DataFrame, pairs: DataFrame) -> DataFrame:
     corpus, role, name = Corpus(sources), F.col("role"), F.col("imported_name")
     tables = corpus.facts(interface_rows, SYMBOL), corpus.files()
     symbols, files = concurrently(sources.sparkSession, *(partial(checkpoint, table) for table in tables))
-    bindings = symbols.filter(role == "binding").select("text_id", "name", F.lit(True).alias("works"))
+    bindings = symbols.filter(role == "binding").select("text_id", "name")
     named = files.select(*SNAPSHOT_FILE, importable_name(F.col("file_path")).alias("module"), "text_id")
     modules = earliest(named, [*SNAPSHOT, "module"], ["file_path"])
     modules = modules.select("repo", F.col("commit_sha").alias("snapshot"), "module", "text_id")
@@ -108,14 +108,15 @@ def broken(sources: DataFrame, pairs: DataFrame) -> DataFrame:
     # An import works in a snapshot if either way finds a binding: the name in the module, or a submodule itself.
     ways = [(F.col("imported_module"), name), (dotted(F.col("imported_module"), name), F.lit(""))]
     tried = imports.select("*", F.inline(F.array(*(F.struct(a.alias("module"), b.alias("name")) for a, b in ways))))
-    tried = skew_join(tried, modules, ["repo", "snapshot", "module"], "left")
-    tried = skew_join(tried, bindings, ["text_id", "name"], "left")
-    parsable = bindings.filter(F.col("name") == "").select("text_id", F.col("works").alias("parses"))
-
-    is_own, is_parents = F.col("snapshot") == F.col("commit_sha"), F.col("snapshot") != F.col("commit_sha")
-    reason = F.when(F.col("text_id").isNull(), "module_missing").when(F.col("parses"), "name_missing")
-    reason = F.when(is_own & (F.col("module") == F.col("imported_module")), reason.otherwise("module_unparsable"))
-    is_broken = (F.count_if(is_parents & F.col("works")) > 0) & (F.count_if(is_own & F.col("works")) == 0)
-    judged = skew_join(tried, parsable, ["text_id"], "left").groupBy(*statement)
-    judged = judged.agg(F.max(reason).alias("reason"), F.min("line").alias("first_line"), is_broken.alias("broken"))
-    return judged.filter("broken").drop("broken")
+    # Most ways find no module. They drop out here, or their null `text_id` would bring them all to one task.
+    found = skew_join(tried, modules.hint("merge"), ["repo", "snapshot", "module"])
+    working = skew_join(found, bindings.hint("merge"), ["text_id", "name"], "left_semi")
+    only_before = F.bool_and(F.col("snapshot") != F.col("commit_sha")).alias("broken")
+    lost = working.groupBy(*statement).agg(F.min("line").alias("first_line"), only_before).filter("broken")
+
+    parsable = bindings.filter(F.col("name") == "").select("text_id", F.lit(True).alias("parses"))
+    fault = F.when(F.col("parses"), "name_missing").otherwise("module_unparsable")
+    faults = skew_join(modules, parsable, ["text_id"], "left").select("repo", "snapshot", "module", fault)
+    module = [*SNAPSHOT, "imported_module"]
+    explained = skew_join(lost, faults.toDF(*module, "fault"), module, "left")
+    return explained.select(*statement, F.coalesce("fault", F.lit("module_missing")).alias("reason"), "first_line")

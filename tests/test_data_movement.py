@@ -155,3 +155,18 @@ def test_a_stream_of_versions_writes_its_edges_unshuffled(traced, history, tmp_p
     rows, plans = traced("stream_incremental_extract", history, tmp_path)
     assert sorted(row[1:4] for row in rows) == [("edited.py", "c2", False), ("kept.py", "c2", False)]
     assert not re.search(r"Exchange\nInput .*\bedge_id#", plans) and codecs(tmp_path / "events") == {"ZSTD"}
+
+
+def test_imports_of_unknown_modules_do_not_meet_under_a_null_key(traced, tmp_path):
+    user = {"user.py": "import os, gone, spoilt\nfrom lib import a, b\n"}
+    files = source_rows(user | {"gone.py": "", "spoilt.py": "", "lib.py": OLD}, commit="c1")
+    files += source_rows(user | {"spoilt.py": "(", "lib.py": NEW}, commit="c2")
+    commits = [{"repo": "r", "commit_sha": "c2", "parent_sha": "c1", "committed_at": NOON}]
+    rows, plans = traced("broken_imports", write_tables(tmp_path, source_files=files, repo_commits=commits))
+    assert sorted(row[3:] for row in rows) == [
+        ("gone", "", "module_missing", 1),
+        ("lib", "b", "name_missing", 2),
+        ("spoilt", "", "module_unparsable", 1),
+    ]
+    joins = re.findall(r"Left keys .*\btext_id#.*\n.*\nJoin type: LeftOuter\n.*\n\n.*\n.*\nInput (.*)", plans)
+    assert joins and not any("imported_name#" in columns for columns in joins)
