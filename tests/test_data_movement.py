@@ -170,3 +170,9 @@ def test_imports_of_unknown_modules_do_not_meet_under_a_null_key(traced, tmp_pat
     ]
     joins = re.findall(r"Left keys .*\btext_id#.*\n.*\nJoin type: LeftOuter\n.*\n\n.*\n.*\nInput (.*)", plans)
     assert joins and not any("imported_name#" in columns for columns in joins)
+
+
+def test_replayed_ids_are_counted_with_one_shuffle(traced, history):
+    rows, plans = traced("replay_source_versions", history)
+    assert sorted((row[2], *row[6:8]) for row in rows) == [("edited.py", 1, 1), ("kept.py", 0, 0)]
+    assert shuffles(plans, "id") == 1
