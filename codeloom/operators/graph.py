@@ -92,8 +92,9 @@ class Graph:
 
 @dataclass(frozen=True, kw_only=True)
 class _LoggedGraph(Graph):
-    """A graph that can go back to its edge log, of which only the events of `parses` count if those are given."""
+    """A graph that can go back to its logs, of which only the events of `parses` count if those are given."""
 
+    node_events: DataFrame
     edge_events: DataFrame
     parses: DataFrame | None
 
@@ -106,14 +107,23 @@ class _LoggedGraph(Graph):
         standing = edges.join(others, keys, "left").filter(~(F.col("overruled_at") > F.col("seq")).eqNullSafe(True))
         return Graph(self.nodes, standing.select(*edges.columns), self.scope)
 
+    def _absent_ends(self) -> DataFrame:
+        """The logs need no merging for this: an end that only an overruled event names does no harm."""
+        logs = (_of_parses(events, self.parses) for events in (self.node_events, self.edge_events))
+        return Graph(*logs, self.scope)._absent_ends()
+
 
 def flatten(events: DataFrame) -> DataFrame:
     """Replace `span` and `properties` by their fields."""
     return events.select(*(f"{name}.*" if name in ("span", "properties") else name for name in events.columns))
 
 
+def _of_parses(events: DataFrame, parses: DataFrame | None) -> DataFrame:
+    return events if parses is None else skew_join(events, parses, PARSE, "left_semi")
+
+
 def _last_events(events: DataFrame, keys: Sequence[str], parses: DataFrame | None) -> DataFrame:
-    return latest(flatten(events if parses is None else skew_join(events, parses, PARSE, "left_semi")), keys, ["seq"])
+    return latest(flatten(_of_parses(events, parses)), keys, ["seq"])
 
 
 def stored_graph(
@@ -121,7 +131,7 @@ def stored_graph(
 ) -> Graph:
     nodes = _last_events(node_events, [*scope, "element_id"], parses)
     edges = _last_events(edge_events, [*scope, "edge_id"], parses)
-    return _LoggedGraph(nodes, edges, scope, edge_events=edge_events, parses=parses)
+    return _LoggedGraph(nodes, edges, scope, node_events=node_events, edge_events=edge_events, parses=parses)
 
 
 def newest_parses(node_events: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from codeloom.operators.graph import Graph, as_elements, is_node, living, newest_parses, stored_graph, with_deleted
-from codeloom.operators.relational import latest, skew_join
+from codeloom.operators.relational import broadcast_if_small, latest, skew_join
 from codeloom.schemas import FILE, PARSE, SNAPSHOT_FILE, STRING, TABLES, TIME, struct
-from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.keyed_table import KeyedTable, WideTable
 from codeloom.streaming.sink import Sink, cached
 from codeloom.workspace import checkpoint, concurrently
 
@@ -31,8 +31,8 @@ class CurrentGraphStore(Sink):
         self.edges = self._table("edges", "edge_events", "edge_id")
 
     def _table(self, name: str, log: str, id_column: str) -> KeyedTable:
-        merge = partial(latest, keys=[*PARSE, id_column], order=["seq"])
-        return KeyedTable(self.spark, f"{self.path}/{name}", TABLES[log], merge, FILE)
+        merge = partial(latest, order=["seq"])
+        return WideTable(self.spark, f"{self.path}/{name}", TABLES[log], merge, [*PARSE, id_column], FILE)
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, **trigger: str | bool) -> StreamingQuery:
         self.drop_deleted_files()
@@ -56,14 +56,16 @@ class CurrentGraphStore(Sink):
         superseded = (F.col("event_time") < F.col("newest")).eqNullSafe(True)
         files = living(rows.select(*FILE).distinct(), self.head_files).join(newest, FILE, "left")
         stale = skew_join(table.matching(newest.select(*FILE)), newest, FILE).filter(superseded)
-        table.upsert(skew_join(rows, files, FILE).filter(~superseded), replacing=stale.select(*PARSE))
+        current = skew_join(rows, broadcast_if_small(files), FILE).filter(~superseded)
+        table.upsert(current, replacing=stale.select(*PARSE))
 
     def graph(self) -> Graph:
-        current = living(self.parses.read(), self.head_files)
+        current = broadcast_if_small(living(self.parses.read(), self.head_files))
         tables = self.nodes, self.edges
         return stored_graph(*(skew_join(table.physical_rows(), current, PARSE, "left_semi") for table in tables))
 
     def elements(self) -> DataFrame:
         """The nodes, and the edges that have both their nodes, in one table."""
         graph = self.graph()
-        return as_elements(graph.nodes, graph.links()).select("element", "id", "kind", *SNAPSHOT_FILE, "event_time")
+        elements = as_elements(graph.nodes, graph.plain_links())
+        return elements.select("element", "id", "kind", *SNAPSHOT_FILE, "event_time")

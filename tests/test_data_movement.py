@@ -176,3 +176,9 @@ def test_replayed_ids_are_counted_with_one_shuffle(traced, history):
     rows, plans = traced("replay_source_versions", history)
     assert sorted((row[2], *row[6:8]) for row in rows) == [("edited.py", 1, 1), ("kept.py", 0, 0)]
     assert shuffles(plans, "id") == 1
+
+
+def test_the_current_graph_shuffles_whole_events_once(traced, logs):
+    rows, plans = traced("stream_current_graph", logs)
+    assert Counter(row[0] for row in rows) == {"node": 7, "edge": 9}
+    assert shuffles(plans, "element_id", "properties") == shuffles(plans, "edge_id", "properties") == 1
