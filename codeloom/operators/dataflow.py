@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.operators import traversal
-from codeloom.operators.graph import Graph, has_type
+from codeloom.operators.graph import CompactGraph, Graph, has_type
 from codeloom.operators.relational import skew_join, union_all
 from codeloom.schemas import ASSIGNMENT_KINDS, FILE
+from codeloom.workspace import checkpoint
 
 # The syntax kinds whose value is made from the values of their children.
 VALUE_CARRYING_KINDS = [
@@ -44,14 +45,14 @@ def _may_carry_a_value() -> Column:
     return _is_read() | has_type("AST_CHILD")
 
 
-def _value_flows(graph: Graph) -> DataFrame:
+def _value_flows(graph: CompactGraph) -> DataFrame:
     """The steps that a value takes: from a binding to a read, and from a child up to a carrying parent."""
     upward = has_type("AST_CHILD")
     return (
         graph.links(_may_carry_a_value(), source=["kind"])
         .filter(~upward | F.col("source_kind").isin(VALUE_CARRYING_KINDS))
         .select(
-            *FILE,
+            "file_no",
             F.when(upward, F.col("target_id")).otherwise(F.col("source_id")).alias("src"),
             F.when(upward, F.col("source_id")).otherwise(F.col("target_id")).alias("dst"),
         )
@@ -91,31 +92,35 @@ def webs(graph: Graph) -> DataFrame:
 def taint_flows(graph: Graph, origins: Sequence[str] = TAINT_ORIGINS, sinks: Sequence[str] = TAINT_SINKS) -> DataFrame:
     """Each call of one of the `origins` whose value can reach a call of one of the `sinks`."""
     relevant = _may_carry_a_value() | F.col("callee").isin(*origins, *sinks)
-    graph = graph.pinned(["kind", "qualname"], ["callee", "role"], relevant)
+    graph = graph.compact(["kind", "qualname"], ["callee", "role"], relevant)
+    calls = graph.links(has_type("CALLS") & F.col("callee").isin(*origins, *sinks), source=["qualname"])
+    calls = checkpoint(calls.withColumnsRenamed({"source_id": "vertex", "source_qualname": "qualname"}))
 
     def calls_of(callees: Sequence[str]) -> DataFrame:
-        calls = graph.links(has_type("CALLS") & F.col("callee").isin(*callees), source=["qualname"])
-        return calls.select(*FILE, F.col("source_id").alias("vertex"), F.col("source_qualname").alias("qualname"))
+        return calls.filter(F.col("callee").isin(*callees)).select("file_no", "vertex", "qualname")
 
-    reached = traversal.shortest_paths(_value_flows(graph), calls_of(origins), FILE, calls_of(sinks))
-    return skew_join(reached, calls_of(sinks).distinct(), [*FILE, "vertex"]).select(
-        *FILE, F.col("origin").alias("origin_id"), F.col("vertex").alias("sink_id"), "qualname", "hops"
+    reached = traversal.shortest_paths(_value_flows(graph), calls_of(origins), ["file_no"], calls_of(sinks))
+    flows = skew_join(reached.hint("merge"), calls_of(sinks).distinct(), ["file_no", "vertex"]).select(
+        "file_no", F.col("origin").alias("origin_id"), F.col("vertex").alias("sink_id"), "qualname", "hops"
     )
+    return graph.expand(flows, "origin_id", "sink_id")
 
 
 def return_slices(graph: Graph) -> DataFrame:
     """Each return statement with the parameters and assignments that its value depends on."""
-    graph = graph.pinned(["kind", "qualname"], ["role"], _may_carry_a_value())
+    graph = graph.compact(["kind", "qualname"], ["role"], _may_carry_a_value())
     node, kind = F.col("element_id"), F.col("kind")
-    returns = graph.nodes.filter(kind == "Return").select(*FILE, node.alias("origin"), "qualname")
-    bindings = graph.nodes.filter(kind.isin("arg", *ASSIGNMENT_KINDS)).select(*FILE, node.alias("vertex"), kind)
-    backwards = _value_flows(graph).select(*FILE, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    reached = traversal.shortest_paths(backwards, returns.withColumnRenamed("origin", "vertex"), FILE, bindings)
-    return skew_join(skew_join(reached, bindings, [*FILE, "vertex"]), returns, [*FILE, "origin"]).select(
-        *FILE,
+    returns = graph.nodes.filter(kind == "Return").select("file_no", node.alias("origin"), "qualname")
+    bindings = graph.nodes.filter(kind.isin("arg", *ASSIGNMENT_KINDS)).select("file_no", node.alias("vertex"), kind)
+    backwards = _value_flows(graph).select("file_no", F.col("dst").alias("src"), F.col("src").alias("dst"))
+    reached = traversal.shortest_paths(backwards, returns.withColumnRenamed("origin", "vertex"), ["file_no"], bindings)
+    bound = skew_join(reached.hint("merge"), bindings, ["file_no", "vertex"])
+    slices = skew_join(bound, returns, ["file_no", "origin"]).select(
+        "file_no",
         F.col("origin").alias("return_id"),
         F.col("vertex").alias("origin_id"),
         kind.alias("origin_kind"),
         "qualname",
         "hops",
     )
+    return graph.expand(slices, "return_id", "origin_id")

@@ -39,13 +39,14 @@ class Graph:
 
         Otherwise each use of `nodes` or `edges` scans and merges its log again.
         """
-        kept_edges = self.edges if where is None else self.edges.filter(where)
-        tables = [
-            self.nodes.select(*self.scope, "element_id", *nodes),
-            kept_edges.select(*FILE, "source_id", "target_id", "edge_type", *edges),
-        ]
-        computed = concurrently(self.nodes.sparkSession, *(partial(checkpoint, table) for table in tables))
-        return Graph(*computed, self.scope)
+        return Graph(*self._computed(FILE, nodes, edges, where), self.scope)
+
+    def compact(
+        self, nodes: Sequence[str] = (), edges: Sequence[str] = (), where: Column | None = None
+    ) -> "CompactGraph":
+        """Like `pinned`, for work that shuffles the graph many times."""
+        graph = self._numbered()
+        return CompactGraph(*graph._computed(["file_no"], nodes, edges, where), graph.scope, files=graph.files)
 
     def links(self, where: Column | None = None, source: Sequence[str] = (), target: Sequence[str] = ()) -> DataFrame:
         """The edges that satisfy `where`, with the named columns of their ends as `source_*` and `target_*`."""
@@ -77,6 +78,21 @@ class Graph:
         """The edges that lack an end, and which is `missing`."""
         return self.with_missing().dropna(subset="missing")
 
+    def _computed(
+        self, file: Sequence[str], nodes: Sequence[str], edges: Sequence[str], where: Column | None
+    ) -> list[DataFrame]:
+        kept_edges = self.edges if where is None else self.edges.filter(where)
+        tables = [
+            self.nodes.select(*self.scope, "element_id", *nodes),
+            kept_edges.select(*file, "source_id", "target_id", "edge_type", *edges),
+        ]
+        return concurrently(self.nodes.sparkSession, *(partial(checkpoint, table) for table in tables))
+
+    def _numbered(self) -> "CompactGraph":
+        files = _with_file_no(self.nodes.select(*FILE).distinct())
+        tables = (pack_ids(skew_join(rows, files, FILE)) for rows in (self.nodes, self.edges))
+        return CompactGraph(*tables, ["file_no"], files=files)
+
     def _absent_ends(self) -> DataFrame:
         """The IDs that an edge names and no node has. They are usually few, so edges meet them without a shuffle."""
         key = [*self.scope, "element_id"]
@@ -90,6 +106,18 @@ class Graph:
         return self.nodes.select(*self.scope, F.col("element_id").alias(f"{end}_id"), *described)
 
 
+@dataclass(frozen=True, kw_only=True)
+class CompactGraph(Graph):
+    """The graphs of many files, with a `file_no` in the place of repository and path, and with packed IDs."""
+
+    files: DataFrame
+
+    def expand(self, rows: DataFrame, *ids: str) -> DataFrame:
+        """Give rows their repository and path back, as their first columns, and unpack their `ids`."""
+        named = skew_join(rows, self.files.select("file_no", *FILE), ["file_no"])
+        return unpack_ids(named, ids).select(*FILE, *rows.drop("file_no").columns)
+
+
 @dataclass(frozen=True, kw_only=True)
 class _LoggedGraph(Graph):
     """A graph that can go back to its logs, of which only the events of `parses` count if those are given."""
@@ -107,6 +135,16 @@ class _LoggedGraph(Graph):
         standing = edges.join(others, keys, "left").filter(~(F.col("overruled_at") > F.col("seq")).eqNullSafe(True))
         return Graph(self.nodes, standing.select(*edges.columns), self.scope)
 
+    def _numbered(self) -> CompactGraph:
+        """Shorten the events before they are merged."""
+        if self.parses is None or list(self.scope) != FILE:
+            return super()._numbered()
+        files = _with_file_no(self.parses.groupBy(*FILE).agg(F.collect_set("event_time").alias("times")))
+        counts = F.array_contains("times", F.col("event_time"))
+        logs = (pack_ids(skew_join(log, files, FILE).filter(counts)) for log in (self.node_events, self.edge_events))
+        graph = stored_graph(*logs, ["file_no"])
+        return CompactGraph(graph.nodes, graph.edges, graph.scope, files=files)
+
     def _absent_ends(self) -> DataFrame:
         """The logs need no merging for this: an end that only an overruled event names does no harm."""
         logs = (_of_parses(events, self.parses) for events in (self.node_events, self.edge_events))
@@ -118,6 +156,11 @@ def flatten(events: DataFrame) -> DataFrame:
     return events.select(*(f"{name}.*" if name in ("span", "properties") else name for name in events.columns))
 
 
+def _with_file_no(files: DataFrame) -> DataFrame:
+    """The numbers are checkpointed, so every use sees the same ones."""
+    return broadcast_if_small(files.withColumn("file_no", F.monotonically_increasing_id()))
+
+
 def _of_parses(events: DataFrame, parses: DataFrame | None) -> DataFrame:
     return events if parses is None else skew_join(events, parses, PARSE, "left_semi")
 

@@ -6,7 +6,7 @@ task, whatever their depth; the others go through the join loops of `large_graph
 exact and have no depth limit.
 
 `links` has the `graph` columns and the strings `src` and `dst`; `seeds` has the `graph` columns and
-`vertex`. Repeated rows count once.
+`vertex`. Repeated rows count once. The searches also take vertices that are bytes.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from codeloom.kernels import graphs as small_graphs
 from codeloom.operators import large_graphs
@@ -24,7 +24,6 @@ from codeloom.operators.rowwise import expand_rows
 from codeloom.schemas import DOUBLE, INT, LONG, STRING, struct
 from codeloom.workspace import checkpoint, materialize
 
-_PATHS = struct(origin=STRING, vertex=STRING, hops=INT)
 _COMPONENTS = struct(vertex=STRING, component=STRING, size=LONG)
 _SCORES = struct(vertex=STRING, score=DOUBLE)
 # A task searches the largest allowed graph from this many seeds, and a smaller one from more.
@@ -77,13 +76,17 @@ def _with_seeds(links: DataFrame, seeds: DataFrame, graph: Sequence[str]) -> Dat
     return union_all([links, seeds.select(*graph, F.col("vertex").alias("dst"))])
 
 
+def _paths(vertex: DataType) -> StructType:
+    return struct(origin=vertex, vertex=vertex, hops=INT)
+
+
 def _in_tasks(kernel: Callable, schema: StructType) -> Solver:
     return lambda whole, graph: expand_rows(whole, graph, ["arcs.src", "arcs.dst"], kernel, schema)
 
 
 def _nearest_seed(arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
     with_joins = partial(large_graphs.nearest_seed, solve_smaller=_nearest_seed)
-    return _solve(arcs, graph, _in_tasks(small_graphs.nearest_seed, _PATHS), with_joins)
+    return _solve(arcs, graph, _in_tasks(small_graphs.nearest_seed, _paths(arcs.schema["src"].dataType)), with_joins)
 
 
 def _search_by_component(only_goals: bool, arcs: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -101,7 +104,8 @@ def _search_in_shares(only_goals: bool, whole: DataFrame, graph: Sequence[str])
     copies = whole.withColumn("shares", F.ceil(work)).filter(F.col("shares") > 0)
     copies = spread(copies.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))), *graph, "share")
     search = partial(small_graphs.shortest_paths, only_goals=only_goals)
-    return expand_rows(copies, graph, ["arcs.src", "arcs.dst", "share", "shares"], search, _PATHS)
+    paths = _paths(whole.schema["arcs"].dataType.elementType["src"].dataType)
+    return expand_rows(copies, graph, ["arcs.src", "arcs.dst", "share", "shares"], search, paths)
 
 
 def _solve(arcs: DataFrame, graph: Sequence[str], in_tasks: Solver, with_joins: Solver) -> DataFrame:

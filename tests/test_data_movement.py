@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from codeloom.functions.identity import pack_ids, unpack_ids
-from codeloom.operators import fanout
+from codeloom.operators import fanout, relational
 from codeloom.plans.catalog import PLANS
 from tests.support.events import edge, node
 from tests.support.tables import NOON, settings, source_rows, tuples, write_tables
@@ -182,3 +182,11 @@ def test_the_current_graph_shuffles_whole_events_once(traced, logs):
     rows, plans = traced("stream_current_graph", logs)
     assert Counter(row[0] for row in rows) == {"node": 7, "edge": 9}
     assert shuffles(plans, "element_id", "properties") == shuffles(plans, "edge_id", "properties") == 1
+
+
+def test_taint_is_traced_without_shuffling_paths_beside_ids(traced, logs, monkeypatch):
+    rows, plans = traced("taint_flows", logs)
+    assert rows == [("r", "m.py", digest("input"), digest("eval"), "m", 3)]
+    assert shuffles(plans, "file_path", "element_id|source_id|src") == 0
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    assert traced("taint_flows", logs)[0] == rows
