@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from codeloom.operators.elements import EXTERNAL_ROLE
 from codeloom.operators.graph import Graph, full_name, is_function
-from codeloom.operators.relational import skew_join, union_all
+from codeloom.operators.relational import broadcast_if_small, skew_join, union_all
 from codeloom.schemas import DOUBLE, FILE, INT, LONG, struct
 from codeloom.sources.folders import Folder, replace_table
 from codeloom.workspace import checkpoint
@@ -33,7 +33,7 @@ def token_counts(graph: Graph) -> DataFrame:
     look = F.when(F.col("role") == EXTERNAL_ROLE, F.xxhash64("role", "label")).otherwise(F.xxhash64("kind"))
     # A definition belongs to the function that it defines, any other node to the scope around it.
     owner = F.when(is_function(), full_name()).otherwise(F.col("qualname"))
-    graph = graph.pinned(["kind", "qualname", "label", "role"])
+    graph, function = graph.compact(["kind", "qualname", "label", "role"]), ["file_no", "function_name"]
     nodes = graph.nodes.withColumns({"look": look, "function_name": owner})
 
     described = ["look", "function_name"]
@@ -46,16 +46,17 @@ def token_counts(graph: Graph) -> DataFrame:
         for own, other in [("source", "target"), ("target", "source")]
     ]
     links = Graph(nodes, graph.edges, graph.scope).links(source=described, target=described)
-    edge_tokens = checkpoint(links.select(*FILE, F.inline(F.array(*views))))
+    edge_tokens = checkpoint(links.select("file_no", F.inline(F.array(*views))))
     # A sum of hashes identifies the multiset of a node's edges without collecting them.
     neighbourhood = F.xxhash64(F.sum(F.shiftright("token", 32))).alias("token")
     tokens = [
         nodes.withColumnRenamed("look", "token"),
         edge_tokens,
-        edge_tokens.groupBy(*_FUNCTION, "element_id").agg(neighbourhood),
+        edge_tokens.groupBy(*function, "element_id").agg(neighbourhood),
     ]
-    counts = union_all(part.select(*_FUNCTION, "token") for part in tokens).groupBy(*_FUNCTION, "token").count()
-    return checkpoint(skew_join(counts, nodes.filter(is_function()).select(*_FUNCTION).distinct(), _FUNCTION))
+    counts = union_all(part.select(*function, "token") for part in tokens).groupBy(*function, "token").count()
+    functions = nodes.filter(is_function()).select(*function).distinct()
+    return checkpoint(graph.expand(skew_join(counts, functions.hint("merge"), function)))
 
 
 class EmbeddingModel(NamedTuple):
@@ -102,7 +103,9 @@ def _hashed(counts: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per function and `cell`, the sum of its tokens' TF-IDF weights. Random signs let collisions cancel out."""
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(0.0)) * F.signum("token")
     cell = F.pmod("token", F.lit(HASHED_WIDTH)).cast("int").alias("cell")
-    return skew_join(counts, tokens, ["token"], "left").groupBy(*_FUNCTION, cell).agg(F.sum(weight).alias("weight"))
+    # One shuffle by function serves this sum and the one over its cells that follows.
+    weighed = skew_join(counts, broadcast_if_small(tokens), ["token"], "left").repartition(*_FUNCTION)
+    return weighed.groupBy(*_FUNCTION, cell).agg(F.sum(weight).alias("weight"))
 
 
 def _unit_vectors(hashed: DataFrame) -> DataFrame:

@@ -190,3 +190,9 @@ def test_taint_is_traced_without_shuffling_paths_beside_ids(traced, logs, monkey
     assert shuffles(plans, "file_path", "element_id|source_id|src") == 0
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
     assert traced("taint_flows", logs)[0] == rows
+
+
+def test_functions_are_embedded_without_shuffling_paths_beside_ids(traced, logs):
+    rows, plans = traced("function_graph_embeddings", logs)
+    assert [(*row[:3], len(row[3])) for row in rows] == [("r", "m.py", "m.f", 32)]
+    assert shuffles(plans, "file_path", "element_id|source_id") == 0
