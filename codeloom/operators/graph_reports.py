@@ -103,6 +103,6 @@ def bulk_records(graph: Graph) -> tuple[DataFrame, DataFrame]:
     node_record = record(["element_id", "kind"], NODE_PROPERTIES)
     edge_record = record(["edge_id", *ends, "edge_type"], EDGE_PROPERTIES)
     nodes = graph.nodes.select(F.lit("node"), "element_id", "kind", *no_ends, *SNAPSHOT_FILE, node_record)
-    edges = graph.links().select(F.lit("edge"), "edge_id", "edge_type", *ends, *SNAPSHOT_FILE, edge_record)
+    edges = graph.plain_links().select(F.lit("edge"), "edge_id", "edge_type", *ends, *SNAPSHOT_FILE, edge_record)
     columns = ["element", "id", "kind", "src", "dst", *SNAPSHOT_FILE, "record"]
     return nodes.toDF(*columns), edges.toDF(*columns)

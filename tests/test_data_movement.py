@@ -196,3 +196,11 @@ def test_functions_are_embedded_without_shuffling_paths_beside_ids(traced, logs)
     rows, plans = traced("function_graph_embeddings", logs)
     assert [(*row[:3], len(row[3])) for row in rows] == [("r", "m.py", "m.f", 32)]
     assert shuffles(plans, "file_path", "element_id|source_id") == 0
+
+
+def test_exported_edges_are_shuffled_only_to_be_merged(traced, logs, monkeypatch):
+    rows, plans = traced("export_graph_records", logs)
+    assert Counter(row[0] for row in rows) == {"node": 7, "edge": 9}
+    assert shuffles(plans, "edge_id") == 1
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
+    assert Counter(traced("export_graph_records", logs)[0]) == Counter(rows)
