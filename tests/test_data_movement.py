@@ -204,3 +204,9 @@ def test_exported_edges_are_shuffled_only_to_be_merged(traced, logs, monkeypatch
     assert shuffles(plans, "edge_id") == 1
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", 0)
     assert Counter(traced("export_graph_records", logs)[0]) == Counter(rows)
+
+
+def test_returns_are_sliced_without_shuffling_paths_beside_ids(traced, logs):
+    rows, plans = traced("return_value_slices", logs)
+    assert rows == [("r", "m.py", digest("return"), digest("="), "Assign", "m", 3)]
+    assert shuffles(plans, "file_path", "element_id|source_id|src") == 0
