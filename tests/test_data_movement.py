@@ -210,3 +210,10 @@ def test_returns_are_sliced_without_shuffling_paths_beside_ids(traced, logs):
     rows, plans = traced("return_value_slices", logs)
     assert rows == [("r", "m.py", digest("return"), digest("="), "Assign", "m", 3)]
     assert shuffles(plans, "file_path", "element_id|source_id|src") == 0
+
+
+def test_edges_are_not_shuffled_to_learn_whether_they_must_wait(traced, logs):
+    rows, plans = traced("stream_pending_edges", logs)
+    assert Counter(row[4] for row in rows) == {"immediate": 9, "pending": 1}
+    # The two joins that remain fetch the arrival times for the report.
+    assert shuffles(plans, "edge_id", "_key") == 2
