@@ -26,7 +26,7 @@ def merge_edge_properties(spark: SparkSession, data_dir: str, output: str | None
     table = graph_loads.edge_table(spark, output_folder(spark, output))
     table.upsert(table.stamped(edge_events))
     fields = ["edge_id", "source_id", "target_id", "edge_type", *SNAPSHOT_FILE, *EDGE_PROPERTIES.names]
-    links = Graph(node_events.select("element_id").distinct(), table.read()).links()
+    links = Graph(node_events.select("element_id").distinct(), table.read()).plain_links()
     return links.select(*fields, F.col("arrived_at").alias("updated_at"))
 
 

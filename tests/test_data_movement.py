@@ -217,3 +217,9 @@ def test_edges_are_not_shuffled_to_learn_whether_they_must_wait(traced, logs):
     assert Counter(row[4] for row in rows) == {"immediate": 9, "pending": 1}
     # The two joins that remain fetch the arrival times for the report.
     assert shuffles(plans, "edge_id", "_key") == 2
+
+
+def test_merged_edges_are_shuffled_once(traced, logs):
+    rows, plans = traced("merge_edge_properties", logs)
+    assert len(rows) == 9 and digest("lost") not in {row[2] for row in rows}
+    assert shuffles(plans, "edge_id") == 1
