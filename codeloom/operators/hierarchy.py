@@ -11,13 +11,14 @@ from codeloom.schemas import FILE
 
 def syntax_depths(graph: Graph) -> DataFrame:
     """Every node with its least distance from a module; null where lost events have cut it off."""
-    graph = graph.pinned(["kind"], where=has_type("AST_CHILD"))
-    nodes = graph.nodes.select(*FILE, F.col("element_id").alias("vertex"), "kind")
+    graph = graph.compact(["kind"], where=has_type("AST_CHILD"))
+    nodes = graph.nodes.select("file_no", F.col("element_id").alias("vertex"), "kind")
     children = graph.links().withColumnsRenamed({"source_id": "src", "target_id": "dst"})
-    depths = traversal.nearest_seed(children, nodes.filter(F.col("kind") == "Module"), FILE)
-    return nodes.join(depths, [*FILE, "vertex"], "left").select(
-        *FILE, F.col("vertex").alias("element_id"), "kind", F.col("hops").alias("depth")
+    depths = traversal.nearest_seed(children, nodes.filter(F.col("kind") == "Module"), ["file_no"])
+    placed = nodes.join(depths.hint("merge"), ["file_no", "vertex"], "left").select(
+        "file_no", F.col("vertex").alias("element_id"), "kind", F.col("hops").alias("depth")
     )
+    return graph.expand(placed, "element_id")
 
 
 def class_ancestors(graph: Graph) -> DataFrame:

@@ -223,3 +223,12 @@ def test_merged_edges_are_shuffled_once(traced, logs):
     rows, plans = traced("merge_edge_properties", logs)
     assert len(rows) == 9 and digest("lost") not in {row[2] for row in rows}
     assert shuffles(plans, "edge_id") == 1
+
+
+def test_depths_are_found_without_shuffling_paths_beside_ids(spark, traced, logs):
+    rows, plans = traced("syntax_depth", logs)
+    depths = {"m": 0, "f": 1, "=": 2, "return": 2, "input": 3, "eval": 3, "x": 4}
+    assert {row[2]: row[4] for row in rows} == {digest(name): depth for name, depth in depths.items()}
+    assert shuffles(plans, "file_path", "element_id|source_id|src") == 0
+    with settings(spark, {relational.MAX_GROUP_ROWS: "3"}):
+        assert sorted(traced("syntax_depth", logs)[0]) == sorted(rows)
