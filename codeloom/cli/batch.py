@@ -76,7 +76,7 @@ def discover(spark: SparkSession, arguments: Namespace) -> None:
 
 def _publish(sources: DataFrame, arguments: Namespace, write_log: Callable) -> DataFrame:
     """Extract the sources and send every event to the chosen targets."""
-    extracted = extraction.extract(sources)
+    extracted = extraction.extract(sources, stored=bool(arguments.output and arguments.brokers))
     options.send_records(events.route_extraction(extracted, options.topics(arguments)), arguments, write_log)
     return extracted.outcomes
 

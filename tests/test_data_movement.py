@@ -1,6 +1,7 @@
 """What the jobs broadcast, shuffle and write. All sources and events here are made up for the tests."""
 
 import gzip
+import json
 import re
 from collections import Counter
 from hashlib import sha1
@@ -10,10 +11,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from codeloom.functions.identity import pack_ids, unpack_ids
+from codeloom.kernels.flatten import SHORT_LINE
 from codeloom.operators import fanout, relational
+from codeloom.operators.events import route, route_extraction
+from codeloom.operators.extraction import extract
 from codeloom.plans.catalog import PLANS
 from tests.support.events import edge, node
-from tests.support.tables import NOON, settings, source_rows, tuples, write_tables
+from tests.support.tables import NOON, settings, source_rows, sources, tuples, write_tables
 
 KEPT, OLD, NEW = "x = 1\nf(x, x)\n", "a = 1\nb = a\n", "a = 1\nc = a\n"
 
@@ -92,6 +96,52 @@ def test_whole_repositories_are_logged_without_shuffling_events(traced, history,
     assert len(logged_lines(tmp_path)) == sum(files + nodes + edges for _, _, files, *_, nodes, edges in rows)
 
 
+def stored_columns(plans):
+    return set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plans))))
+
+
+def parses(plans):
+    return len(re.findall(r"^\(\d+\) MapInArrow", plans, re.MULTILINE))
+
+
+def widths(plans, key):
+    """The numbers of partitions of the shuffles that the code itself asks for by this key."""
+    return set(map(int, re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), REPARTITION", plans)))
+
+
+def test_ids_reach_the_disk_only_in_the_log(traced, history, tmp_path):
+    _, plans = traced("parse_repo_to_event_log", history, tmp_path)
+    assert shuffles(plans, "element_id|edge_id") == 0
+    assert not stored_columns(plans) & {"element_id", "fingerprint", "line_text"}
+    assert parses(plans) == 2
+
+
+def test_a_logged_edge_follows_its_node(traced, tmp_path):
+    traced("parse_repo_to_event_log", write_tables(tmp_path, source_files=source_rows({"m.py": OLD})), tmp_path / "log")
+    parts = [gzip.decompress(file.read_bytes()).splitlines() for file in (tmp_path / "log").rglob("part-*.gz")]
+    (events,) = ([json.loads(line)["value"] for line in part] for part in parts if len(part) > 1)
+    assert [event.get("kind") or event["edge_type"] for event in events] == [
+        *["Module", "Assign", "AST_CHILD", "Constant", "AST_CHILD", "Name", "AST_CHILD", "DFG"],
+        *["Assign", "AST_CHILD", "CFG_NEXT", "Name", "AST_CHILD", "DFG", "Name", "AST_CHILD", "DFG"],
+    ]
+
+
+def test_more_syntax_rows_are_shared_by_more_tasks(spark, traced, tmp_path, monkeypatch):
+    statements = spark.sparkContext.defaultParallelism + 2
+    folder = write_tables(tmp_path, source_files=source_rows({"m.py": "pass\n" * statements}))
+    monkeypatch.setattr(relational, "TASK_ROWS", 1)
+    assert statements + 1 in widths(traced("parse_repo_to_event_log", folder)[1], "text_id")
+
+
+def test_unstored_syntax_gives_the_same_events_around_the_length_of_a_long_line(spark, monkeypatch):
+    texts = {f"{extra}.py": f"a = 1\r\nb = a, '{'é' * (SHORT_LINE - 9 + extra)}'\n" for extra in [-1, 0, 1]}
+    files = sources(spark, texts | {"kept.py": KEPT, "bad.py": "(", "no.py": None})
+    files = files.union(sources(spark, {"kept.py": KEPT}, commit="next"))
+    expected = Counter(tuples(route(extract(files).events)))
+    monkeypatch.setattr(fanout, "MAX_LISTED", 1)
+    assert Counter(tuples(route_extraction(extract(files, stored=False)))) == expected
+
+
 def test_compared_ids_are_not_shuffled_again_to_meet_their_files(traced, history, monkeypatch):
     rows, plans = traced("snapshot_id_diff", history)
     assert (shuffles(plans, "id", "in_before"), shuffles(plans, "id")) == (1, 2)
