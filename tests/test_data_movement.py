@@ -228,6 +228,17 @@ def test_replayed_ids_are_counted_with_one_shuffle(traced, history):
     assert shuffles(plans, "id") == 1
 
 
+def test_replayed_ids_are_never_stored_and_are_compared_in_enough_tasks(traced, history, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 1)
+    rows, plans = traced("replay_source_versions", history)
+    assert sorted((row[2], *row[8:]) for row in rows) == [("edited.py", 18, 18, 9, 9, 9), ("kept.py", 19, 19, 0, 0, 19)]
+    assert "element_id" not in stored_columns(plans) and parses(plans) == 2
+    # The three texts have 22 syntax rows.
+    assert min(widths(plans, "pair")) >= 22
+    monkeypatch.setattr(fanout, "MAX_LISTED", 0)
+    assert sorted(traced("replay_source_versions", history)[0]) == sorted(rows)
+
+
 def test_the_current_graph_shuffles_whole_events_once(traced, logs):
     rows, plans = traced("stream_current_graph", logs)
     assert Counter(row[0] for row in rows) == {"node": 7, "edge": 9}
