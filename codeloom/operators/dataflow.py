@@ -46,17 +46,21 @@ def _may_carry_a_value() -> Column:
 
 
 def _value_flows(graph: CompactGraph) -> DataFrame:
-    """The steps that a value takes: from a binding to a read, and from a child up to a carrying parent."""
+    """The steps that a value takes: from a binding to a read, and from a child up to a carrying parent.
+
+    Only a step's `dst` is looked up. No step leads to a lost node, so no path between two nodes passes through one.
+    """
     upward = has_type("AST_CHILD")
-    return (
-        graph.links(_may_carry_a_value(), source=["kind"])
-        .filter(~upward | F.col("source_kind").isin(VALUE_CARRYING_KINDS))
-        .select(
-            "file_no",
-            F.when(upward, F.col("target_id")).otherwise(F.col("source_id")).alias("src"),
-            F.when(upward, F.col("source_id")).otherwise(F.col("target_id")).alias("dst"),
-        )
+    steps = graph.edges.filter(_may_carry_a_value()).select(
+        "file_no",
+        F.when(upward, F.col("target_id")).otherwise(F.col("source_id")).alias("src"),
+        F.when(upward, F.col("source_id")).otherwise(F.col("target_id")).alias("dst"),
+        upward.alias("upward"),
     )
+    carries = F.col("kind").isin(VALUE_CARRYING_KINDS).alias("carries")
+    ends = graph.nodes.select("file_no", F.col("element_id").alias("dst"), carries)
+    arrived = skew_join(steps.dropna(subset="src"), ends, ["file_no", "dst"])
+    return arrived.filter(~F.col("upward") | F.col("carries")).select("file_no", "src", "dst")
 
 
 def unused_definitions(graph: Graph) -> DataFrame:
@@ -99,7 +103,9 @@ def taint_flows(graph: Graph, origins: Sequence[str] = TAINT_ORIGINS, sinks: Seq
     def calls_of(callees: Sequence[str]) -> DataFrame:
         return calls.filter(F.col("callee").isin(*callees)).select("file_no", "vertex", "qualname")
 
-    reached = traversal.shortest_paths(_value_flows(graph), calls_of(origins), ["file_no"], calls_of(sinks))
+    with graph.sized_shuffles():
+        reached = traversal.shortest_paths(_value_flows(graph), calls_of(origins), ["file_no"], calls_of(sinks))
+        reached = checkpoint(reached)
     flows = skew_join(reached.hint("merge"), calls_of(sinks).distinct(), ["file_no", "vertex"]).select(
         "file_no", F.col("origin").alias("origin_id"), F.col("vertex").alias("sink_id"), "qualname", "hops"
     )
@@ -113,7 +119,9 @@ def return_slices(graph: Graph) -> DataFrame:
     returns = graph.nodes.filter(kind == "Return").select("file_no", node.alias("origin"), "qualname")
     bindings = graph.nodes.filter(kind.isin("arg", *ASSIGNMENT_KINDS)).select("file_no", node.alias("vertex"), kind)
     backwards = _value_flows(graph).select("file_no", F.col("dst").alias("src"), F.col("src").alias("dst"))
-    reached = traversal.shortest_paths(backwards, returns.withColumnRenamed("origin", "vertex"), ["file_no"], bindings)
+    seeds = returns.withColumnRenamed("origin", "vertex")
+    with graph.sized_shuffles():
+        reached = checkpoint(traversal.shortest_paths(backwards, seeds, ["file_no"], bindings))
     bound = skew_join(reached.hint("merge"), bindings, ["file_no", "vertex"])
     slices = skew_join(bound, returns, ["file_no", "origin"]).select(
         "file_no",

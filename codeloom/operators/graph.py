@@ -5,7 +5,8 @@ graph has, for each file, only the newest parse. In both, an edge counts only if
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.functions.identity import pack_ids, unpack_ids
-from codeloom.operators.relational import broadcast_if_small, latest, skew_join, union_all
+from codeloom.operators.relational import broadcast_if_small, latest, shuffles_sized_for, skew_join, union_all
 from codeloom.schemas import FILE, FUNCTION_KINDS, PARSE
 from codeloom.workspace import checkpoint, concurrently
 
@@ -46,7 +47,9 @@ class Graph:
     ) -> "CompactGraph":
         """Like `pinned`, for work that shuffles the graph many times."""
         graph = self._numbered()
-        return CompactGraph(*graph._computed(["file_no"], nodes, edges, where), graph.scope, files=graph.files)
+        with graph.sized_shuffles():
+            node_table, edge_table = graph._computed(["file_no"], nodes, edges, where)
+        return replace(graph, nodes=node_table, edges=edge_table)
 
     def links(self, where: Column | None = None, source: Sequence[str] = (), target: Sequence[str] = ()) -> DataFrame:
         """The edges that satisfy `where`, with the named columns of their ends as `source_*` and `target_*`."""
@@ -108,9 +111,17 @@ class Graph:
 
 @dataclass(frozen=True, kw_only=True)
 class CompactGraph(Graph):
-    """The graphs of many files, with a `file_no` in the place of repository and path, and with packed IDs."""
+    """The graphs of many files, with a `file_no` in the place of repository and path, and with packed IDs.
+
+    `logged_rows` is the length of the longer log, if the graphs come from logs.
+    """
 
     files: DataFrame
+    logged_rows: int = 0
+
+    def sized_shuffles(self) -> AbstractContextManager:
+        """A block in which the graph is shuffled into partitions that a task can sort in memory."""
+        return shuffles_sized_for(self.files.sparkSession, self.logged_rows)
 
     def expand(self, rows: DataFrame, *ids: str) -> DataFrame:
         """Give rows their repository and path back, as their first columns, and unpack their `ids`."""
@@ -136,14 +147,20 @@ class _LoggedGraph(Graph):
         return Graph(self.nodes, standing.select(*edges.columns), self.scope)
 
     def _numbered(self) -> CompactGraph:
-        """Shorten the events before they are merged."""
+        """Shorten the events before they are merged.
+
+        Few events of one parse share an ID. Merging those ahead of the shuffle would save little, and would sort
+        whole input splits, on disk once they are large.
+        """
         if self.parses is None or list(self.scope) != FILE:
             return super()._numbered()
         files = _with_file_no(self.parses.groupBy(*FILE).agg(F.collect_set("event_time").alias("times")))
         counts = F.array_contains("times", F.col("event_time"))
-        logs = (pack_ids(skew_join(log, files, FILE).filter(counts)) for log in (self.node_events, self.edge_events))
-        graph = stored_graph(*logs, ["file_no"])
-        return CompactGraph(graph.nodes, graph.edges, graph.scope, files=files)
+        logs = {"element_id": self.node_events, "edge_id": self.edge_events}
+        shortened = {key: pack_ids(skew_join(log, files, FILE).filter(counts)) for key, log in logs.items()}
+        graph = stored_graph(*(log.repartition("file_no", key) for key, log in shortened.items()), ["file_no"])
+        logged_rows = max(log.count() for log in logs.values())
+        return CompactGraph(graph.nodes, graph.edges, graph.scope, files=files, logged_rows=logged_rows)
 
     def _absent_ends(self) -> DataFrame:
         """The logs need no merging for this: an end that only an overruled event names does no harm."""

@@ -14,7 +14,8 @@ def syntax_depths(graph: Graph) -> DataFrame:
     graph = graph.compact(["kind"], where=has_type("AST_CHILD"))
     nodes = graph.nodes.select("file_no", F.col("element_id").alias("vertex"), "kind")
     children = graph.links().withColumnsRenamed({"source_id": "src", "target_id": "dst"})
-    depths = traversal.nearest_seed(children, nodes.filter(F.col("kind") == "Module"), ["file_no"])
+    with graph.sized_shuffles():
+        depths = traversal.nearest_seed(children, nodes.filter(F.col("kind") == "Module"), ["file_no"])
     placed = nodes.join(depths.hint("merge"), ["file_no", "vertex"], "left").select(
         "file_no", F.col("vertex").alias("element_id"), "kind", F.col("hops").alias("depth")
     )

@@ -1,13 +1,14 @@
 """Relational building blocks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codeloom.session import task_width
+from codeloom.session import default_settings, task_width
 from codeloom.workspace import checkpoint
 
 MAX_GROUP_ROWS = "spark.codeloom.maxGroupRows"
@@ -107,6 +108,13 @@ def width_for(spark: SparkSession, rows: int) -> int:
     return max(task_width(spark), ceil(rows / TASK_ROWS))
 
 
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Within a block, start shuffles with enough partitions for so many rows. Spark still merges the small ones."""
+    width = ceil(rows / TASK_ROWS)
+    wider = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width)}
+    return default_settings(spark, wider if width > int(spark.conf.get("spark.sql.shuffle.partitions")) else {})
+
+
 def gather(rows: DataFrame, key: str, width: int | None = None) -> DataFrame:
     """Bring the rows of each key together, in `width` partitions or else in as many as Spark chooses."""
     return rows.repartition(width, key) if width else rows.repartition(key)

@@ -273,6 +273,27 @@ def test_returns_are_sliced_without_shuffling_paths_beside_ids(traced, logs):
     assert shuffles(plans, "file_path", "element_id|source_id|src") == 0
 
 
+def test_returns_are_sliced_with_one_lookup_in_shuffles_that_grow_with_the_logs(spark, traced, logs, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 1)
+    rows, plans = traced("return_value_slices", logs)
+    assert rows == [("r", "m.py", digest("return"), digest("="), "Assign", "m", 3)]
+    assert shuffles(plans, "source_id|src", "_key") == 1
+    assert widths(plans, "file_no") >= {10}
+    assert set(re.findall(r"hashpartitioning\(.*\bdst#.*, (\d+)\), ENSURE", plans)) == {"10"}
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_no_value_flows_through_a_lost_node(traced, tmp_path):
+    kinds = {"return": "Return", "eval": "Call", "=": "Assign", "input": "Call", "p": "arg", "read": "Name"}
+    edges = [edge("return", "eval"), edge("eval", "lost"), edge("eval", "read"), edge("=", "input")]
+    edges += [edge("=", "lost", "DFG"), edge("lost", "read", "DFG"), edge("p", "read", "DFG")]
+    edges += [edge(name, "p", "CALLS", callee=name) for name in ["input", "eval"]]
+    edges.append(edge("nothing", "read", "DFG") | {"source_id": None})
+    folder = write_tables(tmp_path, node_events=[node(*item) for item in kinds.items()], edge_events=edges)
+    assert traced("return_value_slices", folder)[0] == [("r", "m.py", "return", "p", "arg", "m", 3)]
+    assert traced("taint_flows", folder)[0] == []
+
+
 def test_edges_are_not_shuffled_to_learn_whether_they_must_wait(traced, logs):
     rows, plans = traced("stream_pending_edges", logs)
     assert Counter(row[4] for row in rows) == {"immediate": 9, "pending": 1}
